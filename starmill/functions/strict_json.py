@@ -1,0 +1,56 @@
+"""JSON parsing that accepts exactly one well-formed value.
+
+``from_json`` stops after the first value and ignores what follows it, so two lines that were
+glued together would pass as one. Here the text is parsed as the first element of a pair whose
+second element is an end mark. The mark is the text's own hash, so the text cannot forge it, and
+it arrives in second place only if the text was a single value.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OBJECT_MARK = ('{"_end":', "}")
+_ARRAY_MARK = ("[", "]")
+
+
+def with_json_record(rows: DataFrame, name: str, text: Column, fields: str) -> DataFrame:
+    """Add ``name``: the JSON object in ``text`` as a struct of ``fields``, else null."""
+    value_type = f"struct<{fields}, _end: string>"
+    return _with_value(rows, name, text, value_type, _OBJECT_MARK, lambda mark: mark["_end"])
+
+
+def with_json_map(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``name``: the JSON object in ``text`` as a map of its top-level keys, else null."""
+    return _with_value(rows, name, text, "map<string, string>", _OBJECT_MARK, lambda mark: mark["_end"])
+
+
+def with_json_array(rows: DataFrame, name: str, text: Column) -> DataFrame:
+    """Add ``name``: the JSON array in ``text`` as an array of variants, else null."""
+    return _with_value(
+        rows, name, text, "array<variant>", _ARRAY_MARK, lambda mark: F.get(mark, 0).cast("string")
+    )
+
+
+def _with_value(
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    value_type: str,
+    mark_brackets: tuple[str, str],
+    read_mark: Callable[[Column], Column],
+) -> DataFrame:
+    # Without this, a variant that repeats a key is silently read as absent. With it, the last one wins.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(text).cast("string")
+    opening, closing = mark_brackets
+    wrapped = F.concat(F.lit("["), text, F.lit("," + opening), mark, F.lit(closing + "]"))
+    # Filters cannot be pushed through a generator, so each text is parsed once however it is used.
+    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(wrapped, f"array<{value_type}>", _STRICT))))
+    pair = F.col(name)
+    is_single = (F.size(pair) == 2) & (read_mark(F.get(pair, 1)) == mark)
+    return parsed.withColumn(name, F.when(is_single, F.get(pair, 0)))
