@@ -1,0 +1,53 @@
+"""Feeding stored history to a stream whose result depends on the order of arrival."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from starmill.functions.times import SECOND, elapsed, timestamp_literal
+from starmill.storage.locations import Location, OwnFolder
+from starmill.streaming.runner import drain
+
+
+def by_month(time_column: str) -> Column:
+    """One delivery per calendar month."""
+    return F.trunc(F.col(time_column).cast("date"), "month")
+
+
+def by_equal_spans(history: DataFrame, time_column: str, count: int) -> Column:
+    """Up to ``count`` deliveries that cover equally long times. Equal times stay together."""
+    first, last = history.agg(F.min(time_column), F.max(time_column)).first()
+    seconds = (last - first) // SECOND if first else 0
+    index = elapsed(timestamp_literal(first), F.col(time_column), (seconds // count + 1) * SECOND)
+    return F.lpad(index.cast("string"), len(str(count)), "0")
+
+
+def backfill(
+    history: DataFrame, delivery: Column, folder: str, consume: Callable[[DataFrame], DataStreamWriter]
+) -> None:
+    """Stream ``history`` through ``consume``, one batch per value of ``delivery``, in text order.
+
+    One parallel write sorts the rows into deliveries. These are then moved one by one into
+    ``<folder>/inbox``, which the stream watches. Called again, it resumes where it stopped and
+    also takes in files that were put in the inbox since.
+    """
+    spark = history.sparkSession
+    waiting, inbox = Location(spark, f"{folder}/waiting"), Location(spark, f"{folder}/inbox")
+    if not waiting.exists():
+        draft = OwnFolder(spark, folder, "draft")
+        history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.uri)
+        if not draft.names():
+            # An empty history is still delivered once, so that the stream creates its tables.
+            history.write.parquet(f"{draft.uri}/delivery=empty")
+        draft.move_to(waiting)
+    inbox.make_folder()
+    writer = consume(spark.readStream.schema(history.schema).parquet(inbox.uri, recursiveFileLookup=True))
+    if inbox.names():
+        drain(spark, writer)
+    for name in waiting.names():
+        Location(spark, f"{waiting.uri}/{name}").move_to(Location(spark, f"{inbox.uri}/{name}"))
+        drain(spark, writer)
