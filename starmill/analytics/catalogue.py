@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmill.functions.statistics import ratio
 from starmill.models.products import latest_listing
 from starmill.operators.components import connected_components
-from starmill.operators.joins import spread_join
+from starmill.operators.joins import spread_join, with_known_size
 from starmill.storage.scratch import materialize
 
 
@@ -28,9 +28,7 @@ def category_conflicts(reviews: DataFrame) -> DataFrame:
 
 def family_statistics(reviews: DataFrame, products: DataFrame) -> DataFrame:
     """Review statistics per family: a product's current parent, or the product itself without one."""
-    members = products.where(F.col("product_id").isNotNull()).select(
-        "product_id", F.coalesce("parent_asin", "product_id").alias("family_id")
-    )
+    members = with_known_size(products.select("product_id", F.coalesce("parent_asin", "product_id").alias("family_id")))
     sizes = members.groupBy("family_id").agg(F.count("*").alias("product_count"))
     figures = (
         spread_join(reviews, members, ["product_id"], ["review_id"])

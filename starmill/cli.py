@@ -35,7 +35,8 @@ def _run(arguments: argparse.Namespace) -> int:
     for report in (run.load.rejected, run.build.report(), run.checks.orderBy("model", "check_name")):
         report.show(arguments.show, truncate=False)
     print(f"logged run {run.run_id}")
-    return int("error" in run.build.status.values())
+    has_failed_checks = arguments.strict and not run.checks.where("status != 'pass'").isEmpty()
+    return int("error" in run.build.status.values() or has_failed_checks)
 
 
 def _watch(arguments: argparse.Namespace) -> int:
@@ -94,6 +95,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[loading, running], help="load, build, check and log")
     run.add_argument("--mart-refresh", type=Refresh, choices=list(Refresh), default=Refresh.FULL)
+    run.add_argument("--strict", action="store_true", help="exit with 1 unless every check passes")
     run.set_defaults(command=_run)
 
     watch = commands.add_parser("watch", parents=[loading], help="load files as they arrive")

@@ -56,6 +56,22 @@ def load_queue(ledger: DataFrame) -> DataFrame:
     return queued.select(*VERSION_KEY, "file_path", category, "load_position")
 
 
+def backlog(ledger: DataFrame, downloads: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The pending versions per category and ``state``: ``ready``, ``rejected`` or ``no_download``.
+
+    Only the ready ones go with the next load. The others stay pending until someone looks at them.
+    """
+    held = first_downloads(downloads).join(rejected.select("download_id", "reason"), "download_id", "left")
+    states = held.select(*VERSION_KEY, F.when(F.col("reason").isNull(), "ready").otherwise("rejected").alias("state"))
+    return (
+        pending_versions(ledger)
+        .join(states, list(VERSION_KEY), "left")
+        .fillna({"state": "no_download"})
+        .groupBy(file_category(F.col("file_name")).alias("category"), "state")
+        .agg(F.count("*").alias("versions"), F.min("download_time").alias("waiting_since"))
+    )
+
+
 def detect_changes(downloads: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per download: whether it differs from the last fetch of its address, and is in the ledger."""
     compared = with_previous(downloads, ["source_url"], DOWNLOAD_ORDER, {"file_hash": "previous_hash"})

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.strict_json import with_json_map
 from starmill.ingestion.ledger import DOWNLOAD_ORDER
 from starmill.operators.joins import spread_join
 from starmill.operators.ordering import with_previous
 from starmill.sources.literals import literal_rows
 from starmill.sources.review_json import DECLARED_KEYS, good_lines
+from starmill.sources.strict_json import with_json_map
 from starmill.storage.scratch import materialize
 
 REVIEW_IDENTITY = ("user_id", "asin", "unix_review_time")

@@ -30,6 +30,12 @@ def rejections(parsed: DataFrame) -> DataFrame:
     )
 
 
+def rejected_downloads(downloads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``rejections`` among downloads that are held as rows, without landing or loading anything."""
+    names = downloads.select("download_id", "file_name")
+    return rejections(spread_join(parse_lines(lines), names, ["download_id"], ["line_no"], sized_by=lines))
+
+
 def accepted_lines(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
     """The lines of all downloads but the rejected ones."""
     kept = spread_join(parsed, rejected.select("download_id"), ["download_id"], ["line_no"], "left_anti")

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +18,10 @@ from starmill.models.products import product_dimension
 from starmill.models.reviewers import reviewer_dimension, reviewer_mart
 from starmill.models.staging import VIEW_PREFIX, stage, staging_query
 from starmill.schemas import RAW_REVIEWS
+from starmill.session import side_by_side
 from starmill.settings import CATEGORIES
 from starmill.sources.literals import literal_rows
+from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -54,28 +56,23 @@ class Build:
         self.status: dict[str, str] = {}
         self.built: dict[str, DataFrame] = {}
 
-    def publish(self, name: str, define: Callable[[], str]) -> None:
-        """Publish the query that ``define`` returns. A failure is noted, and its dependants skipped."""
-        model = MODELS[name]
-        if any(source not in self.built for source in model.inputs):
-            self.status[name] = "skipped"
-            return
-        try:
-            self.built[name] = self.warehouse.publish(name, model.layer, define())
-            self.status[name] = "success"
-        except Exception:
-            log.exception("model %s failed; its previous version stays in place", name)
-            self.status[name] = "error"
+    def view(self, name: str, query: str) -> None:
+        """Publish the model as a view."""
+        self._attempt(name, lambda: self.warehouse.spark.table(self._publish(name, query)))
+
+    def table(self, name: str, rows: Callable[[], DataFrame]) -> None:
+        """Replace the model's table whole, and publish it."""
+        self.update(name, self.warehouse.table(name, MODELS[name].layer), lambda table: table.replace(rows()))
 
-    def replace_table(self, name: str, rows: Callable[[], DataFrame]) -> None:
-        """Replace the model's table whole by ``rows``, and publish it."""
+    def update(self, name: str, table: Table, write: Callable[[Table], object]) -> None:
+        """Let ``write`` bring the model's table up to date, and publish it."""
 
-        def write() -> str:
-            table = self.warehouse.table(name, MODELS[name].layer)
-            table.replace(rows())
-            return table.as_sql()
+        def write_and_publish() -> DataFrame:
+            write(table)
+            self._publish(name, table.as_sql())
+            return table.read()
 
-        self.publish(name, write)
+        self._attempt(name, write_and_publish)
 
     def node_results(self) -> DataFrame:
         """The outcome of each model, for the run log."""
@@ -104,6 +101,20 @@ class Build:
         if failed:
             raise RuntimeError(f"models failed to build: {', '.join(failed)}")
 
+    def _publish(self, name: str, query: str) -> str:
+        return self.warehouse.publish(name, MODELS[name].layer, query)
+
+    def _attempt(self, name: str, make: Callable[[], DataFrame]) -> None:
+        if any(source not in self.built for source in MODELS[name].inputs):
+            self.status[name] = "skipped"
+            return
+        try:
+            self.built[name] = make()
+            self.status[name] = "success"
+        except Exception:
+            log.exception("model %s failed; its previous version stays in place", name)
+            self.status[name] = "error"
+
 
 def build_models(
     warehouse: Warehouse,
@@ -113,6 +124,7 @@ def build_models(
 ) -> Build:
     """Build every model from the raw table, or only from its ``categories``, each after its inputs.
 
+    A model that fails is noted, those that need it are skipped, and the others are still built.
     The core models stage the raw table in one scan instead of reading it once per staging view.
     """
     build = Build(warehouse)
@@ -120,17 +132,20 @@ def build_models(
     raw = warehouse.raw.read()
     staged = stage(raw if categories is None else raw.where(F.col("category").isin(*categories)))
 
-    def refresh_products() -> str:
-        mart = mart_table(warehouse)
+    def refresh_products(mart: Table) -> None:
         refresh_mart(mart, built["fact_reviews"], built["dim_products"], mart_refresh, run_time)
-        return mart.as_sql()
+
+    def product_side() -> None:
+        build.update("product_analysis", mart_table(warehouse), refresh_products)
+
+    def reviewer_side() -> None:
+        build.table("dim_reviewers", lambda: reviewer_dimension(built["fact_reviews"], run_time))
+        build.table("reviewer_analysis", lambda: reviewer_mart(built["fact_reviews"], built["dim_reviewers"]))
 
     raw_query = warehouse.raw.as_sql(StructType.fromDDL(RAW_REVIEWS).names)
     for category in CATEGORIES:
-        build.publish(VIEW_PREFIX + category, partial(staging_query, raw_query, category))
-    build.replace_table("dim_products", lambda: product_dimension(staged))
-    build.replace_table("fact_reviews", lambda: review_fact(staged, built["dim_products"]))
-    build.replace_table("dim_reviewers", lambda: reviewer_dimension(built["fact_reviews"], run_time))
-    build.publish("product_analysis", refresh_products)
-    build.replace_table("reviewer_analysis", lambda: reviewer_mart(built["fact_reviews"], built["dim_reviewers"]))
+        build.view(VIEW_PREFIX + category, staging_query(raw_query, category))
+    build.table("dim_products", lambda: product_dimension(staged))
+    build.table("fact_reviews", lambda: review_fact(staged, built["dim_products"]))
+    side_by_side(warehouse.spark, product_side, reviewer_side)
     return build

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starmill.functions.times import month_start, shift_month, timestamp_literal
 from starmill.models.increments import refresh_new_loads
 from starmill.models.product_mart import (
+    headline_figures,
     mart_columns,
     monthly_totals,
     product_mart,
@@ -21,9 +22,9 @@ from starmill.models.product_mart import (
     rating_changes,
     review_totals,
 )
+from starmill.operators.joins import with_known_size
 from starmill.operators.keyed import deduplicate
 from starmill.schemas import PRODUCT_KEY
-from starmill.storage.scratch import Scratch
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
 
@@ -69,39 +70,33 @@ def refresh_mart(
     elif rule == Refresh.FULL or not mart.version:
         mart.replace(rebuilt)
     elif rule == Refresh.RECOMPUTE:
-        with Scratch(mart.spark) as scratch:
-            touched = scratch.keep(reviews.where(reaches(mart.high_water_mark)).select("product_id").distinct())
-            mart.upsert(rebuilt.join(touched, "product_id", "left_semi"))
+        touched = with_known_size(reviews.where(reaches(mart.high_water_mark)).select("product_id").distinct())
+        mart.upsert(rebuilt.join(touched, "product_id", "left_semi"))
     else:
+        moments = review_totals(reviews.where(reaches(mart.high_water_mark)), "review_time")
         trends = rating_changes(reviews.where(reaches(shift_month(run_time, -TREND_MONTHS))))
-        newest = newest_statistics(reviews, mart.high_water_mark).join(trends, "product_id", "left")
+        newest = product_statistics(_newest(moments)).join(trends, "product_id", "left")
         mart.upsert(mart_columns(newest.join(products, "product_id")).withColumns(stamps))
 
 
-def newest_statistics(reviews: DataFrame, mark: datetime | None) -> DataFrame:
-    """Per product reviewed at or after ``mark``: the statistics of its reviews at its greatest time."""
-    moments = review_totals(reviews.where(reaches(mark)), "review_time")
-    return product_statistics(deduplicate(moments, PRODUCT_KEY, [F.desc("review_time")]))
-
-
 def replay_history(mart: Table, reviews: DataFrame) -> None:
-    """Apply ``Refresh.NEWEST_ONLY`` to the mart's statistics once per month of loads, in order.
+    """Apply ``Refresh.NEWEST_ONLY`` to the headline figures once per month of loads, in order.
 
     Each run is committed with its month, so a stopped replay goes on after the last finished one.
     Only the list of months is collected.
     """
-    finished = mart.notes.get("finished_month", "")
+    mart.create_like(headline_figures(reviews).withColumn("refreshed_month", timestamp_literal(None)))
     load_months = reviews.select(month_start(F.col("_loaded_at"))).distinct().collect()
     for (month,) in sorted(load_months):
+        finished = mart.notes.get("finished_month", "")
         if month.isoformat() <= finished:
             continue
         seen = reviews.where(F.col("_loaded_at") < timestamp_literal(shift_month(month, 1)))
-        if mart.version:
-            statistics = newest_statistics(seen, mart.high_water_mark)
+        if finished:
+            figures = _newest(headline_figures(seen.where(reaches(mart.high_water_mark)), "review_time"))
         else:
-            statistics = product_statistics(monthly_totals(seen))
-        stamped = statistics.withColumn("refreshed_month", timestamp_literal(month))
-        mart.upsert(stamped, finished_month=month.isoformat())
+            figures = headline_figures(seen)
+        mart.upsert(figures.withColumn("refreshed_month", timestamp_literal(month)), finished_month=month.isoformat())
 
 
 def drift_audit(reviews: DataFrame, built_at: datetime) -> DataFrame:
@@ -125,3 +120,8 @@ def drift_audit(reviews: DataFrame, built_at: datetime) -> DataFrame:
         "product_id", F.coalesce("newest", "old").alias("mart_count"), "full_count", cause.alias("cause")
     )
     return audited.where(F.col("mart_count") != F.col("full_count"))
+
+
+def _newest(moments: DataFrame) -> DataFrame:
+    """Of figures per product and ``review_time``, those at each product's greatest time."""
+    return deduplicate(moments, PRODUCT_KEY, [F.desc("review_time")])

@@ -19,6 +19,16 @@ PER_REVIEW = {
 }
 
 
+def headline_figures(reviews: DataFrame, *by: str) -> DataFrame:
+    """The mart's four main figures, which need no review text, per product and the columns ``by``."""
+    return reviews.groupBy("product_id", *by).agg(
+        F.count("*").alias("review_count"),
+        F.avg("overall_rating").alias("avg_rating"),
+        F.sum("helpful_vote").alias("total_helpful_votes"),
+        F.max("review_time").alias("last_review_date"),
+    )
+
+
 def review_totals(reviews: DataFrame, period: str, *also: Column) -> DataFrame:
     """Additive totals per product and value of the column ``period``. ``reviews`` may be a stream."""
     return reviews.groupBy("product_id", period).agg(

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.storage.scratch import materialize
+
 # A hot key is cut into slices of about this many rows, and into no more than MAX_SLICES.
 ROWS_PER_SLICE = 20_000
 MAX_SLICES = 8_192
@@ -27,6 +29,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def with_known_size(summary: DataFrame) -> DataFrame:
+    """The same rows, written down first unless they are sure to fit a broadcast.
+
+    Spark estimates an aggregate or a filter at the size of its input. Written down, a small summary
+    of a large table is seen to be small, and joining it back no longer shuffles that table.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
 def slice_count(row_count: Column) -> Column:
     """Into how many slices a key with ``row_count`` rows is cut."""
     return F.least(F.ceil(row_count / ROWS_PER_SLICE), F.lit(MAX_SLICES)).cast("int")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import fits_broadcast, null_safe_join, spread_join
+from starmill.operators.joins import fits_broadcast, null_safe_join, spread_join, with_known_size
 
 
 def top_per_key(
@@ -51,5 +51,5 @@ def replace_by_key(
     The key may repeat on both sides, and one with a null in it matches nothing. ``spread_by``
     names columns that tell the stored rows of one key apart.
     """
-    kept = spread_join(stored, batch.select(*key).distinct(), key, spread_by, "left_anti")
+    kept = spread_join(stored, with_known_size(batch.select(*key).distinct()), key, spread_by, "left_anti")
     return kept.unionByName(batch).select(*stored.columns)

@@ -12,6 +12,7 @@ from starmill.analytics.clusters import behaviour_clusters
 from starmill.models.fact import review_fact
 from starmill.models.products import product_dimension
 from starmill.models.staging import KeywordFlags
+from starmill.operators.joins import with_known_size
 from starmill.plans.common import CUTOFF, loaded_before, read_reviews, read_staged
 from starmill.settings import KEYWORD_FLAGS
 from starmill.storage.warehouse import Warehouse
@@ -20,7 +21,7 @@ from starmill.storage.warehouse import Warehouse
 def category_month_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report volume, reach, rating, sentiment and helpfulness per product category and month."""
     staged = read_staged(spark, input_dir)
-    return reports.category_scorecard(review_fact(staged, product_dimension(staged)))
+    return reports.category_scorecard(review_fact(staged, with_known_size(product_dimension(staged))))
 
 
 def top_products_per_category(spark: SparkSession, input_dir: str) -> DataFrame:

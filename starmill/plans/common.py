@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.functions.times import timestamp_literal
+from starmill.ingestion import arrivals
 from starmill.models.fact import product_reviews
 from starmill.models.staging import stage
 from starmill.sources.inputs import read_input, start_from_input
-from starmill.sources.landing import land_downloads
 from starmill.storage.warehouse import Target, Warehouse
 
 # Jobs never read the clock, so that a run can be repeated. This is the run time unless one is given.
@@ -45,7 +45,12 @@ def read_downloads(spark: SparkSession, input_dir: str) -> tuple[DataFrame, Data
 
 def land_input(warehouse: Warehouse, input_dir: str) -> DataFrame:
     """Write the input's downloads to the warehouse's landing folder as gzip files, and list them."""
-    return land_downloads(*read_downloads(warehouse.spark, input_dir), warehouse.folder("landing"))
+    return arrivals.landed(warehouse, *read_downloads(warehouse.spark, input_dir))
+
+
+def fingerprint_input(warehouse: Warehouse, input_dir: str) -> DataFrame:
+    """The input's downloads, landed and with the hashes of their files."""
+    return arrivals.fingerprinted(warehouse, land_input(warehouse, input_dir))
 
 
 def open_warehouse(

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from starmill.functions.file_names import versioned_name
 from starmill.ingestion import ledger, loading, profiling, validation
 from starmill.operators.joins import spread_join
-from starmill.plans.common import RUN_TIME, STORE_FOLDER, land_input, open_warehouse, read_downloads
+from starmill.plans.common import RUN_TIME, STORE_FOLDER, fingerprint_input, land_input, open_warehouse, read_downloads
 from starmill.sources.inputs import read_input
-from starmill.sources.landing import archive_files, fingerprint_files, fingerprint_lines
+from starmill.sources.landing import archive_files, fingerprint_lines
 from starmill.sources.review_json import IMAGE_KEYS, good_lines, unnest_images
 from starmill.storage.warehouse import Warehouse
 
@@ -21,7 +21,7 @@ from starmill.storage.warehouse import Warehouse
 def file_fingerprints(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hash every download, and archive each version as a gzip file under its versioned name."""
     warehouse = Warehouse(spark, output_dir)
-    downloads = fingerprint_files(land_input(warehouse, input_dir))
+    downloads = fingerprint_input(warehouse, input_dir)
     archive_files(ledger.first_downloads(downloads), warehouse.archive_folder)
     name = versioned_name(F.col("file_name"), F.col("file_hash")).alias("versioned_name")
     return downloads.select("download_id", "file_hash", "byte_count", name)
@@ -53,6 +53,18 @@ def ledger_pending_files(spark: SparkSession, input_dir: str) -> DataFrame:
     return ledger.load_queue(read_input(spark, input_dir, "file_ledger"))
 
 
+def ledger_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show per category which pending versions the next load will take, and which are stuck and why."""
+    downloads, lines = read_downloads(spark, input_dir)
+    rejected = validation.rejected_downloads(downloads, lines)
+    return ledger.backlog(read_input(spark, input_dir, "file_ledger"), fingerprint_lines(downloads, lines), rejected)
+
+
+def rejected_file_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the downloads that a load would reject, each with its first bad line and the reason."""
+    return validation.rejected_downloads(*read_downloads(spark, input_dir))
+
+
 def read_review_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the landed files into typed rows. A file with a bad line gives none and is reported."""
     warehouse = Warehouse(spark, output_dir)
@@ -76,7 +88,7 @@ def ingest_review_files(
 ) -> DataFrame:
     """Fingerprint, record, validate and load the landed files, and report each download's outcome."""
     warehouse = open_warehouse(spark, input_dir, output_dir, "raw_reviews", "file_ledger")
-    downloads = fingerprint_files(land_input(warehouse, input_dir))
+    downloads = fingerprint_input(warehouse, input_dir)
     return loading.download_outcomes(downloads, loading.ingest(warehouse, downloads, run_time))
 
 
@@ -85,7 +97,7 @@ def load_pending_files(
 ) -> DataFrame:
     """Load the ledger's pending files, one review per user and category, and return the added rows."""
     warehouse = open_warehouse(spark, input_dir, output_dir, "raw_reviews", "file_ledger")
-    added = loading.load_pending(warehouse, fingerprint_files(land_input(warehouse, input_dir)), run_time).added
+    added = loading.load_pending(warehouse, fingerprint_input(warehouse, input_dir), run_time).added
     return added.select("category", *added.drop("category", "download_id", "line_no").columns)
 
 
@@ -94,11 +106,10 @@ def load_resume_after_stop(
 ) -> DataFrame:
     """Rehearse recovery: stop a load before it marks the ledger, restart it, and count what is stored."""
     stopped = open_warehouse(spark, input_dir, output_dir, "raw_reviews", "file_ledger")
-    downloads = fingerprint_files(land_input(stopped, input_dir))
-    loading.store_pending(stopped, downloads, run_time)
+    loading.store_pending(stopped, fingerprint_input(stopped, input_dir), run_time)
 
     restarted = Warehouse(spark, stopped.root)
-    loading.load_pending(restarted, downloads, run_time)
+    loading.load_pending(restarted, restarted.fingerprints.read(), run_time)
     return loading.load_status(restarted)
 
 

@@ -13,6 +13,7 @@ from starmill.models.product_mart import monthly_trends, product_mart, rating_ch
 from starmill.models.products import product_dimension, product_history
 from starmill.models.reviewers import reviewer_dimension, reviewer_mart
 from starmill.models.staging import VIEW_PREFIX, stage_category
+from starmill.operators.joins import with_known_size
 from starmill.operators.keyed import deduplicate
 from starmill.plans.common import RUN_TIME, read_reviews, read_staged
 from starmill.sources.inputs import read_input
@@ -50,7 +51,7 @@ def fact_reviews(spark: SparkSession, input_dir: str, output_dir: str | None = N
     """Write the review fact, with the product's category, a sentiment and the review's month."""
     staged = read_staged(spark, input_dir)
     table = Warehouse(spark, output_dir).table("fact_reviews", "core")
-    return table.replace(review_fact(staged, product_dimension(staged)))
+    return table.replace(review_fact(staged, with_known_size(product_dimension(staged))))
 
 
 def dim_reviewers(

@@ -15,6 +15,19 @@ from starmill.sources.inputs import read_input
 
 REQUIRED_COLUMNS = ("review_id", "asin", "user_id", "overall_rating", "review_time")
 
+# The raw columns that a review line need not fill.
+OPTIONAL_COLUMNS = (
+    "asin",
+    "parent_asin",
+    "reviewer_name",
+    "review_text",
+    "overall_rating",
+    "summary",
+    "review_time",
+    "helpful_vote",
+    "verified_purchase",
+)
+
 # Table, column, and the values that the column may hold.
 ACCEPTED_VALUES = (
     ("raw_reviews", "category", CATEGORIES),
@@ -79,6 +92,16 @@ def check_vote_outliers(spark: SparkSession, input_dir: str) -> DataFrame:
     return suite.vote_outliers(read_reviews(spark, input_dir))
 
 
+def check_resent_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the reviews that are stored several times, under other ids or in other categories."""
+    return monitoring.resent_reviews(read_reviews(spark, input_dir))
+
+
+def check_review_times(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the reviews whose time was sent in seconds, or lies after their load."""
+    return monitoring.implausible_times(read_input(spark, input_dir, "raw_reviews"))
+
+
 def check_completeness(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the staging tables with nulls in a key column or the rating."""
     return suite.incomplete_staging(read_staged(spark, input_dir))
@@ -99,6 +122,11 @@ def load_volume_anomalies(spark: SparkSession, input_dir: str) -> DataFrame:
     return monitoring.volume_anomalies(read_input(spark, input_dir, "raw_reviews"))
 
 
+def column_fill_by_month(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Track how often each optional raw column is filled, per category and month of loads."""
+    return monitoring.fill_rates(read_input(spark, input_dir, "raw_reviews"), OPTIONAL_COLUMNS)
+
+
 def late_reviews_by_day(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count per load day the reviews that arrive behind the high-water mark."""
     return monitoring.late_arrivals(read_reviews(spark, input_dir))

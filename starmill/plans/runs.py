@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmill.models.build import build_models
 from starmill.plans.common import MART_FIGURES, RUN_TIME, land_input, open_warehouse
 from starmill.quality.suite import COLUMN_CHECKS, check_report
-from starmill.runs.log import failure_history, log_entries, log_run
+from starmill.runs.log import failure_history, log_entries, log_run, weekly_health
 from starmill.runs.warehouse_run import check_results, run_checks, run_warehouse
 from starmill.sources.inputs import read_input
 from starmill.storage.warehouse import Target
@@ -77,6 +77,11 @@ def run_log_upsert(spark: SparkSession, input_dir: str, output_dir: str | None =
     return run_log.read()
 
 
+def run_health_by_week(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Summarise the run log per target and week: runs, failed runs and the share of failing tests."""
+    return weekly_health(read_input(spark, input_dir, "run_log"))
+
+
 def node_failure_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per target how often each model and test failed, when last, and how often in a row."""
     return failure_history(*_runs_and_results(spark, input_dir))

@@ -111,7 +111,7 @@ def stream_refresh_products_by_mark(
     warehouse = Warehouse(spark, output_dir)
     received = warehouse.table("received_reviews", "live", mark_by="_loaded_at")
     mart = mart_table(warehouse, "product_analysis_by_mark")
-    history = read_reviews(spark, input_dir).select(*models.MEASURED_COLUMNS)
+    history = read_reviews(spark, input_dir).select(*models.RECEIVED_COLUMNS)
     refresh = partial(models.maintain_mart_by_mark, received=received, mart=mart)
     backfill(history, by_month("_loaded_at"), warehouse.folder("feeds/reviews"), refresh)
     return mart.read().select("product_id", *MART_FIGURES, "refreshed_month")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.statistics import is_extreme, ratio, z_score
 from starmill.functions.times import HOUR, SECOND, elapsed, timestamp_literal
-from starmill.operators.joins import spread_join
+from starmill.operators.joins import spread_join, with_known_size
 from starmill.settings import ENOUGH_REVIEWS, OUTLIER_DEVIATIONS
 from starmill.sources.literals import literal_rows
 
@@ -81,7 +81,7 @@ def group_outliers(
         F.count("*").alias("_rows"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("deviation")
     )
     examined = norms.where((F.col("_rows") > more_rows_than) & (F.col("deviation") > 0)).drop("_rows")
-    scored = spread_join(rows, examined, [group], spread_by).withColumn(
+    scored = spread_join(rows, with_known_size(examined), [group], spread_by).withColumn(
         "z_score", z_score(F.col(value), F.col("mean"), F.col("deviation"))
     )
     return scored.where(is_extreme(F.col("z_score"), deviations))

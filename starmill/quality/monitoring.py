@@ -1,11 +1,14 @@
-"""Watching the loads themselves: their volume, their lateness and what their key would cost."""
+"""Watching the loads themselves: their volume, lateness and content, and what their key would cost."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.statistics import is_extreme, z_score
+from starmill.functions.statistics import is_extreme, ratio, z_score
+from starmill.functions.times import EPOCH, from_epoch_millis, month_start
 from starmill.operators.keyed import deduplicate
 from starmill.quality.checks import is_outside
 from starmill.settings import MAX_RATING, MAX_REVIEW_LENGTH, MIN_RATING, OUTLIER_DEVIATIONS
@@ -96,5 +99,52 @@ def first_review_loss(staged: DataFrame) -> DataFrame:
     )
 
 
+def resent_reviews(reviews: DataFrame) -> DataFrame:
+    """The reviews that are stored more than once, and so count more than once in every mart.
+
+    Rows are the same review if reviewer, product and time of writing agree. Undated rows pass.
+    """
+    copies = (
+        reviews.where(F.col("review_time").isNotNull())
+        .groupBy("reviewer_id", "product_id", "review_time")
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("_loaded_at").alias("first_loaded_at"),
+            F.max("_loaded_at").alias("last_loaded_at"),
+        )
+    )
+    return copies.where(F.col("copies") > 1)
+
+
+def implausible_times(raw: DataFrame) -> DataFrame:
+    """The raw rows whose time of writing cannot be right, with the ``problem``.
+
+    ``sent_in_seconds``: it lies in 1970, but read as seconds gives a ``likely_time`` between then
+    and the load. ``after_load``: it lies after the load; one such row lifts the mart's high-water
+    mark, and no timely review triggers a refresh until that time has come.
+    """
+    written, sent = F.col("review_time"), F.col("unix_review_time")
+    reread = from_epoch_millis(F.try_multiply(sent, F.lit(1000)))
+    in_seconds = (F.year(written) == EPOCH.year) & (F.year(reread) > EPOCH.year) & (reread <= F.col("_loaded_at"))
+    problem = F.when(in_seconds, "sent_in_seconds").when(written > F.col("_loaded_at"), "after_load")
+    return raw.where(problem.isNotNull()).select(
+        "category", "review_id", written, problem.alias("problem"), F.when(in_seconds, reread).alias("likely_time")
+    )
+
+
+def fill_rates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per category, load month and column: the share of rows that fill it, and the change since the last.
+
+    A feed that silently stops sending a field passes every check on keys, but shows here as a drop.
+    """
+    counts = rows.groupBy("category", month_start(F.col("_loaded_at")).alias("load_month")).agg(
+        F.count("*").alias("total_rows"), *(F.count(name).alias(name) for name in columns)
+    )
+    rates = counts.unpivot(["category", "load_month", "total_rows"], list(columns), "column_name", "filled_rows")
+    rate = ratio(F.col("filled_rows"), F.col("total_rows"))
+    in_time = Window.partitionBy("category", "column_name").orderBy("load_month")
+    return rates.withColumns({"fill_rate": rate, "fill_rate_change": rate - F.lag(rate).over(in_time)})
+
+
 def _load_date() -> Column:
     return F.col("_loaded_at").cast("date").alias("load_date")

@@ -62,6 +62,17 @@ def log_run(
     return run["run_id"]
 
 
+def weekly_health(run_log: DataFrame) -> DataFrame:
+    """Per target and week, from Monday: how many runs failed, and what share of their tests."""
+    week = F.trunc(F.col("run_timestamp").cast("date"), "week").alias("week_start")
+    return run_log.groupBy("target_name", week).agg(
+        F.count("*").alias("run_count"),
+        F.count_if(F.col("run_status") == "error").alias("failed_runs"),
+        F.sum("models_errored").alias("models_errored"),
+        ratio(F.sum("tests_failed"), F.sum("tests_run")).alias("test_failure_rate"),
+    )
+
+
 def failure_history(runs: DataFrame, results: DataFrame) -> DataFrame:
     """Per target and model or test: its runs, failures, last failure and longest series of failures.
 

@@ -9,13 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.ingestion.arrivals import fingerprinted
 from starmill.ingestion.loading import USER_KEY, Load, ingest
 from starmill.models.build import Build, build_models
 from starmill.models.mart_refresh import Refresh
 from starmill.quality.suite import all_checks, check_report
 from starmill.runs.log import log_run
 from starmill.settings import CATEGORIES
-from starmill.sources.landing import fingerprint_files
 from starmill.storage.warehouse import Warehouse
 
 
@@ -51,7 +51,7 @@ def run_warehouse(
 
     Failing checks and rejected files never stop the run. After a stop, run it again.
     """
-    load = ingest(warehouse, fingerprint_files(landed), run_time, key)
+    load = ingest(warehouse, fingerprinted(warehouse, landed), run_time, key)
     build = build_models(warehouse, run_time, mart_refresh, CATEGORIES)
     modelled = warehouse.raw.read().where(F.col("category").isin(*CATEGORIES))
     report = run_checks(warehouse, modelled, build, run_time)

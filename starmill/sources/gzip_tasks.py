@@ -81,8 +81,11 @@ def digest_files(batches: Batches) -> Batches:
 
 
 def join_parts(rows: Iterable) -> None:
-    """Copy each row's ``parts`` into one file at ``target``. Gzip files in a row are a gzip file."""
+    """Copy each row's ``parts`` into a new file ``target``. Gzip files in a row are a gzip file."""
     for row in rows:
+        system, path = _resolve(row["target"])
+        if system.get_file_info(path).is_file:
+            continue
         with _NewFile(row["target"]) as sink:
             for part in row["parts"]:
                 with _open(part["path"]) as source:

@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from starmill.functions.file_names import plain_name, versioned_path
 from starmill.functions.times import from_epoch_millis
-from starmill.operators.joins import spread_join
+from starmill.operators.joins import fits_broadcast, spread_join
 from starmill.sources import gzip_tasks
 from starmill.storage.locations import Location
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import materialize, new_folder
 
-LINES_PER_PART = 100_000
+LINES_PER_PART = 50_000
+MAX_LINES_TO_SORT = 1_000_000
 
 # Files are dealt to tasks at about this many packed bytes each. Only one task can unpack a file,
 # so the lines of a larger one are spread before they are parsed.
@@ -44,7 +45,7 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def land_downloads(downloads: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """Write the downloads' lines to ``folder`` and return the landed downloads."""
+    """The landed downloads. Computing them writes their lines to ``folder``, so store the result."""
     target = Location(downloads.sparkSession, folder)
     target.make_folder()
     written = _in_parts(_recorded_lines(downloads, lines)).mapInArrow(
@@ -55,7 +56,7 @@ def land_downloads(downloads: DataFrame, lines: DataFrame, folder: str) -> DataF
         F.sort_array(F.collect_list(F.struct("first_line", "path", "size"))).alias("parts")
     )
     landed = downloads.join(parts, "download_id", "left")
-    return materialize(landed.withColumn("parts", F.coalesce("parts", F.array())))
+    return landed.withColumn("parts", F.coalesce("parts", F.array()))
 
 
 def read_lines(landed: DataFrame) -> DataFrame:
@@ -83,11 +84,18 @@ def fingerprint_files(landed: DataFrame) -> DataFrame:
     size = F.aggregate("parts", F.lit(0).cast("bigint"), lambda total, part: total + part["size"])
     schema = f"{landed.schema.toDDL()}, {gzip_tasks.DIGEST}"
     dealt, _ = _dealt_to_tasks(landed, size)
-    return materialize(dealt.mapInArrow(gzip_tasks.digest_files, schema))
+    return dealt.mapInArrow(gzip_tasks.digest_files, schema)
 
 
 def fingerprint_lines(downloads: DataFrame, lines: DataFrame) -> DataFrame:
-    """The same as ``fingerprint_files`` for downloads that are held as rows, without landing them."""
+    """The same as ``fingerprint_files`` for downloads that are held as rows.
+
+    Their lines are sorted by the task that hashes them. If a download is too long for that, all are
+    landed in the shared folder first, which sorts in parts and leaves that task only the hashing.
+    """
+    if not fits_broadcast(lines) and _longest_download(lines) > MAX_LINES_TO_SORT:
+        folder = new_folder(downloads.sparkSession, "landing").uri
+        return fingerprint_files(materialize(land_downloads(downloads, lines, folder))).drop("parts")
     ordered = _recorded_lines(downloads, lines).repartition("download_id")
     digests = ordered.sortWithinPartitions("download_id", "line_no").mapInArrow(
         gzip_tasks.digest_lines, f"download_id bigint, {gzip_tasks.DIGEST}"
@@ -102,7 +110,10 @@ def archive_path(folder: str) -> Column:
 
 
 def archive_files(versions: DataFrame, folder: str) -> None:
-    """Store fingerprinted downloads in ``folder``, each as one gzip file under its versioned name."""
+    """Store fingerprinted downloads in ``folder``, each as one gzip file under its versioned name.
+
+    A file that already has that name is left as it is.
+    """
     spark = versions.sparkSession
     target = Location(spark, folder)
     target.make_folder()
@@ -126,6 +137,10 @@ def _recorded_lines(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     return recorded.select("download_id", "line_no", F.col("line_text").cast("binary").alias("line"))
 
 
+def _longest_download(lines: DataFrame) -> int:
+    return lines.groupBy("download_id").count().agg(F.max("count")).first()[0] or 0
+
+
 def _block() -> Column:
     return F.floor(F.col("line_no") / LINES_PER_PART)
 

@@ -8,8 +8,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.strict_json import with_json_array, with_json_record
 from starmill.functions.times import from_epoch_millis
+from starmill.operators.evaluation import computed_once
+from starmill.sources.strict_json import with_json_array, with_json_record
 
 # The declared keys of a review line. Text keys accept any value as its JSON text. The others are
 # read as variants, which tell an absent key from a null and a quoted number from a number.
@@ -32,7 +33,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     record = F.col("_record")
     as_json = {f"_{key}": F.coalesce(F.to_json(record[key]), F.lit(DEFAULTS.get(key))) for key in TYPED_KEYS}
-    parsed = with_json_record(lines, "_record", F.col("line_text"), LINE_FIELDS).withColumns(as_json)
+    parsed = computed_once(with_json_record(lines, "_record", F.col("line_text"), LINE_FIELDS), as_json)
 
     sent = {
         "overall_rating": _unless_null("_rating"),

@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.evaluation import computed_once
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _OBJECT_MARK = ('{"_end":', "}")
 _ARRAY_MARK = ("[", "]")
@@ -49,8 +51,7 @@ def _with_value(
     mark = F.xxhash64(text).cast("string")
     opening, closing = mark_brackets
     wrapped = F.concat(F.lit("["), text, F.lit("," + opening), mark, F.lit(closing + "]"))
-    # Filters cannot be pushed through a generator, so each text is parsed once however it is used.
-    parsed = rows.withColumn(name, F.explode(F.array(F.from_json(wrapped, f"array<{value_type}>", _STRICT))))
-    pair = F.col(name)
+    parsed = computed_once(rows, {"_pair": F.from_json(wrapped, f"array<{value_type}>", _STRICT)})
+    pair = F.col("_pair")
     is_single = (F.size(pair) == 2) & (read_mark(F.get(pair, 1)) == mark)
-    return parsed.withColumn(name, F.when(is_single, F.get(pair, 0)))
+    return computed_once(parsed, {name: F.when(is_single, F.get(pair, 0))}).drop("_pair")

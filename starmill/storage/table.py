@@ -12,6 +12,7 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -86,6 +87,11 @@ class Table:
         head = self._head()
         return not head.base and (not head.adopted or self._rows(head).isEmpty())
 
+    def create_like(self, rows: DataFrame) -> None:
+        """Create the table, empty and with the columns of ``rows``, unless it exists."""
+        if not self.version:
+            self._commit(Commit(schema=self.schema or rows.schema.toNullable().toDDL()), {})
+
     def adopt(self, parquet_path: str) -> None:
         """Make existing Parquet data the table's contents, without copying or ever changing it."""
         source = Location(self.spark, parquet_path)
@@ -182,17 +188,18 @@ class Table:
 
     def _rows(self, state: Commit) -> DataFrame:
         columns = self._fields(state)
-        rows = self._base_rows(state).select(*columns.names)
-        if state.adopted:
-            rows = rows.unionByName(self.spark.read.schema(columns).parquet(*state.adopted))
+        scans = [self._base_rows(state, columns)] if state.base else []
+        if state.adopted or not scans:
+            scans.append(self.spark.read.schema(columns).parquet(*state.adopted))
+        rows = reduce(DataFrame.union, (scan.select(*columns.names) for scan in scans))
         if state.upserts:
             rows = null_safe_join(rows, self._upsert_history(state).select(*self.key), self.key, "left_anti")
             rows = rows.unionByName(self._latest_upserts(state))
         return rows
 
-    def _base_rows(self, state: Commit) -> DataFrame:
-        if not (state.base and self.partition_by):
-            return self.spark.read.schema(state.schema).parquet(*self._paths(state.base))
+    def _base_rows(self, state: Commit, columns: StructType) -> DataFrame:
+        if not self.partition_by:
+            return self.spark.read.schema(columns).parquet(*self._paths(state.base))
         reader = self.spark.read.schema(f"{state.schema}, part string").option("basePath", f"{self.path}/data")
         # Taken from the folder name, so that filters on it skip folders. Spark stores '' there as null.
         value = F.url_decode(F.coalesce("part", F.lit("")))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from starmill import schemas
 from starmill.functions.quoting import quote_name, quote_text
@@ -38,6 +38,7 @@ class Warehouse:
         self.raw = self.table(
             "raw_reviews", schema=f"{schemas.RAW_REVIEWS}, {schemas.RAW_LINEAGE}", partition_by="category"
         )
+        self.fingerprints = self.table("fingerprints")
         self.ledger = self.table("file_ledger", schema=schemas.FILE_LEDGER, key=schemas.VERSION_KEY)
         self.rejected_files = self.table("rejected_files", schema=schemas.REJECTED_FILES, key=["download_id"])
         self.run_log = self.table("run_log", schema=schemas.RUN_LOG, key=["run_id"])
@@ -52,11 +53,11 @@ class Warehouse:
         relative = f"{self.target.namespace(layer)}/{name}" if layer else name
         return Table(self.spark, self.folder(relative), **options)
 
-    def publish(self, name: str, layer: str, query: str) -> DataFrame:
-        """Define or redefine a catalog view in the layer's namespace, and return its rows."""
+    def publish(self, name: str, layer: str, query: str) -> str:
+        """Define or redefine a catalog view in the layer's namespace, and return its full name."""
         namespace = self.target.namespace(layer)
         view = f"{quote_name(namespace)}.{quote_name(name)}"
         location = quote_text(self.folder(namespace))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(namespace)} LOCATION {location}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {query}")
-        return self.spark.table(view)
+        return view

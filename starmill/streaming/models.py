@@ -12,28 +12,21 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.times import month_start, timestamp_literal
 from starmill.models.mart_refresh import reaches
-from starmill.models.product_mart import (
-    mart_columns,
-    mean_rating,
-    monthly_totals,
-    product_statistics,
-    summarise_months,
-)
+from starmill.models.product_mart import headline_figures, mart_columns, mean_rating, monthly_totals, summarise_months
 from starmill.models.products import latest_listing, product_dimension
 from starmill.models.reviewers import reviewer_activity
 from starmill.schemas import REVIEWER_KEY
 from starmill.storage.table import Table
 from starmill.streaming.runner import for_each_batch, has_taken, upsert_changes
 
-# What the product statistics need of a review.
-MEASURED_COLUMNS = (
+# What is kept of each review under the high-water-mark rule.
+RECEIVED_COLUMNS = (
+    "category",
+    "review_id",
     "product_id",
     "overall_rating",
-    "sentiment",
     "helpful_vote",
-    "review_length",
     "review_time",
-    "review_month",
     "_loaded_at",
 )
 
@@ -74,13 +67,16 @@ def maintain_mart(reviews: DataFrame, months: Table, mart: Table) -> DataStreamW
     from its months, so no review is read twice.
     """
 
+    def mart_rows(totals: DataFrame) -> DataFrame:
+        return mart_columns(summarise_months(totals, F.min("listing")["product_category"].alias("product_category")))
+
     def refresh(changed: DataFrame, _: int) -> None:
         touched = months.upsert(changed).select("product_id")
-        category = F.min("listing")["product_category"].alias("product_category")
-        summary = summarise_months(months.read().join(touched, "product_id", "left_semi"), category)
-        mart.upsert(mart_columns(summary))
+        mart.upsert(mart_rows(months.read().join(touched, "product_id", "left_semi")))
 
-    return for_each_batch(monthly_totals(reviews, latest_listing().alias("listing")), mart, refresh)
+    running_totals = monthly_totals(reviews, latest_listing().alias("listing"))
+    mart.create_like(mart_rows(running_totals))
+    return for_each_batch(running_totals, mart, refresh)
 
 
 def maintain_mart_by_mark(reviews: DataFrame, received: Table, mart: Table) -> DataStreamWriter:
@@ -96,9 +92,9 @@ def maintain_mart_by_mark(reviews: DataFrame, received: Table, mart: Table) -> D
         if has_taken(mart, batch_id):
             return
         timely = batch if mart.is_empty() else batch.where(reaches(mart.high_water_mark))
-        statistics = product_statistics(monthly_totals(received.read()))
-        refreshed = statistics.join(timely.select("product_id").distinct(), "product_id", "left_semi")
+        touched = timely.select("product_id").distinct()
+        refreshed = headline_figures(received.read()).join(touched, "product_id", "left_semi")
         month = month_start(timestamp_literal(received.high_water_mark))
         mart.upsert(refreshed.withColumn("refreshed_month", month), batch_id=batch_id)
 
-    return for_each_batch(reviews.select(*MEASURED_COLUMNS), mart, refresh)
+    return for_each_batch(reviews.select(*RECEIVED_COLUMNS), mart, refresh)

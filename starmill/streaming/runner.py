@@ -32,6 +32,7 @@ def for_each_batch(stream: DataFrame, table: Table, handle: Callable[[DataFrame,
 
 def upsert_changes(aggregate: DataFrame, table: Table) -> DataStreamWriter:
     """Keep ``table`` equal to a streaming aggregate. A repeated batch upserts the same rows again."""
+    table.create_like(aggregate)
     return for_each_batch(aggregate, table, lambda changed, _: table.upsert(changed))
 
 

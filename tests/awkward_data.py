@@ -69,7 +69,7 @@ def _raw_reviews(chance):
     rows = {}
     for number in range(400):
         user, category, loaded_at = chance.choice(USERS), chance.choice(CATEGORIES), chance.choice(LOAD_TIMES)
-        age = timedelta(hours=chance.choice([0, 0, 23, 49, 1_000, 9_000, 470_000]))
+        age = timedelta(hours=chance.choice([-1, 0, 0, 23, 49, 1_000, 9_000, 470_000]))
         review_id = f"{user}-{number}" if (category, user) in rows else user
         rows[category, review_id] = raw_review(
             review_id,
@@ -81,7 +81,7 @@ def _raw_reviews(chance):
             review_text=chance.choice(TEXTS),
             summary=chance.choice([None, "", "redeem"]),
             overall_rating=3.7 if user == "V1" else chance.choice(RATINGS),
-            unix_review_time=chance.choice([None, 1000]),
+            unix_review_time=chance.choice([None, 1000, 1_700_000_000, 2**63 - 1]),
             review_time=(loaded_at - age).replace(microsecond=0) if chance.random() < 0.93 else None,
             helpful_vote=chance.choice(VOTES) if chance.random() < 0.97 else chance.choice([500, 2**31 - 1]),
             verified_purchase=chance.choice([None, True, False]),

@@ -1,12 +1,16 @@
 """The session and the data folders that all tests share."""
 
 import os
+from contextlib import contextmanager
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from starmill.operators import joins
 from starmill.session import build_session
+from starmill.storage.locations import Location
 from tests.awkward_data import awkward_tables
 from tests.support import write_inputs
 
@@ -47,3 +51,22 @@ def as_if_large(spark, monkeypatch):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def stop_after():
+    """A block in which the job dies at a table commit, after letting the given number through."""
+
+    @contextmanager
+    def block(commits):
+        create_text, attempts = Location.create_text, count()
+
+        def dying(location, text):
+            if next(attempts) >= commits:
+                raise OSError("made-up stop")
+            create_text(location, text)
+
+        with patch.object(Location, "create_text", dying), pytest.raises(Exception, match="made-up stop"):
+            yield
+
+    return block
