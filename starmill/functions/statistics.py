@@ -33,7 +33,7 @@ def is_extreme(score: Column, deviations: float) -> Column:
 def correlation(x: Column, y: Column) -> Column:
     """Aggregate: Pearson's correlation over rows with both values; null if either is constant.
 
-    Constancy is judged by least and greatest value, as a merged variance can miss zero slightly.
+    Constancy is told by least and greatest value, as a merged variance can miss zero slightly.
     """
     paired_x, paired_y = F.when(y.isNotNull(), x), F.when(x.isNotNull(), y)
     both_vary = (F.min(paired_x) < F.max(paired_x)) & (F.min(paired_y) < F.max(paired_y))

@@ -16,7 +16,6 @@ from starmill.models.increments import refresh_new_loads
 from starmill.models.product_mart import (
     headline_figures,
     mart_columns,
-    monthly_totals,
     product_mart,
     product_statistics,
     rating_changes,

@@ -46,7 +46,7 @@ def product_category_conflicts(spark: SparkSession, input_dir: str) -> DataFrame
 
 
 def product_family_analysis(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Add up review statistics per parent product, so that variants are judged together."""
+    """Add up review statistics per parent product, so that variants are seen together."""
     reviews = read_reviews(spark, input_dir)
     return catalogue.family_statistics(reviews, product_dimension(reviews))
 

@@ -19,8 +19,8 @@ from starmill.plans.common import (
     MONTH_RATINGS,
     RUN_TIME,
     STORE_FOLDER,
-    land_input,
     open_warehouse,
+    read_downloads,
     read_reviews,
 )
 from starmill.quality.monitoring import row_check_counters
@@ -29,7 +29,7 @@ from starmill.schemas import PRODUCT_KEY, REVIEWER_KEY
 from starmill.sources.inputs import read_input, stream_input
 from starmill.storage.warehouse import Warehouse
 from starmill.streaming import alerts, files, models
-from starmill.streaming.backfill import backfill, by_equal_spans, by_month
+from starmill.streaming.backfill import backfill_files, backfill_rows, by_equal_spans, by_month
 from starmill.streaming.runner import drain, upsert_changes
 
 # A backfill is cut into this many batches, where the result does not prescribe them.
@@ -47,9 +47,10 @@ def stream_load_new_files(
 ) -> DataFrame:
     """Load each arriving gzip file exactly once, and return the rows that the stream added."""
     warehouse = open_warehouse(spark, input_dir, output_dir, "raw_reviews")
-    landed = land_input(warehouse, input_dir)
+    downloads, lines = read_downloads(spark, input_dir)
     load = partial(files.load_arriving_files, warehouse=warehouse, clock=lambda: run_time)
-    backfill(landed, by_equal_spans(landed, "download_time", batches), warehouse.folder("feeds/files"), load)
+    in_order = by_equal_spans(downloads, "download_time", batches)
+    backfill_files(downloads, lines, in_order, warehouse.folder("feeds/files"), load)
     return warehouse.raw.read(adopted=False).select(
         "category", "review_id", "download_id", "line_no", "asin", "overall_rating", "helpful_vote", "review_time"
     )
@@ -68,7 +69,7 @@ def stream_file_ledger(
     lines = partial(read_input, spark, input_dir, "review_lines")
     record = partial(files.maintain_ledger, current_lines=lines, ledger=warehouse.ledger, store_folder=store_folder)
     in_order = by_equal_spans(downloads, "download_time", batches)
-    backfill(downloads, in_order, warehouse.folder("feeds/downloads"), record)
+    backfill_rows(downloads, in_order, warehouse.folder("feeds/downloads"), record)
     return warehouse.ledger.read()
 
 
@@ -113,7 +114,7 @@ def stream_refresh_products_by_mark(
     mart = mart_table(warehouse, "product_analysis_by_mark")
     history = read_reviews(spark, input_dir).select(*models.RECEIVED_COLUMNS)
     refresh = partial(models.maintain_mart_by_mark, received=received, mart=mart)
-    backfill(history, by_month("_loaded_at"), warehouse.folder("feeds/reviews"), refresh)
+    backfill_rows(history, by_month("_loaded_at"), warehouse.folder("feeds/reviews"), refresh)
     return mart.read().select("product_id", *MART_FIGURES, "refreshed_month")
 
 
@@ -132,8 +133,8 @@ def stream_vote_outlier_alerts(
     history = warehouse.table("vote_history", "live", schema=alerts.VOTE_HISTORY, key=PRODUCT_KEY)
     raised = warehouse.table("vote_alerts", "live")
     votes = read_reviews(spark, input_dir).select(*alerts.VOTE_COLUMNS)
-    judge = partial(alerts.alert_on_votes, history=history, alerts=raised)
-    backfill(votes, by_equal_spans(votes, "_loaded_at", batches), warehouse.folder("feeds/votes"), judge)
+    alert = partial(alerts.alert_on_votes, history=history, alerts=raised)
+    backfill_rows(votes, by_equal_spans(votes, "_loaded_at", batches), warehouse.folder("feeds/votes"), alert)
     return raised.read()
 
 

@@ -35,7 +35,7 @@ def row_check_counters(staged: DataFrame) -> DataFrame:
 def volume_anomalies(
     rows: DataFrame, baseline_days: int = BASELINE_DAYS, deviations: float = OUTLIER_DEVIATIONS
 ) -> DataFrame:
-    """Rows loaded per category and day, quiet days included, judged against the days before."""
+    """Rows loaded per category and day, quiet days included, held against the days before."""
     loads = rows.groupBy("category", _load_date()).agg(F.count("*").alias("rows_loaded"))
     in_time = Window.partitionBy("category").orderBy("load_date")
     last_quiet_day = F.coalesce(F.date_sub(F.lead("load_date").over(in_time), 1), "load_date")
@@ -46,7 +46,7 @@ def volume_anomalies(
     )
     before = in_time.rowsBetween(-baseline_days, -1)
     has_baseline = F.count("*").over(before) == baseline_days
-    judged = days.select(
+    compared = days.select(
         "category",
         "load_date",
         "rows_loaded",
@@ -54,7 +54,7 @@ def volume_anomalies(
         F.when(has_baseline, F.stddev_samp("rows_loaded").over(before)).alias("baseline_stddev"),
     )
     score = z_score(F.col("rows_loaded"), F.col("baseline_mean"), F.col("baseline_stddev"))
-    return judged.withColumn("is_anomaly", F.coalesce(is_extreme(score, deviations), F.lit(False)))
+    return compared.withColumn("is_anomaly", F.coalesce(is_extreme(score, deviations), F.lit(False)))
 
 
 def late_arrivals(reviews: DataFrame) -> DataFrame:

@@ -29,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 4 * 1024**2
+PART_NAME = r"/(-?\d+)-(-?\d+)\.jsonl\.gz$"
 DIGEST = "file_hash string, byte_count bigint, line_count bigint"
 BROKEN_ARCHIVE = (gzip.BadGzipFile, EOFError, zlib.error)
 

@@ -44,17 +44,30 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_downloads(spark.readStream.load(folder, "binaryFile", _LISTING, **_LISTING_OPTIONS))
 
 
-def land_downloads(downloads: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """The landed downloads. Computing them writes their lines to ``folder``, so store the result."""
+def watch_parts(downloads: DataFrame, folder: str) -> DataFrame:
+    """A stream of the files of ``write_parts`` that reach a folder, each with its download's columns.
+
+    The parts of one download must be moved into the folder together.
+    """
+    files = downloads.sparkSession.readStream.load(folder, "binaryFile", _LISTING, **_LISTING_OPTIONS)
+    download_id, first_line = (F.regexp_extract("path", gzip_tasks.PART_NAME, group).cast("bigint") for group in (1, 2))
+    return files.select(download_id.alias("download_id"), _one_part(first_line)).join(downloads, "download_id")
+
+
+def write_parts(downloads: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """One row per part of the downloads. Computing these rows writes the parts to ``folder``."""
     target = Location(downloads.sparkSession, folder)
     target.make_folder()
-    written = _in_parts(_recorded_lines(downloads, lines)).mapInArrow(
+    return _in_parts(_recorded_lines(downloads, lines)).mapInArrow(
         partial(gzip_tasks.write_parts, folder=target.uri),
         "download_id bigint, first_line bigint, path string, size bigint",
     )
-    parts = written.groupBy("download_id").agg(
-        F.sort_array(F.collect_list(F.struct("first_line", "path", "size"))).alias("parts")
-    )
+
+
+def land_downloads(downloads: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """The landed downloads. Computing them writes their lines to ``folder``, so store the result."""
+    listed = F.sort_array(F.collect_list(F.struct("first_line", "path", "size")))
+    parts = write_parts(downloads, lines, folder).groupBy("download_id").agg(listed.alias("parts"))
     landed = downloads.join(parts, "download_id", "left")
     return landed.withColumn("parts", F.coalesce("parts", F.array()))
 
@@ -121,14 +134,17 @@ def archive_files(versions: DataFrame, folder: str) -> None:
     copies.repartition(spark.sparkContext.defaultParallelism, "target").foreachPartition(gzip_tasks.join_parts)
 
 
+def _one_part(first_line: Column) -> Column:
+    return F.array(F.struct(first_line.alias("first_line"), "path", F.col("length").alias("size"))).alias("parts")
+
+
 def _as_downloads(files: DataFrame) -> DataFrame:
-    whole_file = F.struct(F.lit(1).cast("bigint").alias("first_line"), "path", F.col("length").alias("size"))
     return files.select(
         F.xxhash64("path", "modificationTime", "length").alias("download_id"),
         plain_name(F.substring_index("path", "/", -1)).alias("file_name"),
         F.col("path").alias("source_url"),
         from_epoch_millis(F.unix_millis("modificationTime")).alias("download_time"),
-        F.array(whole_file).alias("parts"),
+        _one_part(F.lit(1).cast("bigint")),
     )
 
 

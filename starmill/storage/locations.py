@@ -69,7 +69,8 @@ class OwnFolder(Location):
     """A folder under a fresh name. Nothing else can be in it, so it alone may be discarded."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
-        super().__init__(spark, f"{parent}/{label}-{uuid4().hex}")
+        self.name = f"{label}-{uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
 
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""

@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 from starmill.functions.quoting import quote_name
 from starmill.operators.joins import null_safe_join
 from starmill.operators.keyed import deduplicate
-from starmill.storage.locations import Location
+from starmill.storage.locations import Location, OwnFolder
 
 # Upserts are folded together when this many have piled up, and into the base once they weigh
 # this share of it. That keeps reads cheap without rewriting a large table for small changes.
@@ -167,7 +167,7 @@ class Table:
         commit_file.create_text(json.dumps(asdict(state), indent=2))
 
     def _write(self, state: Commit, rows: DataFrame, as_upsert: bool = False) -> tuple[Commit, list[str]]:
-        """Write a folder that no commit lists yet. An empty one is not worth listing."""
+        """Write a folder that no commit lists yet. An empty one is dropped again."""
         state = replace(state, schema=state.schema or rows.schema.toNullable().toDDL())
         seen = Observation()
         mark = F.lit(state.high_water_mark).cast("timestamp_ntz")
@@ -181,10 +181,13 @@ class Table:
             writer = rows.withColumn("part", F.url_encode(self.partition_by)).write.partitionBy("part")
         else:
             writer = rows.write
-        folder = f"write={state.number + 1}-{uuid4().hex}"
-        writer.parquet(f"{self.path}/data/{folder}")
+        folder = OwnFolder(self.spark, f"{self.path}/data", f"write={state.number + 1}")
+        writer.parquet(folder.uri)
         measured = seen.get
-        return replace(state, high_water_mark=measured["mark"]), [folder] if measured["rows"] else []
+        if not measured["rows"]:
+            folder.discard()
+            return state, []
+        return replace(state, high_water_mark=measured["mark"]), [folder.name]
 
     def _rows(self, state: Commit) -> DataFrame:
         columns = self._fields(state)

@@ -28,7 +28,7 @@ def alert_on_votes(reviews: DataFrame, history: Table, alerts: Table) -> DataStr
     so a restart neither loses nor repeats one.
     """
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
+    def examine(batch: DataFrame, batch_id: int) -> None:
         if has_taken(history, batch_id):
             return
         with Scratch(history.spark) as scratch:
@@ -37,7 +37,7 @@ def alert_on_votes(reviews: DataFrame, history: Table, alerts: Table) -> DataStr
                 alerts.append(_alerts(batch, timeline), batch_id=batch_id)
             history.upsert(timeline.where(F.col("next_load").isNull()), batch_id=batch_id)
 
-    return for_each_batch(reviews.select(*VOTE_COLUMNS), alerts, judge)
+    return for_each_batch(reviews.select(*VOTE_COLUMNS), alerts, examine)
 
 
 def _timeline(history: DataFrame, batch: DataFrame) -> DataFrame:

@@ -1,17 +1,25 @@
-"""Feeding stored history to a stream whose result depends on the order of arrival."""
+"""Feeding stored history to a stream whose result depends on the order of arrival.
+
+The history is written as *deliveries*, each a folder of many files. These are moved one by one, in
+the order of their names, into an inbox that the stream watches. A backfill that is called again
+resumes where it stopped, and also takes in files that were put in the inbox since.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.times import SECOND, elapsed, timestamp_literal
+from starmill.sources.landing import watch_parts, write_parts
 from starmill.storage.locations import Location, OwnFolder
 from starmill.streaming.runner import drain
 
+Consumer = Callable[[DataFrame], DataStreamWriter]
+
 
 def by_month(time_column: str) -> Column:
     """One delivery per calendar month."""
@@ -26,26 +34,41 @@ def by_equal_spans(history: DataFrame, time_column: str, count: int) -> Column:
     return F.lpad(index.cast("string"), len(str(count)), "0")
 
 
-def backfill(
-    history: DataFrame, delivery: Column, folder: str, consume: Callable[[DataFrame], DataStreamWriter]
-) -> None:
-    """Stream ``history`` through ``consume``, one batch per value of ``delivery``, in text order.
-
-    One parallel write sorts the rows into deliveries. These are then moved one by one into
-    ``<folder>/inbox``, which the stream watches. Called again, it resumes where it stopped and
-    also takes in files that were put in the inbox since.
-    """
+def backfill_rows(history: DataFrame, delivery: Column, folder: str, consume: Consumer) -> None:
+    """Stream the rows of ``history`` through ``consume``, one batch per value of ``delivery``."""
     spark = history.sparkSession
-    waiting, inbox = Location(spark, f"{folder}/waiting"), Location(spark, f"{folder}/inbox")
-    if not waiting.exists():
-        draft = OwnFolder(spark, folder, "draft")
+
+    def prepare(draft: Location) -> None:
         history.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(draft.uri)
         if not draft.names():
             # An empty history is still delivered once, so that the stream creates its tables.
             history.write.parquet(f"{draft.uri}/delivery=empty")
+
+    reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
+    _deliver(spark, folder, prepare, lambda inbox: consume(reader.parquet(inbox)))
+
+
+def backfill_files(downloads: DataFrame, lines: DataFrame, delivery: Column, folder: str, consume: Consumer) -> None:
+    """Stream downloads as gzip files through ``consume``, one batch for each of a few ``delivery`` values."""
+
+    def prepare(draft: Location) -> None:
+        draft.make_folder()
+        for (value,) in downloads.select(delivery).distinct().collect():
+            write_parts(downloads.where(delivery == value), lines, f"{draft.uri}/delivery={value}").count()
+
+    _deliver(downloads.sparkSession, folder, prepare, lambda inbox: consume(watch_parts(downloads, inbox)))
+
+
+def _deliver(
+    spark: SparkSession, folder: str, prepare: Callable[[Location], None], watch: Callable[[str], DataStreamWriter]
+) -> None:
+    waiting, inbox = Location(spark, f"{folder}/waiting"), Location(spark, f"{folder}/inbox")
+    if not waiting.exists():
+        draft = OwnFolder(spark, folder, "draft")
+        prepare(draft)
         draft.move_to(waiting)
     inbox.make_folder()
-    writer = consume(spark.readStream.schema(history.schema).parquet(inbox.uri, recursiveFileLookup=True))
+    writer = watch(inbox.uri)
     if inbox.names():
         drain(spark, writer)
     for name in waiting.names():

@@ -40,8 +40,7 @@ def load_arriving_files(
 ) -> DataStreamWriter:
     """Load a stream of ``landed`` gzip JSON-lines downloads, such as ``watch_folder`` gives.
 
-    A download is one row of the stream, so no batch ever sees half of it. One with a bad line is
-    reported in the warehouse's ``rejected_files``, and the stream goes on.
+    A download with a bad line is reported in the warehouse's ``rejected_files``, and the stream goes on.
     """
     return for_each_batch(
         landed, warehouse.raw, lambda batch, _: store_files(warehouse, batch, DOWNLOAD_ORDER, clock(), key)

@@ -28,6 +28,10 @@ def reviews_of(input_dir):
     return [row for row in raw_rows(input_dir) if row["asin"] is not None]
 
 
+def is_rated(row):
+    return 1 <= (row["overall_rating"] or 0) <= 5
+
+
 def test_distinct_counts_are_close_in_every_period(spark, input_dir):
     periods = defaultdict(list)
     for row in reviews_of(input_dir):
@@ -127,7 +131,7 @@ def test_the_vote_regression_is_null_without_a_unique_fit(spark, tmp_path):
 
 
 def assert_adjusted_ratings_are_minimal(spark, input_dir):
-    rated = [row for row in reviews_of(input_dir) if 1 <= (row["overall_rating"] or 0) <= 5]
+    rated = [row for row in reviews_of(input_dir) if is_rated(row)]
     mean = np.mean([row["overall_rating"] for row in rated])
     places, stars = {}, defaultdict(list)
     pairs = [[places.setdefault((side, row[side]), len(places)) for side in ("user_id", "asin")] for row in rated]
@@ -151,7 +155,7 @@ def test_adjusted_ratings_with_hot_keys_in_slices(spark, awkward_dir, as_if_larg
 
 def test_sentiment_is_predicted_well_on_later_reviews(spark, sample_dir):
     predictions = jobs.sentiment_from_text(spark, sample_dir).collect()
-    unseen = [row for row in raw_rows(sample_dir) if row["_loaded_at"] >= LATER or not 1 <= (row["overall_rating"] or 0) <= 5]
+    unseen = [row for row in raw_rows(sample_dir) if row["_loaded_at"] >= LATER or not is_rated(row)]
     assert_same_rows([row[:2] for row in predictions], [(row["category"], row["review_id"]) for row in unseen])
     recalls = [
         np.mean([row.predicted_sentiment == label for row in predictions if row.rating_sentiment == label])
@@ -171,7 +175,8 @@ def test_sentiment_follows_only_the_text_and_only_earlier_reviews(spark, tmp_pat
 
 def test_helpful_reviews_outscore_the_others(spark, sample_dir):
     scored = jobs.helpful_review_model(spark, sample_dir).collect()
-    scores, helpful = np.array([row.helpful_probability for row in scored]), np.array([row.is_helpful for row in scored])
+    scores = np.array([row.helpful_probability for row in scored])
+    helpful = np.array([row.is_helpful for row in scored])
     assert (np.sign(np.subtract.outer(scores[helpful], scores[~helpful])).mean() + 1) / 2 >= 0.7
     assert scores.mean() == pytest.approx(helpful.mean(), abs=0.04)
 

@@ -94,8 +94,8 @@ def test_the_refreshed_fact_equals_a_rebuild(warehouse, staged):
 
 
 def test_a_product_that_moves_back_during_a_stop_is_refiled(spark, warehouse, stop_after):
-    categories = ["gift_cards", "digital_music", "gift_cards"]
-    rows = [raw_review(f"r{day}", category=name, _loaded_at=datetime(2024, 1, day)) for day, name in enumerate(categories, 1)]
+    listed = {1: "gift_cards", 2: "digital_music", 3: "gift_cards"}
+    rows = [raw_review(f"r{day}", category=listed[day], _loaded_at=datetime(2024, 1, day)) for day in listed]
     staged = stage(frame(spark, rows, RAW_REVIEWS))
     star = IncrementalFact(warehouse)
     star.build(staged.where(F.day("_loaded_at") == 1))
@@ -112,5 +112,6 @@ def test_a_stopped_replay_resumes_after_its_last_finished_month(spark, awkward_d
         product_analysis_replay(spark, awkward_dir, warehouse.root)
     mart = mart_table(warehouse, "product_analysis_replay")
     assert mart.notes == {"finished_month": "2024-03-01T00:00:00"}
-    assert_as_stated(product_analysis_replay(spark, awkward_dir, warehouse.root), "product_analysis_replay", awkward_dir)
+    resumed = product_analysis_replay(spark, awkward_dir, warehouse.root)
+    assert_as_stated(resumed, "product_analysis_replay", awkward_dir)
     assert mart.version == 5

@@ -10,6 +10,7 @@ from starmill.ingestion import arrivals, ledger, loading
 from starmill.plans import ingestion as jobs
 from starmill.schemas import FILE_DOWNLOADS, REVIEW_LINES
 from starmill.sources import gzip_tasks, landing
+from starmill.sources.inputs import read_input
 from starmill.storage.scratch import materialize
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
@@ -135,4 +136,4 @@ def test_every_line_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_pa
     place = ["download_id", "line_no"]
     quarantined = jobs.quarantine_bad_lines(spark, awkward_dir, str(tmp_path)).select(place)
     accepted = Table(spark, str(tmp_path / "accepted_lines")).read().select(place)
-    assert_same_rows(accepted.union(quarantined), spark.read.parquet(f"{awkward_dir}/review_lines.parquet").select(place))
+    assert_same_rows(accepted.union(quarantined), read_input(spark, awkward_dir, "review_lines").select(place))

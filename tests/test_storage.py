@@ -47,8 +47,9 @@ def test_a_reader_keeps_its_version_while_the_table_is_rewritten_from_itself(tab
 def test_a_failed_write_changes_nothing(spark, table, rows, write):
     table.replace(rows(("a", 1)), step=1)
     value = F.when(F.col("id") < 3, 0).otherwise(F.raise_error("made-up failure"))
+    failing = spark.range(0, 4, 1, 4).select(F.col("id").cast("string").alias("key"), value.alias("value"))
     with pytest.raises(Exception, match="made-up failure"):
-        write(table, spark.range(0, 4, 1, 4).select(F.col("id").cast("string").alias("key"), value.alias("value")), step=2)
+        write(table, failing, step=2)
     assert (rows_of(table.read()), table.notes) == ([("a", 1)], {"step": 1})
 
 
@@ -75,7 +76,7 @@ def test_an_empty_batch_makes_no_commit(table, rows):
     table.replace(rows(("a", 1)))
     table.append(rows())
     table.upsert(rows())
-    assert table.version == 1
+    assert (table.version, table.unused_folders()) == (1, [])
 
 
 def test_adopted_data_is_neither_copied_nor_changed(spark, table, rows, tmp_path):

@@ -8,7 +8,8 @@ from starmill.plans import all_jobs
 from starmill.sources import inputs
 from starmill.sources.landing import watch_folder
 from starmill.storage.warehouse import Warehouse
-from starmill.streaming import backfill, runner
+from starmill.streaming import runner
+from starmill.streaming.backfill import backfill_rows, by_month
 from starmill.streaming.files import load_arriving_files
 from tests.awkward_data import awkward_tables
 from tests.support import add_rows, assert_as_stated, frame, review_line, rows_of, write_gzip, write_inputs
@@ -64,7 +65,7 @@ def test_a_backfill_delivers_whole_months_in_order(spark, tmp_path):
         writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
         return writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
 
-    backfill.backfill(frame(spark, moments, "at timestamp_ntz"), backfill.by_month("at"), str(tmp_path), note_batches)
+    backfill_rows(frame(spark, moments, "at timestamp_ntz"), by_month("at"), str(tmp_path), note_batches)
 
     assert batches == [sorted(moments)[start : start + 2] for start in range(0, 8, 2)]
 

@@ -119,7 +119,7 @@ def test_freshness_at_its_limits(spark):
         "under 49 hours": timedelta(hours=49) - tick,
         "very old": timedelta(days=9, hours=5),
     }
-    loads = frame(spark, [(name, RUN_TIME - age) for name, age in ages.items()], "name string, _loaded_at timestamp_ntz")
+    loads = frame(spark, [(name, RUN_TIME - ages[name]) for name in ages], "name string, _loaded_at timestamp_ntz")
     assert rows_of(checks.freshness_grades(loads, "name", [*ages, "never"], RUN_TIME).drop("last_loaded_at")) == [
         ("ahead", -1, "pass"),
         ("never", None, "error"),
