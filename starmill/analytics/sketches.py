@@ -5,15 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # HyperLogLog with 2**14 registers has a standard error of about 0.8%.
 REGISTER_BITS = 14
 
-# A quantile's rank is off by at most the number of values divided by the accuracy.
+# A median's rank is off by at most the number of values divided by this.
 MEDIAN_ACCURACY = 1_000
-QUANTILE_ACCURACY = 10_000
+
+# A KLL sketch of this size misses a rank by less than 0.1% of the values, with 99% confidence.
+QUANTILE_SKETCH_SIZE = 8_192
 
 # With this many counters, a frequent item's count is off by less than 0.03% of all rows.
 TRACKED_ITEMS = 10_000
@@ -24,11 +26,16 @@ MERGE_GROUPS = 256
 
 def monthly_reach(reviews: DataFrame) -> DataFrame:
     """Per category and month: the number of reviews, and sketches of their reviewers and products."""
-    return reviews.groupBy("category", "review_month").agg(
-        F.count("*").alias("review_count"),
+    partial = reviews.groupBy("category", "review_month", _merge_group()).agg(
+        F.count("*").alias("reviews"),
         # Ids are hashed first because the sketch would skip an empty string.
-        F.hll_sketch_agg(F.xxhash64("reviewer_id"), REGISTER_BITS).alias("reviewer_sketch"),
-        F.hll_sketch_agg(F.xxhash64("product_id"), REGISTER_BITS).alias("product_sketch"),
+        F.hll_sketch_agg(F.xxhash64("reviewer_id"), REGISTER_BITS).alias("reviewers"),
+        F.hll_sketch_agg(F.xxhash64("product_id"), REGISTER_BITS).alias("products"),
+    )
+    return partial.groupBy("category", "review_month").agg(
+        F.sum("reviews").alias("review_count"),
+        F.hll_union_agg("reviewers").alias("reviewer_sketch"),
+        F.hll_union_agg("products").alias("product_sketch"),
     )
 
 
@@ -56,23 +63,17 @@ def median_votes(reviews: DataFrame) -> DataFrame:
 
 
 def quantiles(rows: DataFrame, group: str, metrics: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """One estimate per group, metric with values and percentile, to within 0.01% of its rank."""
-    fractions = [percent / 100 for percent in percents]
-    summaries = (
-        F.struct(
-            F.lit(metric).alias("metric"),
-            F.count(metric).alias("value_count"),
-            F.percentile_approx(F.col(metric).cast("double"), fractions, QUANTILE_ACCURACY).alias("estimates"),
-        )
-        for metric in metrics
+    """One estimate per group, percentile and each of the whole-number columns ``metrics`` that has values."""
+    values = rows.unpivot(group, list(metrics), "metric", "value").where(F.col("value").isNotNull())
+    partial = values.groupBy(group, "metric", _merge_group()).agg(
+        F.count("*").alias("values"), F.kll_sketch_agg_bigint("value", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    return (
-        rows.groupBy(group)
-        .agg(F.array(*summaries).alias("summaries"))
-        .select(group, F.inline("summaries"))
-        .select("*", F.posexplode("estimates").alias("index", "estimate"))
-        .select(group, "metric", F.lit(list(percents))[F.col("index")].alias("pct"), "value_count", "estimate")
+    merged = partial.groupBy(group, "metric").agg(
+        F.sum("values").alias("value_count"), F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
+    estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit([percent / 100 for percent in percents]))
+    listed = merged.select("*", F.inline(F.arrays_zip(F.lit(list(percents)), estimates)).alias("pct", "estimate"))
+    return listed.select(group, "metric", "pct", "value_count", F.col("estimate").cast("double"))
 
 
 def heavy_products(reviews: DataFrame, share: float = 0.005) -> DataFrame:
@@ -82,7 +83,7 @@ def heavy_products(reviews: DataFrame, share: float = 0.005) -> DataFrame:
     """
     candidates = math.ceil(2 / share)
     tracked = max(TRACKED_ITEMS, 10 * candidates)
-    partial = reviews.groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")).agg(
+    partial = reviews.groupBy(_merge_group()).agg(
         F.expr(f"approx_top_k_accumulate(product_id, {tracked})").alias("sketch"), F.count("*").alias("reviews")
     )
     # Grouping by a constant gives no row for no reviews, where the merge would have no sketch.
@@ -92,3 +93,7 @@ def heavy_products(reviews: DataFrame, share: float = 0.005) -> DataFrame:
     )
     estimates = merged.select(F.inline("top").alias("product_id", "estimated_reviews"), "total_reviews")
     return estimates.where(F.col("estimated_reviews") / F.col("total_reviews") >= share)
+
+
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import cache
 from uuid import uuid4
 
+from py4j.java_gateway import JavaClass, JVMView
 from pyspark.sql import SparkSession
 
 
@@ -12,7 +14,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        given = _hadoop_path_class(spark._jvm)(path)
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
 
@@ -75,3 +77,8 @@ class OwnFolder(Location):
     def discard(self) -> None:
         """Remove the folder with all that was written to it."""
         self._system.delete(self._path, True)
+
+
+@cache
+def _hadoop_path_class(jvm: JVMView) -> JavaClass:
+    return jvm.org.apache.hadoop.fs.Path

@@ -9,11 +9,11 @@ from its own contents, and an upsert writes only its batch. One writer per table
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -64,7 +64,11 @@ class Table:
     @property
     def version(self) -> int:
         """How many commits the table has had; 0 before the first."""
-        return self._head().number
+        # Commits are numbered without gaps, so the last is found by bisection instead of a long listing.
+        missing = 1
+        while self._commit_file(missing).exists():
+            missing *= 2
+        return bisect_left(range(missing), True, missing // 2 + 1, key=lambda n: not self._commit_file(n).exists()) - 1
 
     @property
     def notes(self) -> dict:
@@ -153,18 +157,18 @@ class Table:
         return " UNION ALL ".join(f"SELECT {names} FROM parquet.{quote_name(source)}" for source in sources)
 
     def _head(self) -> Commit:
-        names = Location(self.spark, f"{self.path}/commits").names()
-        if not names:
-            return Commit(schema=self.schema)
-        return Commit(**json.loads(Location(self.spark, f"{self.path}/commits/{names[-1]}").read_text()))
+        number = self.version
+        return Commit(**json.loads(self._commit_file(number).read_text())) if number else Commit(schema=self.schema)
+
+    def _commit_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/commits/{number:010d}.json")
 
     def _commit(self, state: Commit, notes: dict) -> None:
         state = replace(state, notes={**state.notes, **notes})
         if state.number and state == self._head():
             return
         state = replace(state, number=state.number + 1)
-        commit_file = Location(self.spark, f"{self.path}/commits/{state.number:010d}.json")
-        commit_file.create_text(json.dumps(asdict(state), indent=2))
+        self._commit_file(state.number).create_text(json.dumps(asdict(state), indent=2))
 
     def _write(self, state: Commit, rows: DataFrame, as_upsert: bool = False) -> tuple[Commit, list[str]]:
         """Write a folder that no commit lists yet. An empty one is dropped again."""

@@ -74,6 +74,14 @@ def test_estimated_quantiles_have_the_right_rank(spark, input_dir):
         assert 100 * np.mean(own <= estimate) >= percent - 0.1 and 100 * np.mean(own >= estimate) >= 99.9 - percent
 
 
+def test_quantiles_keep_their_rank_beyond_the_size_of_the_sketch(spark):
+    total = 1_000_000
+    rows = spark.range(0, total, 1, 12).withColumns({"group": F.lit("all"), "empty": F.lit(None).cast("int")})
+    estimates = sketches.quantiles(rows, "group", ["id", "empty"], [50, 99]).select("pct", "estimate").collect()
+    assert dict(estimates) == pytest.approx({50: 0.5 * total, 99: 0.99 * total}, abs=0.002 * total)
+    assert len(estimates) == 2
+
+
 def test_heavy_products_of_small_data_are_exact(spark, input_dir):
     counts = Counter(row["asin"] for row in reviews_of(input_dir))
     expected = [(product, count, counts.total()) for product, count in counts.items() if count * 200 >= counts.total()]
