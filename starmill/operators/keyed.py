@@ -32,15 +32,18 @@ def unseen_rows(
 ) -> DataFrame:
     """What an insert that ignores conflicts adds: the first batch row of each key ``stored`` lacks.
 
-    Null matches null. A small batch is looked up in a large table without shuffling the table.
+    Null matches null. The keys of a large table compete for first place and always win, so the batch
+    is shuffled once, not once to find first rows and again to look them up. If the batch is small,
+    only the stored keys that it names take part, and the table is not shuffled.
     """
-    known = stored.select(*key)
-    if not fits_broadcast(known):
-        wanted = batch.select(*key)
-        if fits_broadcast(wanted):
-            known = null_safe_join(known, F.broadcast(wanted), key, "left_semi")
-        known = known.distinct()
-    return null_safe_join(deduplicate(batch, key, order), known, key, "left_anti")
+    known, wanted = stored.select(*key), batch.select(*key)
+    if fits_broadcast(known):
+        return deduplicate(null_safe_join(batch, F.broadcast(known), key, "left_anti"), key, order)
+    if fits_broadcast(wanted):
+        known = null_safe_join(known, F.broadcast(wanted), key, "left_semi")
+    rivals = batch.unionByName(known.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    winners = deduplicate(rivals, key, [F.desc_nulls_last("_stored"), *order])
+    return winners.where(F.col("_stored").isNull()).drop("_stored")
 
 
 def replace_by_key(

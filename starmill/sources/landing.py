@@ -32,6 +32,7 @@ EMPTY_DIGEST = {"file_hash": hashlib.md5(usedforsecurity=False).hexdigest(), "by
 
 _LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _LISTING_OPTIONS = {"pathGlobFilter": "*.gz", "recursiveFileLookup": "true"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,7 +42,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``list_folder``, as a stream. Files must be moved into the folder when complete."""
-    return _as_downloads(spark.readStream.load(folder, "binaryFile", _LISTING, **_LISTING_OPTIONS))
+    return _as_downloads(_arriving_files(spark, folder))
 
 
 def watch_parts(downloads: DataFrame, folder: str) -> DataFrame:
@@ -49,7 +50,7 @@ def watch_parts(downloads: DataFrame, folder: str) -> DataFrame:
 
     The parts of one download must be moved into the folder together.
     """
-    files = downloads.sparkSession.readStream.load(folder, "binaryFile", _LISTING, **_LISTING_OPTIONS)
+    files = _arriving_files(downloads.sparkSession, folder)
     download_id, first_line = (F.regexp_extract("path", gzip_tasks.PART_NAME, group).cast("bigint") for group in (1, 2))
     return files.select(download_id.alias("download_id"), _one_part(first_line)).join(downloads, "download_id")
 
@@ -134,6 +135,13 @@ def archive_files(versions: DataFrame, folder: str) -> None:
     copies.repartition(spark.sparkContext.defaultParallelism, "target").foreachPartition(gzip_tasks.join_parts)
 
 
+def _arriving_files(spark: SparkSession, folder: str) -> DataFrame:
+    # By default Spark looks up each arriving file in a task of its own, which takes longer than loading it.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
+    return spark.readStream.load(folder, "binaryFile", _LISTING, **_LISTING_OPTIONS)
+
+
 def _one_part(first_line: Column) -> Column:
     return F.array(F.struct(first_line.alias("first_line"), "path", F.col("length").alias("size"))).alias("parts")
 

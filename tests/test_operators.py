@@ -56,7 +56,9 @@ def test_deduplication_cuts_each_key_before_the_shuffle(skewed):
     assert "WindowGroupLimit" in executed_plan(kept).split("Exchange")[-1]
 
 
-def test_unseen_rows_are_the_first_of_each_new_key(spark):
+@pytest.mark.parametrize("planning", ["spark", "as_if_large"])
+def test_unseen_rows_are_the_first_of_each_new_key(spark, request, planning):
+    request.getfixturevalue(planning)
     stored = frame(spark, [("a", 0), ("a", 0), (None, 0)], "key string, place int")
     batch = frame(spark, [("a", 1), (None, 2), ("b", 4), ("b", 3)], "key string, place int")
     assert rows_of(unseen_rows(stored, batch, ["key"], ["place"])) == [("b", 3)]
