@@ -64,13 +64,14 @@ class Build:
         """Replace the model's table whole, and publish it."""
         self.update(name, self.warehouse.table(name, MODELS[name].layer), lambda table: table.replace(rows()))
 
-    def update(self, name: str, table: Table, write: Callable[[Table], object]) -> None:
-        """Let ``write`` bring the model's table up to date, and publish it."""
+    def update(self, name: str, table: Table, write: Callable[[Table], object], hidden: Sequence[str] = ()) -> None:
+        """Let ``write`` bring the model's table up to date, and publish all but its ``hidden`` columns."""
 
         def write_and_publish() -> DataFrame:
             write(table)
-            self._publish(name, table.as_sql())
-            return table.read()
+            rows = table.read().drop(*hidden)
+            self._publish(name, table.as_sql(rows.columns))
+            return rows
 
         self._attempt(name, write_and_publish)
 
@@ -136,7 +137,7 @@ def build_models(
         refresh_mart(mart, built["fact_reviews"], built["dim_products"], mart_refresh, run_time)
 
     def product_side() -> None:
-        build.update("product_analysis", mart_table(warehouse), refresh_products)
+        build.update("product_analysis", mart_table(warehouse), refresh_products, hidden=["_totals"])
 
     def reviewer_side() -> None:
         build.table("dim_reviewers", lambda: reviewer_dimension(built["fact_reviews"], run_time))

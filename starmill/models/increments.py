@@ -16,7 +16,7 @@ from starmill.functions.times import timestamp_literal
 from starmill.models.fact import review_fact
 from starmill.models.products import product_dimension
 from starmill.models.reviewers import reviewer_dimension
-from starmill.operators.joins import null_safe_join, spread_join
+from starmill.operators.joins import null_safe_join, spread_join, with_known_size
 from starmill.schemas import PRODUCT_KEY, REVIEWER_KEY
 from starmill.storage.scratch import Scratch, materialize
 from starmill.storage.table import Table
@@ -28,32 +28,33 @@ def loaded_after(moment: datetime | None) -> Column:
     return F.lit(True) if moment is None else F.col("_loaded_at") > timestamp_literal(moment)
 
 
-def refresh_new_loads(table: Table, reviews: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """Upsert the rows of ``rebuilt`` whose key has newly loaded ``reviews``, and return them.
-
-    ``rebuilt`` is the whole model, not yet computed. The touched keys are written down first, so
-    that Spark knows their size and, if they are few, filters the reviews by them in the scan.
-    """
+def unread_loads(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows loaded after the table's note ``loaded_through``; all of them if it has none."""
     reached = table.notes.get("loaded_through")
-    newest = F.max("_loaded_at").cast("string")
-    if reached is None:
-        return table.replace(rebuilt, loaded_through=reviews.agg(newest).first()[0])
-    arrived = reviews.where(loaded_after(datetime.fromisoformat(reached)))
-    with Scratch(table.spark) as scratch:
-        keys = arrived.groupBy(*table.key).agg(F.max("_loaded_at").alias("_loaded_at"))
-        touched, seen = scratch.keep_measured(keys, newest=newest)
-        if seen["newest"] is None:
-            return rebuilt.limit(0)
-        changed = null_safe_join(rebuilt, touched.select(*table.key), table.key, "left_semi")
-        return table.upsert(changed, loaded_through=seen["newest"])
+    return rows.where(loaded_after(datetime.fromisoformat(reached))) if reached else rows
+
+
+def newest_load(rows: DataFrame) -> str | None:
+    """The value for ``loaded_through`` once these rows are taken in; none if there are no rows."""
+    return rows.agg(F.max("_loaded_at").cast("string")).first()[0]
 
 
 def refresh_reviewers(dimension: Table, reviews: DataFrame, run_time: datetime) -> DataFrame:
-    """Refresh the reviewer dimension, and return the changed rows with their ``previous_type``."""
-    rebuilt = reviewer_dimension(reviews, run_time)
-    before = dimension.read() if dimension.version else rebuilt.limit(0)
+    """Recompute the reviewers with newly loaded reviews, and return them with their ``previous_type``.
+
+    Distinct products cannot be added up, so their earlier reviews are read too. If few reviewers
+    are touched, Spark filters the reviews by them in the scan.
+    """
+    arrived, rebuilt = unread_loads(dimension, reviews), reviewer_dimension(reviews, run_time)
+    reached = newest_load(arrived) or dimension.notes.get("loaded_through")
+    if dimension.version:
+        before = dimension.read()
+        touched = with_known_size(arrived.select(*REVIEWER_KEY).distinct())
+        changed = dimension.upsert(null_safe_join(rebuilt, touched, REVIEWER_KEY, "left_semi"), loaded_through=reached)
+    else:
+        before, changed = rebuilt.limit(0), dimension.replace(rebuilt, loaded_through=reached)
     previous = before.select(*REVIEWER_KEY, F.col("reviewer_type").alias("previous_type"))
-    return null_safe_join(refresh_new_loads(dimension, reviews, rebuilt), previous, REVIEWER_KEY, "left")
+    return null_safe_join(changed, previous, REVIEWER_KEY, "left")
 
 
 class IncrementalFact:

@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.times import month_start, shift_month, timestamp_literal
-from starmill.models.increments import refresh_new_loads
+from starmill.models.increments import newest_load, unread_loads
 from starmill.models.product_mart import (
     headline_figures,
     mart_columns,
+    monthly_totals,
     product_mart,
     product_statistics,
     rating_changes,
+    resume_totals,
     review_totals,
+    summarise_resumably,
 )
 from starmill.operators.joins import with_known_size
 from starmill.operators.keyed import deduplicate
@@ -35,9 +38,9 @@ class Refresh(StrEnum):
     """Which products a refresh rewrites, and from which reviews.
 
     ``FULL``: all of them. ``NEWEST_ONLY``: those reviewed at or after the mark, from their newest
-    reviews alone; it reads least, but forgets their history. ``RECOMPUTE``: the same products, from
+    reviews alone; it is cheap, but forgets their history. ``RECOMPUTE``: the same products, from
     all their reviews; it misses reviews that arrive behind the mark. ``LATE_SAFE``: those with
-    newly loaded reviews, which always ends equal to ``FULL``.
+    newly loaded reviews, which are added to totals kept in each row; it ends equal to ``FULL``.
     """
 
     FULL = "full"
@@ -59,23 +62,24 @@ def reaches(mark: datetime | None) -> Column:
 def refresh_mart(
     mart: Table, reviews: DataFrame, products: DataFrame, rule: Refresh, run_time: datetime, **stamps: Column
 ) -> None:
-    """Refresh the mart under ``rule``; in full if it does not exist yet.
+    """Refresh the mart under ``rule``. The first run under a rule writes it in full.
 
     ``stamps`` are further columns for the rows that this run writes.
     """
-    rebuilt = product_mart(reviews, products).withColumns(stamps)
+    notes = {"rule": rule}
+    in_full = rule == Refresh.FULL or mart.notes.get("rule") != rule
     if rule == Refresh.LATE_SAFE:
-        refresh_new_loads(mart, reviews, rebuilt)
-    elif rule == Refresh.FULL or not mart.version:
-        mart.replace(rebuilt)
+        arrived = unread_loads(mart, reviews)
+        notes["loaded_through"] = newest_load(arrived) or mart.notes.get("loaded_through")
+        rows = _with_new_loads(None if in_full else mart.read(), arrived, products)
+    elif in_full:
+        rows = product_mart(reviews, products)
     elif rule == Refresh.RECOMPUTE:
-        touched = with_known_size(reviews.where(reaches(mart.high_water_mark)).select("product_id").distinct())
-        mart.upsert(rebuilt.join(touched, "product_id", "left_semi"))
+        rows = _recomputed(reviews, products, mart.high_water_mark)
     else:
-        moments = review_totals(reviews.where(reaches(mart.high_water_mark)), "review_time")
-        trends = rating_changes(reviews.where(reaches(shift_month(run_time, -TREND_MONTHS))))
-        newest = product_statistics(_newest(moments)).join(trends, "product_id", "left")
-        mart.upsert(mart_columns(newest.join(products, "product_id")).withColumns(stamps))
+        rows = _from_newest_reviews(reviews, products, mart.high_water_mark, run_time)
+    write = mart.replace if in_full else mart.upsert
+    write(rows.withColumns(stamps), **notes)
 
 
 def replay_history(mart: Table, reviews: DataFrame) -> None:
@@ -121,6 +125,27 @@ def drift_audit(reviews: DataFrame, built_at: datetime) -> DataFrame:
     return audited.where(F.col("mart_count") != F.col("full_count"))
 
 
+def _with_new_loads(stored: DataFrame | None, arrived: DataFrame, products: DataFrame) -> DataFrame:
+    months = monthly_totals(arrived)
+    if stored is not None:
+        months = resume_totals(stored.join(arrived.select("product_id").distinct(), "product_id", "left_semi"), months)
+    return mart_columns(summarise_resumably(months).join(products, "product_id"), "_totals")
+
+
+def _recomputed(reviews: DataFrame, products: DataFrame, mark: datetime | None) -> DataFrame:
+    """If few products are touched, Spark moves the semi-join down into the scan of the reviews."""
+    touched = with_known_size(reviews.where(reaches(mark)).select("product_id").distinct())
+    return product_mart(reviews, products).join(touched, "product_id", "left_semi")
+
+
+def _from_newest_reviews(
+    reviews: DataFrame, products: DataFrame, mark: datetime | None, run_time: datetime
+) -> DataFrame:
+    statistics = product_statistics(_newest(review_totals(reviews.where(reaches(mark)), "review_time")))
+    trends = rating_changes(reviews.where(reaches(shift_month(run_time, -TREND_MONTHS))))
+    return mart_columns(statistics.join(trends, "product_id", "left").join(products, "product_id"))
+
+
 def _newest(moments: DataFrame) -> DataFrame:
     """Of figures per product and ``review_time``, those at each product's greatest time."""
     return deduplicate(moments, PRODUCT_KEY, [F.desc("review_time")])

@@ -18,6 +18,22 @@ PER_REVIEW = {
     "avg_helpful_votes_per_review": "total_helpful_votes",
 }
 
+# The totals, each with the aggregate that combines several of it.
+TOTALS = {
+    "review_count": F.sum,
+    "rating_sum": F.sum,
+    "rating_count": F.sum,
+    "positive_reviews": F.sum,
+    "negative_reviews": F.sum,
+    "total_helpful_votes": F.sum,
+    "first_review_date": F.min,
+    "last_review_date": F.max,
+    "length_sum": F.sum,
+    "length_count": F.sum,
+}
+
+MONTH_RATINGS = ("latest_month_rating", "previous_month_rating")
+
 
 def headline_figures(reviews: DataFrame, *by: str) -> DataFrame:
     """The mart's four main figures, which need no review text, per product and the columns ``by``."""
@@ -66,15 +82,32 @@ def summarise_months(months: DataFrame, *also: Column) -> DataFrame:
     return product_statistics(_newest_first(months), *_month_ratings(), *also)
 
 
-def mart_columns(summary: DataFrame) -> DataFrame:
+def summarise_resumably(months: DataFrame) -> DataFrame:
+    """Like ``summarise_months``, plus ``_totals``, from which ``resume_totals`` can go on.
+
+    It has at most three entries: the two newest months, and all older ones together, as further
+    reviews can never bring one of those back among the two newest.
+    """
+    ranked = _newest_first(months).withColumn("_recency", F.least("_recency", F.lit(len(MONTH_RATINGS) + 1)))
+    condensed = _combined(ranked, "_recency", F.max("review_month").alias("review_month"))
+    kept = F.collect_list(F.struct("review_month", *TOTALS)).alias("_totals")
+    return product_statistics(condensed, *_month_ratings(), kept)
+
+
+def resume_totals(summary: DataFrame, months: DataFrame) -> DataFrame:
+    """The monthly totals of further reviews, added to those kept by ``summarise_resumably``."""
+    return _combined(summary.select("product_id", F.inline("_totals")).unionByName(months), "review_month")
+
+
+def mart_columns(summary: DataFrame, *also: str) -> DataFrame:
     """The mart's rows, from statistics with month ratings and a ``product_category``."""
     return summary.select(
         "product_id",
         "product_category",
         *_statistics(),
         *(ratio(F.col(count), F.col("review_count")).alias(name) for name, count in PER_REVIEW.items()),
-        "latest_month_rating",
-        "previous_month_rating",
+        *MONTH_RATINGS,
+        *also,
     )
 
 
@@ -113,6 +146,11 @@ def _statistics() -> dict[str, Column]:
     }
 
 
+def _combined(totals: DataFrame, period: str, *also: Column) -> DataFrame:
+    combined = (combine(name).alias(name) for name, combine in TOTALS.items())
+    return totals.groupBy("product_id", period).agg(*combined, *also)
+
+
 def _newest_first(months: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("product_id").orderBy(F.desc_nulls_first("review_month"))
     return months.withColumn("_recency", F.row_number().over(newest_first))
@@ -121,5 +159,5 @@ def _newest_first(months: DataFrame) -> DataFrame:
 def _month_ratings() -> list[Column]:
     return [
         F.max(F.when(F.col("_recency") == recency, mean_rating())).alias(name)
-        for recency, name in enumerate(["latest_month_rating", "previous_month_rating"], start=1)
+        for recency, name in enumerate(MONTH_RATINGS, start=1)
     ]

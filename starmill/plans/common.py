@@ -25,7 +25,6 @@ STORE_FOLDER = "/data/reviews"
 
 # The columns of the product mart that the jobs which refresh it report.
 MART_FIGURES = ("review_count", "avg_rating", "total_helpful_votes", "last_review_date")
-MONTH_RATINGS = ("latest_month_rating", "previous_month_rating")
 
 
 def read_staged(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -12,19 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.models.fact import product_reviews
-from starmill.models.increments import IncrementalFact, refresh_reviewers
+from starmill.models.increments import IncrementalFact, refresh_reviewers, unread_loads
 from starmill.models.mart_refresh import Refresh, drift_audit, mart_table, refresh_mart, replay_history
+from starmill.models.product_mart import MONTH_RATINGS
 from starmill.models.products import product_dimension
 from starmill.operators import keyed
-from starmill.plans.common import (
-    CUTOFF,
-    MART_FIGURES,
-    MONTH_RATINGS,
-    RUN_TIME,
-    loaded_before,
-    read_reviews,
-    read_staged,
-)
+from starmill.plans.common import CUTOFF, MART_FIGURES, RUN_TIME, loaded_before, read_reviews, read_staged
 from starmill.schemas import REVIEWER_KEY
 from starmill.sources.inputs import read_input
 from starmill.storage.warehouse import Warehouse
@@ -131,7 +124,8 @@ def _refreshed_mart(
     mart = mart_table(Warehouse(spark, output_dir), f"product_analysis_{rule}")
 
     def run(staged: DataFrame, refreshed: bool) -> None:
-        reviews, products = product_reviews(staged), product_dimension(staged)
+        # A product with a new load takes its category from that load, so earlier ones need not be read.
+        reviews, products = product_reviews(staged), product_dimension(unread_loads(mart, staged))
         refresh_mart(mart, reviews, products, rule, run_time, refreshed=F.lit(refreshed))
 
     everything = read_staged(spark, input_dir)

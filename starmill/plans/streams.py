@@ -13,16 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmill.models.fact import product_reviews
 from starmill.models.mart_refresh import mart_table
+from starmill.models.product_mart import MONTH_RATINGS
 from starmill.models.staging import stage
-from starmill.plans.common import (
-    MART_FIGURES,
-    MONTH_RATINGS,
-    RUN_TIME,
-    STORE_FOLDER,
-    open_warehouse,
-    read_downloads,
-    read_reviews,
-)
+from starmill.plans.common import MART_FIGURES, RUN_TIME, STORE_FOLDER, open_warehouse, read_downloads, read_reviews
 from starmill.quality.monitoring import row_check_counters
 from starmill.runs.log import result_counts
 from starmill.schemas import PRODUCT_KEY, REVIEWER_KEY

@@ -72,7 +72,7 @@ class Table:
 
     @property
     def notes(self) -> dict:
-        """The latest value of every note that was stored with a commit."""
+        """The latest value of every note stored since the table was last replaced."""
         return self._head().notes
 
     @property
@@ -104,10 +104,8 @@ class Table:
         self._commit(Commit(self.version, self.schema, adopted=[source.uri]), {})
 
     def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        head = self._head()
-        emptied = Commit(head.number, self.schema, notes=head.notes)
-        state, folders = self._write(emptied, rows)
+        """Make ``rows`` and ``notes`` the whole table, and return the rows as read back."""
+        state, folders = self._write(Commit(self.version, self.schema), rows)
         self._commit(replace(state, base=folders), notes)
         return self._rows(Commit(schema=state.schema, base=folders))
 
@@ -132,7 +130,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder."""
-        self.replace(self.read())
+        self.replace(self.read(), **self.notes)
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier commits and stopped writes. They are left for the owner to remove."""

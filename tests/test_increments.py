@@ -68,10 +68,25 @@ def test_the_late_safe_mart_equals_a_rebuild_and_a_repeat_changes_nothing(wareho
         seen = staged.where(loaded_before(run_time))
         refresh_mart(mart, product_reviews(seen), product_dimension(seen), Refresh.LATE_SAFE, run_time)
         versions.append(mart.version)
-    assert_same_rows(mart.read(), product_mart(product_reviews(staged), product_dimension(staged)))
+    assert_same_rows(mart.read().drop("_totals"), product_mart(product_reviews(staged), product_dimension(staged)))
     assert versions[-1] == versions[-2]
 
 
+def test_the_late_safe_refresh_needs_no_earlier_review(warehouse, staged):
+    mart, is_old = mart_table(warehouse), loaded_before(RUN_TIMES[2])
+    for load in (staged.where(is_old), staged.where(~is_old)):
+        refresh_mart(mart, product_reviews(load), product_dimension(load), Refresh.LATE_SAFE, RUN_TIMES[-1])
+        mart.compact()
+    assert_same_rows(mart.read().drop("_totals"), product_mart(product_reviews(staged), product_dimension(staged)))
+
+
+def test_a_change_of_rule_rebuilds_the_mart(warehouse, staged):
+    mart, reviews, products = mart_table(warehouse), product_reviews(staged), product_dimension(staged)
+    for rule in (Refresh.LATE_SAFE, Refresh.NEWEST_ONLY, Refresh.NEWEST_ONLY, Refresh.LATE_SAFE):
+        refresh_mart(mart, reviews, products, rule, RUN_TIMES[-1])
+    assert_same_rows(mart.read().drop("_totals"), product_mart(reviews, products))
+
+
 def test_the_refreshed_reviewer_dimension_equals_a_rebuild(warehouse, staged):
     reviews, dimension = product_reviews(staged), warehouse.table("reviewers", key=REVIEWER_KEY)
     for run_time in RUN_TIMES:
