@@ -1,7 +1,8 @@
-"""Lets the package run as ``python -m starmill``."""
+"""Lets the package run as ``python -m starmill``, or this file through ``spark-submit``."""
 
 import sys
 
 from starmill.cli import main
 
-sys.exit(main())
+if __name__ == "__main__":
+    sys.exit(main())

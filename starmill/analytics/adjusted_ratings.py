@@ -23,7 +23,7 @@ from starmill.storage.scratch import Scratch, materialize
 
 MAX_STEPS = 500
 
-_OTHER_SIDE = {"product_id": "reviewer_id", "reviewer_id": "product_id"}
+_OTHER_SIDE = {"product": "reviewer", "reviewer": "product"}
 
 
 def adjusted_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9) -> DataFrame:
@@ -34,44 +34,73 @@ def adjusted_ratings(reviews: DataFrame, penalty: float = 5.0, tolerance: float
     pairs = (
         reviews.where(F.col("overall_rating").between(MIN_RATING, MAX_RATING))
         .groupBy("reviewer_id", "product_id")
-        .agg(F.count("*").cast("double").alias("ratings"), F.sum("overall_rating").alias("stars"))
+        .agg(F.count("*").alias("ratings"), F.sum("overall_rating").alias("stars"))
     )
     with Scratch(reviews.sparkSession) as scratch:
         pairs, overall = scratch.keep_measured(pairs, mean=ratio(F.sum("stars"), F.sum("ratings")))
         mean = overall["mean"] or 0.0
-        links = scratch.keep(_links(pairs, mean, penalty))
+        reviewers, products = (scratch.keep(_members(pairs, side, mean, penalty)) for side in ("reviewer", "product"))
+        links = spread_join(pairs, reviewers, ["reviewer_id"], ["product_id"])
+        links = scratch.keep(_links(spread_join(links, products, ["product_id"], ["reviewer"], sized_by=pairs)))
         with _coupling(links) as couple:
-            solved = _solve(scratch.keep(_equations(links, penalty)), couple, tolerance, scratch)
-        adjusted = (F.col("offset") + mean).alias("adjusted_rating")
-        return materialize(solved.select("product_id", "rated_reviews", "avg_rating", adjusted))
-
-
-def _links(pairs: DataFrame, mean: float, penalty: float) -> DataFrame:
-    """Each pair of reviewer and product, with the reviewer's totals and the slices of both."""
-    pairs = pairs.withColumn("excess", F.col("stars") - mean * F.col("ratings"))
-    reviewers = pairs.groupBy("reviewer_id").agg(
-        (F.sum("ratings") + penalty).alias("reviewer_weight"),
-        F.sum("excess").alias("reviewer_excess"),
-        slice_count(F.count("*")).alias("reviewer_id_slices"),
+            solved = _solve(scratch.keep(_equations(products, links, penalty)), couple, tolerance, scratch)
+        return materialize(
+            products.join(solved, "product").select(
+                "product_id",
+                F.col("product_ratings").alias("rated_reviews"),
+                F.col("product_mean").alias("avg_rating"),
+                (F.col("offset") + mean).alias("adjusted_rating"),
+            )
+        )
+
+
+def _members(pairs: DataFrame, side: str, mean: float, penalty: float) -> DataFrame:
+    """The totals of each reviewer or product, and a number for it that is cheaper to join on than its id.
+
+    The numbers are arbitrary, so these rows must be written down before they are used.
+    """
+    ratings, stars = F.sum("ratings"), F.sum("stars")
+    totals = {
+        "ratings": ratings,
+        "mean": stars / ratings,
+        "weight": ratings + penalty,
+        "excess": stars - mean * ratings,
+        "slices": slice_count(F.count("*")),
+    }
+    members = pairs.groupBy(f"{side}_id").agg(*(total.alias(f"{side}_{name}") for name, total in totals.items()))
+    return members.withColumn(side, F.monotonically_increasing_id())
+
+
+def _links(pairs: DataFrame) -> DataFrame:
+    """The entries of ``L`` as ``strength``, from pairs that carry the totals of both their members."""
+    share = F.col("ratings") / F.col("reviewer_weight")
+    return pairs.select(
+        "reviewer",
+        "reviewer_slices",
+        "product",
+        "product_slices",
+        F.sqrt(share * F.col("ratings")).alias("strength"),
+        share.alias("share"),
+        (share * F.col("reviewer_excess")).alias("explained"),
     )
-    products = pairs.groupBy("product_id").agg(slice_count(F.count("*")).alias("product_id_slices"))
-    with_reviewers = spread_join(pairs, reviewers, ["reviewer_id"], ["product_id"])
-    return spread_join(with_reviewers, products, ["product_id"], ["reviewer_id"], sized_by=pairs)
 
 
-def _equations(links: DataFrame, penalty: float) -> DataFrame:
+def _equations(products: DataFrame, links: DataFrame, penalty: float) -> DataFrame:
     """One equation per product, with all offsets at zero."""
-    share = F.col("ratings") / F.col("reviewer_weight")
-    weight = F.sum("ratings") + penalty
-    equations = links.groupBy("product_id", "product_id_slices").agg(
-        F.sum("ratings").cast("bigint").alias("rated_reviews"),
-        (F.sum("stars") / F.sum("ratings")).alias("avg_rating"),
-        weight.alias("weight"),
-        (weight - F.sum(share * F.col("ratings"))).alias("diagonal"),
-        (penalty * (1 + F.sum(share))).alias("row_sum"),
-        F.sum(F.col("excess") - share * F.col("reviewer_excess")).alias("residual"),
+    linked = links.groupBy("product").agg(
+        F.sum(F.col("strength") ** 2).alias("own_coupling"),
+        F.sum("share").alias("share"),
+        F.sum("explained").alias("explained"),
+    )
+    return products.join(linked, "product").select(
+        "product",
+        "product_slices",
+        F.col("product_weight").alias("weight"),
+        (F.col("product_weight") - F.col("own_coupling")).alias("diagonal"),
+        (penalty * (1 + F.col("share"))).alias("row_sum"),
+        (F.col("product_excess") - F.col("explained")).alias("residual"),
+        *(F.lit(0.0).alias(name) for name in ("offset", "direction", "direction_image")),
     )
-    return equations.withColumns(dict.fromkeys(["offset", "direction", "direction_image"], F.lit(0.0)))
 
 
 @contextmanager
@@ -81,10 +110,9 @@ def _coupling(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     The links are partitioned once for each side, hot keys in slices, so that the steps move only
     vectors. Lost cache blocks are rebuilt from the written links.
     """
-    strength = (F.col("ratings") / F.sqrt("reviewer_weight")).alias("strength")
     by_side = {
         side: links.select(
-            side, slice_of(F.col(f"{side}_slices"), other).alias("slice"), other, f"{other}_slices", strength
+            side, slice_of(F.col(f"{side}_slices"), other).alias("slice"), other, f"{other}_slices", "strength"
         )
         .repartition(shuffle_partitions(links.sparkSession), side, "slice")
         .sortWithinPartitions(side, "slice")
@@ -97,7 +125,7 @@ def _coupling(links: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
             sliced = vector.select(side, every_slice(F.col(f"{side}_slices")).alias("slice"), "value")
             carried = by_side[side].join(sliced, [side, "slice"]).groupBy(other, f"{other}_slices")
             vector = carried.agg(F.sum(F.col("strength") * F.col("value")).alias("value"))
-        return vector.select("product_id", F.col("value").alias("coupled"))
+        return vector.select("product", F.col("value").alias("coupled"))
 
     try:
         yield couple
@@ -120,7 +148,7 @@ def _solve(
         scaled = state.withColumn("value", residual / F.col("diagonal"))
         image = F.col("weight") * value - F.col("coupled")
         state, seen = scratch.keep_measured(
-            scaled.join(couple(scaled), "product_id").withColumn("value_image", image).drop("coupled"),
+            scaled.join(couple(scaled), "product").withColumn("value_image", image).drop("coupled"),
             progress=F.sum(value * residual),
             curvature=F.sum(value * F.col("value_image")),
             error=F.max(F.abs(residual) / F.col("row_sum")),

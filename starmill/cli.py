@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 from starmill.functions.times import utc_now
 from starmill.ingestion.loading import REVIEW_KEY, USER_KEY
+from starmill.models.build import BuildOptions
 from starmill.models.mart_refresh import Refresh
 from starmill.plans import all_jobs
 from starmill.runs.warehouse_run import run_warehouse
@@ -31,7 +32,9 @@ def _run(arguments: argparse.Namespace) -> int:
     spark = build_session()
     warehouse = Warehouse(spark, arguments.output, Target(arguments.target, arguments.namespace))
     landed = list_folder(spark, arguments.landing)
-    run = run_warehouse(warehouse, landed, arguments.run_time, KEYS[arguments.key], arguments.mart_refresh)
+    usual_refresh = Refresh.LATE_SAFE if arguments.incremental else Refresh.FULL
+    options = BuildOptions(arguments.mart_refresh or usual_refresh, arguments.incremental)
+    run = run_warehouse(warehouse, landed, arguments.run_time, KEYS[arguments.key], options)
     for report in (run.load.rejected, run.build.report(), run.checks.orderBy("model", "check_name")):
         report.show(arguments.show, truncate=False)
     print(f"logged run {run.run_id}")
@@ -94,7 +97,8 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True)
 
     run = commands.add_parser("run", parents=[loading, running], help="load, build, check and log")
-    run.add_argument("--mart-refresh", type=Refresh, choices=list(Refresh), default=Refresh.FULL)
+    run.add_argument("--incremental", action="store_true", help="refresh the models from new loads")
+    run.add_argument("--mart-refresh", type=Refresh, choices=list(Refresh), help="another rule for the product mart")
     run.add_argument("--strict", action="store_true", help="exit with 1 unless every check passes")
     run.set_defaults(command=_run)
 

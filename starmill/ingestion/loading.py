@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmill.functions.file_names import file_category
 from starmill.functions.times import timestamp_literal
 from starmill.ingestion import ledger
-from starmill.ingestion.validation import accepted_lines, parse_files, rejections
+from starmill.ingestion.validation import FILE_COLUMNS, accepted_lines, parse_files, rejections
 from starmill.operators.keyed import unseen_rows
 from starmill.schemas import VERSION_KEY
 from starmill.sources.landing import archive_files, archive_path
@@ -24,7 +24,7 @@ from starmill.storage.scratch import Scratch, materialize
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
 
-# The review id of a loaded row is its user's id, so this key keeps one review per user and category.
+# Under this key a review's id is its user's id, so it keeps one review per user and category.
 USER_KEY = ("category", "review_id")
 
 # This key keeps a user's several reviews, and ignores only those that are sent again.
@@ -54,7 +54,7 @@ def store_reviews(
     """
     rows = reviews.withColumns(
         {
-            "review_id": F.col("user_id"),
+            "review_id": _review_id(key),
             "category": file_category(F.col("file_name")),
             "_loaded_at": timestamp_literal(loaded_at),
             "_source_file": F.col("file_name"),
@@ -72,7 +72,7 @@ def store_files(
 ) -> Load:
     """Store the rows of landed downloads. One with a bad line is reported and stores nothing."""
     with Scratch(warehouse.spark) as scratch:
-        carried = dict.fromkeys(["download_id", "file_name", *order])
+        carried = dict.fromkeys([*FILE_COLUMNS, *order])
         parsed = scratch.keep(parse_files(landed.select(*carried, "parts")))
         rejected = warehouse.rejected_files.upsert(rejections(parsed))
         added = store_reviews(warehouse.raw, accepted_lines(parsed, rejected), order, loaded_at, key)
@@ -150,3 +150,10 @@ def load_status(warehouse: Warehouse) -> DataFrame:
             F.count_if(~F.col("loaded_to_dw")).alias("versions_pending"),
         )
     )
+
+
+def _review_id(key: Sequence[str]) -> Column:
+    """Where the key lets a user have several reviews, a digest of it keeps their ids apart."""
+    if "review_id" in key:
+        return F.col("user_id")
+    return F.concat_ws("-", "user_id", F.substring(F.md5(F.to_json(F.struct(*key))), 1, 24))

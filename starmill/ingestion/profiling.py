@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.ingestion.ledger import DOWNLOAD_ORDER
@@ -19,15 +19,12 @@ REVIEW_CONTENT = ("overall_rating", "summary", "review_text", "helpful_vote")
 
 def key_profile(lines: DataFrame) -> DataFrame:
     """Per top-level key, seen or declared: in how many JSON objects it is filled, null or absent."""
-    objects = with_json_map(lines, "members", F.col("line_text")).where(F.col("members").isNotNull())
-    # Each object also counts once under a null key, which gives the total in the same pass.
-    members = objects.select(F.explode(F.array_append(_last_per_key(F.col("members")), F.lit(None))).alias("member"))
-    seen = members.select(F.col("member.key").alias("json_key"), F.col("member.value").isNotNull().alias("filled"))
     declared = literal_rows(
         lines.sparkSession, ({"json_key": key} for key in DECLARED_KEYS), "json_key string, filled boolean"
     )
     counts = materialize(
-        seen.unionByName(declared)
+        _members(lines)
+        .unionByName(declared)
         .groupBy("json_key")
         .agg(F.count_if("filled").alias("filled_lines"), F.count_if(~F.col("filled")).alias("null_lines"))
     )
@@ -73,10 +70,19 @@ def version_differences(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     return pairs.join(counts, "download_id", "left").fillna(0, list(kinds))
 
 
-def _last_per_key(members: Column) -> Column:
-    """The entries of a parsed object. Of a key that it repeats, the last counts, as in a load."""
-    keys, entries = F.map_keys(members), F.map_entries(members)
-    last_ones = F.filter(
-        entries, lambda entry, index: ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
+def _members(lines: DataFrame) -> DataFrame:
+    """Each JSON object's keys, and whether they are ``filled``. Of a repeated key the last counts.
+
+    Every object also gives one row with a null key, so that one pass yields their total as well.
+    """
+    objects = with_json_map(lines, "members", F.col("line_text")).where(F.col("members").isNotNull())
+    keys = F.col("keys")
+    listed = objects.select(F.map_keys("members").alias("keys"), F.map_values("members").alias("values"))
+    indexed = listed.withColumn("no_repeats", F.size(F.array_distinct(keys)) == F.size(keys)).withColumn(
+        "index", F.explode(F.sequence(F.lit(0), F.size(keys)))
+    )
+    key = F.get(keys, "index")
+    comes_again = F.array_contains(F.slice(keys, F.col("index") + 2, F.size(keys)), key)
+    return indexed.where(F.col("no_repeats") | key.isNull() | ~comes_again).select(
+        key.alias("json_key"), F.get("values", "index").isNotNull().alias("filled")
     )
-    return F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_ones)

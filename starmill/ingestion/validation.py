@@ -11,6 +11,9 @@ from starmill.sources.review_json import parse_lines
 from starmill.storage.scratch import Scratch
 from starmill.storage.table import Table
 
+# What a report says of a download, so that someone can find the file.
+FILE_COLUMNS = ("download_id", "file_name", "source_url")
+
 
 def parse_files(landed: DataFrame) -> DataFrame:
     """One typed row per line of the landed downloads, with the ``reason`` of each bad line."""
@@ -21,7 +24,7 @@ def rejections(parsed: DataFrame) -> DataFrame:
     """One row per download with bad lines: how many, where the first is and what is wrong with it."""
     return (
         parsed.where(F.col("reason").isNotNull())
-        .groupBy("download_id", "file_name")
+        .groupBy(*FILE_COLUMNS)
         .agg(
             F.count("*").alias("bad_lines"),
             F.min("line_no").alias("first_bad_line"),
@@ -32,7 +35,7 @@ def rejections(parsed: DataFrame) -> DataFrame:
 
 def rejected_downloads(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``rejections`` among downloads that are held as rows, without landing or loading anything."""
-    names = downloads.select("download_id", "file_name")
+    names = downloads.select(*FILE_COLUMNS)
     return rejections(spread_join(parse_lines(lines), names, ["download_id"], ["line_no"], sized_by=lines))
 
 

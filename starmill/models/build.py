@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmill.models.fact import review_fact
+from starmill.models.increments import IncrementalFact, refresh_touched
 from starmill.models.mart_refresh import Refresh, mart_table, refresh_mart
 from starmill.models.products import product_dimension
 from starmill.models.reviewers import reviewer_dimension, reviewer_mart
 from starmill.models.staging import VIEW_PREFIX, stage, staging_query
-from starmill.schemas import RAW_REVIEWS
+from starmill.schemas import RAW_REVIEWS, REVIEWER_KEY
 from starmill.session import side_by_side
 from starmill.settings import CATEGORIES
 from starmill.sources.literals import literal_rows
@@ -48,6 +49,14 @@ MODELS = {
 }
 
 
+@dataclass(frozen=True)
+class BuildOptions:
+    """How the product mart is refreshed, and whether the other tables take in only new loads."""
+
+    mart_refresh: Refresh = Refresh.FULL
+    incremental: bool = False
+
+
 class Build:
     """One build of a warehouse: each model's ``status``, and the rows of those that were ``built``."""
 
@@ -62,13 +71,14 @@ class Build:
 
     def table(self, name: str, rows: Callable[[], DataFrame]) -> None:
         """Replace the model's table whole, and publish it."""
-        self.update(name, self.warehouse.table(name, MODELS[name].layer), lambda table: table.replace(rows()))
+        table = self.warehouse.table(name, MODELS[name].layer)
+        self.update(name, table, lambda: table.replace(rows()))
 
-    def update(self, name: str, table: Table, write: Callable[[Table], object], hidden: Sequence[str] = ()) -> None:
+    def update(self, name: str, table: Table, write: Callable[[], object], hidden: Sequence[str] = ()) -> None:
         """Let ``write`` bring the model's table up to date, and publish all but its ``hidden`` columns."""
 
         def write_and_publish() -> DataFrame:
-            write(table)
+            write()
             rows = table.read().drop(*hidden)
             self._publish(name, table.as_sql(rows.columns))
             return rows
@@ -120,7 +130,7 @@ class Build:
 def build_models(
     warehouse: Warehouse,
     run_time: datetime,
-    mart_refresh: Refresh = Refresh.FULL,
+    options: BuildOptions = BuildOptions(),
     categories: Sequence[str] | None = None,
 ) -> Build:
     """Build every model from the raw table, or only from its ``categories``, each after its inputs.
@@ -129,24 +139,46 @@ def build_models(
     The core models stage the raw table in one scan instead of reading it once per staging view.
     """
     build = Build(warehouse)
-    built = build.built
+    raw_query = warehouse.raw.as_sql(StructType.fromDDL(RAW_REVIEWS).names)
+    for category in CATEGORIES:
+        build.view(VIEW_PREFIX + category, staging_query(raw_query, category))
     raw = warehouse.raw.read()
-    staged = stage(raw if categories is None else raw.where(F.col("category").isin(*categories)))
+    _build_fact(build, stage(raw if categories is None else raw.where(F.col("category").isin(*categories))), options)
+    side_by_side(
+        warehouse.spark,
+        lambda: _build_product_mart(build, run_time, options),
+        lambda: _build_reviewer_models(build, run_time, options),
+    )
+    return build
 
-    def refresh_products(mart: Table) -> None:
-        refresh_mart(mart, built["fact_reviews"], built["dim_products"], mart_refresh, run_time)
 
-    def product_side() -> None:
-        build.update("product_analysis", mart_table(warehouse), refresh_products, hidden=["_totals"])
+def _build_fact(build: Build, staged: DataFrame, options: BuildOptions) -> None:
+    if options.incremental:
+        star = IncrementalFact(build.warehouse)
+        write_both = star.refresh if star.is_built else star.build
+        build.update("dim_products", star.products, lambda: write_both(staged))
+        build.update("fact_reviews", star.fact, lambda: None, hidden=["category"])
+    else:
+        build.table("dim_products", lambda: product_dimension(staged))
+        build.table("fact_reviews", lambda: review_fact(staged, build.built["dim_products"]))
 
-    def reviewer_side() -> None:
-        build.table("dim_reviewers", lambda: reviewer_dimension(built["fact_reviews"], run_time))
-        build.table("reviewer_analysis", lambda: reviewer_mart(built["fact_reviews"], built["dim_reviewers"]))
 
-    raw_query = warehouse.raw.as_sql(StructType.fromDDL(RAW_REVIEWS).names)
-    for category in CATEGORIES:
-        build.view(VIEW_PREFIX + category, staging_query(raw_query, category))
-    build.table("dim_products", lambda: product_dimension(staged))
-    build.table("fact_reviews", lambda: review_fact(staged, built["dim_products"]))
-    side_by_side(warehouse.spark, product_side, reviewer_side)
-    return build
+def _build_product_mart(build: Build, run_time: datetime, options: BuildOptions) -> None:
+    mart = mart_table(build.warehouse)
+
+    def refresh() -> None:
+        refresh_mart(mart, build.built["fact_reviews"], build.built["dim_products"], options.mart_refresh, run_time)
+
+    build.update("product_analysis", mart, refresh, hidden=["_totals"])
+
+
+def _build_reviewer_models(build: Build, run_time: datetime, options: BuildOptions) -> None:
+    def from_fact(name: str, model: Callable[[DataFrame], DataFrame], by: Sequence[str]) -> None:
+        if options.incremental:
+            table = build.warehouse.table(name, MODELS[name].layer, key=REVIEWER_KEY)
+            build.update(name, table, lambda: refresh_touched(table, model, build.built["fact_reviews"], by))
+        else:
+            build.table(name, lambda: model(build.built["fact_reviews"]))
+
+    from_fact("dim_reviewers", lambda fact: reviewer_dimension(fact, run_time), REVIEWER_KEY)
+    from_fact("reviewer_analysis", lambda fact: reviewer_mart(fact, build.built["dim_reviewers"]), ["reviewer_id"])

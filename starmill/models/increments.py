@@ -7,7 +7,9 @@ already taken in; when its reviews were written does not matter.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from starmill.functions.times import timestamp_literal
 from starmill.models.fact import review_fact
 from starmill.models.products import product_dimension
 from starmill.models.reviewers import reviewer_dimension
-from starmill.operators.joins import null_safe_join, spread_join, with_known_size
+from starmill.operators.joins import null_safe_join, spread_join
+from starmill.operators.keyed import for_keys
 from starmill.schemas import PRODUCT_KEY, REVIEWER_KEY
 from starmill.storage.scratch import Scratch, materialize
 from starmill.storage.table import Table
@@ -39,22 +42,25 @@ def newest_load(rows: DataFrame) -> str | None:
     return rows.agg(F.max("_loaded_at").cast("string")).first()[0]
 
 
-def refresh_reviewers(dimension: Table, reviews: DataFrame, run_time: datetime) -> DataFrame:
-    """Recompute the reviewers with newly loaded reviews, and return them with their ``previous_type``.
+def refresh_touched(
+    table: Table, model: Callable[[DataFrame], DataFrame], reviews: DataFrame, by: Sequence[str]
+) -> DataFrame:
+    """Recompute ``model`` for the values of ``by`` that have newly loaded reviews, and return those rows.
 
-    Distinct products cannot be added up, so their earlier reviews are read too. If few reviewers
-    are touched, Spark filters the reviews by them in the scan.
+    This is for figures that cannot be added up, such as distinct counts, so it reads earlier reviews too.
     """
-    arrived, rebuilt = unread_loads(dimension, reviews), reviewer_dimension(reviews, run_time)
-    reached = newest_load(arrived) or dimension.notes.get("loaded_through")
-    if dimension.version:
-        before = dimension.read()
-        touched = with_known_size(arrived.select(*REVIEWER_KEY).distinct())
-        changed = dimension.upsert(null_safe_join(rebuilt, touched, REVIEWER_KEY, "left_semi"), loaded_through=reached)
-    else:
-        before, changed = rebuilt.limit(0), dimension.replace(rebuilt, loaded_through=reached)
+    arrived, reached = unread_loads(table, reviews), table.notes.get("loaded_through")
+    if not reached:
+        return table.replace(model(reviews), loaded_through=newest_load(arrived))
+    return table.upsert(for_keys(model, reviews, arrived.select(*by)), loaded_through=newest_load(arrived) or reached)
+
+
+def refresh_reviewers(dimension: Table, reviews: DataFrame, run_time: datetime) -> DataFrame:
+    """Refresh the reviewer dimension, and return the changed rows with their ``previous_type``."""
+    model = partial(reviewer_dimension, run_time=run_time)
+    before = dimension.read() if dimension.version else model(reviews).limit(0)
     previous = before.select(*REVIEWER_KEY, F.col("reviewer_type").alias("previous_type"))
-    return null_safe_join(changed, previous, REVIEWER_KEY, "left")
+    return null_safe_join(refresh_touched(dimension, model, reviews, REVIEWER_KEY), previous, REVIEWER_KEY, "left")
 
 
 class IncrementalFact:
@@ -67,10 +73,15 @@ class IncrementalFact:
         self.products = warehouse.table("dim_products", "core", key=PRODUCT_KEY, mark_by="_loaded_at")
         self.fact = warehouse.table("fact_reviews", "core", key=["category", "review_id"], mark_by="_loaded_at")
 
+    @property
+    def is_built(self) -> bool:
+        """Whether there is a fact to refresh. One that a full build wrote since does not count."""
+        return "incremental" in self.fact.notes
+
     def build(self, staged: DataFrame) -> None:
         """Write both tables in full."""
         self.products.replace(product_dimension(staged))
-        self.fact.replace(review_fact(staged, self.products.read(), ["category"]))
+        self.fact.replace(review_fact(staged, self.products.read(), ["category"]), incremental=True)
 
     def refresh(self, staged: DataFrame) -> DataFrame:
         """Add newly loaded reviews, and refile the stored ones whose product changed its category.

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 from enum import StrEnum
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,7 @@ from starmill.models.product_mart import (
     review_totals,
     summarise_resumably,
 )
-from starmill.operators.joins import with_known_size
-from starmill.operators.keyed import deduplicate
+from starmill.operators.keyed import deduplicate, for_keys
 from starmill.schemas import PRODUCT_KEY
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
@@ -75,7 +75,8 @@ def refresh_mart(
     elif in_full:
         rows = product_mart(reviews, products)
     elif rule == Refresh.RECOMPUTE:
-        rows = _recomputed(reviews, products, mart.high_water_mark)
+        touched = reviews.where(reaches(mart.high_water_mark)).select("product_id")
+        rows = for_keys(partial(product_mart, products=products), reviews, touched)
     else:
         rows = _from_newest_reviews(reviews, products, mart.high_water_mark, run_time)
     write = mart.replace if in_full else mart.upsert
@@ -132,12 +133,6 @@ def _with_new_loads(stored: DataFrame | None, arrived: DataFrame, products: Data
     return mart_columns(summarise_resumably(months).join(products, "product_id"), "_totals")
 
 
-def _recomputed(reviews: DataFrame, products: DataFrame, mark: datetime | None) -> DataFrame:
-    """If few products are touched, Spark moves the semi-join down into the scan of the reviews."""
-    touched = with_known_size(reviews.where(reaches(mark)).select("product_id").distinct())
-    return product_mart(reviews, products).join(touched, "product_id", "left_semi")
-
-
 def _from_newest_reviews(
     reviews: DataFrame, products: DataFrame, mark: datetime | None, run_time: datetime
 ) -> DataFrame:

@@ -85,18 +85,25 @@ def summarise_months(months: DataFrame, *also: Column) -> DataFrame:
 def summarise_resumably(months: DataFrame) -> DataFrame:
     """Like ``summarise_months``, plus ``_totals``, from which ``resume_totals`` can go on.
 
-    It has at most three entries: the two newest months, and all older ones together, as further
-    reviews can never bring one of those back among the two newest.
+    It has the ratings of the two newest months, and those of all older ones together, as further
+    reviews can never bring one of those back among the two newest. All else is kept with the newest.
     """
-    ranked = _newest_first(months).withColumn("_recency", F.least("_recency", F.lit(len(MONTH_RATINGS) + 1)))
-    condensed = _combined(ranked, "_recency", F.max("review_month").alias("review_month"))
-    kept = F.collect_list(F.struct("review_month", *TOTALS)).alias("_totals")
-    return product_statistics(condensed, *_month_ratings(), kept)
+    older = len(MONTH_RATINGS) + 1
+
+    def entry(recency: int) -> Column:
+        own = F.least("_recency", F.lit(older)) == recency
+        totals = {name: F.when(F.lit(recency == 1), combine(name)) for name, combine in TOTALS.items()}
+        totals |= {name: F.sum(F.when(own, F.col(name))) for name in ("rating_sum", "rating_count")}
+        totals["review_month"] = F.max(F.when(own, F.col("review_month")))
+        return F.when(F.count("*") >= recency, F.struct(*(total.alias(name) for name, total in totals.items())))
+
+    return summarise_months(months, F.array(*map(entry, range(1, older + 1))).alias("_totals"))
 
 
 def resume_totals(summary: DataFrame, months: DataFrame) -> DataFrame:
     """The monthly totals of further reviews, added to those kept by ``summarise_resumably``."""
-    return _combined(summary.select("product_id", F.inline("_totals")).unionByName(months), "review_month")
+    both = summary.select("product_id", F.inline(F.array_compact("_totals"))).unionByName(months)
+    return both.groupBy("product_id", "review_month").agg(*(add(name).alias(name) for name, add in TOTALS.items()))
 
 
 def mart_columns(summary: DataFrame, *also: str) -> DataFrame:
@@ -146,11 +153,6 @@ def _statistics() -> dict[str, Column]:
     }
 
 
-def _combined(totals: DataFrame, period: str, *also: Column) -> DataFrame:
-    combined = (combine(name).alias(name) for name, combine in TOTALS.items())
-    return totals.groupBy("product_id", period).agg(*combined, *also)
-
-
 def _newest_first(months: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("product_id").orderBy(F.desc_nulls_first("review_month"))
     return months.withColumn("_recency", F.row_number().over(newest_first))

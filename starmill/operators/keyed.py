@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,18 @@ def deduplicate(rows: DataFrame, key: Sequence[str], order: Sequence[Column | st
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
 
 
+def for_keys(summarise: Callable[[DataFrame], DataFrame], rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``summarise(rows)`` for the given ``keys`` only. It must group by their columns; null matches null.
+
+    A few keys filter the rows in the scan. With many, the rows are summarised first, as joining them
+    would shuffle more, and would send all rows of a hot key to one task.
+    """
+    keys = with_known_size(keys.distinct())
+    if fits_broadcast(keys):
+        return summarise(null_safe_join(rows, F.broadcast(keys), keys.columns, "left_semi"))
+    return null_safe_join(summarise(rows), keys, keys.columns, "left_semi")
+
+
 def unseen_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

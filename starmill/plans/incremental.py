@@ -66,7 +66,7 @@ def fact_reviews_incremental(
     """Merge new loads into the stored fact and product dimension, and list the changed fact rows."""
     staged = read_staged(spark, input_dir)
     star = IncrementalFact(Warehouse(spark, output_dir))
-    if not star.fact.version:
+    if not star.is_built:
         star.build(staged.where(loaded_before(cutoff)))
     return star.refresh(staged).select(
         F.col("category").alias("source_category"),

@@ -68,11 +68,11 @@ def rejected_file_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def read_review_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the landed files into typed rows. A file with a bad line gives none and is reported."""
     warehouse = Warehouse(spark, output_dir)
-    landed = land_input(warehouse, input_dir).select("download_id", "file_name", "parts")
+    landed = land_input(warehouse, input_dir).select(*validation.FILE_COLUMNS, "parts")
     parsed = warehouse.table("parsed_lines").replace(validation.parse_files(landed))
     rejected = warehouse.rejected_files.upsert(validation.rejections(parsed))
     reviews = validation.accepted_lines(parsed, rejected)
-    return reviews.withColumn("_source_file", F.col("file_name")).drop("file_name")
+    return reviews.withColumn("_source_file", F.col("file_name")).drop("file_name", "source_url")
 
 
 def quarantine_bad_lines(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

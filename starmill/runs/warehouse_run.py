@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.ingestion.arrivals import fingerprinted
 from starmill.ingestion.loading import USER_KEY, Load, ingest
-from starmill.models.build import Build, build_models
-from starmill.models.mart_refresh import Refresh
+from starmill.models.build import Build, BuildOptions, build_models
 from starmill.quality.suite import all_checks, check_report
 from starmill.runs.log import log_run
 from starmill.settings import CATEGORIES
@@ -44,7 +43,7 @@ def run_warehouse(
     landed: DataFrame,
     run_time: datetime,
     key: Sequence[str] = USER_KEY,
-    mart_refresh: Refresh = Refresh.FULL,
+    options: BuildOptions = BuildOptions(),
     run_id: str | None = None,
 ) -> Run:
     """Load the new files among the ``landed`` downloads, build the models, check them and log it.
@@ -52,9 +51,9 @@ def run_warehouse(
     Failing checks and rejected files never stop the run. After a stop, run it again.
     """
     load = ingest(warehouse, fingerprinted(warehouse, landed), run_time, key)
-    build = build_models(warehouse, run_time, mart_refresh, CATEGORIES)
+    build = build_models(warehouse, run_time, options, CATEGORIES)
     modelled = warehouse.raw.read().where(F.col("category").isin(*CATEGORIES))
     report = run_checks(warehouse, modelled, build, run_time)
-    arguments = {"job": "run", "key": key, "mart_refresh": mart_refresh}
+    arguments = {"job": "run", "key": key, **asdict(options)}
     results = build.node_results().unionByName(check_results(report))
     return Run(log_run(warehouse, run_time, arguments, results, run_id), load, build, report)

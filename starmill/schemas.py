@@ -20,7 +20,8 @@ FILE_LEDGER = """
 """
 
 REJECTED_FILES = """
-    download_id bigint, file_name string, bad_lines bigint, first_bad_line bigint, reason string
+    download_id bigint, file_name string, source_url string, bad_lines bigint, first_bad_line bigint,
+    reason string
 """
 
 JOB_RUNS = """

@@ -26,6 +26,8 @@ def stream_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 def start_from_input(table: Table, input_dir: str, name: str) -> None:
     """Let a table that was never written start as an input table, left in place, if there is one."""
+    if not Location(table.spark, input_dir).exists():
+        raise FileNotFoundError(input_dir)
     path = f"{input_dir}/{name}.parquet"
     if not table.version and Location(table.spark, path).exists():
         table.adopt(path)

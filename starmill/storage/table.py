@@ -36,6 +36,8 @@ class Commit:
 
     number: int = 0
     schema: str | None = None
+    key: Sequence[str] = ()
+    partition_by: str | None = None
     adopted: Sequence[str] = ()
     base: Sequence[str] = ()
     upserts: Sequence[str] = ()
@@ -52,6 +54,7 @@ class Table:
     string column, never null, that gets one folder per value. ``mark_by`` names a time column
     whose greatest value is kept with each commit. Keyword arguments of the writing methods are
     stored as ``notes`` in the same commit as the rows, which is what makes restarts exact.
+    Reading a table that exists takes only its path.
     """
 
     spark: SparkSession
@@ -94,39 +97,39 @@ class Table:
     def create_like(self, rows: DataFrame) -> None:
         """Create the table, empty and with the columns of ``rows``, unless it exists."""
         if not self.version:
-            self._commit(Commit(schema=self.schema or rows.schema.toNullable().toDDL()), {})
+            self._commit(replace(self._blank(), schema=self.schema or rows.schema.toNullable().toDDL()), {})
 
     def adopt(self, parquet_path: str) -> None:
         """Make existing Parquet data the table's contents, without copying or ever changing it."""
         source = Location(self.spark, parquet_path)
         if not source.exists():
             raise FileNotFoundError(source.uri)
-        self._commit(Commit(self.version, self.schema, adopted=[source.uri]), {})
+        self._commit(replace(self._blank(), adopted=[source.uri]), {})
 
     def replace(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Make ``rows`` and ``notes`` the whole table, and return the rows as read back."""
-        state, folders = self._write(Commit(self.version, self.schema), rows)
+        state, folders = self._write(self._blank(), rows)
         self._commit(replace(state, base=folders), notes)
-        return self._rows(Commit(schema=state.schema, base=folders))
+        return self._rows(replace(state, adopted=(), base=folders, upserts=()))
 
     def append(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Add ``rows`` and return them as read back. In a keyed table their keys must be new."""
         state, folders = self._write(self._head(), rows)
         self._commit(replace(state, base=[*state.base, *folders]), notes)
-        return self._rows(Commit(schema=state.schema, base=folders))
+        return self._rows(replace(state, adopted=(), base=folders, upserts=()))
 
     def upsert(self, rows: DataFrame, **notes: object) -> DataFrame:
         """Replace or add one row per key, and return those rows as read back."""
-        if not self.key:
-            raise ValueError(f"the table at {self.path} has no key to upsert by")
         head = self._head()
+        if not head.key:
+            raise ValueError(f"the table at {self.path} has no key to upsert by")
         if not (head.adopted or head.base):
             return self.append(rows, **notes)
         state, folders = self._write(head, rows, as_upsert=True)
         self._commit(replace(state, upserts=[*state.upserts, *folders]), notes)
         if len(head.upserts) + len(folders) >= MAX_PENDING_UPSERTS:
             self._fold_upserts()
-        return self._rows(Commit(schema=state.schema, adopted=self._paths(folders)))
+        return self._rows(Commit(schema=state.schema, base=folders))
 
     def compact(self) -> None:
         """Rewrite the table as one folder."""
@@ -139,24 +142,30 @@ class Table:
         return self._paths(sorted(unused))
 
     def as_sql(self, columns: Sequence[str] = ()) -> str:
-        """A query for the current rows, to define catalog views by. Pending upserts are compacted."""
-        if self._head().upserts:
-            self.compact()
+        """``read`` as the text of a catalog view; of ``columns`` only, if any are named."""
         head = self._head()
-        fields = [f for f in self._fields(head) if not columns or f.name in columns]
-        names = ", ".join(quote_name(f.name) for f in fields)
-        sources = list(head.adopted)
-        if head.base:
-            folders = Location(self.spark, self.path).uri + "/data/{" + ",".join(head.base) + "}"
-            sources.append(folders + "/part=*" if self.partition_by else folders)
-        if not sources:
-            nulls = (f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote_name(f.name)}" for f in fields)
-            return f"SELECT {', '.join(nulls)} WHERE false"
-        return " UNION ALL ".join(f"SELECT {names} FROM parquet.{quote_name(source)}" for source in sources)
+        columns = columns or self._fields(head).names
+        if not head.upserts:
+            return self._base_sql(head, columns)
+        stored = self._base_sql(head, list(dict.fromkeys([*columns, *head.key])))
+        names, key = ", ".join(map(quote_name, columns)), [quote_name(name) for name in head.key]
+        upserts = f"parquet.{quote_name(self._pattern(head.upserts))}"
+        return f"""
+            SELECT {names} FROM ({stored}) AS stored
+            ANTI JOIN {upserts} AS later ON {" AND ".join(f"stored.{name} <=> later.{name}" for name in key)}
+            UNION ALL
+            SELECT {names} FROM (
+                SELECT *, row_number() OVER (PARTITION BY {", ".join(key)} ORDER BY _commit DESC) AS _position
+                FROM {upserts}
+            ) WHERE _position = 1
+        """
 
     def _head(self) -> Commit:
         number = self.version
-        return Commit(**json.loads(self._commit_file(number).read_text())) if number else Commit(schema=self.schema)
+        return Commit(**json.loads(self._commit_file(number).read_text())) if number else self._blank()
+
+    def _blank(self) -> Commit:
+        return Commit(self.version, self.schema, self.key, self.partition_by)
 
     def _commit_file(self, number: int) -> Location:
         return Location(self.spark, f"{self.path}/commits/{number:010d}.json")
@@ -179,8 +188,8 @@ class Table:
         )
         if as_upsert:
             writer = rows.withColumn("_commit", F.lit(state.number + 1)).write
-        elif self.partition_by:
-            writer = rows.withColumn("part", F.url_encode(self.partition_by)).write.partitionBy("part")
+        elif state.partition_by:
+            writer = rows.withColumn("part", F.url_encode(state.partition_by)).write.partitionBy("part")
         else:
             writer = rows.write
         folder = OwnFolder(self.spark, f"{self.path}/data", f"write={state.number + 1}")
@@ -193,22 +202,37 @@ class Table:
 
     def _rows(self, state: Commit) -> DataFrame:
         columns = self._fields(state)
+        if not (state.base or state.adopted):
+            return self.spark.sql(self._base_sql(state, columns.names))
         scans = [self._base_rows(state, columns)] if state.base else []
-        if state.adopted or not scans:
+        if state.adopted:
             scans.append(self.spark.read.schema(columns).parquet(*state.adopted))
         rows = reduce(DataFrame.union, (scan.select(*columns.names) for scan in scans))
         if state.upserts:
-            rows = null_safe_join(rows, self._upsert_history(state).select(*self.key), self.key, "left_anti")
-            rows = rows.unionByName(self._latest_upserts(state))
+            overridden = self._upsert_history(state).select(*state.key)
+            rows = null_safe_join(rows, overridden, state.key, "left_anti").unionByName(self._latest_upserts(state))
         return rows
 
     def _base_rows(self, state: Commit, columns: StructType) -> DataFrame:
-        if not self.partition_by:
+        if not state.partition_by:
             return self.spark.read.schema(columns).parquet(*self._paths(state.base))
         reader = self.spark.read.schema(f"{state.schema}, part string").option("basePath", f"{self.path}/data")
         # Taken from the folder name, so that filters on it skip folders. Spark stores '' there as null.
         value = F.url_decode(F.coalesce("part", F.lit("")))
-        return reader.parquet(*self._paths(state.base)).withColumn(self.partition_by, value)
+        return reader.parquet(*self._paths(state.base)).withColumn(state.partition_by, value)
+
+    def _base_sql(self, state: Commit, columns: Sequence[str]) -> str:
+        sources = list(state.adopted)
+        if state.base:
+            # Spark refuses to discover partitions below several folders, so those are named down to the leaves.
+            leaves = "/part=*" if state.partition_by and len(state.base) > 1 else ""
+            sources.append(self._pattern(state.base) + leaves)
+        if not sources:
+            fields = self._fields(state)
+            nulls = (f"CAST(NULL AS {fields[name].dataType.simpleString()}) AS {quote_name(name)}" for name in columns)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        names = ", ".join(map(quote_name, columns))
+        return " UNION ALL ".join(f"SELECT {names} FROM parquet.{quote_name(source)}" for source in sources)
 
     def _upsert_history(self, state: Commit) -> DataFrame:
         return self.spark.read.schema(f"{state.schema}, _commit int").parquet(*self._paths(state.upserts))
@@ -216,7 +240,7 @@ class Table:
     def _latest_upserts(self, state: Commit) -> DataFrame:
         rows = self._upsert_history(state)
         if len(state.upserts) > 1:
-            rows = deduplicate(rows, self.key, [F.desc("_commit")])
+            rows = deduplicate(rows, state.key, [F.desc("_commit")])
         return rows.drop("_commit")
 
     def _fold_upserts(self) -> None:
@@ -236,5 +260,9 @@ class Table:
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.path}/data/{folder}" for folder in folders]
 
+    def _pattern(self, folders: Sequence[str]) -> str:
+        alternatives = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+        return f"{Location(self.spark, self.path).uri}/data/{alternatives}"
+
     def _size(self, paths: Sequence[str]) -> int:
         return sum(Location(self.spark, path).size() for path in paths)

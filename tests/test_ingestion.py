@@ -76,7 +76,7 @@ def test_broken_files_are_rejected_whole_and_hold_up_no_other(warehouse, inbox):
 
     stored = warehouse.raw.read().select("category", "review_id", "overall_rating", "_source_file", "_loaded_at")
     assert rows_of(stored) == [("good", "a", 1.0, "Good.jsonl.gz", NOW), ("unended", "a", 5.0, "Unended.jsonl.gz", NOW)]
-    assert rows_of(warehouse.rejected_files.read().drop("download_id")) == [
+    assert rows_of(warehouse.rejected_files.read().drop("download_id", "source_url")) == [
         ("Cut.jsonl.gz", 1, 1, "malformed"),
         ("Latin.jsonl.gz", 1, 1, "malformed"),
         ("Page.jsonl.gz", 1, 1, "malformed"),
@@ -98,7 +98,7 @@ def test_a_new_version_adds_only_new_keys(warehouse, inbox, key, expected):
     ingest_folder(warehouse, inbox, key=key)
 
     assert rows_of(warehouse.raw.read().where("overall_rating = 5").select("user_id", "asin")) == expected
-    assert warehouse.raw.read().count() == len(expected)
+    assert warehouse.raw.read().count() == warehouse.raw.read().select("review_id").distinct().count() == len(expected)
     archived = landing.fingerprint_files(landing.list_folder(warehouse.spark, warehouse.archive_folder))
     recorded = warehouse.ledger.read().where("loaded_to_dw").select("file_name", "file_hash", "file_path")
     assert_same_rows(archived.select("file_name", "file_hash", "source_url"), recorded)

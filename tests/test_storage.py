@@ -62,7 +62,8 @@ def test_upserts_stay_right_while_they_are_folded(table, rows, monkeypatch, rewr
         batch = dict.fromkeys(keys, step)
         assert_same_rows(table.upsert(rows(*batch.items())), batch.items())
         expected |= batch
-        assert_same_rows(table.read(), expected.items())
+        assert_same_rows(Table(table.spark, table.path).read(), expected.items())
+        assert_same_rows(table.spark.sql(table.as_sql()), expected.items())
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 

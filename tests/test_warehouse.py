@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from starmill import cli
 from starmill.models import build as build_module
-from starmill.models.build import MODELS, build_models
+from starmill.models.build import MODELS, BuildOptions, build_models
+from starmill.models.mart_refresh import Refresh
 from starmill.plans import all_jobs, runs
-from starmill.plans.common import RUN_TIME, open_warehouse
+from starmill.plans.common import CUTOFF, RUN_TIME, loaded_before, open_warehouse
 from starmill.quality import checks, suite
 from starmill.schemas import RAW_REVIEWS
 from starmill.storage.warehouse import Target, Warehouse
-from tests.support import assert_as_stated, frame, raw_review, review_line, rows_of, write_gzip, write_inputs
+from tests.support import add_rows, assert_as_stated, frame, raw_review, review_line, rows_of, write_gzip, write_inputs
 
 COUNTS = ["run_status", "models_run", "models_skipped", "models_errored", "tests_run", "tests_failed"]
 
@@ -32,6 +33,18 @@ def test_each_published_model_holds_what_its_job_returns(spark, awkward_dir, tmp
         assert_as_stated(spark.table(f"trial_{model.layer}.{name}"), name, awkward_dir)
 
 
+@pytest.mark.parametrize("planning", ["spark", "as_if_large"])
+def test_an_incremental_build_publishes_the_same_models(spark, awkward_dir, tmp_path, request, planning):
+    request.getfixturevalue(planning)
+    warehouse = Warehouse(spark, str(tmp_path), Target("ci", "grown"))
+    raw = open_warehouse(spark, awkward_dir, None, "raw_reviews").raw.read()
+    for load in (raw.where(loaded_before(CUTOFF)), raw.where(~loaded_before(CUTOFF))):
+        warehouse.raw.append(load)
+        build_models(warehouse, RUN_TIME, BuildOptions(Refresh.LATE_SAFE, incremental=True)).raise_if_incomplete()
+    for name, model in MODELS.items():
+        assert_as_stated(spark.table(f"grown_{model.layer}.{name}"), name, awkward_dir)
+
+
 def test_a_failed_model_keeps_its_table_and_only_its_dependants_are_skipped(spark, tmp_path, monkeypatch):
     input_dir, output_dir = write_inputs(tmp_path / "input", raw_reviews=[raw_review("a")]), str(tmp_path / "output")
     runs.build_warehouse_models(spark, input_dir, output_dir)
@@ -50,7 +63,7 @@ def test_a_failed_model_keeps_its_table_and_only_its_dependants_are_skipped(spar
 
 def test_the_warehouse_runs_from_a_folder_of_files(spark, command, tmp_path):
     landing, output = tmp_path / "landing", tmp_path / "warehouse"
-    options = ["--landing", landing, "--output", output, "--target", "prod", "--mart-refresh", "late_safe", "--strict"]
+    options = ["--landing", landing, "--output", output, "--target", "prod", "--incremental", "--strict"]
     write_gzip(landing / "Gift_Cards.jsonl.gz", [review_line("a", text="Redeemed at once")])
     write_gzip(landing / "Garden_Tools.jsonl.gz", [review_line("a", asin="spade")])
     assert command("run", *options, "--run-time", "2024-07-01T02:00+02:00") == 0
@@ -68,6 +81,14 @@ def test_the_warehouse_runs_from_a_folder_of_files(spark, command, tmp_path):
     assert json.loads(log.first().invocation_args)["mart_refresh"] == "late_safe"
 
 
+def test_a_missing_log_is_created_but_a_missing_input_folder_is_an_error(spark, tmp_path):
+    add_rows(tmp_path, "job_runs", [("r1", RUN_TIME, "dev", None, None)])
+    add_rows(tmp_path, "node_results", [("r1", "a check", "test", "fail")])
+    assert rows_of(runs.run_log_upsert(spark, str(tmp_path)).select(COUNTS)) == [("error", 0, 0, 0, 1, 1)]
+    with pytest.raises(FileNotFoundError):
+        runs.build_warehouse_models(spark, str(tmp_path / "mistyped"))
+
+
 def test_any_job_runs_from_the_command_line(spark, command, awkward_dir, tmp_path, capsys):
     saved = tmp_path / "result"
     assert command("job", "source_freshness", "--input", awkward_dir, "--run-time", "2024-07-01", "--save", saved) == 0
