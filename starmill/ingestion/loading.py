@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.file_names import file_category
@@ -54,12 +54,11 @@ def store_reviews(
     """
     rows = reviews.withColumns(
         {
-            "review_id": _review_id(key),
             "category": file_category(F.col("file_name")),
             "_loaded_at": timestamp_literal(loaded_at),
             "_source_file": F.col("file_name"),
         }
-    )
+    ).withColumn("review_id", _review_id(key))
     return raw.append(unseen_rows(raw.read(), rows, key, [*order, "line_no"]))
 
 
