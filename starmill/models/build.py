@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
+from threading import RLock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ from starmill.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Spark replaces a view in two steps, so builds that share a session take turns at the catalog.
+_CATALOG = RLock()
+
 STAGING_VIEWS = tuple(VIEW_PREFIX + category for category in CATEGORIES)
 
 
@@ -67,7 +71,8 @@ class Build:
 
     def view(self, name: str, query: str) -> None:
         """Publish the model as a view."""
-        self._attempt(name, lambda: self.warehouse.spark.table(self._publish(name, query)))
+        with _CATALOG:
+            self._attempt(name, lambda: self.warehouse.spark.table(self._publish(name, query)))
 
     def table(self, name: str, rows: Callable[[], DataFrame]) -> None:
         """Replace the model's table whole, and publish it."""
@@ -113,7 +118,8 @@ class Build:
             raise RuntimeError(f"models failed to build: {', '.join(failed)}")
 
     def _publish(self, name: str, query: str) -> str:
-        return self.warehouse.publish(name, MODELS[name].layer, query)
+        with _CATALOG:
+            return self.warehouse.publish(name, MODELS[name].layer, query)
 
     def _attempt(self, name: str, make: Callable[[], DataFrame]) -> None:
         if any(source not in self.built for source in MODELS[name].inputs):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmill.functions.quoting import quote_name, quote_text
 from starmill.settings import KEYWORD_FLAGS
 
+# The columns of every staging view, in order.
 STAGED_COLUMNS = (
     "review_id",
     "asin AS product_id",

@@ -21,9 +21,13 @@ from starmill.sources import gzip_tasks
 from starmill.storage.locations import Location
 from starmill.storage.scratch import materialize, new_folder
 
+# The most lines in one landed part, and the most lines of one download that a task is given to sort.
 LINES_PER_PART = 50_000
 MAX_LINES_TO_SORT = 1_000_000
 
+# File systems allow names of 255 bytes, of which the version prefix takes some.
+MAX_NAME_BYTES = 240
+
 # Files are dealt to tasks at about this many packed bytes each. Only one task can unpack a file,
 # so the lines of a larger one are spread before they are parsed.
 PACKED_BYTES_PER_TASK = 64 * 1024**2
@@ -118,9 +122,11 @@ def fingerprint_lines(downloads: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def archive_path(folder: str) -> Column:
-    """Where a version is kept. Slashes and percent signs in its name are escaped to stay in ``folder``."""
+    """Where a version is kept. Its name is escaped to stay in ``folder``, and shortened if it is overlong."""
     escaped = F.replace(F.replace("file_name", F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
-    return versioned_path(folder, escaped, F.col("file_hash"))
+    ending = F.right(escaped, F.lit(MAX_NAME_BYTES // 4))
+    name = F.when(F.octet_length(escaped) <= MAX_NAME_BYTES, escaped).otherwise(ending)
+    return versioned_path(folder, name, F.col("file_hash"))
 
 
 def archive_files(versions: DataFrame, folder: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -63,24 +63,27 @@ def _timeline(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 
 def _alerts(batch: DataFrame, timeline: DataFrame) -> DataFrame:
-    norms = timeline.where(F.col("reviews") > ENOUGH_REVIEWS).select(
-        "product_id",
-        F.col("next_load").alias("_loaded_at"),
-        F.col("reviews").alias("history_count"),
-        ratio(F.col("total"), F.col("votes")).alias("mean"),
-        _sample_deviation().alias("deviation"),
-    )
-    score = z_score(F.col("helpful_vote"), F.col("mean"), F.col("deviation")).alias("z_score")
-    scored = spread_join(batch, norms, ["product_id", "_loaded_at"], ["review_id"]).select(
+    score = z_score(F.col("helpful_vote") - F.col("centre"), F.col("mean"), F.col("deviation")).alias("z_score")
+    scored = spread_join(batch, _norms(timeline), ["product_id", "_loaded_at"], ["review_id"]).select(
         "category", "review_id", "product_id", "helpful_vote", "history_count", score
     )
     return scored.where(is_extreme(F.col("z_score"), OUTLIER_DEVIATIONS))
 
 
-def _sample_deviation() -> Column:
-    """The sums are first centred, exactly, on a whole number near the mean, so no digits cancel."""
+def _norms(timeline: DataFrame) -> DataFrame:
+    """Per product and load with enough history: the ``mean`` and sample ``deviation`` of the earlier votes.
+
+    Votes are measured from ``centre``, a whole number near their mean, so that no digits cancel.
+    """
     count, total = F.col("votes"), F.col("total")
-    centre = ratio(total, count).cast("decimal(11, 0)")
-    excess = total - centre * count
+    centre = ratio(total, count).cast("bigint")
+    excess = total - centre.cast("decimal(11, 0)") * count
     squares = F.col("squares") - centre * (total + excess)
-    return F.sqrt(ratio(squares.cast("double") - ratio(excess * excess, count), count - 1))
+    return timeline.where(F.col("reviews") > ENOUGH_REVIEWS).select(
+        "product_id",
+        F.col("next_load").alias("_loaded_at"),
+        F.col("reviews").alias("history_count"),
+        centre.alias("centre"),
+        ratio(excess, count).alias("mean"),
+        F.sqrt(ratio(squares.cast("double") - ratio(excess * excess, count), count - 1)).alias("deviation"),
+    )

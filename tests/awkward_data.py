@@ -7,6 +7,7 @@ import hashlib
 import json
 import random
 from datetime import datetime, timedelta
+from itertools import cycle, islice
 
 from starmill.settings import CATEGORIES
 from tests.support import raw_review
@@ -62,13 +63,15 @@ BAD_LINES = [
 
 def awkward_tables(seed=1):
     chance = random.Random(seed)
-    return {"raw_reviews": _raw_reviews(chance), **_files(chance), **_runs(chance)}
+    return {"raw_reviews": _raw_reviews(chance) + _vote_spikes(), **_files(chance), **_runs(chance)}
 
 
 def _raw_reviews(chance):
     rows = {}
     for number in range(400):
         user, category, loaded_at = chance.choice(USERS), chance.choice(CATEGORIES), chance.choice(LOAD_TIMES)
+        if category == "subscription_boxes":
+            loaded_at = min(loaded_at, datetime(2024, 6, 28, 23))
         age = timedelta(hours=chance.choice([-1, 0, 0, 23, 49, 1_000, 9_000, 470_000]))
         review_id = f"{user}-{number}" if (category, user) in rows else user
         rows[category, review_id] = raw_review(
@@ -91,6 +94,20 @@ def _raw_reviews(chance):
     return list(rows.values())
 
 
+def _vote_spikes():
+    """Three products that get a greater spike with each load: from small, from huge and from constant votes."""
+    usual_votes = {"small": [0, 1, None], "huge": [2_000_000_000, 2_000_000_001], "constant": [7]}
+    rows = []
+    for product, usual in usual_votes.items():
+        for load, loaded_at in enumerate(LOAD_TIMES):
+            spikes = [usual[0] + (-9) ** load] * 2 if load else []
+            rows += [
+                raw_review(f"{product}-{load}-{number}", asin=product, helpful_vote=votes, _loaded_at=loaded_at)
+                for number, votes in enumerate([*islice(cycle(usual), 11), *spikes])
+            ]
+    return rows
+
+
 def _good_line(chance):
     choices = {
         "asin": [None, "hot", "new", 17],
@@ -142,5 +159,8 @@ def _runs(chance):
         )
         for _ in range(400)
     ]
-    log = [{"run_id": f"r{n}", "run_status": "error", "models_run": n, "target_schema": "old"} for n in range(25, 36)]
+    log = [
+        (f"r{n}", chance.choice([None, *LOAD_TIMES]), None, "old", "error", n, None, 1, n % 3, n % 2, None)
+        for n in range(25, 36)
+    ]
     return {"job_runs": runs, "node_results": results, "run_log": log}

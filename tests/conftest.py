@@ -8,11 +8,10 @@ from unittest.mock import patch
 
 import pytest
 
-from starmill.operators import joins
 from starmill.session import build_session
 from starmill.storage.locations import Location
 from tests.awkward_data import awkward_tables
-from tests.support import write_inputs
+from tests.support import planned_as_if_large, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -42,15 +41,9 @@ def awkward_dir(tmp_path_factory):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Makes small data take the paths of large data: nothing fits a broadcast, and keys get hot early."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+def as_if_large(spark):
+    with planned_as_if_large(spark):
+        yield
 
 
 @pytest.fixture

@@ -3,13 +3,16 @@
 import gzip
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from starmill.operators import joins
 from starmill.plans.sql import statement
 from starmill.schemas import INPUT_TABLES
 
@@ -89,6 +92,7 @@ def stated_result(job, input_dir):
 def assert_as_stated(result, job, input_dir):
     """The result has the columns, types and rows of the job's SQL statement."""
     actual, expected = result.toArrow(), stated_result(job, input_dir)
+    assert expected.num_rows, "the input gives this job nothing to get wrong"
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (actual, expected)))
 
@@ -106,6 +110,20 @@ def rows_of(rows):
     return sorted(map(tuple, rows.collect() if hasattr(rows, "collect") else rows), key=_sort_key)
 
 
+@contextmanager
+def planned_as_if_large(spark):
+    """Makes small data take the paths of large data: nothing fits a broadcast, and keys get hot early."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        with patch.object(joins, "ROWS_PER_SLICE", 5):
+            yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def executed_plan(result):
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

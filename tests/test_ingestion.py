@@ -58,10 +58,10 @@ def test_landing_in_parts_keeps_lines_numbers_and_hashes(spark, tmp_path, monkey
     assert archived == {f"{expected[0][1][:8]}_a.gz": content, "d41d8cd9_empty.gz": b""}
 
 
-def test_a_file_name_cannot_lead_out_of_the_archive(spark, tmp_path):
-    input_dir = write_inputs(tmp_path / "input", file_downloads=[(1, "/../../up.gz", "url", NOW)])
-    jobs.file_fingerprints(spark, input_dir, str(tmp_path / "out"))
-    assert [path.parent.name for path in tmp_path.rglob("*up.gz")] == ["archive"]
+def test_no_file_name_leads_out_of_the_archive_or_is_too_long_for_it(spark, tmp_path):
+    downloads = [(1, "/../../up.gz", "url", NOW), (2, "x" * 300 + "up.gz", "url", NOW)]
+    jobs.file_fingerprints(spark, write_inputs(tmp_path / "input", file_downloads=downloads), str(tmp_path / "out"))
+    assert [path.parent.name for path in tmp_path.rglob("*up.gz")] == ["archive", "archive"]
 
 
 def test_broken_files_are_rejected_whole_and_hold_up_no_other(warehouse, inbox):
