@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +51,9 @@ def store_reviews(
     """Append the first of the typed lines, by file ``order``, for each key that is not stored yet.
 
     Each row goes to the category of its ``file_name``. Returns the added rows as read back.
+    A load is stamped later than all before it even if ``loaded_at`` is not, so no refresh overlooks it.
     """
+    loaded_at = max(loaded_at, (raw.high_water_mark or datetime.min) + timedelta(microseconds=1))
     rows = reviews.withColumns(
         {
             "category": file_category(F.col("file_name")),

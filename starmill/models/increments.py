@@ -2,7 +2,7 @@
 
 Each table remembers, in the same commit as its rows, how far it has read. So a refresh that is
 repeated, or rerun after a stop, counts nothing twice. A new load must be stamped later than those
-already taken in; when its reviews were written does not matter.
+already taken in, which the loader sees to; when its reviews were written does not matter.
 """
 
 from __future__ import annotations

@@ -35,9 +35,8 @@ class Warehouse:
         self.spark = spark
         self.root = (Location(spark, root) if root else new_folder(spark, "warehouse")).uri
         self.target = target
-        self.raw = self.table(
-            "raw_reviews", schema=f"{schemas.RAW_REVIEWS}, {schemas.RAW_LINEAGE}", partition_by="category"
-        )
+        raw_schema = f"{schemas.RAW_REVIEWS}, {schemas.RAW_LINEAGE}"
+        self.raw = self.table("raw_reviews", schema=raw_schema, partition_by="category", mark_by="_loaded_at")
         self.fingerprints = self.table("fingerprints")
         self.ledger = self.table("file_ledger", schema=schemas.FILE_LEDGER, key=schemas.VERSION_KEY)
         self.rejected_files = self.table("rejected_files", schema=schemas.REJECTED_FILES, key=["download_id"])

@@ -99,6 +99,8 @@ def test_a_new_version_adds_only_new_keys(warehouse, inbox, key, expected):
 
     assert rows_of(warehouse.raw.read().where("overall_rating = 5").select("user_id", "asin")) == expected
     assert warehouse.raw.read().count() == warehouse.raw.read().select("review_id").distinct().count() == len(expected)
+    stamps = dict(warehouse.raw.read().where("asin = 'P1'").select("user_id", "_loaded_at").collect())
+    assert NOW == stamps["a"] < stamps["b"]
     archived = landing.fingerprint_files(landing.list_folder(warehouse.spark, warehouse.archive_folder))
     recorded = warehouse.ledger.read().where("loaded_to_dw").select("file_name", "file_hash", "file_path")
     assert_same_rows(archived.select("file_name", "file_hash", "source_url"), recorded)
