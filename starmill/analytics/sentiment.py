@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starmill.functions.classes import SENTIMENTS, sentiment
+from starmill.operators.evaluation import on_all_cores
 from starmill.settings import MAX_RATING, MIN_RATING
 from starmill.storage.scratch import materialize
 
@@ -68,7 +69,8 @@ def predict_sentiment(staged: DataFrame, model: DataFrame) -> DataFrame:
 def _with_words(staged: DataFrame) -> DataFrame:
     """One row per word, with its ``bucket``; at least one per review. Title words count apart."""
     return (
-        staged.select("*", F.posexplode(F.array("review_title", "review_text")).alias("field", "passage"))
+        on_all_cores(staged)
+        .select("*", F.posexplode(F.array("review_title", "review_text")).alias("field", "passage"))
         .withColumn("word", F.explode_outer(F.split(F.lower("passage"), r"[^\p{L}\p{M}]+")))
         .withColumn("bucket", F.when(F.col("word") != "", F.pmod(F.hash("field", "word"), F.lit(WORD_BUCKETS))))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.ingestion.ledger import DOWNLOAD_ORDER
+from starmill.operators.evaluation import on_all_cores
 from starmill.operators.joins import spread_join
 from starmill.operators.ordering import with_previous
 from starmill.sources.literals import literal_rows
@@ -52,7 +53,7 @@ def version_differences(downloads: DataFrame, lines: DataFrame) -> DataFrame:
         F.explode(F.array("download_id", "previous_download_id")).alias("download_id"),
     )
     content = F.unhex(F.sha2(F.to_json(F.struct(*REVIEW_CONTENT)), 256)).alias("content")
-    reviews = good_lines(lines).select("download_id", "line_no", *REVIEW_IDENTITY, content)
+    reviews = good_lines(on_all_cores(lines)).select("download_id", "line_no", *REVIEW_IDENTITY, content)
     is_new = F.col("download_id") == F.col("comparison")
     matched = (
         spread_join(reviews, sides, ["download_id"], ["line_no"], sized_by=lines)

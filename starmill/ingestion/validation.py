@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.evaluation import on_all_cores
 from starmill.operators.joins import spread_join
 from starmill.sources.landing import read_lines
 from starmill.sources.review_json import parse_lines
@@ -35,8 +36,8 @@ def rejections(parsed: DataFrame) -> DataFrame:
 
 def rejected_downloads(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     """The ``rejections`` among downloads that are held as rows, without landing or loading anything."""
-    names = downloads.select(*FILE_COLUMNS)
-    return rejections(spread_join(parse_lines(lines), names, ["download_id"], ["line_no"], sized_by=lines))
+    parsed, names = parse_lines(on_all_cores(lines)), downloads.select(*FILE_COLUMNS)
+    return rejections(spread_join(parsed, names, ["download_id"], ["line_no"], sized_by=lines))
 
 
 def accepted_lines(parsed: DataFrame, rejected: DataFrame) -> DataFrame:

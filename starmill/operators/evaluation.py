@@ -1,4 +1,4 @@
-"""Control over how often a costly expression is evaluated."""
+"""Control over how often, and on how many cores, a costly expression is evaluated."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmill.operators.joins import estimated_bytes
+
+# Spark does not cut files into pieces smaller than this, however costly their rows are to work on.
+SMALLEST_SPLIT_BYTES = 4 * 1024**2
+
 
 def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add new ``columns`` that are evaluated once per row, however they are used later.
@@ -15,3 +20,9 @@ def computed_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     per mention. It cannot push one below a generator, so the columns are made by one.
     """
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def on_all_cores(stored: DataFrame) -> DataFrame:
+    """Stored rows, dealt to all cores if their files are too small to be read by all. Others are not shuffled."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if estimated_bytes(stored) < cores * SMALLEST_SPLIT_BYTES // 2 else stored

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.file_names import versioned_name
 from starmill.ingestion import ledger, loading, profiling, validation
+from starmill.operators.evaluation import on_all_cores
 from starmill.operators.joins import spread_join
 from starmill.plans.common import RUN_TIME, STORE_FOLDER, fingerprint_input, land_input, open_warehouse, read_downloads
 from starmill.sources.inputs import read_input
@@ -79,7 +80,7 @@ def quarantine_bad_lines(spark: SparkSession, input_dir: str, output_dir: str |
     """Split all lines into an accepted and a quarantine table, and return the quarantine."""
     warehouse = Warehouse(spark, output_dir)
     accepted, quarantine = warehouse.table("accepted_lines"), warehouse.table("quarantined_lines")
-    validation.quarantine_lines(read_input(spark, input_dir, "review_lines"), accepted, quarantine)
+    validation.quarantine_lines(on_all_cores(read_input(spark, input_dir, "review_lines")), accepted, quarantine)
     return quarantine.read()
 
 
@@ -123,7 +124,7 @@ def load_by_review_key(
     """Load the good lines of all downloads under a key that keeps a user's several reviews."""
     warehouse = open_warehouse(spark, input_dir, output_dir, "raw_reviews")
     downloads, lines = read_downloads(spark, input_dir)
-    reviews = spread_join(good_lines(lines), downloads, ["download_id"], ["line_no"], sized_by=lines)
+    reviews = spread_join(good_lines(on_all_cores(lines)), downloads, ["download_id"], ["line_no"], sized_by=lines)
     added = loading.store_reviews(warehouse.raw, reviews, ledger.DOWNLOAD_ORDER, run_time, key)
     return added.select("download_id", "line_no", *loading.REVIEW_KEY, "overall_rating", "helpful_vote")
 
@@ -135,7 +136,7 @@ def file_version_diff(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def json_key_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show schema drift: how often each JSON key is filled, null or absent, and if it is declared."""
-    return profiling.key_profile(read_input(spark, input_dir, "review_lines"))
+    return profiling.key_profile(on_all_cores(read_input(spark, input_dir, "review_lines")))
 
 
 def review_images_unnest(spark: SparkSession, input_dir: str) -> DataFrame:

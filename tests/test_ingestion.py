@@ -4,6 +4,7 @@ import gzip
 import hashlib
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from starmill.ingestion import arrivals, ledger, loading
@@ -58,6 +59,16 @@ def test_landing_in_parts_keeps_lines_numbers_and_hashes(spark, tmp_path, monkey
     assert archived == {f"{expected[0][1][:8]}_a.gz": content, "d41d8cd9_empty.gz": b""}
 
 
+def test_a_task_that_dies_leaves_no_half_of_a_file(tmp_path):
+    def dying_input():
+        yield pa.record_batch({"download_id": [1], "first_line": [1], "line": [b"first of two"]})
+        raise OSError("made-up loss of an executor")
+
+    with pytest.raises(OSError, match="made-up"):
+        list(gzip_tasks.write_parts(dying_input(), str(tmp_path)))
+    assert not list(tmp_path.glob("*.gz"))
+
+
 def test_no_file_name_leads_out_of_the_archive_or_is_too_long_for_it(spark, tmp_path):
     downloads = [(1, "/../../up.gz", "url", NOW), (2, "x" * 300 + "up.gz", "url", NOW)]
     jobs.file_fingerprints(spark, write_inputs(tmp_path / "input", file_downloads=downloads), str(tmp_path / "out"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmill.operators import joins
 from starmill.operators.components import connected_components
+from starmill.operators.evaluation import on_all_cores
 from starmill.operators.keyed import deduplicate, replace_by_key, unseen_rows
 from starmill.operators.medians import exact_median
 from starmill.operators.ordering import with_previous, with_running_count
@@ -48,6 +49,12 @@ def test_only_a_lookup_of_checked_size_is_broadcast(spark, skewed):
     assert joins.fits_broadcast(joins.with_known_size(summary_of_many))
 
 
+def test_only_small_inputs_are_shuffled_to_reach_all_cores(spark, skewed):
+    assert on_all_cores(skewed.coalesce(1)).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    large = spark.range(10**12)
+    assert on_all_cores(large) is large
+
+
 def test_deduplication_cuts_each_key_before_the_shuffle(skewed):
     kept = deduplicate(skewed, ["key"], [F.desc("id")])
     assert kept.columns == skewed.columns
