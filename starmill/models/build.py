@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from starmill.models.fact import review_fact
 from starmill.models.increments import IncrementalFact, refresh_touched
 from starmill.models.mart_refresh import Refresh, mart_table, refresh_mart
+from starmill.models.product_mart import GROWTH_COLUMNS
 from starmill.models.products import product_dimension
 from starmill.models.reviewers import reviewer_dimension, reviewer_mart
 from starmill.models.staging import VIEW_PREFIX, stage, staging_query
@@ -175,7 +176,7 @@ def _build_product_mart(build: Build, run_time: datetime, options: BuildOptions)
     def refresh() -> None:
         refresh_mart(mart, build.built["fact_reviews"], build.built["dim_products"], options.mart_refresh, run_time)
 
-    build.update("product_analysis", mart, refresh, hidden=["_totals"])
+    build.update("product_analysis", mart, refresh, hidden=GROWTH_COLUMNS)
 
 
 def _build_reviewer_models(build: Build, run_time: datetime, options: BuildOptions) -> None:

@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from starmill.functions.times import month_start, shift_month, timestamp_literal
 from starmill.models.increments import newest_load, unread_loads
 from starmill.models.product_mart import (
+    growing_mart,
     headline_figures,
     mart_columns,
-    monthly_totals,
     product_mart,
     product_statistics,
     rating_changes,
-    resume_totals,
     review_totals,
-    summarise_resumably,
+    touched_by,
 )
 from starmill.operators.keyed import deduplicate, for_keys
 from starmill.schemas import PRODUCT_KEY
@@ -71,7 +70,7 @@ def refresh_mart(
     if rule == Refresh.LATE_SAFE:
         arrived = unread_loads(mart, reviews)
         notes["loaded_through"] = newest_load(arrived) or mart.notes.get("loaded_through")
-        rows = _with_new_loads(None if in_full else mart.read(), arrived, products)
+        rows = growing_mart(arrived, products, None if in_full else touched_by(mart.read(), arrived))
     elif in_full:
         rows = product_mart(reviews, products)
     elif rule == Refresh.RECOMPUTE:
@@ -126,13 +125,6 @@ def drift_audit(reviews: DataFrame, built_at: datetime) -> DataFrame:
     return audited.where(F.col("mart_count") != F.col("full_count"))
 
 
-def _with_new_loads(stored: DataFrame | None, arrived: DataFrame, products: DataFrame) -> DataFrame:
-    months = monthly_totals(arrived)
-    if stored is not None:
-        months = resume_totals(stored.join(arrived.select("product_id").distinct(), "product_id", "left_semi"), months)
-    return mart_columns(summarise_resumably(months).join(products, "product_id"), "_totals")
-
-
 def _from_newest_reviews(
     reviews: DataFrame, products: DataFrame, mark: datetime | None, run_time: datetime
 ) -> DataFrame:

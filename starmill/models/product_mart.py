@@ -34,6 +34,9 @@ TOTALS = {
 
 MONTH_RATINGS = ("latest_month_rating", "previous_month_rating")
 
+# Bookkeeping in a growing mart: the condensed totals, and the load that gave the product its category.
+GROWTH_COLUMNS = ("_totals", "_loaded_at")
+
 
 def headline_figures(reviews: DataFrame, *by: str) -> DataFrame:
     """The mart's four main figures, which need no review text, per product and the columns ``by``."""
@@ -45,7 +48,7 @@ def headline_figures(reviews: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def review_totals(reviews: DataFrame, period: str, *also: Column) -> DataFrame:
+def review_totals(reviews: DataFrame, period: str) -> DataFrame:
     """Additive totals per product and value of the column ``period``. ``reviews`` may be a stream."""
     return reviews.groupBy("product_id", period).agg(
         F.count("*").alias("review_count"),
@@ -58,13 +61,12 @@ def review_totals(reviews: DataFrame, period: str, *also: Column) -> DataFrame:
         F.max("review_time").alias("last_review_date"),
         F.sum("review_length").alias("length_sum"),
         F.count("review_length").alias("length_count"),
-        *also,
     )
 
 
-def monthly_totals(reviews: DataFrame, *also: Column) -> DataFrame:
+def monthly_totals(reviews: DataFrame) -> DataFrame:
     """Totals per product and month. Undated reviews form one month, which counts as the newest."""
-    return review_totals(reviews, "review_month", *also)
+    return review_totals(reviews, "review_month")
 
 
 def mean_rating() -> Column:
@@ -82,30 +84,6 @@ def summarise_months(months: DataFrame, *also: Column) -> DataFrame:
     return product_statistics(_newest_first(months), *_month_ratings(), *also)
 
 
-def summarise_resumably(months: DataFrame) -> DataFrame:
-    """Like ``summarise_months``, plus ``_totals``, from which ``resume_totals`` can go on.
-
-    It has the ratings of the two newest months, and those of all older ones together, as further
-    reviews can never bring one of those back among the two newest. All else is kept with the newest.
-    """
-    older = len(MONTH_RATINGS) + 1
-
-    def entry(recency: int) -> Column:
-        own = F.least("_recency", F.lit(older)) == recency
-        totals = {name: F.when(F.lit(recency == 1), combine(name)) for name, combine in TOTALS.items()}
-        totals |= {name: F.sum(F.when(own, F.col(name))) for name in ("rating_sum", "rating_count")}
-        totals["review_month"] = F.max(F.when(own, F.col("review_month")))
-        return F.when(F.count("*") >= recency, F.struct(*(total.alias(name) for name, total in totals.items())))
-
-    return summarise_months(months, F.array(*map(entry, range(1, older + 1))).alias("_totals"))
-
-
-def resume_totals(summary: DataFrame, months: DataFrame) -> DataFrame:
-    """The monthly totals of further reviews, added to those kept by ``summarise_resumably``."""
-    both = summary.select("product_id", F.inline(F.array_compact("_totals"))).unionByName(months)
-    return both.groupBy("product_id", "review_month").agg(*(add(name).alias(name) for name, add in TOTALS.items()))
-
-
 def mart_columns(summary: DataFrame, *also: str) -> DataFrame:
     """The mart's rows, from statistics with month ratings and a ``product_category``."""
     return summary.select(
@@ -123,6 +101,25 @@ def product_mart(reviews: DataFrame, products: DataFrame) -> DataFrame:
     return mart_columns(summarise_months(monthly_totals(reviews)).join(products, "product_id"))
 
 
+def growing_mart(reviews: DataFrame, products: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """Mart rows that further reviews can be added to, as they also hold ``GROWTH_COLUMNS``.
+
+    ``earlier`` are such rows for the products of ``reviews``, whose figures are then included.
+    """
+    months = monthly_totals(reviews)
+    if earlier is not None:
+        kept = earlier.select("product_id", F.inline(F.array_compact("_totals")))
+        combined = (combine(name).alias(name) for name, combine in TOTALS.items())
+        months = kept.unionByName(months).groupBy("product_id", "review_month").agg(*combined)
+    summary = summarise_months(months, _totals_to_keep().alias("_totals"))
+    return mart_columns(summary.join(products, "product_id"), *GROWTH_COLUMNS)
+
+
+def touched_by(mart: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The mart's rows for the products that ``reviews`` are about."""
+    return mart.join(reviews.select("product_id").distinct(), "product_id", "left_semi")
+
+
 def monthly_trends(reviews: DataFrame) -> DataFrame:
     """Each product's mean rating per month, beside that of its last earlier month with reviews."""
     months = monthly_totals(reviews).select(
@@ -153,6 +150,24 @@ def _statistics() -> dict[str, Column]:
     }
 
 
+def _totals_to_keep() -> Column:
+    """Aggregate: a product's monthly totals, condensed to at most three entries.
+
+    They have the ratings of the two newest months and of all older ones together, as further reviews
+    can never bring one of those back among the two newest. All else is kept with the newest month.
+    """
+    older = len(MONTH_RATINGS) + 1
+
+    def entry(recency: int) -> Column:
+        own = F.least("_recency", F.lit(older)) == recency
+        totals = {name: F.when(F.lit(recency == 1), combine(name)) for name, combine in TOTALS.items()}
+        totals |= {name: F.sum(F.when(own, F.col(name))) for name in ("rating_sum", "rating_count")}
+        totals["review_month"] = F.max(F.when(own, F.col("review_month")))
+        return F.when(F.count("*") >= recency, F.struct(*(total.alias(name) for name, total in totals.items())))
+
+    return F.array(*map(entry, range(1, older + 1)))
+
+
 def _newest_first(months: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("product_id").orderBy(F.desc_nulls_first("review_month"))
     return months.withColumn("_recency", F.row_number().over(newest_first))

@@ -28,8 +28,6 @@ from starmill.streaming.runner import drain, upsert_changes
 # A backfill is cut into this many batches, where the result does not prescribe them.
 BATCHES = 2
 
-MONTH_KEY = (*PRODUCT_KEY, "review_month")
-
 
 def stream_load_new_files(
     spark: SparkSession,
@@ -82,17 +80,15 @@ def stream_dim_reviewers(spark: SparkSession, input_dir: str, output_dir: str |
 
 def stream_monthly_ratings(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain rating and sentiment per product and month; late reviews revise old months."""
-    ratings = Warehouse(spark, output_dir).table("monthly_ratings", "live", key=MONTH_KEY)
+    ratings = Warehouse(spark, output_dir).table("monthly_ratings", "live", key=["product_id", "review_month"])
     drain(spark, models.maintain_monthly_ratings(_stream_reviews(spark, input_dir), ratings))
     return ratings.read()
 
 
 def stream_refresh_products(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the product mart equal to a full rebuild as reviews arrive."""
-    warehouse = Warehouse(spark, output_dir)
-    months = warehouse.table("monthly_totals", "live", key=MONTH_KEY)
-    mart = warehouse.table("product_analysis", "live", key=PRODUCT_KEY)
-    drain(spark, models.maintain_mart(_stream_reviews(spark, input_dir), months, mart))
+    mart = Warehouse(spark, output_dir).table("product_analysis", "live", key=PRODUCT_KEY)
+    drain(spark, models.maintain_mart(_stream_reviews(spark, input_dir), mart))
     return mart.read().select(
         "product_id", "product_category", *MART_FIGURES, "positive_reviews", "negative_reviews", *MONTH_RATINGS
     )

@@ -1,7 +1,7 @@
 """Dimensions and marts kept current from a stream of reviews.
 
-Most are streaming aggregates. Spark combines a batch's rows per key before it shuffles them to
-their state, so a hot key costs one row per task, and a batch costs its own size, not the table's.
+The dimensions and monthly ratings are streaming aggregates. Spark combines a batch's rows per key before
+it shuffles them, so a hot key costs one row per task, and a batch costs its own size, not the table's.
 """
 
 from __future__ import annotations
@@ -12,14 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.times import month_start, timestamp_literal
 from starmill.models.mart_refresh import reaches
-from starmill.models.product_mart import headline_figures, mart_columns, mean_rating, monthly_totals, summarise_months
-from starmill.models.products import latest_listing, product_dimension
+from starmill.models.product_mart import growing_mart, headline_figures, mean_rating, monthly_totals, touched_by
+from starmill.models.products import product_dimension
 from starmill.models.reviewers import reviewer_activity
 from starmill.schemas import REVIEWER_KEY
 from starmill.storage.table import Table
 from starmill.streaming.runner import for_each_batch, has_taken, upsert_changes
 
-# What is kept of each review under the high-water-mark rule.
+# Spark prunes no columns across foreachBatch, so the streams that use it name those they need.
 RECEIVED_COLUMNS = (
     "category",
     "review_id",
@@ -29,6 +29,7 @@ RECEIVED_COLUMNS = (
     "review_time",
     "_loaded_at",
 )
+MART_INPUTS = (*RECEIVED_COLUMNS, "parent_asin", "review_length", "review_month", "sentiment")
 
 
 def maintain_products(staged: DataFrame, dimension: Table) -> DataStreamWriter:
@@ -60,23 +61,23 @@ def maintain_monthly_ratings(reviews: DataFrame, ratings: Table) -> DataStreamWr
     return upsert_changes(figures, ratings)
 
 
-def maintain_mart(reviews: DataFrame, months: Table, mart: Table) -> DataStreamWriter:
-    """Keep the product mart equal to a full rebuild, late reviews included.
+def maintain_mart(reviews: DataFrame, mart: Table) -> DataStreamWriter:
+    """Keep the product mart equal to a full rebuild, in whatever order reviews arrive.
 
-    The stream keeps totals per product and month in ``months``. A touched product's row is rebuilt
-    from its months, so no review is read twice.
+    Each batch is added to the totals that the touched products' rows keep, so no review is read
+    twice and the mart is the only state. Its commits note the batch, so none is added twice.
     """
 
-    def mart_rows(totals: DataFrame) -> DataFrame:
-        return mart_columns(summarise_months(totals, F.min("listing")["product_category"].alias("product_category")))
-
-    def refresh(changed: DataFrame, _: int) -> None:
-        touched = months.upsert(changed).select("product_id")
-        mart.upsert(mart_rows(months.read().join(touched, "product_id", "left_semi")))
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        if has_taken(mart, batch_id):
+            return
+        earlier = touched_by(mart.read(), batch)
+        listed = earlier.select("product_id", F.col("product_category").alias("category"), "_loaded_at")
+        products = product_dimension(batch.unionByName(listed, allowMissingColumns=True))
+        mart.upsert(growing_mart(batch, products, earlier), batch_id=batch_id)
 
-    running_totals = monthly_totals(reviews, latest_listing().alias("listing"))
-    mart.create_like(mart_rows(running_totals))
-    return for_each_batch(running_totals, mart, refresh)
+    mart.create_like(growing_mart(reviews, product_dimension(reviews)))
+    return for_each_batch(reviews.select(*MART_INPUTS), mart, refresh)
 
 
 def maintain_mart_by_mark(reviews: DataFrame, received: Table, mart: Table) -> DataStreamWriter:
@@ -92,8 +93,7 @@ def maintain_mart_by_mark(reviews: DataFrame, received: Table, mart: Table) -> D
         if has_taken(mart, batch_id):
             return
         timely = batch if mart.is_empty() else batch.where(reaches(mart.high_water_mark))
-        touched = timely.select("product_id").distinct()
-        refreshed = headline_figures(received.read()).join(touched, "product_id", "left_semi")
+        refreshed = touched_by(headline_figures(received.read()), timely)
         month = month_start(timestamp_literal(received.high_water_mark))
         mart.upsert(refreshed.withColumn("refreshed_month", month), batch_id=batch_id)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmill.models.fact import product_reviews, review_fact
 from starmill.models.increments import IncrementalFact, refresh_reviewers
 from starmill.models.mart_refresh import Refresh, mart_table, refresh_mart
-from starmill.models.product_mart import product_mart
+from starmill.models.product_mart import GROWTH_COLUMNS, product_mart
 from starmill.models.products import product_dimension
 from starmill.models.reviewers import reviewer_dimension
 from starmill.models.staging import stage
@@ -31,6 +31,10 @@ def staged(spark, awkward_dir):
     return read_staged(spark, awkward_dir)
 
 
+def rebuilt_mart(staged):
+    return product_mart(product_reviews(staged), product_dimension(staged))
+
+
 @pytest.mark.parametrize(
     ("rule", "counts"),
     [
@@ -68,7 +72,7 @@ def test_the_late_safe_mart_equals_a_rebuild_and_a_repeat_changes_nothing(wareho
         seen = staged.where(loaded_before(run_time))
         refresh_mart(mart, product_reviews(seen), product_dimension(seen), Refresh.LATE_SAFE, run_time)
         versions.append(mart.version)
-    assert_same_rows(mart.read().drop("_totals"), product_mart(product_reviews(staged), product_dimension(staged)))
+    assert_same_rows(mart.read().drop(*GROWTH_COLUMNS), rebuilt_mart(staged))
     assert versions[-1] == versions[-2]
 
 
@@ -77,14 +81,14 @@ def test_the_late_safe_refresh_needs_no_earlier_review(warehouse, staged):
     for load in (staged.where(is_old), staged.where(~is_old)):
         refresh_mart(mart, product_reviews(load), product_dimension(load), Refresh.LATE_SAFE, RUN_TIMES[-1])
         mart.compact()
-    assert_same_rows(mart.read().drop("_totals"), product_mart(product_reviews(staged), product_dimension(staged)))
+    assert_same_rows(mart.read().drop(*GROWTH_COLUMNS), rebuilt_mart(staged))
 
 
 def test_a_change_of_rule_rebuilds_the_mart(warehouse, staged):
     mart, reviews, products = mart_table(warehouse), product_reviews(staged), product_dimension(staged)
     for rule in (Refresh.LATE_SAFE, Refresh.NEWEST_ONLY, Refresh.NEWEST_ONLY, Refresh.LATE_SAFE):
         refresh_mart(mart, reviews, products, rule, RUN_TIMES[-1])
-    assert_same_rows(mart.read().drop("_totals"), product_mart(reviews, products))
+    assert_same_rows(mart.read().drop(*GROWTH_COLUMNS), rebuilt_mart(staged))
 
 
 def test_the_refreshed_reviewer_dimension_equals_a_rebuild(warehouse, staged):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,11 @@ def test_any_job_runs_from_the_command_line(spark, command, awkward_dir, tmp_pat
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_the_column_checks_find_faults_in_broken_models(spark):
     models = {
         "fact_reviews": frame(
