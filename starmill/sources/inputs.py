@@ -11,6 +11,9 @@ from starmill.storage.table import Table
 # A backlog is worked off in batches of about this size, so that progress is saved along the way.
 BYTES_PER_BATCH = 256 * 1024**3
 
+# Unless told otherwise, a file stream silently skips files written a week before the newest it has seen.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
@@ -19,7 +22,7 @@ def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 def stream_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table as a stream: each of its files once, including those added later."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxBytesPerTrigger=BYTES_PER_BATCH, **ANY_AGE)
     # The file source takes a single file only as a pattern, hence the braces.
     return reader.parquet(f"{input_dir}/{{{name}.parquet}}")
 

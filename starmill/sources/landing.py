@@ -18,6 +18,7 @@ from starmill.functions.file_names import plain_name, versioned_path
 from starmill.functions.times import from_epoch_millis
 from starmill.operators.joins import fits_broadcast, spread_join
 from starmill.sources import gzip_tasks
+from starmill.sources.inputs import ANY_AGE
 from starmill.storage.locations import Location
 from starmill.storage.scratch import materialize, new_folder
 
@@ -45,7 +46,7 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Like ``list_folder``, as a stream. Files must be moved into the folder when complete."""
+    """Like ``list_folder``, as a stream. Each file must be moved in when complete, and under a new path."""
     return _as_downloads(_arriving_files(spark, folder))
 
 
@@ -145,7 +146,7 @@ def _arriving_files(spark: SparkSession, folder: str) -> DataFrame:
     # By default Spark looks up each arriving file in a task of its own, which takes longer than loading it.
     if spark.conf.get(_LISTING_TASKS, None) is None:
         spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
-    return spark.readStream.load(folder, "binaryFile", _LISTING, **_LISTING_OPTIONS)
+    return spark.readStream.load(folder, "binaryFile", _LISTING, **_LISTING_OPTIONS, **ANY_AGE)
 
 
 def _one_part(first_line: Column) -> Column:

@@ -29,6 +29,10 @@ from starmill.storage.locations import Location, OwnFolder
 MAX_PENDING_UPSERTS = 16
 REWRITE_SHARE = 0.25
 
+# After every so many appends, as from a stream, the folders below this size are merged into one.
+MERGE_EVERY_APPENDS = 32
+SMALL_FOLDER_BYTES = 128 * 1024**2
+
 
 @dataclass(frozen=True)
 class Commit:
@@ -116,6 +120,8 @@ class Table:
         """Add ``rows`` and return them as read back. In a keyed table their keys must be new."""
         state, folders = self._write(self._head(), rows)
         self._commit(replace(state, base=[*state.base, *folders]), notes)
+        if folders and (len(state.base) + 1) % MERGE_EVERY_APPENDS == 0:
+            self._merge_small_folders()
         return self._rows(replace(state, adopted=(), base=folders, upserts=()))
 
     def upsert(self, rows: DataFrame, **notes: object) -> DataFrame:
@@ -243,6 +249,13 @@ class Table:
             rows = deduplicate(rows, state.key, [F.desc("_commit")])
         return rows.drop("_commit")
 
+    def _merge_small_folders(self) -> None:
+        head = self._head()
+        small = [folder for folder in head.base if self._size(self._paths([folder])) < SMALL_FOLDER_BYTES]
+        if len(small) >= MERGE_EVERY_APPENDS / 2:
+            state, merged = self._write(head, self._rows(replace(head, adopted=(), base=small, upserts=())))
+            self._commit(replace(state, base=[folder for folder in head.base if folder not in small] + merged), {})
+
     def _fold_upserts(self) -> None:
         head = self._head()
         base_size = self._size([*head.adopted, *self._paths(head.base)])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.times import SECOND, elapsed, timestamp_literal
+from starmill.sources.inputs import ANY_AGE
 from starmill.sources.landing import watch_parts, write_parts
 from starmill.storage.locations import Location, OwnFolder
 from starmill.streaming.runner import drain
@@ -44,7 +45,7 @@ def backfill_rows(history: DataFrame, delivery: Column, folder: str, consume: Co
             # An empty history is still delivered once, so that the stream creates its tables.
             history.write.parquet(f"{draft.uri}/delivery=empty")
 
-    reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(history.schema).options(recursiveFileLookup=True, **ANY_AGE)
     _deliver(spark, folder, prepare, lambda inbox: consume(reader.parquet(inbox)))
 
 

@@ -67,6 +67,16 @@ def test_upserts_stay_right_while_they_are_folded(table, rows, monkeypatch, rewr
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
+def test_small_appends_are_merged_beneath_pending_upserts(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "MERGE_EVERY_APPENDS", 3)
+    table.append(rows(("a", 1)), batch_id=0)
+    table.upsert(rows(("a", 2)))
+    table.append(rows(("b", 1)))
+    assert rows_of(table.append(rows(("c", 1)))) == [("c", 1)]
+    assert (rows_of(table.read()), table.notes) == ([("a", 2), ("b", 1), ("c", 1)], {"batch_id": 0})
+    assert len(table.unused_folders()) == 3
+
+
 def test_an_upsert_writes_only_its_batch(table, rows):
     base_files = set(table.replace(rows(("a", 1), ("b", 1))).inputFiles())
     assert table.upsert(rows(("a", 2))).count() == 1

@@ -1,5 +1,6 @@
 """Streams end where their SQL statement says, however their input is cut and wherever they stop."""
 
+import os
 from datetime import datetime
 
 import pytest
@@ -70,6 +71,26 @@ def test_a_backfill_delivers_whole_months_in_order(spark, tmp_path):
     assert batches == [sorted(moments)[start : start + 2] for start in range(0, 8, 2)]
 
 
+def test_a_running_stream_takes_files_however_long_ago_they_were_written(spark, tmp_path):
+    inbox, warehouse = tmp_path / "inbox", Warehouse(spark, str(tmp_path / "warehouse"))
+    write_gzip(inbox / "New.jsonl.gz", [review_line("a")])
+    old_file = tmp_path / "Old.jsonl.gz"
+    write_gzip(old_file, [review_line("a")])
+    os.utime(old_file, (1e9, 1e9))
+    loader = load_arriving_files(watch_folder(spark, str(inbox)), warehouse)
+    query = runner.start(spark, loader, processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        old_file.rename(inbox / old_file.name)
+        # The first wait may be answered by a look at the folder from before the move.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+
+    assert rows_of(warehouse.raw.read().select("category")) == [("new",), ("old",)]
+
+
 def test_a_watched_folder_is_loaded_as_files_arrive(spark, tmp_path):
     inbox, warehouse = tmp_path / "inbox", Warehouse(spark, str(tmp_path / "warehouse"))
     write_gzip(inbox / "monday" / "Gift_Cards.jsonl.gz", [review_line("a", rating=1)])
