@@ -156,7 +156,8 @@ def check_report(suite: Sequence[Check], raw: DataFrame, models: Mapping[str, Da
             entry["status"] = "error"
     listed = literal_rows(raw.sparkSession, roster, "model string, check_name string, failures bigint, status string")
     total = F.sum("failures")
-    status = F.coalesce(F.max("status"), F.when(total > 0, "fail").otherwise("pass"))
+    is_skipped = F.bool_or(F.col("status") == "skipped")
+    status = F.when(total > 0, "fail").when(total == 0, "pass").when(is_skipped, "skipped").otherwise("error")
     combined = reduce(DataFrame.union, failures, listed)
     return combined.groupBy("model", "check_name").agg(total.alias("failures"), status.alias("status"))
 
