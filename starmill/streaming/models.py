@@ -64,8 +64,8 @@ def maintain_monthly_ratings(reviews: DataFrame, ratings: Table) -> DataStreamWr
 def maintain_mart(reviews: DataFrame, mart: Table) -> DataStreamWriter:
     """Keep the product mart equal to a full rebuild, in whatever order reviews arrive.
 
-    Each batch is added to the totals that the touched products' rows keep, so no review is read
-    twice and the mart is the only state. Its commits note the batch, so none is added twice.
+    Each batch is added to the totals that the touched products' rows keep, so no earlier review is
+    read again and the mart is the only state. Its commits note the batch, so none is added twice.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
