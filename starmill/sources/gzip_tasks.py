@@ -9,20 +9,19 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import re
 import shutil
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
-from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
+from starmill.storage.task_files import NewFile, is_file, open_file
+
 # Tasks carry this code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -38,7 +37,7 @@ def write_parts(batches: Batches, folder: str) -> Batches:
     """Write one file per ``download_id`` and ``first_line`` from sorted lines, and describe it."""
     for (download_id, first_line), pieces in _contents(batches, ["download_id", "first_line"]):
         path = f"{folder}/{download_id}-{first_line}.jsonl.gz"
-        with _NewFile(path) as sink:
+        with NewFile(path) as sink:
             with gzip.GzipFile("", "wb", compresslevel=1, fileobj=sink, mtime=0) as packed:
                 packed.writelines(pieces)
             size = sink.tell()
@@ -84,56 +83,25 @@ def digest_files(batches: Batches) -> Batches:
 def join_parts(rows: Iterable) -> None:
     """Copy each row's ``parts`` into a new file ``target``. Gzip files in a row are a gzip file."""
     for row in rows:
-        system, path = _resolve(row["target"])
-        if system.get_file_info(path).is_file:
+        if is_file(row["target"]):
             continue
-        with _NewFile(row["target"]) as sink:
+        with NewFile(row["target"]) as sink:
             for part in row["parts"]:
-                with _open(part["path"]) as source:
+                with open_file(part["path"]) as source:
                     shutil.copyfileobj(source, sink, CHUNK_BYTES)
             if not row["parts"]:
                 sink.write(gzip.compress(b"", mtime=0))
 
 
-class _NewFile:
-    """A file that appears only when complete, so a lost or repeated task leaves no half of it."""
-
-    def __init__(self, uri: str) -> None:
-        self._system, self._path = _resolve(uri)
-        self._draft = f"{self._path.rpartition('/')[0]}/_draft-{uuid4().hex}"
-
-    def __enter__(self) -> pa.NativeFile:
-        self._sink = self._system.open_output_stream(self._draft, compression=None)
-        return self._sink
-
-    def __exit__(self, failure: type | None, *details: object) -> None:
-        self._sink.close()
-        if failure is None:
-            self._system.move(self._draft, self._path)
-
-
-def _resolve(uri: str) -> tuple[FileSystem, str]:
-    scheme, host, path = re.fullmatch(r"(?s)(?:(\w+):)?(?://([^/]*))?(.*)", uri).groups()
-    if scheme in (None, "file"):
-        return LocalFileSystem(), path
-    system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{host or ''}/")
-    return system, root.rstrip("/") + path
-
-
-def _open(uri: str) -> pa.NativeFile:
-    system, path = _resolve(uri)
-    return system.open_input_stream(path, compression=None)
-
-
 def _packed(uri: str) -> Iterator[bytes]:
-    with _open(uri) as source:
+    with open_file(uri) as source:
         while chunk := source.read(CHUNK_BYTES):
             yield chunk
 
 
 def _unpacked(uri: str) -> Iterator[bytes]:
     """The file's content, in chunks that end where a line ends."""
-    with _open(uri) as source, gzip.GzipFile(mode="rb", fileobj=source) as content:
+    with open_file(uri) as source, gzip.GzipFile(mode="rb", fileobj=source) as content:
         while chunk := content.read(CHUNK_BYTES):
             yield chunk + content.readline()
 
