@@ -8,6 +8,7 @@ signatures therefore each see only a random subset of the lexicon (Kołcz, Chowd
 
 The subsets grow thinner one after the other. So texts of any length have some signatures over a
 handful of terms, and the share of signatures that two texts have in common falls as they drift apart.
+Where a subset holds too few of a text's terms, it is widened for that text until it holds enough.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest, xxh64_intdigest
 
-from starmill.llm.arrays import Batches, chunks, list_array, map_chunks, owners_of, run_offsets
+from starmill.llm.arrays import Batches, chunks, list_array, map_chunks, offsets_of, owners_of, run_offsets
 from starmill.llm.frames import row_hash, sparing_disk, unwrap, utf8_bytes, wrap
 from starmill.llm.words import FOLDED_TERMS, hashes_of, split_words
 from starmill.operators.joins import spread_join
@@ -32,13 +33,14 @@ from starmill.storage.scratch import Scratch, materialize
 BROADCAST_TERMS = 4_000_000
 
 _SEPARATOR = ":"
+_HIGHEST_DRAW = 2**32 - 1
 
 
 @dataclass(frozen=True)
 class Subsets:
     """The lexicons of a fingerprint: the whole one, and random subsets of it, ``count`` in all.
 
-    Each keeps ``thinning`` times the share of the one before. A signature needs ``min_terms`` terms.
+    Each keeps ``thinning`` times the share of the one before. A signature covers at least ``min_terms`` terms.
     """
 
     count: int = 24
@@ -73,10 +75,10 @@ def with_fingerprint(
 ) -> DataFrame:
     """Every row with a ``fingerprint`` added or replaced: one signature per subset, joined by colons.
 
-    A signature is 16 hex digits over the text's distinct terms in the subset, sorted by their hashes,
-    and is left empty if these are too few. The first is never empty: a text with too few terms in the
-    whole lexicon is signed by all its terms. Null texts, and others without terms, are all alike.
-    Equal texts have equal fingerprints, which can be compared under one lexicon and ``subsets`` only.
+    A signature is 16 hex digits over the text's distinct terms in the subset, sorted by their hashes.
+    For a text with too few terms in the whole lexicon, all its terms stand in. Null texts, and others
+    without terms, are all alike. Equal texts have equal fingerprints, which can be compared under one
+    lexicon and ``subsets`` only.
     """
     terms = lexicon.select(F.xxhash64("term").alias("term"))
     if terms.count() > broadcast_terms:
@@ -86,13 +88,9 @@ def with_fingerprint(
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """From 0 to 1: of the subsets in which either fingerprint has a signature, the share in which they agree."""
-
-    def agree(one: Column, other: Column) -> Column:
-        return F.when((one != "") | (other != ""), one == other)
-
-    verdicts = F.array_compact(F.zip_with(F.split(first, _SEPARATOR), F.split(second, _SEPARATOR), agree))
-    return F.transform(F.array(verdicts), lambda known: F.size(F.array_remove(known, False)) / F.size(known))[0]
+    """From 0 to 1, the share of the subsets in which two fingerprints have the same signature."""
+    one, other = F.split(first, _SEPARATOR), F.split(second, _SEPARATOR)
+    return F.array_size(F.array_intersect(one, other)) / F.array_size(one)
 
 
 def _with_joined_fingerprint(documents: DataFrame, terms: DataFrame, subsets: Subsets, text: str) -> DataFrame:
@@ -142,22 +140,34 @@ def _sign_joined(subsets: Subsets, rows: pa.Array) -> pa.Array:
 
 def _sign(subsets: Subsets, lexicon: np.ndarray, texts: pa.Array) -> pa.Array:
     hashes, terms, offsets = _hashed_terms(texts)
-    by_all_terms = _signatures(hashes[terms], offsets, 0, subsets.seed)
-    in_band = np.flatnonzero((np.searchsorted(lexicon, hashes, "right") > np.searchsorted(lexicon, hashes))[terms])
-    terms, offsets = hashes[terms[in_band]], np.searchsorted(in_band, offsets)
-    whole = _signatures(terms, offsets, subsets.min_terms, subsets.seed)
-    signatures = [[signature or fallback for signature, fallback in zip(whole, by_all_terms, strict=True)]]
-    for subset in range(1, subsets.count):
-        # Multiply-shift hashing, with an odd factor for each subset, draws its terms.
+    in_band = (np.searchsorted(lexicon, hashes, "right") > np.searchsorted(lexicon, hashes))[terms]
+    too_few = np.diff(offsets_of(in_band)[offsets]) < subsets.min_terms
+    terms, offsets = _chosen(hashes[terms], offsets, in_band | np.repeat(too_few, np.diff(offsets)))
+    signatures = []
+    for subset in range(subsets.count):
+        # Multiply-shift hashing, with an odd factor for each subset, gives every term a draw of 32 bits.
         factor = xxh64_intdigest(f"{subsets.seed} {subset}".encode()) | 1
-        drawn = np.flatnonzero((terms * np.uint64(factor)) >> 32 < round(subsets.thinning**subset * 2**32))
-        signatures.append(_signatures(terms[drawn], np.searchsorted(drawn, offsets), subsets.min_terms, factor))
+        draws = ((terms * np.uint64(factor)) >> 32).astype(np.uint32)
+        limits = np.maximum(_nth_lowest(draws, offsets, subsets.min_terms), int(subsets.thinning**subset * _HIGHEST_DRAW))
+        signatures.append(_signatures(*_chosen(terms, offsets, draws <= limits), factor))
     return pa.array(map(_SEPARATOR.join, zip(*signatures, strict=True)), pa.string())
 
 
-def _signatures(terms: np.ndarray, offsets: np.ndarray, min_terms: int, seed: int) -> list[str]:
+def _chosen(terms: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    places = np.flatnonzero(chosen)
+    return terms[places], np.searchsorted(places, offsets)
+
+
+def _nth_lowest(draws: np.ndarray, offsets: np.ndarray, n: int) -> np.ndarray:
+    """Beside each draw, the ``n``-th lowest of its text; the highest possible if the text has fewer."""
+    starts, sizes = offsets[:-1][np.diff(offsets) > 0], np.diff(np.unique(offsets))
+    lowest = np.zeros_like(draws)
+    for _ in range(n):
+        lowest = np.repeat(np.minimum.reduceat(draws, starts), sizes)
+        draws = np.where(draws > lowest, draws, _HIGHEST_DRAW)
+    return lowest
+
+
+def _signatures(terms: np.ndarray, offsets: np.ndarray, seed: int) -> list[str]:
     data = terms.astype("<u8").tobytes()
-    return [
-        xxh64_hexdigest(data[8 * start : 8 * end], seed) if end - start >= min_terms else ""
-        for start, end in pairwise(offsets.tolist())
-    ]
+    return [xxh64_hexdigest(data[start:end], seed) for start, end in pairwise((8 * offsets).tolist())]
