@@ -1,6 +1,7 @@
 """Time arithmetic on ``timestamp_ntz`` values that mean UTC.
 
 Spark's ``date_trunc`` and ``timestampdiff`` pass through the session time zone. These do not.
+A time taken from the data is held as microseconds since the epoch, as ``datetime`` ends in 9999.
 """
 
 from __future__ import annotations
@@ -11,10 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EPOCH = datetime(1970, 1, 1)
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
+# A timestamp is 64 bits of microseconds, and so reaches this far from the epoch either way.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 10**6
+
 
 def utc_now() -> datetime:
     """The present moment, in UTC and without a zone."""
@@ -27,8 +32,8 @@ def timestamp_literal(moment: datetime | None) -> Column:
 
 
 def month_start(moment: Column) -> Column:
-    """Midnight on the first day of the moment's month."""
-    return F.trunc(moment.cast("date"), "month").cast("timestamp_ntz")
+    """Midnight on the first day of the moment's month; null if that lies before the earliest timestamp."""
+    return F.trunc(moment.cast("date"), "month").try_cast("timestamp_ntz")
 
 
 def whole_seconds(moment: Column) -> Column:
@@ -37,15 +42,24 @@ def whole_seconds(moment: Column) -> Column:
 
 
 def from_epoch_millis(millis: Column) -> Column:
-    """Epoch milliseconds, cut toward zero to whole seconds. Null outside the years 1 to 9999."""
+    """Epoch milliseconds, cut toward zero to whole seconds. Null if no timestamp can hold them."""
     seconds = _quotient(millis, 1000)
-    in_range = seconds.between((datetime.min - EPOCH) // SECOND, (datetime.max - EPOCH) // SECOND)
-    return F.timestamp_add("SECOND", F.when(in_range, seconds), timestamp_literal(EPOCH))
+    return F.timestamp_add("SECOND", F.when(F.abs(seconds) <= MAX_EPOCH_SECONDS, seconds), timestamp_literal(EPOCH))
+
+
+def epoch_micros(moment: Column) -> Column:
+    """The microseconds since the epoch."""
+    return ((moment - timestamp_literal(EPOCH)).cast("decimal(19, 6)") * 10**6).cast("bigint")
+
+
+def from_epoch_micros(micros: int | None) -> Column:
+    """The moment of ``epoch_micros`` as a constant."""
+    return F.timestamp_add("MICROSECOND", F.lit(micros).cast("bigint"), timestamp_literal(EPOCH))
 
 
 def elapsed(start: Column, end: Column, unit: timedelta) -> Column:
     """How many whole ``unit`` periods fit between two moments; negative if ``end`` comes first."""
-    return _quotient((end - start).cast("bigint"), unit // SECOND)
+    return _quotient(epoch_micros(end).cast("decimal(20, 0)") - epoch_micros(start), unit // MICROSECOND)
 
 
 def shift_month(moment: datetime, months: int) -> datetime:

@@ -98,7 +98,7 @@ def check_resent_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def check_review_times(spark: SparkSession, input_dir: str) -> DataFrame:
-    """List the reviews whose time was sent in seconds, or lies after their load."""
+    """List the reviews whose time was sent in seconds, lies after their load, or fits no timestamp."""
     return monitoring.implausible_times(read_input(spark, input_dir, "raw_reviews"))
 
 

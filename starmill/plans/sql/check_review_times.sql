@@ -3,7 +3,12 @@ WITH reread AS (
                  try(epoch_ms(unix_review_time * 1000)), NULL) AS likely_time
     FROM raw_reviews
 )
-SELECT category, review_id, review_time, if(likely_time IS NULL, 'after_load', 'sent_in_seconds') AS problem,
+SELECT category, review_id, review_time,
+       CASE
+           WHEN likely_time IS NOT NULL THEN 'sent_in_seconds'
+           WHEN review_time > _loaded_at THEN 'after_load'
+           WHEN abs(unix_review_time // 1000) > 9223372036854 THEN 'out_of_range'
+       END AS problem,
        likely_time
 FROM reread
-WHERE likely_time IS NOT NULL OR review_time > _loaded_at
+WHERE problem IS NOT NULL

@@ -14,8 +14,10 @@ SELECT download_id, line_no, line_text,
            WHEN doc IS NULL THEN 'malformed'
            WHEN user_id IS NULL THEN 'no_user_id'
            WHEN json_type(doc, 'rating') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
-               OR json_type(doc, 'timestamp') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
-               OR json_type(doc, 'helpful_vote') NOT IN ('NULL', 'BIGINT', 'UBIGINT')
+               OR json_type(doc, 'timestamp') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+               OR json_type(doc, 'helpful_vote') NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+               OR try_cast(doc ->> 'timestamp' AS DOUBLE) % 1 <> 0
+               OR try_cast(doc ->> 'helpful_vote' AS DOUBLE) % 1 <> 0
                OR json_type(doc, 'verified_purchase') NOT IN ('NULL', 'BOOLEAN')
                OR (json_type(doc, 'timestamp') <> 'NULL' AND unix_review_time IS NULL)
                OR (json_type(doc, 'helpful_vote') <> 'NULL' AND helpful_vote IS NULL) THEN 'wrong_type'

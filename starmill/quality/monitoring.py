@@ -12,6 +12,7 @@ from starmill.functions.times import EPOCH, from_epoch_millis, month_start
 from starmill.operators.keyed import deduplicate
 from starmill.quality.checks import is_outside
 from starmill.settings import MAX_RATING, MAX_REVIEW_LENGTH, MIN_RATING, OUTLIER_DEVIATIONS
+from starmill.sources.review_json import has_unstorable_time
 
 BASELINE_DAYS = 14
 
@@ -121,12 +122,17 @@ def implausible_times(raw: DataFrame) -> DataFrame:
 
     ``sent_in_seconds``: it lies in 1970, but read as seconds gives a ``likely_time`` between then
     and the load. ``after_load``: it lies after the load; one such row lifts the mart's high-water
-    mark, and no timely review triggers a refresh until that time has come.
+    mark, and no timely review triggers a refresh until that time has come. ``out_of_range``: no
+    timestamp can hold what was sent, so the row is undated.
     """
     written, sent = F.col("review_time"), F.col("unix_review_time")
     reread = from_epoch_millis(F.try_multiply(sent, F.lit(1000)))
     in_seconds = (F.year(written) == EPOCH.year) & (F.year(reread) > EPOCH.year) & (reread <= F.col("_loaded_at"))
-    problem = F.when(in_seconds, "sent_in_seconds").when(written > F.col("_loaded_at"), "after_load")
+    problem = (
+        F.when(in_seconds, "sent_in_seconds")
+        .when(written > F.col("_loaded_at"), "after_load")
+        .when(has_unstorable_time(), "out_of_range")
+    )
     return raw.where(problem.isNotNull()).select(
         "category", "review_id", written, problem.alias("problem"), F.when(in_seconds, reread).alias("likely_time")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.times import from_epoch_millis
 from starmill.operators.evaluation import computed_once
-from starmill.sources.strict_json import with_json_array, with_json_record
+from starmill.sources.strict_json import string_member, with_json_array, with_json_record
 
 # The declared keys of a review line. Text keys accept any value as its JSON text. The others are
 # read as variants, which tell an absent key from a null and a quoted number from a number.
@@ -24,6 +24,13 @@ DEFAULTS = {"helpful_vote": "0", "verified_purchase": "false", "images": "[]"}
 
 IMAGE_KEYS = ("small_image_url", "large_image_url", "attachment_type")
 
+WHOLE_KEYS = ("timestamp", "helpful_vote")
+
+# In well-formed JSON: all up to the next number that is not inside a string, and that number.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([-\d][-+.\deE]*+)'
+# A JSON number's sign, digits before and after the point, and exponent.
+_NUMBER = r"\A(-?)(\d+)(?:\.(\d+))?(?:[eE]([-+]?\d+))?\z"
+
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the review's columns to rows with a ``line_text``, and the ``reason`` why a line is bad.
@@ -33,6 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     record = F.col("_record")
     as_json = {f"_{key}": F.coalesce(F.to_json(record[key]), F.lit(DEFAULTS.get(key))) for key in TYPED_KEYS}
+    as_json |= {f"_{key}": _as_written(key, record[key], as_json[f"_{key}"]) for key in WHOLE_KEYS}
     parsed = computed_once(with_json_record(lines, "_record", F.col("line_text"), LINE_FIELDS), as_json)
 
     sent = {
@@ -75,6 +83,11 @@ def good_lines(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.col("reason").isNull()).drop("line_text", "reason")
 
 
+def has_unstorable_time() -> Column:
+    """Whether a row was sent with a time that ``review_time`` cannot hold, and is therefore undated."""
+    return F.col("unix_review_time").isNotNull() & from_epoch_millis(F.col("unix_review_time")).isNull()
+
+
 def unnest_images(rows: DataFrame) -> DataFrame:
     """Replace the JSON text ``images`` by one row per attachment, numbered from 1 as ``image_no``."""
     listed = with_json_array(rows.where(F.col("images") != "[]"), "_images", F.col("images"))
@@ -90,10 +103,20 @@ def _unless_null(json_column: str) -> Column:
     return F.when(F.col(json_column) != "null", F.col(json_column))
 
 
+def _as_written(key: str, value: Column, json_text: Column) -> Column:
+    """The value's JSON text. A number that the parser rounded to a double is taken from the line itself."""
+    quoted = F.regexp_replace("line_text", _NEXT_NUMBER, '$1"$2"')
+    return F.when(F.schema_of_variant(value) == "DOUBLE", string_member(quoted, key)).otherwise(json_text)
+
+
 def _whole_number(json_text: Column, integer_type: str) -> Column:
-    """The number if it is whole and fits the type, however it is written: 1000, 1000.0 or 1e3."""
-    exact = json_text.try_cast("decimal(38, 18)")
-    return F.coalesce(json_text.try_cast(integer_type), F.when(exact % 1 == 0, exact.try_cast(integer_type)))
+    """The number if its exact value is whole and fits the type, however it is written: 1000, 1000.0 or 1e3."""
+    sign, before, after, exponent = (F.regexp_extract(json_text, _NUMBER, group) for group in range(1, 5))
+    digits = F.rtrim(F.concat(before, after), F.lit("0"))
+    zeros = F.when(exponent == "", 0).otherwise(exponent.try_cast("double")) + F.length(before) - F.length(digits)
+    shifted = F.when(zeros.between(0, len(str(2**63))), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int"))))
+    plain = F.when((before != "") & (digits == ""), "0").otherwise(shifted)
+    return F.coalesce(json_text.try_cast(integer_type), plain.try_cast(integer_type))
 
 
 def _boolean(json_text: Column) -> Column:

@@ -9,13 +9,24 @@ it arrives in second place only if the text was a single value.
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.operators.evaluation import computed_once
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # A field that cannot be read would otherwise be null, as if it were absent.
+    "columnNameOfCorruptRecord": "_unreadable",
+    # By default the parser gives up on strings of over 20 million characters and numbers of over 1,000.
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+}
+# The pair's key in the object that is parsed. No text can know it, and so none can repeat it.
+_PAIR = f"pair_{uuid4().hex}"
 _OBJECT_MARK = ('{"_end":', "}")
 _ARRAY_MARK = ("[", "]")
 
@@ -38,6 +49,11 @@ def with_json_array(rows: DataFrame, name: str, text: Column) -> DataFrame:
     )
 
 
+def string_member(json_object: Column, key: str) -> Column:
+    """The last top-level value under ``key`` in a text that is known to be one JSON object."""
+    return F.from_json(json_object, f"{key} string", _STRICT)[key]
+
+
 def _with_value(
     rows: DataFrame,
     name: str,
@@ -50,8 +66,9 @@ def _with_value(
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     mark = F.xxhash64(text).cast("string")
     opening, closing = mark_brackets
-    wrapped = F.concat(F.lit("["), text, F.lit("," + opening), mark, F.lit(closing + "]"))
-    parsed = computed_once(rows, {"_pair": F.from_json(wrapped, f"array<{value_type}>", _STRICT)})
-    pair = F.col("_pair")
-    is_single = (F.size(pair) == 2) & (read_mark(F.get(pair, 1)) == mark)
+    wrapped = F.concat(F.lit(f'{{"{_PAIR}":['), text, F.lit("," + opening), mark, F.lit(closing + "]}"))
+    schema = f"{_PAIR} array<{value_type}>, _unreadable string"
+    parsed = computed_once(rows, {"_pair": F.from_json(wrapped, schema, _STRICT)})
+    pair = F.col("_pair")[_PAIR]
+    is_single = F.col("_pair._unreadable").isNull() & (F.size(pair) == 2) & (read_mark(F.get(pair, 1)) == mark)
     return computed_once(parsed, {name: F.when(is_single, F.get(pair, 0))}).drop("_pair")

@@ -3,8 +3,11 @@
 import json
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from starmill.ingestion.profiling import key_profile
-from starmill.sources.review_json import good_lines, parse_lines, unnest_images
+from starmill.sources.review_json import WHOLE_KEYS, good_lines, parse_lines, unnest_images
+from starmill.sources.strict_json import with_json_record
 from starmill.storage.scratch import materialize
 from tests.support import executed_plan, frame, rows_of
 
@@ -42,6 +45,31 @@ def test_each_line_gets_the_first_reason_that_applies(spark):
     assert dict(parse_lines(as_lines(spark, expected)).select("line_text", "reason").collect()) == expected
 
 
+def test_a_number_is_whole_only_if_its_exact_value_is(spark):
+    expected = {"2.9999999999999999999": None, "1e-20": None, "1e-400": None, "3." + "0" * 60 + "1": None, "1e19": None}
+    expected |= {"3." + "0" * 2000: 3, "-0e99999999999999999999": 0, "-12.50E+1": -125, "100e-2": 1, "0.03e2": 3}
+    expected |= {"9223372036854775807e0": 2**63 - 1, "9223372036854775808e0": None, "1e99999999999999999999": None}
+    # The same key in a string, in a nested object and earlier in the line is not the one that counts.
+    line = r'{"timestamp":1e0, "user_id":"u", "text":"\"timestamp\": 2e0\\", "timestamp":%s, "x":{"timestamp":5e0}}'
+    lines = frame(spark, [(number, line % number) for number in expected], "number string, line_text string")
+    rows = parse_lines(lines)
+    found = {row.number: (row.unix_review_time, row.reason) for row in rows.drop("review_time").collect()}
+    assert found == {number: (value, "wrong_type" if value is None else None) for number, value in expected.items()}
+
+
+def test_a_text_of_any_length_is_kept_whole(spark):
+    line = F.concat(F.lit('{"user_id": "u", "helpful_vote": 1e1, "text": "'), F.repeat(F.lit("x"), "size"), F.lit('"}'))
+    sizes = materialize(frame(spark, [(20_000_100,), (25_000_000,)], "size int"))
+    reviews = parse_lines(sizes.withColumn("line_text", line)).select(F.length("review_text"), "helpful_vote", "reason")
+    assert rows_of(reviews) == [(20_000_100, 10, None), (25_000_000, 10, None)]
+
+
+def test_an_object_with_an_unreadable_field_is_not_accepted_without_it(spark):
+    texts = as_lines(spark, ['{"a": 1, "b": 2}', '{"a": "one", "b": 2}'])
+    records = with_json_record(texts, "record", F.col("line_text"), "a: int, b: int")
+    assert rows_of(records.select("record.b")) == [(None,), (2,)]
+
+
 def test_absent_keys_get_defaults_but_nulls_stay(spark):
     absent = parsed(spark, '{"user_id": "u"}')
     null = parsed(spark, '{"user_id": "u", "helpful_vote": null, "verified_purchase": null, "images": null}')
@@ -68,7 +96,8 @@ def test_the_last_of_a_repeated_key_counts(spark):
 
 def test_a_line_is_parsed_once_even_under_a_filter(spark):
     plan = executed_plan(good_lines(materialize(as_lines(spark, ['{"user_id": "u"}']))))
-    assert plan.count("from_json") == 1
+    only_for_rounded_numbers = plan.count("= DOUBLE) THEN from_json")
+    assert (plan.count("from_json") - only_for_rounded_numbers, only_for_rounded_numbers) == (1, len(WHOLE_KEYS))
 
 
 def test_only_json_arrays_have_images(spark):
