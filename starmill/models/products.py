@@ -28,6 +28,9 @@ def latest_listing() -> Column:
 
 def product_dimension(staged: DataFrame) -> DataFrame:
     """One row per product id, the null id included. ``staged`` may be a stream."""
+    if not staged.isStreaming:
+        # The least of a struct makes each task sort its rows, so reviews are first reduced to listings by hashing.
+        staged = staged.groupBy("product_id", "category", "parent_asin").agg(F.max("_loaded_at").alias("_loaded_at"))
     listings = staged.groupBy("product_id").agg(latest_listing().alias("listing"))
     return listings.select("product_id", "listing.parent_asin", "listing.product_category", "listing._loaded_at")
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,11 @@ MAX_SLICES = 8_192
 # is joined in one piece, so the bound affects balance only, never the result.
 MAX_HOT_KEYS = 10_000
 
+# A Bloom filter has at most this many words of 64 bits, whatever the number of keys, and sets so many
+# bits of one word per key. Of 10 million keys it lets about 1% of the other rows through.
+BLOOM_WORDS = 2**21
+BLOOM_BITS = 4
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the rows' size, taken from file sizes without running a job."""
@@ -60,6 +66,20 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: Sequence[str], how: s
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows whose columns of the same names are among ``keys``, and a few others. Null matches null.
+
+    The keys are broadcast as a Bloom filter of bounded size, so the rows are thinned without a shuffle.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.shiftrightunsigned(hashed, 6 * BLOOM_BITS) % BLOOM_WORDS
+    places = (F.shiftrightunsigned(hashed, 6 * index).bitwiseAND(63).cast("int") for index in range(BLOOM_BITS))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    has_all_bits = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(words), has_all_bits, "left_semi")
+
+
 def spread_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -74,7 +94,8 @@ def spread_join(
     rows are dealt into slices by the ``spread_by`` columns, which should tell a key's rows apart,
     and their lookup rows are repeated once per slice. Adaptive execution alone does not do this
     when the lookup is an aggregate on the same key. ``how`` is inner, left, left_semi or left_anti.
-    Where ``rows`` are costly to compute, ``sized_by`` gives cheaper ones to count the keys in.
+    Where ``rows`` are costly to compute, ``sized_by`` gives cheaper ones to count the keys in, or
+    the keys with their counts in a column ``_rows``.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(key), how)
@@ -86,6 +107,6 @@ def spread_join(
 
 
 def _hot_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    sizes = rows.groupBy(*key).agg(F.count("*").alias("_rows"))
+    sizes = rows if "_rows" in rows.columns else rows.groupBy(*key).agg(F.count("*").alias("_rows"))
     hottest = sizes.where(F.col("_rows") > ROWS_PER_SLICE).orderBy(F.desc("_rows"), *key).limit(MAX_HOT_KEYS)
     return hottest.select(*key, slice_count(F.col("_rows")).alias("_slices"))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.operators.joins import fits_broadcast, null_safe_join, spread_join, with_known_size
+from starmill.operators.joins import fits_broadcast, likely_matches, null_safe_join, spread_join, with_known_size
 
 
 def top_per_key(
@@ -27,16 +27,22 @@ def deduplicate(rows: DataFrame, key: Sequence[str], order: Sequence[Column | st
     return top_per_key(rows, key, order, 1, "_position").drop("_position")
 
 
-def for_keys(summarise: Callable[[DataFrame], DataFrame], rows: DataFrame, keys: DataFrame) -> DataFrame:
+def for_keys(
+    summarise: Callable[[DataFrame], DataFrame], rows: DataFrame, keys: DataFrame, nullable: bool = True
+) -> DataFrame:
     """``summarise(rows)`` for the given ``keys`` only. It must group by their columns; null matches null.
 
-    A few keys filter the rows in the scan. With many, the rows are summarised first, as joining them
-    would shuffle more, and would send all rows of a hot key to one task.
+    The rows are filtered in their scan: by the keys if these are few, and otherwise by a Bloom filter,
+    whose few extra keys are dropped once summarised. So rows are never joined, and a hot key is no
+    burden. Keys that are not ``nullable`` let that last join use the summary's own partitioning.
     """
     keys = with_known_size(keys.distinct())
     if fits_broadcast(keys):
         return summarise(null_safe_join(rows, F.broadcast(keys), keys.columns, "left_semi"))
-    return null_safe_join(summarise(rows), keys, keys.columns, "left_semi")
+    summary = summarise(likely_matches(rows, keys))
+    if nullable:
+        return null_safe_join(summary, keys, keys.columns, "left_semi")
+    return summary.join(keys, keys.columns, "left_semi").select(*summary.columns)
 
 
 def unseen_rows(
@@ -45,14 +51,16 @@ def unseen_rows(
     """What an insert that ignores conflicts adds: the first batch row of each key ``stored`` lacks.
 
     Null matches null. The keys of a large table compete for first place and always win, so the batch
-    is shuffled once, not once to find first rows and again to look them up. If the batch is small,
-    only the stored keys that it names take part, and the table is not shuffled.
+    is shuffled once, not once to find first rows and again to look them up. Only the stored keys
+    that the batch names, or that pass a Bloom filter of its keys, take part in that.
     """
     known, wanted = stored.select(*key), batch.select(*key)
     if fits_broadcast(known):
         return deduplicate(null_safe_join(batch, F.broadcast(known), key, "left_anti"), key, order)
     if fits_broadcast(wanted):
         known = null_safe_join(known, F.broadcast(wanted), key, "left_semi")
+    else:
+        known = likely_matches(known, wanted)
     rivals = batch.unionByName(known.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
     winners = deduplicate(rivals, key, [F.desc_nulls_last("_stored"), *order])
     return winners.where(F.col("_stored").isNull()).drop("_stored")

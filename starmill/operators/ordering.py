@@ -15,18 +15,23 @@ from pyspark.sql import functions as F
 from starmill.storage.scratch import materialize
 
 
-def with_running_count(rows: DataFrame, name: str, order: Sequence[str], counted: Column) -> DataFrame:
-    """Add ``name``: how many rows up to and including this one satisfy ``counted``.
+def with_running_total(rows: DataFrame, name: str, order: Sequence[str], amount: Column) -> DataFrame:
+    """Add ``name``: the sum of the whole, non-null ``amount`` up to and including this row.
 
     ``order`` must be total. The ranges are written down first, because their limits come from a
-    sample and must not change between counting and numbering. One number per range is collected.
+    sample and must not change between summing and numbering. One number per range is collected.
     """
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
-    totals = dict(ranges.groupBy("_range").agg(F.count_if(counted)).collect())
+    totals = dict(ranges.groupBy("_range").agg(F.sum(amount)).collect())
     offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     offset = F.lit(list(offsets))[F.col("_range")]
-    return ranges.withColumn(name, F.count_if(counted).over(so_far) + offset).drop("_range")
+    return ranges.withColumn(name, F.sum(amount).over(so_far) + offset).drop("_range")
+
+
+def with_running_count(rows: DataFrame, name: str, order: Sequence[str], counted: Column) -> DataFrame:
+    """Add ``name``: how many rows up to and including this one, in the total ``order``, satisfy ``counted``."""
+    return with_running_total(rows, name, order, F.when(counted, 1).otherwise(0))
 
 
 def with_position(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
