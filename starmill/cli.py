@@ -1,4 +1,4 @@
-"""The command line: run the warehouse on a folder of files, watch such a folder, or run one job."""
+"""The command line: run the warehouse on a folder of files, watch one, look at what is built, or run one job."""
 
 from __future__ import annotations
 
@@ -7,14 +7,18 @@ import inspect
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
+from pyspark.sql import DataFrame
+
 from starmill.functions.times import utc_now
-from starmill.ingestion.loading import REVIEW_KEY, USER_KEY
+from starmill.ingestion.arrivals import from_folder
+from starmill.ingestion.loading import REVIEW_KEY, USER_KEY, load_pending, load_status
 from starmill.models.build import BuildOptions
+from starmill.models.catalog import publish_catalog
 from starmill.models.mart_refresh import Refresh
 from starmill.plans import all_jobs
-from starmill.runs.warehouse_run import run_warehouse
+from starmill.runs.warehouse_run import check_warehouse, run_warehouse
 from starmill.session import build_session
-from starmill.sources.landing import list_folder, watch_folder
+from starmill.sources.landing import skipped_files, watch_folder
 from starmill.storage.warehouse import Target, Warehouse
 from starmill.streaming.files import load_arriving_files
 from starmill.streaming.runner import drain, start
@@ -29,21 +33,40 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _run(arguments: argparse.Namespace) -> int:
-    spark = build_session()
-    warehouse = Warehouse(spark, arguments.output, Target(arguments.target, arguments.namespace))
-    landed = list_folder(spark, arguments.landing)
+    warehouse = _warehouse(arguments)
+    _report_skipped(arguments)
+    downloads = from_folder(warehouse, arguments.landing)
     usual_refresh = Refresh.LATE_SAFE if arguments.incremental else Refresh.FULL
     options = BuildOptions(arguments.mart_refresh or usual_refresh, arguments.incremental)
-    run = run_warehouse(warehouse, landed, arguments.run_time, KEYS[arguments.key], options)
+    run = run_warehouse(warehouse, downloads, arguments.run_time, KEYS[arguments.key], options)
     for report in (run.load.rejected, run.build.report(), run.checks.orderBy("model", "check_name")):
         report.show(arguments.show, truncate=False)
     print(f"logged run {run.run_id}")
-    has_failed_checks = arguments.strict and not run.checks.where("status != 'pass'").isEmpty()
-    return int("error" in run.build.status.values() or has_failed_checks)
+    return int("error" in run.build.status.values() or _fails_strictly(arguments, run.checks))
+
+
+def _load(arguments: argparse.Namespace) -> int:
+    warehouse = _warehouse(arguments)
+    load_pending(warehouse, arguments.run_time, KEYS[arguments.key])
+    load_status(warehouse).orderBy("category").show(arguments.show, truncate=False)
+    return 0
+
+
+def _check(arguments: argparse.Namespace) -> int:
+    report, failing = check_warehouse(_warehouse(arguments), arguments.run_time)
+    for result in (report.orderBy("model", "check_name"), failing):
+        result.show(arguments.show, truncate=False)
+    return int(_fails_strictly(arguments, report))
+
+
+def _catalog(arguments: argparse.Namespace) -> int:
+    publish_catalog(_warehouse(arguments)).show(arguments.show, truncate=False)
+    return 0
 
 
 def _watch(arguments: argparse.Namespace) -> int:
     spark = build_session()
+    _report_skipped(arguments)
     landed = watch_folder(spark, arguments.landing)
     loader = load_arriving_files(landed, Warehouse(spark, arguments.output), key=KEYS[arguments.key])
     if arguments.every:
@@ -76,16 +99,30 @@ def _jobs(_: argparse.Namespace) -> int:
     return 0
 
 
+def _warehouse(arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), arguments.output, Target(arguments.target, arguments.namespace))
+
+
+def _report_skipped(arguments: argparse.Namespace) -> None:
+    for path in skipped_files(build_session(), arguments.landing):
+        print(f"skipped, as hidden or not named .gz: {path}")
+
+
+def _fails_strictly(arguments: argparse.Namespace, report: DataFrame) -> bool:
+    return arguments.strict and not report.where("status != 'pass'").isEmpty()
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
 def _parser() -> argparse.ArgumentParser:
-    loading = argparse.ArgumentParser(add_help=False)
-    loading.add_argument("--landing", required=True, help="folder of gzip JSON-lines review files")
-    loading.add_argument("--output", required=True, help="root folder of the warehouse")
+    landing, stored, loading, checking = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    landing.add_argument("--landing", required=True, help="folder of gzip JSON-lines review files")
+    stored.add_argument("--output", required=True, help="root folder of the warehouse")
     loading.add_argument("--key", choices=KEYS, default="user", help="keep one review per user, or all")
+    checking.add_argument("--strict", action="store_true", help="exit with 1 unless every check passes")
 
     running = argparse.ArgumentParser(add_help=False)
     running.add_argument("--target", default=Target.name, help="environment, such as dev or prod")
@@ -96,19 +133,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmill", description="A product-review warehouse on Spark.")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", parents=[loading, running], help="load, build, check and log")
+    everything = [landing, stored, loading, checking, running]
+    run = commands.add_parser("run", parents=everything, help="load, build, check and log")
     run.add_argument("--incremental", action="store_true", help="refresh the models from new loads")
     run.add_argument("--mart-refresh", type=Refresh, choices=list(Refresh), help="another rule for the product mart")
-    run.add_argument("--strict", action="store_true", help="exit with 1 unless every check passes")
     run.set_defaults(command=_run)
 
-    watch = commands.add_parser("watch", parents=[loading], help="load files as they arrive")
+    load = commands.add_parser("load", parents=[stored, loading, running], help="load what is pending from the archive")
+    load.set_defaults(command=_load)
+
+    check = commands.add_parser("check", parents=[stored, checking, running], help="list what fails, without a build")
+    check.set_defaults(command=_check)
+
+    catalog = commands.add_parser("catalog", parents=[stored, running], help="describe the stored models' columns")
+    catalog.set_defaults(command=_catalog)
+
+    watch = commands.add_parser("watch", parents=[landing, stored, loading], help="load files as they arrive")
     watch.add_argument("--every", help="keep running, and look this often, such as '1 minute'")
     watch.set_defaults(command=_watch)
 
     job = commands.add_parser("job", parents=[running], help="run one job on a folder of input tables")
     job.add_argument("name", choices=all_jobs(), metavar="name")
-    job.add_argument("--input", required=True, help="folder of the input tables")
+    job.add_argument("--input", required=True, help="folder of the input tables, or root of a warehouse")
     job.add_argument("--output", help="root folder for the tables that the job keeps")
     job.add_argument("--cutoff", type=_utc_time, help="loads before this time count as history")
     job.add_argument("--save", help="write the whole result to this new Parquet folder")

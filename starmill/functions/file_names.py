@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 HASH_PREFIX_LENGTH = 8
 
+# The lengths of the two parts of a storable name.
+DIGEST_LENGTH = 24
+ENDING_LENGTH = 40
+
 
 def file_category(file_name: Column) -> Column:
     """The category that a file is routed to: ``meta_Gift_Cards.jsonl.gz`` gives ``gift_cards``.
@@ -29,6 +33,18 @@ def versioned_path(folder: str, file_name: Column, file_hash: Column) -> Column:
     return F.concat(F.lit(folder.rstrip("/") + "/"), versioned_name(file_name, file_hash))
 
 
-def plain_name(name: Column) -> Column:
-    """A versioned name without its hash prefix. Other names are returned as they are."""
-    return F.regexp_replace(name, rf"\A[0-9a-f]{{{HASH_PREFIX_LENGTH}}}_", "")
+def looks_versioned(name: Column) -> Column:
+    """Whether the name starts as a versioned name does. So does one that starts with a date."""
+    return name.rlike(rf"\A[0-9a-f]{{{HASH_PREFIX_LENGTH}}}_")
+
+
+def plain_name(name: Column, file_hash: Column) -> Column:
+    """The name without its version prefix if that is the prefix of ``file_hash``, and otherwise as it is."""
+    prefix = versioned_name(F.lit(""), file_hash)
+    return F.when(name.startswith(prefix), F.substr(name, F.length(prefix) + 1)).otherwise(name)
+
+
+def storable_name(name: Column) -> Column:
+    """A short name that any file system takes and no other name gets: a digest, and the name's plain ending."""
+    ending = F.right(F.regexp_replace(name, r"[^A-Za-z0-9_.]+", "_"), F.lit(ENDING_LENGTH))
+    return F.concat(F.left(F.sha2(name, 256), F.lit(DIGEST_LENGTH)), F.lit("-"), ending)

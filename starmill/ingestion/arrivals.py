@@ -1,25 +1,72 @@
-"""Landing and fingerprinting each download once, so that a run costs what is new and not what piled up."""
+"""Landing, fingerprinting and archiving each download once, so that a run costs what is new and not what piled up.
+
+A download's id means something only within its *feed*: the table or folder that it came from.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from starmill.sources.landing import fingerprint_files, land_downloads
+from starmill.ingestion import ledger
+from starmill.operators.joins import spread_join, with_known_size
+from starmill.schemas import VERSION_KEY
+from starmill.sources import landing
+from starmill.storage.scratch import Scratch
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
 
 
-def landed(warehouse: Warehouse, downloads: DataFrame, lines: DataFrame) -> DataFrame:
+def landed(warehouse: Warehouse, downloads: DataFrame, lines: DataFrame, feed: str) -> DataFrame:
     """The ``downloads`` as gzip files in the warehouse's landing folder, written unless they are there."""
-    folder = warehouse.folder("landing")
-    return _once_each(warehouse.table("landed_downloads"), downloads, lambda new: land_downloads(new, lines, folder))
+    folder, results = warehouse.folder(f"landing/{feed}"), warehouse.table(f"landed_downloads/{feed}")
+    return _once_each(results, downloads, lambda new: landing.land_downloads(new, lines, folder))
 
 
-def fingerprinted(warehouse: Warehouse, landed_downloads: DataFrame) -> DataFrame:
+def fingerprinted(warehouse: Warehouse, landed_downloads: DataFrame, feed: str) -> DataFrame:
     """The landed downloads with their hashes. Only those that no earlier run hashed are read."""
-    return _once_each(warehouse.fingerprints, landed_downloads, fingerprint_files)
+    return _once_each(warehouse.table(f"fingerprints/{feed}"), landed_downloads, landing.fingerprint_files)
+
+
+def from_folder(warehouse: Warehouse, folder: str) -> DataFrame:
+    """The gzip files under a folder as landed, fingerprinted downloads."""
+    return landing.with_plain_names(fingerprinted(warehouse, landing.list_folder(warehouse.spark, folder), "folder"))
+
+
+def holding_pending(entries: DataFrame, downloads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The first download of each version that the ledger's ``entries`` have pending, with its hash.
+
+    Only the downloads that bear a pending name are hashed.
+    """
+    pending = ledger.pending_versions(entries).select(*VERSION_KEY)
+    names = with_known_size(pending.select("file_name").distinct())
+    candidates = with_known_size(spread_join(downloads, names, ["file_name"], ["download_id"], "left_semi"))
+    hashed = landing.fingerprint_lines(candidates, lines)
+    return ledger.first_downloads(hashed).join(pending, list(VERSION_KEY), "left_semi")
+
+
+def archive(warehouse: Warehouse, downloads: DataFrame) -> None:
+    """Copy the versions that the archive lacks from landed, fingerprinted ``downloads``, and index them."""
+    folder, archived = warehouse.archive_folder, warehouse.archive.read()
+    # Versions of one name can agree in the start of their hashes, and so in their versioned name.
+    wanted = ledger.new_versions(downloads, archived).withColumn("file_path", landing.archive_path(folder))
+    rivals = wanted.join(archived.select("file_path", F.lit(True).alias("is_taken")), "file_path", "left")
+    is_second = F.row_number().over(Window.partitionBy("file_path").orderBy("file_hash")) > 1
+    with Scratch(warehouse.spark) as scratch:
+        versions = scratch.keep(rivals.withColumn("is_taken", F.coalesce("is_taken", is_second)))
+        warehouse.archive.append(landing.archive_files(versions, folder, F.col("is_taken")))
+
+
+def archive_and_record(warehouse: Warehouse, downloads: DataFrame) -> None:
+    """Archive the versions of ``downloads``, and add those that the ledger lacks as pending.
+
+    The archive commits first, so a recorded version can be loaded whatever becomes of its landing file.
+    """
+    archive(warehouse, downloads)
+    unrecorded = warehouse.archive.read().join(warehouse.ledger.read(), list(VERSION_KEY), "left_anti")
+    warehouse.ledger.append(ledger.as_pending(unrecorded, F.col("file_path")))
 
 
 def _once_each(results: Table, downloads: DataFrame, work: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -59,9 +59,10 @@ def load_queue(ledger: DataFrame) -> DataFrame:
 def backlog(ledger: DataFrame, downloads: DataFrame, rejected: DataFrame) -> DataFrame:
     """The pending versions per category and ``state``: ``ready``, ``rejected`` or ``no_download``.
 
-    Only the ready ones go with the next load. The others stay pending until someone looks at them.
+    ``downloads`` has at most one row per version. Only the ready versions go with the next load; the
+    others stay pending until someone looks at them.
     """
-    held = first_downloads(downloads).join(rejected.select("download_id", "reason"), "download_id", "left")
+    held = downloads.join(rejected.select("download_id", "reason"), "download_id", "left")
     states = held.select(*VERSION_KEY, F.when(F.col("reason").isNull(), "ready").otherwise("rejected").alias("state"))
     return (
         pending_versions(ledger)

@@ -1,14 +1,16 @@
 """Loading landed files into the raw table, exactly once.
 
-Rows are stored in one atomic commit, and only then does the ledger mark their files. A run that
-stops in between loads the same files again, finds every key taken, adds nothing and marks them.
+A backlog is worked off in groups, in load order. A group's rows are stored in one atomic commit, and
+only then does the ledger mark their files. A run that stops in between loads that group again, finds
+every key taken, adds nothing and marks it; the groups before it are not read again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,14 +18,19 @@ from pyspark.sql import functions as F
 from starmill.functions.file_names import file_category
 from starmill.functions.times import timestamp_literal
 from starmill.ingestion import ledger
+from starmill.ingestion.arrivals import archive_and_record
 from starmill.ingestion.validation import FILE_COLUMNS, accepted_lines, parse_files, rejections
 from starmill.operators.keyed import unseen_rows
+from starmill.operators.ordering import with_running_total
 from starmill.schemas import VERSION_KEY
-from starmill.sources.landing import archive_files, archive_path
+from starmill.sources.landing import packed_size
 from starmill.storage.scratch import Scratch, materialize
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
 
+# About this many packed bytes are loaded and committed together.
+GROUP_BYTES = 256 * 1024**3
+
 # Under this key a review's id is its user's id, so it keeps one review per user and category.
 USER_KEY = ("category", "review_id")
 
@@ -33,35 +40,36 @@ REVIEW_KEY = ("category", "user_id", "asin", "unix_review_time")
 
 @dataclass(frozen=True)
 class Load:
-    """What a load did: the downloads it took, those of them it rejected, and the rows it added."""
+    """What a load did: the downloads it took up, those of them that are rejected, and the rows it added."""
 
     files: DataFrame
     rejected: DataFrame
     added: DataFrame
 
-    @property
-    def accepted(self) -> DataFrame:
-        """The downloads that were loaded, whether or not they added rows."""
-        return self.files.join(self.rejected, "download_id", "left_anti")
-
 
 def store_reviews(
-    raw: Table, reviews: DataFrame, order: Sequence[str], loaded_at: datetime, key: Sequence[str] = USER_KEY
+    raw: Table,
+    reviews: DataFrame,
+    files: DataFrame,
+    order: Sequence[str],
+    loaded_at: datetime,
+    key: Sequence[str] = USER_KEY,
 ) -> DataFrame:
-    """Append the first of the typed lines, by file ``order``, for each key that is not stored yet.
+    """Append the first of the typed lines of ``files``, by file ``order``, for each key that is not stored yet.
 
-    Each row goes to the category of its ``file_name``. Returns the added rows as read back.
-    A load is stamped later than all before it even if ``loaded_at`` is not, so no refresh overlooks it.
+    Each row goes to the category of its ``file_name``, and only those categories' keys are read.
+    Returns the added rows as read back.
     """
-    loaded_at = max(loaded_at, (raw.high_water_mark or datetime.min) + timedelta(microseconds=1))
-    rows = reviews.withColumns(
-        {
-            "category": file_category(F.col("file_name")),
-            "_loaded_at": timestamp_literal(loaded_at),
-            "_source_file": F.col("file_name"),
-        }
-    ).withColumn("review_id", _review_id(key))
-    return raw.append(unseen_rows(raw.read(), rows, key, [*order, "line_no"]))
+    category = file_category(F.col("file_name"))
+    lineage = {"category": category, "_loaded_at": timestamp_literal(loaded_at), "_source_file": F.col("file_name")}
+    rows = _with_hash(reviews).withColumns(lineage).withColumn("review_id", _review_id(key))
+    categories = [name for (name,) in files.select(category).distinct().collect()] if "category" in key else None
+    return raw.append(unseen_rows(raw.read(only=categories), rows, key, [*order, "line_no"]))
+
+
+def report_rejections(warehouse: Warehouse, parsed: DataFrame) -> DataFrame:
+    """Add the downloads with a bad line among the ``parsed`` lines to the rejected files, and return them."""
+    return warehouse.rejected_files.upsert(rejections(_with_hash(parsed), "file_hash"))
 
 
 def store_files(
@@ -71,68 +79,98 @@ def store_files(
     loaded_at: datetime,
     key: Sequence[str] = USER_KEY,
 ) -> Load:
-    """Store the rows of landed downloads. One with a bad line is reported and stores nothing."""
+    """Store the rows of landed downloads in one commit. One with a bad line is reported and stores nothing."""
+    # Downloads of several feeds can share an id, but whether a file is bad follows from its content.
+    content = "file_hash" if "file_hash" in landed.columns else "download_id"
     with Scratch(warehouse.spark) as scratch:
-        carried = dict.fromkeys([*FILE_COLUMNS, *order])
+        carried = dict.fromkeys([*FILE_COLUMNS, content, *order])
         parsed = scratch.keep(parse_files(landed.select(*carried, "parts")))
-        rejected = warehouse.rejected_files.upsert(rejections(parsed))
-        added = store_reviews(warehouse.raw, accepted_lines(parsed, rejected), order, loaded_at, key)
+        rejected = report_rejections(warehouse, parsed)
+        added = store_reviews(warehouse.raw, accepted_lines(parsed, rejected, content), landed, order, loaded_at, key)
     return Load(landed, rejected, added)
 
 
-def store_pending(
-    warehouse: Warehouse, downloads: DataFrame, loaded_at: datetime, key: Sequence[str] = USER_KEY
-) -> Load:
-    """The first half of ``load_pending``: store the rows, but leave the ledger as it is."""
-    contents = ledger.first_downloads(downloads).select(*VERSION_KEY, "download_id", "parts")
-    files = materialize(ledger.pending_versions(warehouse.ledger.read()).join(contents, list(VERSION_KEY)))
-    if files.isEmpty():
-        return Load(files, warehouse.rejected_files.read().limit(0), warehouse.raw.read().limit(0))
-    return store_files(warehouse, files, ledger.LOAD_ORDER, loaded_at, key)
+def in_groups(landed: DataFrame, order: Sequence[str], group_bytes: int = GROUP_BYTES) -> Iterator[DataFrame]:
+    """The landed downloads in their total ``order``, in groups of about ``group_bytes``. A file is never split."""
+    total = landed.agg(F.sum(packed_size())).first()[0]
+    if total is None:
+        return
+    if total <= group_bytes:
+        yield landed
+        return
+    placed = with_running_total(landed, "_through", order, packed_size())
+    group = F.floor((F.col("_through") - packed_size()) / group_bytes)
+    for (number,) in sorted(placed.select(group).distinct().collect()):
+        yield materialize(placed.where(group == number).drop("_through"))
+
+
+def pending_files(warehouse: Warehouse, downloads: DataFrame | None = None) -> DataFrame:
+    """The ledger's pending rows whose content is in the archive or among landed, fingerprinted ``downloads``."""
+    held = warehouse.archive.read().drop("file_path")
+    if downloads is not None:
+        held = ledger.first_downloads(held.unionByName(downloads.select(*held.columns)))
+    contents = held.select(*VERSION_KEY, "download_id", "parts")
+    return materialize(ledger.pending_versions(warehouse.ledger.read()).join(contents, list(VERSION_KEY)))
+
+
+def load_groups(
+    warehouse: Warehouse,
+    files: DataFrame,
+    loaded_at: datetime,
+    key: Sequence[str] = USER_KEY,
+    group_bytes: int = GROUP_BYTES,
+) -> Iterator[Load]:
+    """Load and mark ``pending_files`` a group at a time, and yield each. Those once rejected are not read again."""
+    untried = files.join(warehouse.rejected_files.read(), list(VERSION_KEY), "left_anti")
+    for group in in_groups(untried, ledger.LOAD_ORDER, group_bytes):
+        load = store_files(warehouse, group, ledger.LOAD_ORDER, loaded_at, key)
+        ledger.mark_loaded(warehouse.ledger, group.join(load.rejected, list(VERSION_KEY), "left_anti"))
+        yield load
 
 
 def load_pending(
-    warehouse: Warehouse, downloads: DataFrame, loaded_at: datetime, key: Sequence[str] = USER_KEY
+    warehouse: Warehouse,
+    loaded_at: datetime,
+    key: Sequence[str] = USER_KEY,
+    downloads: DataFrame | None = None,
+    group_bytes: int = GROUP_BYTES,
 ) -> Load:
-    """Load the ledger's pending versions from landed, fingerprinted ``downloads``, and mark them.
+    """Load the ledger's pending versions from the archive or ``downloads``, and mark them.
 
-    Versions that are rejected, or that no download holds, stay pending.
+    Versions that are rejected, or whose content is in neither, stay pending.
     """
-    load = store_pending(warehouse, downloads, loaded_at, key)
-    ledger.mark_loaded(warehouse.ledger, load.accepted)
-    return load
+    files = pending_files(warehouse, downloads)
+    added = [load.added for load in load_groups(warehouse, files, loaded_at, key, group_bytes)]
+    rejected = warehouse.rejected_files.read().join(files, list(VERSION_KEY), "left_semi")
+    return Load(files, rejected, reduce(DataFrame.union, added) if added else warehouse.raw.read().limit(0))
 
 
 def ingest(
     warehouse: Warehouse, downloads: DataFrame, loaded_at: datetime, key: Sequence[str] = USER_KEY
 ) -> Load:
-    """Archive and record the new versions among landed, fingerprinted ``downloads``, then load."""
-    versions = ledger.new_versions(downloads, warehouse.ledger.read())
-    archive_files(versions, warehouse.archive_folder)
-    warehouse.ledger.append(ledger.as_pending(versions, archive_path(warehouse.archive_folder)))
-    return load_pending(warehouse, downloads, loaded_at, key)
+    """Archive and record the versions among landed, fingerprinted ``downloads``, then load all that is pending."""
+    archive_and_record(warehouse, downloads)
+    return load_pending(warehouse, loaded_at, key)
+
+
+def version_outcomes(versions: DataFrame, load: Load, otherwise: str) -> DataFrame:
+    """Add ``rows_added``, and the ``outcome``: ``rejected``, ``loaded``, or ``otherwise`` if the load lacked it."""
+    key = list(VERSION_KEY)
+    counts = load.added.groupBy(F.col("_source_file").alias("file_name"), "file_hash").count()
+    report = versions.join(counts, key, "left")
+    for name, members in {"taken": load.files, "rejected": load.rejected}.items():
+        report = report.join(members.select(*key, F.lit(True).alias(name)), key, "left")
+    outcome = F.when(F.col("rejected"), "rejected").when(F.col("taken"), "loaded").otherwise(otherwise)
+    return report.select(*versions.columns, outcome.alias("outcome"), F.coalesce("count", F.lit(0)).alias("rows_added"))
 
 
 def download_outcomes(downloads: DataFrame, load: Load) -> DataFrame:
     """What ``ingest`` did with each download: ``repeat``, ``already_loaded``, ``rejected`` or ``loaded``."""
-    stages = {"first": ledger.first_downloads(downloads), "taken": load.files, "rejected": load.rejected}
-    report = downloads.join(load.added.groupBy("download_id").count(), "download_id", "left")
-    for name, members in stages.items():
-        report = report.join(members.select("download_id", F.lit(True).alias(name)), "download_id", "left")
-    outcome = (
-        F.when(F.col("rejected"), "rejected")
-        .when(F.col("taken"), "loaded")
-        .when(F.col("first"), "already_loaded")
-        .otherwise("repeat")
-    )
-    return report.select(
-        "download_id",
-        "file_hash",
-        file_category(F.col("file_name")).alias("category"),
-        "line_count",
-        outcome.alias("outcome"),
-        F.coalesce("count", F.lit(0)).alias("rows_added"),
-    )
+    firsts = version_outcomes(ledger.first_downloads(downloads), load, "already_loaded")
+    report = downloads.join(firsts.select("download_id", "outcome", "rows_added"), "download_id", "left")
+    category = file_category(F.col("file_name")).alias("category")
+    listed = report.select("download_id", "file_hash", category, "line_count", "outcome", "rows_added")
+    return listed.fillna({"outcome": "repeat", "rows_added": 0})
 
 
 def load_status(warehouse: Warehouse) -> DataFrame:
@@ -153,6 +191,11 @@ def load_status(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _with_hash(rows: DataFrame) -> DataFrame:
+    """Files that are loaded without the ledger are not hashed."""
+    return rows if "file_hash" in rows.columns else rows.withColumn("file_hash", F.lit(None).cast("string"))
+
+
 def _review_id(key: Sequence[str]) -> Column:
     """Where the key lets a user have several reviews, a digest of it keeps their ids apart."""
     if "review_id" in key:

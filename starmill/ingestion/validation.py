@@ -21,11 +21,11 @@ def parse_files(landed: DataFrame) -> DataFrame:
     return parse_lines(read_lines(landed)).drop("line_text")
 
 
-def rejections(parsed: DataFrame) -> DataFrame:
+def rejections(parsed: DataFrame, *also: str) -> DataFrame:
     """One row per download with bad lines: how many, where the first is and what is wrong with it."""
     return (
         parsed.where(F.col("reason").isNotNull())
-        .groupBy(*FILE_COLUMNS)
+        .groupBy(*FILE_COLUMNS, *also)
         .agg(
             F.count("*").alias("bad_lines"),
             F.min("line_no").alias("first_bad_line"),
@@ -40,10 +40,9 @@ def rejected_downloads(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     return rejections(spread_join(parsed, names, ["download_id"], ["line_no"], sized_by=lines))
 
 
-def accepted_lines(parsed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The lines of all downloads but the rejected ones."""
-    kept = spread_join(parsed, rejected.select("download_id"), ["download_id"], ["line_no"], "left_anti")
-    return kept.drop("reason")
+def accepted_lines(parsed: DataFrame, rejected: DataFrame, by: str = "download_id") -> DataFrame:
+    """The lines of all downloads but the rejected ones, which the column ``by`` tells apart."""
+    return spread_join(parsed, rejected.select(by), [by], ["download_id", "line_no"], "left_anti").drop("reason")
 
 
 def quarantine_lines(lines: DataFrame, accepted: Table, quarantine: Table) -> None:

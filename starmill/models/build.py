@@ -9,18 +9,20 @@ from datetime import datetime
 from functools import reduce
 from threading import RLock
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmill.functions.times import timestamp_literal
 from starmill.models.fact import review_fact
-from starmill.models.increments import IncrementalFact, refresh_touched
+from starmill.models.increments import IncrementalFact, refresh_products, refresh_touched
 from starmill.models.mart_refresh import Refresh, mart_table, refresh_mart
 from starmill.models.product_mart import GROWTH_COLUMNS
 from starmill.models.products import product_dimension
 from starmill.models.reviewers import reviewer_dimension, reviewer_mart
-from starmill.models.staging import VIEW_PREFIX, stage, staging_query
-from starmill.schemas import RAW_REVIEWS, REVIEWER_KEY
+from starmill.models.staging import VIEW_PREFIX, origin, stage, staging_query
+from starmill.schemas import LOAD_NUMBER, RAW_REVIEWS, REVIEWER_KEY
 from starmill.session import side_by_side
 from starmill.settings import CATEGORIES
 from starmill.sources.literals import literal_rows
@@ -34,22 +36,28 @@ _CATALOG = RLock()
 
 STAGING_VIEWS = tuple(VIEW_PREFIX + category for category in CATEGORIES)
 
+# The column of the stored product mart that has the time of the run that last wrote the row.
+REFRESHED_AT = "_refreshed_at"
+
 
 @dataclass(frozen=True)
 class Model:
-    """Where a model lives, how it is stored and which models must be built before it."""
+    """Where a model lives, how it is stored, which models it needs, and which stored columns are not published."""
 
     layer: str
     materialization: str
     inputs: Sequence[str] = ()
+    hidden: Sequence[str] = ()
 
 
 MODELS = {
     **dict.fromkeys(STAGING_VIEWS, Model("staging", "view")),
     "dim_products": Model("core", "table", STAGING_VIEWS),
-    "fact_reviews": Model("core", "table", ["dim_products"]),
+    "fact_reviews": Model("core", "table", ["dim_products"], ["category", LOAD_NUMBER]),
     "dim_reviewers": Model("core", "table", ["fact_reviews"]),
-    "product_analysis": Model("business", "incremental", ["dim_products", "fact_reviews"]),
+    "product_analysis": Model(
+        "business", "incremental", ["dim_products", "fact_reviews"], [*GROWTH_COLUMNS, REFRESHED_AT]
+    ),
     "reviewer_analysis": Model("business", "table", ["fact_reviews", "dim_reviewers"]),
 }
 
@@ -71,26 +79,35 @@ class Build:
         self.built: dict[str, DataFrame] = {}
 
     def view(self, name: str, query: str) -> None:
-        """Publish the model as a view."""
+        """Publish the model as a view. Its definition is also kept in the warehouse, which outlives a session."""
+
+        def define() -> DataFrame:
+            rows = self.warehouse.spark.table(self._publish(name, query))
+            self.stored(name).annotate(view=query)
+            return rows
+
         with _CATALOG:
-            self._attempt(name, lambda: self.warehouse.spark.table(self._publish(name, query)))
+            self._attempt(name, define)
 
     def table(self, name: str, rows: Callable[[], DataFrame]) -> None:
         """Replace the model's table whole, and publish it."""
-        table = self.warehouse.table(name, MODELS[name].layer)
-        self.update(name, table, lambda: table.replace(rows()))
+        self.update(name, lambda: self.stored(name).replace(rows()))
 
-    def update(self, name: str, table: Table, write: Callable[[], object], hidden: Sequence[str] = ()) -> None:
-        """Let ``write`` bring the model's table up to date, and publish all but its ``hidden`` columns."""
+    def update(self, name: str, write: Callable[[], object]) -> None:
+        """Let ``write`` bring the model's table up to date, and publish it."""
 
         def write_and_publish() -> DataFrame:
             write()
-            rows = table.read().drop(*hidden)
-            self._publish(name, table.as_sql(rows.columns))
+            rows = self.stored(name).read().drop(*MODELS[name].hidden)
+            self._publish(name, self.stored(name).as_sql(rows.columns))
             return rows
 
         self._attempt(name, write_and_publish)
 
+    def stored(self, name: str) -> Table:
+        """The model's table, hidden columns included."""
+        return self.warehouse.table(name, MODELS[name].layer)
+
     def node_results(self) -> DataFrame:
         """The outcome of each model, for the run log."""
         results = ({"resource_type": "model", "node_status": status} for status in self.status.values())
@@ -149,8 +166,7 @@ def build_models(
     raw_query = warehouse.raw.as_sql(StructType.fromDDL(RAW_REVIEWS).names)
     for category in CATEGORIES:
         build.view(VIEW_PREFIX + category, staging_query(raw_query, category))
-    raw = warehouse.raw.read()
-    _build_fact(build, stage(raw if categories is None else raw.where(F.col("category").isin(*categories))), options)
+    _build_fact(build, stage(warehouse.raw.read(only=categories)), options)
     side_by_side(
         warehouse.spark,
         lambda: _build_product_mart(build, run_time, options),
@@ -159,31 +175,43 @@ def build_models(
     return build
 
 
+def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The models as the last build left them, without any that was never built or cannot be opened."""
+    found = {}
+    for name, model in MODELS.items():
+        table = warehouse.table(name, model.layer)
+        try:
+            view = table.notes.get("view")
+            found[name] = warehouse.spark.sql(view) if view else table.read().drop(*model.hidden)
+        except (AnalysisException, FileNotFoundError):
+            log.exception("model %s cannot be read", name)
+    return found
+
+
 def _build_fact(build: Build, staged: DataFrame, options: BuildOptions) -> None:
     if options.incremental:
         star = IncrementalFact(build.warehouse)
-        write_both = star.refresh if star.is_built else star.build
-        build.update("dim_products", star.products, lambda: write_both(staged))
-        build.update("fact_reviews", star.fact, lambda: None, hidden=["category"])
+        build.update("dim_products", lambda: refresh_products(star.products, staged))
+        build.update("fact_reviews", lambda: star.catch_up(staged))
     else:
         build.table("dim_products", lambda: product_dimension(staged))
-        build.table("fact_reviews", lambda: review_fact(staged, build.built["dim_products"]))
+        build.table("fact_reviews", lambda: review_fact(staged, build.built["dim_products"], origin(staged)))
 
 
 def _build_product_mart(build: Build, run_time: datetime, options: BuildOptions) -> None:
-    mart = mart_table(build.warehouse)
-
     def refresh() -> None:
-        refresh_mart(mart, build.built["fact_reviews"], build.built["dim_products"], options.mart_refresh, run_time)
+        fact, stamp = build.stored("fact_reviews").read(), {REFRESHED_AT: timestamp_literal(run_time)}
+        mart = mart_table(build.warehouse)
+        refresh_mart(mart, fact, build.built["dim_products"], options.mart_refresh, run_time, **stamp)
 
-    build.update("product_analysis", mart, refresh, hidden=GROWTH_COLUMNS)
+    build.update("product_analysis", refresh)
 
 
 def _build_reviewer_models(build: Build, run_time: datetime, options: BuildOptions) -> None:
     def from_fact(name: str, model: Callable[[DataFrame], DataFrame], by: Sequence[str]) -> None:
         if options.incremental:
             table = build.warehouse.table(name, MODELS[name].layer, key=REVIEWER_KEY)
-            build.update(name, table, lambda: refresh_touched(table, model, build.built["fact_reviews"], by))
+            build.update(name, lambda: refresh_touched(table, model, build.stored("fact_reviews").read(), by))
         else:
             build.table(name, lambda: model(build.built["fact_reviews"]))
 

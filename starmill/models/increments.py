@@ -1,8 +1,10 @@
-"""Bringing stored models up to date by load time.
+"""Bringing stored models up to date from the loads that they have not taken in yet.
 
 Each table remembers, in the same commit as its rows, how far it has read. So a refresh that is
-repeated, or rerun after a stop, counts nothing twice. A new load must be stamped later than those
-already taken in, which the loader sees to; when its reviews were written does not matter.
+repeated, or rerun after a stop, counts nothing twice, and it does not matter when a load's reviews
+were written. Rows that a warehouse loaded are followed by the number of their load, whatever time it
+was stamped with. Rows from elsewhere have only that time, which must then rise from load to load; the
+fact and the product dimension also take in a load that ties with the last.
 """
 
 from __future__ import annotations
@@ -11,35 +13,47 @@ from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.times import timestamp_literal
+from starmill.functions.times import epoch_micros, from_epoch_micros
 from starmill.models.fact import review_fact
+from starmill.models.product_mart import touched_by
 from starmill.models.products import product_dimension
 from starmill.models.reviewers import reviewer_dimension
+from starmill.models.staging import origin
 from starmill.operators.joins import null_safe_join, spread_join
 from starmill.operators.keyed import for_keys
-from starmill.schemas import PRODUCT_KEY, REVIEWER_KEY
-from starmill.storage.scratch import Scratch, materialize
-from starmill.storage.table import Table
+from starmill.schemas import LOAD_NUMBER, PRODUCT_KEY, REVIEWER_KEY
+from starmill.storage.scratch import materialize
+from starmill.storage.table import FILE_NAME, Table
 from starmill.storage.warehouse import Warehouse
 
 
-def loaded_after(moment: datetime | None) -> Column:
-    """Whether a row was loaded after ``moment``. Without a moment, every row was."""
-    return F.lit(True) if moment is None else F.col("_loaded_at") > timestamp_literal(moment)
+def follows(table: Table, rows: DataFrame) -> bool:
+    """Whether the table keeps track of the loads of such rows. One that was rebuilt in full since does not."""
+    return _position(rows) in table.notes
 
 
-def unread_loads(table: Table, rows: DataFrame) -> DataFrame:
-    """The rows loaded after the table's note ``loaded_through``; all of them if it has none."""
-    reached = table.notes.get("loaded_through")
-    return rows.where(loaded_after(datetime.fromisoformat(reached))) if reached else rows
+def unread_loads(table: Table, rows: DataFrame, with_ties: bool = False) -> DataFrame:
+    """The rows of the loads after the last that the table took in; all of them if it took none.
+
+    ``with_ties`` adds, where loads are known only by their time, the rows with the time of that last load.
+    """
+    reached = table.notes.get(_position(rows))
+    if reached is None:
+        return rows
+    if LOAD_NUMBER in rows.columns:
+        return rows.where(F.col(LOAD_NUMBER) > reached)
+    return rows.where(F.col("_loaded_at") > from_epoch_micros(reached - 1 if with_ties else reached))
 
 
-def newest_load(rows: DataFrame) -> str | None:
-    """The value for ``loaded_through`` once these rows are taken in; none if there are no rows."""
-    return rows.agg(F.max("_loaded_at").cast("string")).first()[0]
+def progress(table: Table, rows: DataFrame) -> dict[str, int | None]:
+    """The note that the table is to store once it has taken in the loads of these rows."""
+    position = _position(rows)
+    newest = F.max(position) if position == LOAD_NUMBER else epoch_micros(F.max(position))
+    reached = unread_loads(table, rows).agg(newest).first()[0]
+    return {position: table.notes.get(position) if reached is None else reached}
 
 
 def refresh_touched(
@@ -49,10 +63,10 @@ def refresh_touched(
 
     This is for figures that cannot be added up, such as distinct counts, so it reads earlier reviews too.
     """
-    arrived, reached = unread_loads(table, reviews), table.notes.get("loaded_through")
-    if not reached:
-        return table.replace(model(reviews), loaded_through=newest_load(arrived))
-    return table.upsert(for_keys(model, reviews, arrived.select(*by)), loaded_through=newest_load(arrived) or reached)
+    if not follows(table, reviews):
+        return table.replace(model(reviews), **progress(table, reviews))
+    touched = unread_loads(table, reviews).select(*by)
+    return table.upsert(for_keys(model, reviews, touched), **progress(table, reviews))
 
 
 def refresh_reviewers(dimension: Table, reviews: DataFrame, run_time: datetime) -> DataFrame:
@@ -63,56 +77,85 @@ def refresh_reviewers(dimension: Table, reviews: DataFrame, run_time: datetime)
     return null_safe_join(refresh_touched(dimension, model, reviews, REVIEWER_KEY), previous, REVIEWER_KEY, "left")
 
 
+def refresh_products(dimension: Table, staged: DataFrame) -> None:
+    """Refresh the product dimension. A stored listing competes with the new loads, so no earlier review is read."""
+    if not follows(dimension, staged):
+        dimension.replace(product_dimension(staged), **progress(dimension, staged))
+        return
+    arrived = product_dimension(unread_loads(dimension, staged, with_ties=True))
+    stored = null_safe_join(dimension.read(), arrived.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
+    winners = product_dimension(arrived.unionByName(stored).withColumnRenamed("product_category", "category"))
+    dimension.upsert(winners.exceptAll(stored), **progress(dimension, staged))
+
+
 class IncrementalFact:
     """The review fact and the product dimension, kept current together without a rebuild.
 
-    This fact also holds each row's own ``category``, as a review id is unique only within one.
+    New reviews are appended. Where a product changed its category, the files that hold its reviews are
+    rewritten in the same commit, so the fact is always read by a plain scan. This fact also holds each
+    row's ``origin``, as a review id is unique only within its own category.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
-        self.products = warehouse.table("dim_products", "core", key=PRODUCT_KEY, mark_by="_loaded_at")
-        self.fact = warehouse.table("fact_reviews", "core", key=["category", "review_id"], mark_by="_loaded_at")
+        self.products = warehouse.table("dim_products", "core", key=PRODUCT_KEY)
+        self.fact = warehouse.table("fact_reviews", "core")
 
-    @property
-    def is_built(self) -> bool:
-        """Whether there is a fact to refresh. One that a full build wrote since does not count."""
-        return "incremental" in self.fact.notes
+    def follows(self, staged: DataFrame) -> bool:
+        """Whether there is a fact that can be refreshed from these rows."""
+        return follows(self.fact, staged)
 
     def build(self, staged: DataFrame) -> None:
         """Write both tables in full."""
-        self.products.replace(product_dimension(staged))
-        self.fact.replace(review_fact(staged, self.products.read(), ["category"]), incremental=True)
+        self.products.replace(product_dimension(staged), **progress(self.products, staged))
+        self._rebuild(staged)
 
     def refresh(self, staged: DataFrame) -> DataFrame:
-        """Add newly loaded reviews, and refile the stored ones whose product changed its category.
+        """Bring both tables up to date, and return what ``catch_up`` does."""
+        refresh_products(self.products, staged)
+        return self.catch_up(staged)
 
-        Returns the changed fact rows with ``change_type`` and, for updates, ``old_category``.
+    def catch_up(self, staged: DataFrame) -> DataFrame:
+        """Bring the fact level with a dimension that is up to date with ``staged``.
+
+        Returns the changed rows with their ``change_type`` and, for updates, ``old_category``. The fact
+        notes which version of the dimension it is filed by, so a stop between the two loses no move.
         """
-        is_new = loaded_after(self.fact.high_water_mark)
-        self._finish_stopped_refresh(staged.where(~is_new))
-        arrived = staged.where(is_new)
-        with Scratch(staged.sparkSession) as scratch:
-            relisted = scratch.keep(product_dimension(arrived))
-            moves = materialize(self._moves(relisted))
-            stored = self.fact.read().drop("product_category")
-            refiled = spread_join(stored, moves.drop("old_category"), PRODUCT_KEY, ["review_id"])
-            changed = self.fact.upsert(review_fact(arrived, relisted, ["category"]).unionByName(refiled))
-            self.products.upsert(relisted.where(loaded_after(self.products.high_water_mark)))
-        explained = spread_join(changed, moves.drop("product_category"), PRODUCT_KEY, ["review_id"], "left")
-        return explained.withColumns(
-            {
-                "change_type": F.when(is_new, "insert").otherwise("update"),
-                "old_category": F.when(~is_new, F.col("old_category")),
-            }
-        )
-
-    def _moves(self, relisted: DataFrame) -> DataFrame:
-        before = self.products.read().select("product_id", F.col("product_category").alias("old_category"))
-        both = relisted.select("product_id", "product_category").join(before, "product_id")
-        return both.where(F.col("product_category") != F.col("old_category"))
-
-    def _finish_stopped_refresh(self, taken_in: DataFrame) -> None:
-        """The fact commits first, so a stop can leave the dimension one refresh behind."""
-        reached = self.products.high_water_mark
-        if (reached or datetime.min) < (self.fact.high_water_mark or datetime.min):
-            self.products.upsert(product_dimension(taken_in.where(loaded_after(reached))))
+        if not self.follows(staged) or self.fact.is_empty():
+            return _as_inserts(self._rebuild(staged))
+        stored = self.fact.read().withColumn("_file", F.col(FILE_NAME))
+        arrived = unread_loads(self.fact, staged, with_ties=True)
+        if LOAD_NUMBER not in staged.columns:
+            tied = unread_loads(self.fact, stored, with_ties=True)
+            arrived = arrived.join(tied, ["category", "review_id"], "left_anti")
+        listings = materialize(touched_by(self.products.read(), arrived))
+        inserts, moves = review_fact(arrived, listings, origin(staged)), materialize(self._moves(listings))
+
+        places = stored.select("product_id", "_file")
+        holding = for_keys(lambda rows: rows.distinct(), places, moves.select("product_id"), nullable=False)
+        files = [name for (name,) in holding.select("_file").distinct().collect()]
+        refiled = spread_join(stored.where(F.col("_file").isin(files)), moves, PRODUCT_KEY, ["review_id"], "left")
+        refiled = refiled.withColumn("product_category", F.coalesce("new_category", "product_category"))
+        self.fact.append(inserts.unionByName(refiled.select(*inserts.columns)), instead_of=files, **self._notes(staged))
+
+        updates = refiled.where(F.col("old_category").isNotNull()).select(*inserts.columns, "old_category")
+        return _as_inserts(inserts).unionByName(updates.withColumn("change_type", F.lit("update")))
+
+    def _rebuild(self, staged: DataFrame) -> DataFrame:
+        return self.fact.replace(review_fact(staged, self.products.read(), origin(staged)), **self._notes(staged))
+
+    def _notes(self, staged: DataFrame) -> dict:
+        return {"filed_by": self.products.version, **progress(self.fact, staged)}
+
+    def _moves(self, listings: DataFrame) -> DataFrame:
+        filed_by = self.products.read(version=self.fact.notes["filed_by"])
+        before = filed_by.select("product_id", F.col("product_category").alias("old_category"))
+        both = listings.select("product_id", F.col("product_category").alias("new_category")).join(before, "product_id")
+        return both.where(F.col("new_category") != F.col("old_category"))
+
+
+def _position(rows: DataFrame) -> str:
+    return LOAD_NUMBER if LOAD_NUMBER in rows.columns else "_loaded_at"
+
+
+def _as_inserts(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"change_type": F.lit("insert"), "old_category": F.lit(None).cast("string")})

@@ -12,8 +12,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmill.functions.times import month_start, shift_month, timestamp_literal
-from starmill.models.increments import newest_load, unread_loads
+from starmill.functions.times import epoch_micros, from_epoch_micros, month_start, shift_month, timestamp_literal
+from starmill.models.increments import follows, progress, unread_loads
 from starmill.models.product_mart import (
     growing_mart,
     headline_figures,
@@ -53,9 +53,9 @@ def mart_table(warehouse: Warehouse, name: str = "product_analysis") -> Table:
     return warehouse.table(name, "business", key=PRODUCT_KEY, mark_by="last_review_date")
 
 
-def reaches(mark: datetime | None) -> Column:
-    """Whether a review was written at or after ``mark``. Without a mark, none was."""
-    return F.col("review_time") >= timestamp_literal(mark)
+def reaches(mark: int | None, written: str = "review_time") -> Column:
+    """Whether a review was written at or after ``mark``, in epoch microseconds. Without a mark, none was."""
+    return F.col(written) >= from_epoch_micros(mark)
 
 
 def refresh_mart(
@@ -63,19 +63,20 @@ def refresh_mart(
 ) -> None:
     """Refresh the mart under ``rule``. The first run under a rule writes it in full.
 
+    Only the two rules that go by the mark can carry on from a mart that ``FULL`` wrote.
     ``stamps`` are further columns for the rows that this run writes.
     """
-    notes = {"rule": rule}
-    in_full = rule == Refresh.FULL or mart.notes.get("rule") != rule
+    notes, last_rule = {"rule": rule}, mart.notes.get("rule")
+    in_full = rule == Refresh.FULL or last_rule not in (rule, Refresh.FULL)
     if rule == Refresh.LATE_SAFE:
-        arrived = unread_loads(mart, reviews)
-        notes["loaded_through"] = newest_load(arrived) or mart.notes.get("loaded_through")
+        in_full, arrived = not follows(mart, reviews), unread_loads(mart, reviews)
+        notes |= progress(mart, reviews)
         rows = growing_mart(arrived, products, None if in_full else touched_by(mart.read(), arrived))
     elif in_full:
         rows = product_mart(reviews, products)
     elif rule == Refresh.RECOMPUTE:
         touched = reviews.where(reaches(mart.high_water_mark)).select("product_id")
-        rows = for_keys(partial(product_mart, products=products), reviews, touched)
+        rows = for_keys(partial(product_mart, products=products), reviews, touched, nullable=False)
     else:
         rows = _from_newest_reviews(reviews, products, mart.high_water_mark, run_time)
     write = mart.replace if in_full else mart.upsert
@@ -109,7 +110,7 @@ def drift_audit(reviews: DataFrame, built_at: datetime) -> DataFrame:
     ``missing`` if it never enters the mart, and ``stale`` if its late reviews are overlooked.
     """
     is_old = F.col("_loaded_at") < timestamp_literal(built_at)
-    mark = reviews.where(is_old).agg(F.max("review_time")).first()[0]
+    mark = reviews.where(is_old).agg(epoch_micros(F.max("review_time"))).first()[0]
     moments = reviews.groupBy("product_id", F.when(reaches(mark), F.col("review_time")).alias("moment")).agg(
         F.count("*").alias("reviews"), F.count_if(is_old).alias("old_reviews")
     )
@@ -125,11 +126,10 @@ def drift_audit(reviews: DataFrame, built_at: datetime) -> DataFrame:
     return audited.where(F.col("mart_count") != F.col("full_count"))
 
 
-def _from_newest_reviews(
-    reviews: DataFrame, products: DataFrame, mark: datetime | None, run_time: datetime
-) -> DataFrame:
+def _from_newest_reviews(reviews: DataFrame, products: DataFrame, mark: int | None, run_time: datetime) -> DataFrame:
     statistics = product_statistics(_newest(review_totals(reviews.where(reaches(mark)), "review_time")))
-    trends = rating_changes(reviews.where(reaches(shift_month(run_time, -TREND_MONTHS))))
+    is_recent = F.col("review_time") >= timestamp_literal(shift_month(run_time, -TREND_MONTHS))
+    trends = rating_changes(reviews.where(is_recent))
     return mart_columns(statistics.join(trends, "product_id", "left").join(products, "product_id"))
 
 

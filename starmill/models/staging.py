@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.quoting import quote_name, quote_text
+from starmill.schemas import LOAD_NUMBER
 from starmill.settings import KEYWORD_FLAGS
 
 # The columns of every staging view, in order.
@@ -44,8 +45,18 @@ def mentions(keyword: str) -> str:
 
 
 def stage(raw: DataFrame) -> DataFrame:
-    """All categories staged in one scan, with the row's ``category`` instead of keyword flags."""
-    return raw.selectExpr(*STAGED_COLUMNS, "category")
+    """All categories staged in one scan, with the row's ``origin`` instead of keyword flags."""
+    return raw.selectExpr(*STAGED_COLUMNS, *origin(raw))
+
+
+def origin(rows: DataFrame) -> list[str]:
+    """The columns that say where a row came from: its own category and, if a warehouse loaded it, with which load."""
+    return [name for name in ("category", LOAD_NUMBER) if name in rows.columns]
+
+
+def with_staged_columns(raw: DataFrame) -> DataFrame:
+    """The raw rows with the columns that staging renames or derives added, so that one scan serves both layers."""
+    return raw.selectExpr("*", *(column for column in STAGED_COLUMNS if column not in raw.columns))
 
 
 def stage_category(raw: DataFrame, category: str, flags: KeywordFlags = KEYWORD_FLAGS) -> DataFrame:

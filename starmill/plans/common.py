@@ -17,6 +17,13 @@ from starmill.storage.warehouse import Target, Warehouse
 # Jobs never read the clock, so that a run can be repeated. This is the run time unless one is given.
 RUN_TIME = datetime(2024, 7, 1)
 
+# The time of the run that takes in the later downloads.
+SECOND_RUN_TIME = datetime(2024, 8, 1)
+
+# The feeds, in the order of their arrival: each table of downloads, with the table of their lines.
+FIRST_FEED, LATER_FEED = "file_downloads", "later_downloads"
+LINE_TABLES = {FIRST_FEED: "review_lines", LATER_FEED: "later_review_lines"}
+
 # An incremental job that finds no stored table first builds it from the loads before this moment.
 CUTOFF = datetime(2024, 6, 1)
 
@@ -37,19 +44,19 @@ def read_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
     return product_reviews(read_staged(spark, input_dir))
 
 
-def read_downloads(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The downloads and their lines."""
-    return read_input(spark, input_dir, "file_downloads"), read_input(spark, input_dir, "review_lines")
+def read_downloads(spark: SparkSession, input_dir: str, feed: str = FIRST_FEED) -> tuple[DataFrame, DataFrame]:
+    """The downloads of one feed, and their lines."""
+    return read_input(spark, input_dir, feed), read_input(spark, input_dir, LINE_TABLES[feed])
 
 
-def land_input(warehouse: Warehouse, input_dir: str) -> DataFrame:
+def land_input(warehouse: Warehouse, input_dir: str, feed: str = FIRST_FEED) -> DataFrame:
     """Write the input's downloads to the warehouse's landing folder as gzip files, and list them."""
-    return arrivals.landed(warehouse, *read_downloads(warehouse.spark, input_dir))
+    return arrivals.landed(warehouse, *read_downloads(warehouse.spark, input_dir, feed), feed)
 
 
-def fingerprint_input(warehouse: Warehouse, input_dir: str) -> DataFrame:
+def fingerprint_input(warehouse: Warehouse, input_dir: str, feed: str = FIRST_FEED) -> DataFrame:
     """The input's downloads, landed and with the hashes of their files."""
-    return arrivals.fingerprinted(warehouse, land_input(warehouse, input_dir))
+    return arrivals.fingerprinted(warehouse, land_input(warehouse, input_dir, feed), feed)
 
 
 def open_warehouse(

@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmill.models.fact import product_reviews
-from starmill.models.increments import IncrementalFact, refresh_reviewers, unread_loads
+from starmill.models.increments import IncrementalFact, refresh_products, refresh_reviewers
 from starmill.models.mart_refresh import Refresh, drift_audit, mart_table, refresh_mart, replay_history
 from starmill.models.product_mart import MONTH_RATINGS
-from starmill.models.products import product_dimension
 from starmill.operators import keyed
 from starmill.plans.common import CUTOFF, MART_FIGURES, RUN_TIME, loaded_before, read_reviews, read_staged
-from starmill.schemas import REVIEWER_KEY
+from starmill.schemas import PRODUCT_KEY, REVIEWER_KEY
 from starmill.sources.inputs import read_input
 from starmill.storage.warehouse import Warehouse
 
@@ -66,7 +65,7 @@ def fact_reviews_incremental(
     """Merge new loads into the stored fact and product dimension, and list the changed fact rows."""
     staged = read_staged(spark, input_dir)
     star = IncrementalFact(Warehouse(spark, output_dir))
-    if not star.is_built:
+    if not star.follows(staged):
         star.build(staged.where(loaded_before(cutoff)))
     return star.refresh(staged).select(
         F.col("category").alias("source_category"),
@@ -121,12 +120,13 @@ def _refreshed_mart(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """The mart after a refresh. ``refreshed`` is false for rows that the first run left."""
-    mart = mart_table(Warehouse(spark, output_dir), f"product_analysis_{rule}")
+    warehouse = Warehouse(spark, output_dir)
+    mart = mart_table(warehouse, f"product_analysis_{rule}")
+    products = warehouse.table(f"dim_products_{rule}", "core", key=PRODUCT_KEY)
 
     def run(staged: DataFrame, refreshed: bool) -> None:
-        # A product with a new load takes its category from that load, so earlier ones need not be read.
-        reviews, products = product_reviews(staged), product_dimension(unread_loads(mart, staged))
-        refresh_mart(mart, reviews, products, rule, run_time, refreshed=F.lit(refreshed))
+        refresh_products(products, staged)
+        refresh_mart(mart, product_reviews(staged), products.read(), rule, run_time, refreshed=F.lit(refreshed))
 
     everything = read_staged(spark, input_dir)
     if not mart.version:

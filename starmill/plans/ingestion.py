@@ -4,18 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmill.functions.file_names import versioned_name
-from starmill.ingestion import ledger, loading, profiling, validation
+from starmill.ingestion import arrivals, ledger, loading, profiling, validation
 from starmill.operators.evaluation import on_all_cores
 from starmill.operators.joins import spread_join
-from starmill.plans.common import RUN_TIME, STORE_FOLDER, fingerprint_input, land_input, open_warehouse, read_downloads
+from starmill.plans.common import (
+    LINE_TABLES,
+    RUN_TIME,
+    SECOND_RUN_TIME,
+    STORE_FOLDER,
+    fingerprint_input,
+    land_input,
+    open_warehouse,
+    read_downloads,
+)
+from starmill.schemas import RAW_REVIEWS
 from starmill.sources.inputs import read_input
-from starmill.sources.landing import archive_files, fingerprint_lines
-from starmill.sources.review_json import IMAGE_KEYS, good_lines, unnest_images
+from starmill.sources.landing import fingerprint_files, fingerprint_lines, land_downloads, lines_of, packed_size
+from starmill.sources.review_json import IMAGE_KEYS, good_lines, has_unstorable_time, unnest_images
+from starmill.storage.scratch import Scratch, materialize
 from starmill.storage.warehouse import Warehouse
 
 
@@ -23,7 +36,7 @@ def file_fingerprints(spark: SparkSession, input_dir: str, output_dir: str | Non
     """Hash every download, and archive each version as a gzip file under its versioned name."""
     warehouse = Warehouse(spark, output_dir)
     downloads = fingerprint_input(warehouse, input_dir)
-    archive_files(ledger.first_downloads(downloads), warehouse.archive_folder)
+    arrivals.archive(warehouse, downloads)
     name = versioned_name(F.col("file_name"), F.col("file_hash")).alias("versioned_name")
     return downloads.select("download_id", "file_hash", "byte_count", name)
 
@@ -56,9 +69,9 @@ def ledger_pending_files(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def ledger_backlog(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show per category which pending versions the next load will take, and which are stuck and why."""
-    downloads, lines = read_downloads(spark, input_dir)
-    rejected = validation.rejected_downloads(downloads, lines)
-    return ledger.backlog(read_input(spark, input_dir, "file_ledger"), fingerprint_lines(downloads, lines), rejected)
+    entries, (downloads, lines) = read_input(spark, input_dir, "file_ledger"), read_downloads(spark, input_dir)
+    held = materialize(arrivals.holding_pending(entries, downloads, lines))
+    return ledger.backlog(entries, held, validation.rejected_downloads(held, lines_of(held, lines)))
 
 
 def rejected_file_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -67,12 +80,16 @@ def rejected_file_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def read_review_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the landed files into typed rows. A file with a bad line gives none and is reported."""
+    """Read the landed files into typed rows. A file with a bad line gives none and is reported.
+
+    So is each line whose time no timestamp can hold, in the table ``unstorable_times``; its row stays, undated.
+    """
     warehouse = Warehouse(spark, output_dir)
     landed = land_input(warehouse, input_dir).select(*validation.FILE_COLUMNS, "parts")
     parsed = warehouse.table("parsed_lines").replace(validation.parse_files(landed))
-    rejected = warehouse.rejected_files.upsert(validation.rejections(parsed))
-    reviews = validation.accepted_lines(parsed, rejected)
+    reviews = validation.accepted_lines(parsed, loading.report_rejections(warehouse, parsed))
+    undated = parsed.where(has_unstorable_time()).select(*validation.FILE_COLUMNS, "line_no", "unix_review_time")
+    warehouse.table("unstorable_times").replace(undated)
     return reviews.withColumn("_source_file", F.col("file_name")).drop("file_name", "source_url")
 
 
@@ -98,8 +115,9 @@ def load_pending_files(
 ) -> DataFrame:
     """Load the ledger's pending files, one review per user and category, and return the added rows."""
     warehouse = open_warehouse(spark, input_dir, output_dir, "raw_reviews", "file_ledger")
-    added = loading.load_pending(warehouse, fingerprint_input(warehouse, input_dir), run_time).added
-    return added.select("category", *added.drop("category", "download_id", "line_no").columns)
+    with Scratch(spark) as scratch:
+        added = loading.load_pending(warehouse, run_time, downloads=_land_pending(warehouse, input_dir, scratch)).added
+    return added.select("category", *(name for name in StructType.fromDDL(RAW_REVIEWS).names if name != "category"))
 
 
 def load_resume_after_stop(
@@ -107,13 +125,39 @@ def load_resume_after_stop(
 ) -> DataFrame:
     """Rehearse recovery: stop a load before it marks the ledger, restart it, and count what is stored."""
     stopped = open_warehouse(spark, input_dir, output_dir, "raw_reviews", "file_ledger")
-    loading.store_pending(stopped, fingerprint_input(stopped, input_dir), run_time)
+    with Scratch(spark) as scratch:
+        if (landed := _land_pending(stopped, input_dir, scratch)) is not None:
+            arrivals.archive(stopped, landed)
+    for group in islice(loading.in_groups(loading.pending_files(stopped), ledger.LOAD_ORDER), 1):
+        loading.store_files(stopped, group, ledger.LOAD_ORDER, run_time)
 
     restarted = Warehouse(spark, stopped.root)
-    loading.load_pending(restarted, restarted.fingerprints.read(), run_time)
+    loading.load_pending(restarted, run_time)
     return loading.load_status(restarted)
 
 
+def load_archived_backlog(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_time: datetime = SECOND_RUN_TIME
+) -> DataFrame:
+    """Archive both feeds of downloads, then work off the backlog from the archive, with a stop halfway.
+
+    Returns each version that was pending, in load order, with its outcome and the rows it added.
+    """
+    warehouse = open_warehouse(spark, input_dir, output_dir, "raw_reviews", "file_ledger")
+    for feed in LINE_TABLES:
+        with Scratch(spark) as landing:
+            landed = landing.keep(land_downloads(*read_downloads(spark, input_dir, feed), landing.folder()))
+            arrivals.archive_and_record(warehouse, landing.keep(fingerprint_files(landed)))
+    queue, files = ledger.load_queue(warehouse.ledger.read()).drop("file_path"), loading.pending_files(warehouse)
+
+    half = (files.agg(F.sum(packed_size())).first()[0] or 0) // 2 + 1
+    next(loading.load_groups(warehouse, files, run_time, group_bytes=min(half, loading.GROUP_BYTES)), None)
+    restarted = Warehouse(spark, warehouse.root)
+    rejected = loading.load_pending(restarted, run_time).rejected
+    both_attempts = loading.Load(files, rejected, restarted.raw.read(adopted=False))
+    return loading.version_outcomes(queue, both_attempts, "no_download")
+
+
 def load_by_review_key(
     spark: SparkSession,
     input_dir: str,
@@ -125,7 +169,7 @@ def load_by_review_key(
     warehouse = open_warehouse(spark, input_dir, output_dir, "raw_reviews")
     downloads, lines = read_downloads(spark, input_dir)
     reviews = spread_join(good_lines(on_all_cores(lines)), downloads, ["download_id"], ["line_no"], sized_by=lines)
-    added = loading.store_reviews(warehouse.raw, reviews, ledger.DOWNLOAD_ORDER, run_time, key)
+    added = loading.store_reviews(warehouse.raw, reviews, downloads, ledger.DOWNLOAD_ORDER, run_time, key)
     return added.select("download_id", "line_no", *loading.REVIEW_KEY, "overall_rating", "helpful_vote")
 
 
@@ -144,3 +188,13 @@ def review_images_unnest(spark: SparkSession, input_dir: str) -> DataFrame:
     raw = read_input(spark, input_dir, "raw_reviews")
     images = unnest_images(raw.select("category", "review_id", "asin", "images"))
     return images.select("category", "review_id", "image_no", "asin", *IMAGE_KEYS)
+
+
+def _land_pending(warehouse: Warehouse, input_dir: str, scratch: Scratch) -> DataFrame | None:
+    """Land one download of each pending version, and no other. If none is pending, not even their tables are read."""
+    entries = warehouse.ledger.read()
+    if ledger.pending_versions(entries).isEmpty():
+        return None
+    downloads, lines = read_downloads(warehouse.spark, input_dir)
+    wanted = scratch.keep(arrivals.holding_pending(entries, downloads, lines))
+    return scratch.keep(land_downloads(wanted, lines, scratch.folder()))

@@ -5,14 +5,21 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-
-from starmill.models.build import build_models
-from starmill.plans.common import MART_FIGURES, RUN_TIME, land_input, open_warehouse
+from pyspark.sql import functions as F
+
+from starmill.functions.times import timestamp_literal
+from starmill.models.build import MODELS, REFRESHED_AT, Build, BuildOptions, build_models
+from starmill.models.catalog import publish_catalog
+from starmill.models.mart_refresh import Refresh
+from starmill.models.product_mart import MONTH_RATINGS
+from starmill.plans.common import LATER_FEED, MART_FIGURES, RUN_TIME, SECOND_RUN_TIME, fingerprint_input, open_warehouse
 from starmill.quality.suite import COLUMN_CHECKS, check_report
 from starmill.runs.log import failure_history, log_entries, log_run, weekly_health
-from starmill.runs.warehouse_run import check_results, run_checks, run_warehouse
+from starmill.runs.warehouse_run import check_results, check_warehouse, run_checks, run_warehouse
 from starmill.sources.inputs import read_input
-from starmill.storage.warehouse import Target
+from starmill.storage.warehouse import Target, Warehouse
+
+_CARRIED_OVER = ("raw_reviews", "file_ledger", "run_log")
 
 
 def review_warehouse_run(
@@ -23,12 +30,44 @@ def review_warehouse_run(
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Load new files, build every model, run all checks and log the run; return the product mart."""
-    warehouse = open_warehouse(spark, input_dir, output_dir, "raw_reviews", "file_ledger", "run_log", target=target)
-    build = run_warehouse(warehouse, land_input(warehouse, input_dir), run_time).build
+    warehouse = open_warehouse(spark, input_dir, output_dir, *_CARRIED_OVER, target=target)
+    build = run_warehouse(warehouse, fingerprint_input(warehouse, input_dir), run_time).build
     build.raise_if_incomplete()
     return build.built["product_analysis"].select("product_id", "product_category", *MART_FIGURES)
 
 
+def warehouse_second_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    target: Target = Target(),
+    run_time: datetime = SECOND_RUN_TIME,
+) -> DataFrame:
+    """Run the warehouse again on the later downloads, refreshing the product mart past its high-water mark.
+
+    Returns the mart, with whether this run ``refreshed`` a row and the product's ``fact_rows``. The two
+    counts differ where the refresh took only a product's newest reviews, or missed late ones.
+    """
+    build = _run_again(spark, input_dir, output_dir, target, run_time, BuildOptions(Refresh.NEWEST_ONLY))
+    counts = build.built["fact_reviews"].groupBy("product_id").agg(F.count("*").alias("fact_rows"))
+    return _refreshed_mart(build, run_time).join(counts, "product_id")
+
+
+def warehouse_incremental_run(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    target: Target = Target(),
+    run_time: datetime = SECOND_RUN_TIME,
+) -> DataFrame:
+    """Run the warehouse again on the later downloads, adding only the new loads to every model.
+
+    Returns the product mart, which equals a rebuild, with whether this run ``refreshed`` a row.
+    """
+    options = BuildOptions(Refresh.LATE_SAFE, incremental=True)
+    return _refreshed_mart(_run_again(spark, input_dir, output_dir, target, run_time, options), run_time)
+
+
 def build_warehouse_models(
     spark: SparkSession,
     input_dir: str,
@@ -70,6 +109,29 @@ def quality_suite_run(
     return report
 
 
+def check_built_warehouse(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    target: Target = Target(),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Run all 28 checks on the warehouse as it is stored, and list the row behind every failure."""
+    _, failing = check_warehouse(_built_warehouse(spark, input_dir, output_dir, target, run_time), run_time)
+    return failing
+
+
+def warehouse_catalog(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    target: Target = Target(),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Describe every column of the stored models: type, rows, nulls and estimated distinct values."""
+    return publish_catalog(_built_warehouse(spark, input_dir, output_dir, target, run_time))
+
+
 def run_log_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Summarise each finished run into the run log, replacing its earlier entry; return the log."""
     run_log = open_warehouse(spark, input_dir, output_dir, "run_log").run_log
@@ -87,5 +149,39 @@ def node_failure_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return failure_history(*_runs_and_results(spark, input_dir))
 
 
+def _run_again(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    target: Target,
+    run_time: datetime,
+    options: BuildOptions,
+) -> Build:
+    """Run the warehouse on the later downloads. One that has never run does so on the first feed before."""
+    warehouse = open_warehouse(spark, input_dir, output_dir, *_CARRIED_OVER, target=target)
+    if "last_run" not in warehouse.run_log.notes:
+        run_warehouse(warehouse, fingerprint_input(warehouse, input_dir), RUN_TIME, options=options)
+    later = fingerprint_input(warehouse, input_dir, LATER_FEED)
+    build = run_warehouse(warehouse, later, run_time, options=options).build
+    build.raise_if_incomplete()
+    return build
+
+
+def _refreshed_mart(build: Build, run_time: datetime) -> DataFrame:
+    refreshed = (F.col(REFRESHED_AT) == timestamp_literal(run_time)).alias("refreshed")
+    mart = build.stored("product_analysis").read()
+    return mart.select("product_id", "product_category", *MART_FIGURES, *MONTH_RATINGS, refreshed)
+
+
+def _built_warehouse(
+    spark: SparkSession, input_dir: str, output_dir: str | None, target: Target, run_time: datetime
+) -> Warehouse:
+    """The warehouse in ``output_dir``. Only if it has no model at all are they built from the input first."""
+    warehouse = open_warehouse(spark, input_dir, output_dir, "raw_reviews", target=target)
+    if not any(warehouse.table(name, model.layer).version for name, model in MODELS.items()):
+        build_models(warehouse, run_time)
+    return warehouse
+
+
 def _runs_and_results(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_input(spark, input_dir, "job_runs"), read_input(spark, input_dir, "node_results")

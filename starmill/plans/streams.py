@@ -1,7 +1,7 @@
 """Jobs that run a stream over the input until it is worked off, and return the table it keeps.
 
-Run again with the same ``output_dir``, a job resumes from its checkpoint. Where the order of
-arrival does not matter, it watches the input table itself; the others take it as a backfill.
+Each watches its input table. Run again with the same ``output_dir``, it resumes from its checkpoint
+and takes in the files that were added since.
 """
 
 from __future__ import annotations
@@ -11,56 +11,46 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmill.ingestion.loading import GROUP_BYTES
 from starmill.models.fact import product_reviews
 from starmill.models.mart_refresh import mart_table
 from starmill.models.product_mart import MONTH_RATINGS
 from starmill.models.staging import stage
-from starmill.plans.common import MART_FIGURES, RUN_TIME, STORE_FOLDER, open_warehouse, read_downloads, read_reviews
+from starmill.plans.common import MART_FIGURES, RUN_TIME, STORE_FOLDER, open_warehouse
 from starmill.quality.monitoring import row_check_counters
 from starmill.runs.log import result_counts
 from starmill.schemas import PRODUCT_KEY, REVIEWER_KEY
 from starmill.sources.inputs import read_input, stream_input
 from starmill.storage.warehouse import Warehouse
 from starmill.streaming import alerts, files, models
-from starmill.streaming.backfill import backfill_files, backfill_rows, by_equal_spans, by_month
 from starmill.streaming.runner import drain, upsert_changes
 
-# A backfill is cut into this many batches, where the result does not prescribe them.
-BATCHES = 2
-
 
 def stream_load_new_files(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
-    batches: int = BATCHES,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataFrame:
     """Load each arriving gzip file exactly once, and return the rows that the stream added."""
     warehouse = open_warehouse(spark, input_dir, output_dir, "raw_reviews")
-    downloads, lines = read_downloads(spark, input_dir)
-    load = partial(files.load_arriving_files, warehouse=warehouse, clock=lambda: run_time)
-    in_order = by_equal_spans(downloads, "download_time", batches)
-    backfill_files(downloads, lines, in_order, warehouse.folder("feeds/files"), load)
+    downloads = stream_input(spark, input_dir, "file_downloads", all_at_once=True)
+    options = {"current_lines": partial(read_input, spark, input_dir, "review_lines"), "group_bytes": group_bytes}
+    drain(spark, files.load_arriving_files(downloads, warehouse, lambda: run_time, **options))
     return warehouse.raw.read(adopted=False).select(
         "category", "review_id", "download_id", "line_no", "asin", "overall_rating", "helpful_vote", "review_time"
     )
 
 
 def stream_file_ledger(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    store_folder: str = STORE_FOLDER,
-    batches: int = BATCHES,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, store_folder: str = STORE_FOLDER
 ) -> DataFrame:
     """Record each new version once as downloads arrive, and return the ledger."""
     warehouse = open_warehouse(spark, input_dir, output_dir, "file_ledger")
-    downloads = read_input(spark, input_dir, "file_downloads")
+    downloads = stream_input(spark, input_dir, "file_downloads", all_at_once=True)
     lines = partial(read_input, spark, input_dir, "review_lines")
-    record = partial(files.maintain_ledger, current_lines=lines, ledger=warehouse.ledger, store_folder=store_folder)
-    in_order = by_equal_spans(downloads, "download_time", batches)
-    backfill_rows(downloads, in_order, warehouse.folder("feeds/downloads"), record)
+    drain(spark, files.maintain_ledger(downloads, lines, warehouse.ledger, store_folder))
     return warehouse.ledger.read()
 
 
@@ -99,11 +89,11 @@ def stream_refresh_products_by_mark(
 ) -> DataFrame:
     """Refresh the product mart once per month of loads; reviews behind its mark trigger nothing."""
     warehouse = Warehouse(spark, output_dir)
-    received = warehouse.table("received_reviews", "live", mark_by="_loaded_at")
+    received = warehouse.table("received_reviews", "live")
+    totals = warehouse.table("product_totals", "live", schema=models.PRODUCT_TOTALS, key=PRODUCT_KEY)
     mart = mart_table(warehouse, "product_analysis_by_mark")
-    history = read_reviews(spark, input_dir).select(*models.RECEIVED_COLUMNS)
-    refresh = partial(models.maintain_mart_by_mark, received=received, mart=mart)
-    backfill_rows(history, by_month("_loaded_at"), warehouse.folder("feeds/reviews"), refresh)
+    reviews = _stream_reviews(spark, input_dir, all_at_once=True)
+    drain(spark, models.maintain_mart_by_mark(reviews, received, totals, mart))
     return mart.read().select("product_id", *MART_FIGURES, "refreshed_month")
 
 
@@ -114,16 +104,12 @@ def stream_quality_counters(spark: SparkSession, input_dir: str, output_dir: str
     return counters.read()
 
 
-def stream_vote_outlier_alerts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, batches: int = BATCHES
-) -> DataFrame:
+def stream_vote_outlier_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert on arriving reviews whose votes are extreme against their product's earlier loads."""
     warehouse = Warehouse(spark, output_dir)
     history = warehouse.table("vote_history", "live", schema=alerts.VOTE_HISTORY, key=PRODUCT_KEY)
     raised = warehouse.table("vote_alerts", "live")
-    votes = read_reviews(spark, input_dir).select(*alerts.VOTE_COLUMNS)
-    alert = partial(alerts.alert_on_votes, history=history, alerts=raised)
-    backfill_rows(votes, by_equal_spans(votes, "_loaded_at", batches), warehouse.folder("feeds/votes"), alert)
+    drain(spark, alerts.alert_on_votes(_stream_reviews(spark, input_dir, all_at_once=True), history, raised))
     return raised.read()
 
 
@@ -138,5 +124,5 @@ def _stream_staged(spark: SparkSession, input_dir: str) -> DataFrame:
     return stage(stream_input(spark, input_dir, "raw_reviews"))
 
 
-def _stream_reviews(spark: SparkSession, input_dir: str) -> DataFrame:
-    return product_reviews(_stream_staged(spark, input_dir))
+def _stream_reviews(spark: SparkSession, input_dir: str, all_at_once: bool = False) -> DataFrame:
+    return product_reviews(stage(stream_input(spark, input_dir, "raw_reviews", all_at_once)))

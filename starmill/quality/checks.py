@@ -80,8 +80,8 @@ def group_outliers(
     norms = rows.groupBy(group).agg(
         F.count("*").alias("_rows"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("deviation")
     )
-    examined = norms.where((F.col("_rows") > more_rows_than) & (F.col("deviation") > 0)).drop("_rows")
-    scored = spread_join(rows, with_known_size(examined), [group], spread_by).withColumn(
+    examined = with_known_size(norms.where((F.col("_rows") > more_rows_than) & (F.col("deviation") > 0)))
+    scored = spread_join(rows, examined.drop("_rows"), [group], spread_by, sized_by=examined).withColumn(
         "z_score", z_score(F.col(value), F.col("mean"), F.col("deviation"))
     )
     return scored.where(is_extreme(F.col("z_score"), deviations))
@@ -99,10 +99,14 @@ def incomplete_groups(rows: DataFrame, group: str, required: Sequence[str]) -> D
     )
 
 
+def hours_before(as_of: datetime, moment: Column) -> Column:
+    """How many whole hours before ``as_of`` the moment lies."""
+    return elapsed(moment, timestamp_literal(as_of), HOUR)
+
+
 def stale_groups(rows: DataFrame, group: str, as_of: datetime, hours: int = STALE_AFTER_HOURS) -> DataFrame:
     """The groups whose newest ``_loaded_at`` is more than ``hours`` whole hours before ``as_of``."""
-    age = elapsed(F.col("last_loaded_at"), timestamp_literal(as_of), HOUR)
-    aged = _last_loads(rows, group).withColumn("hours_since_load", age)
+    aged = _last_loads(rows, group).withColumn("hours_since_load", hours_before(as_of, F.col("last_loaded_at")))
     return aged.where(F.col("hours_since_load") > hours)
 
 

@@ -6,27 +6,52 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmill.functions.classes import IMPACT_CLASSES, SENTIMENTS
-from starmill.models.staging import VIEW_PREFIX, stage
+from starmill.models.staging import VIEW_PREFIX, with_staged_columns
 from starmill.quality import checks
+from starmill.session import side_by_side
 from starmill.settings import CATEGORIES, MAX_RATING, MAX_REVIEW_LENGTH, MIN_RATING
 from starmill.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
+# The columns that no staged row should lack, under the names that reports give them.
+COMPLETE_COLUMNS = {
+    "review_id": "review_id",
+    "product_id": "product_id",
+    "reviewer_id": "reviewer_id",
+    "overall_rating": "rating",
+}
+
+# The column by which a failing row of each model is known.
+ROW_IDS = {
+    **dict.fromkeys([*CATEGORIES, "staging", "fact_reviews"], "review_id"),
+    **dict.fromkeys(["dim_products", "product_analysis"], "product_id"),
+    **dict.fromkeys(["dim_reviewers", "reviewer_analysis"], "reviewer_id"),
+}
+
+CHECK_REPORT = "model string, check_name string, failures bigint, status string"
+FAILING_ROWS = "model string, check_name string, subject string, product_id string, observed double"
+
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class Check:
     """A named check on a model.
 
     ``failing`` takes the model's rows, then those of the ``others``, and returns what fails. Each
-    returned row is one failure, or as many as its column ``weight`` says.
+    returned row is one failure, or as many as its column ``weight`` says. Its column ``subject``
+    names what fails, unless that is a single row, and ``observed`` the figure that was found.
+
+    A check with a ``tally`` is counted without listing anything: that is an aggregate over the rows,
+    or over each non-null value of the column ``per_value`` with its ``row_count``. On the sources and
+    the staging layer it is taken per category. All tallies over the same rows share one scan.
     """
 
     model: str
@@ -34,26 +59,50 @@ class Check:
     failing: Callable[..., DataFrame]
     others: Sequence[str] = ()
     weight: str | None = None
+    subject: str | None = None
+    observed: str | None = None
+    tally: Callable[[], Column] | None = None
+    per_value: str | None = None
+
+
+def row_check(model: str, name: str, fails: Callable[[], Column], observed: str | None = None) -> Check:
+    """Counts the rows for which the condition holds."""
+    return Check(model, name, lambda rows: rows.where(fails()), observed=observed, tally=lambda: F.count_if(fails()))
 
 
 def not_null(model: str, column: str) -> Check:
     """Counts the rows in which the column is null."""
-    return Check(model, "not_null", lambda rows: checks.missing_values(rows, [column]))
+    return row_check(model, "not_null", lambda: F.col(column).isNull())
 
 
 def unique(model: str, column: str) -> Check:
     """Counts the values that occur more than once."""
-    return Check(model, "unique", lambda rows: checks.repeated_values(rows, column))
+    return Check(
+        model,
+        "unique",
+        lambda rows: checks.repeated_values(rows, column),
+        subject=column,
+        observed="row_count",
+        tally=lambda: F.count_if(F.col("row_count") > 1),
+        per_value=column,
+    )
 
 
-def between(model: str, column: str, low: float, high: float) -> Check:
+def between(model: str, column: str, low: float, high: float, name: str = "between") -> Check:
     """Counts the rows outside the inclusive bounds."""
-    return Check(model, "between", lambda rows: checks.out_of_range(rows, column, low, high))
+    return row_check(model, name, lambda: checks.is_outside(column, low, high), column)
 
 
 def accepted_values(model: str, column: str, accepted: Sequence[str]) -> Check:
     """Counts the distinct values that are not accepted."""
-    return Check(model, "accepted_values", lambda rows: checks.unaccepted_values(rows, column, accepted))
+    return Check(
+        model,
+        "accepted_values",
+        lambda rows: checks.unaccepted_values(rows, column, accepted),
+        subject=column,
+        observed="row_count",
+        tally=lambda: F.count_distinct(F.when(~F.col(column).isin(*accepted), F.col(column))),
+    )
 
 
 def relationships(model: str, column: str, parent: str) -> Check:
@@ -90,8 +139,8 @@ def vote_outliers(reviews: DataFrame) -> DataFrame:
 
 def incomplete_staging(staged: DataFrame) -> DataFrame:
     """The staging tables with nulls in a key column or the rating."""
-    rows = _by_table(staged).withColumnRenamed("overall_rating", "rating")
-    return checks.incomplete_groups(rows, "table_name", ["review_id", "product_id", "reviewer_id", "rating"])
+    rows = _by_table(staged).withColumnsRenamed(COMPLETE_COLUMNS)
+    return checks.incomplete_groups(rows, "table_name", list(COMPLETE_COLUMNS.values()))
 
 
 def stale_staging(staged: DataFrame, as_of: datetime) -> DataFrame:
@@ -122,50 +171,116 @@ COLUMN_CHECKS = (
 
 def all_checks(as_of: datetime) -> list[Check]:
     """The column checks, and the business rules on the fact and the staging layer."""
+
+    def is_incomplete() -> Column:
+        return (F.least(*map(F.count, COMPLETE_COLUMNS)) < F.count("*")).cast("int")
+
+    def is_stale() -> Column:
+        return (checks.hours_before(as_of, F.max("_loaded_at")) > checks.STALE_AFTER_HOURS).cast("int")
+
+    stale = partial(stale_staging, as_of=as_of)
     return [
         *COLUMN_CHECKS,
-        Check("fact_reviews", "rating_range", invalid_ratings),
-        Check("fact_reviews", "review_length", overlong_reviews),
-        Check("fact_reviews", "vote_outliers", vote_outliers),
-        Check("staging", "completeness", incomplete_staging),
-        Check("staging", "table_freshness", lambda staged: stale_staging(staged, as_of)),
+        between("fact_reviews", "overall_rating", MIN_RATING, MAX_RATING, "rating_range"),
+        row_check("fact_reviews", "review_length", lambda: F.col("review_length") > MAX_REVIEW_LENGTH, "review_length"),
+        Check("fact_reviews", "vote_outliers", vote_outliers, observed="helpful_vote"),
+        Check("staging", "completeness", incomplete_staging, subject="table_name", tally=is_incomplete),
+        Check("staging", "table_freshness", stale, subject="table_name", observed="hours_since_load", tally=is_stale),
     ]
 
 
-def check_report(suite: Sequence[Check], raw: DataFrame, models: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per check, with its ``failures`` and ``status``. No outcome raises.
+def check_report(suite: Sequence[Check], raw: DataFrame, models: Tables, if_missing: str = "skipped") -> DataFrame:
+    """Run the checks, and return one row for each with its ``failures`` and ``status``. No outcome raises.
 
-    The status is ``pass`` or ``fail``; or, without a count, ``skipped`` if a model is not among
-    ``models`` and ``error`` if the check does not fit it. All checks run as one query, in which
-    each reads only its own columns and skips the row groups that Parquet statistics clear.
+    The status is ``pass`` or ``fail``; or, without a count, ``if_missing`` if a model is not among
+    ``models``, and ``error`` if the check cannot be evaluated. The scans run side by side, and if one
+    fails its checks are tried singly, so a broken check spoils no other.
     """
-    sources = {category: raw.where(F.col("category") == category) for category in CATEGORIES}
-    tables = {**sources, "staging": stage(raw), **models}
-    roster, failures = [], []
-    for check in suite:
-        entry = {"model": check.model, "check_name": check.name}
-        roster.append(entry)
-        if any(name not in tables for name in (check.model, *check.others)):
-            entry["status"] = "skipped"
-            continue
-        try:
-            failures.append(_failures(check, tables))
-            entry["failures"] = 0
-        except AnalysisException:
-            log.exception("check %s cannot run on %s", check.name, check.model)
-            entry["status"] = "error"
-    listed = literal_rows(raw.sparkSession, roster, "model string, check_name string, failures bigint, status string")
-    total = F.sum("failures")
-    is_skipped = F.bool_or(F.col("status") == "skipped")
-    status = F.when(total > 0, "fail").when(total == 0, "pass").when(is_skipped, "skipped").otherwise("error")
-    combined = reduce(DataFrame.union, failures, listed)
-    return combined.groupBy("model", "check_name").agg(total.alias("failures"), status.alias("status"))
-
-
-def _failures(check: Check, tables: Mapping[str, DataFrame]) -> DataFrame:
-    failing = check.failing(*(tables[name] for name in (check.model, *check.others)))
-    weight = F.col(check.weight) if check.weight else F.lit(1)
-    return failing.select(F.lit(check.model), F.lit(check.name), weight.cast("bigint"), F.lit(None).cast("string"))
+    tables = _with_sources(raw, models)
+    scans, lines = {}, []
+    for index, check in enumerate(suite):
+        if all(name in tables for name in (check.model, *check.others)):
+            scans.setdefault((_scanned(check), check.per_value) if check.tally else index, []).append(check)
+        else:
+            lines.append(_line(check, None, if_missing))
+    for found in side_by_side(raw.sparkSession, *(partial(_evaluate, shared, tables) for shared in scans.values())):
+        lines += found
+    return literal_rows(raw.sparkSession, lines, CHECK_REPORT)
+
+
+def failing_rows(suite: Sequence[Check], raw: DataFrame, models: Tables, report: DataFrame) -> DataFrame:
+    """One row for each failure that the ``report`` of these checks counts. The checks that passed read nothing.
+
+    A row has the ``subject`` that fails, the ``product_id`` if that is a single review, and what was ``observed``.
+    """
+    failed = {(line.model, line.check_name) for line in report.where(F.col("status") == "fail").collect()}
+    tables = _with_sources(raw, models)
+    listed = (_listed(check, tables) for check in suite if (check.model, check.name) in failed)
+    return reduce(DataFrame.union, listed, literal_rows(raw.sparkSession, [], FAILING_ROWS))
+
+
+def _with_sources(raw: DataFrame, models: Tables) -> Tables:
+    staged = with_staged_columns(raw)
+    sources = {category: staged.where(F.col("category") == category) for category in CATEGORIES}
+    return {**sources, "staging": staged, **models}
+
+
+def _scanned(check: Check) -> str:
+    return "staging" if check.model in CATEGORIES else check.model
+
+
+def _evaluate(shared: Sequence[Check], tables: Tables) -> list[dict]:
+    try:
+        counts = _count(shared, tables)
+    except Exception:
+        if len(shared) > 1:
+            return [line for check in shared for line in _evaluate([check], tables)]
+        log.exception("check %s cannot run on %s", shared[0].name, shared[0].model)
+        return [_line(shared[0], None, "error")]
+    return [_line(check, count, "fail" if count else "pass") for check, count in zip(shared, counts, strict=True)]
+
+
+def _count(shared: Sequence[Check], tables: Tables) -> list[int]:
+    """The failures of checks that share a scan. One row per category is collected."""
+    first = shared[0]
+    if not first.tally:
+        return [_failing(first, tables).agg(F.sum(first.weight or F.lit(1))).first()[0] or 0]
+    rows, by = tables[_scanned(first)], ["category"] if _scanned(first) == "staging" else []
+    if first.per_value:
+        values = rows.where(F.col(first.per_value).isNotNull())
+        rows = values.groupBy(*by, F.col(first.per_value).alias("value")).agg(F.count("*").alias("row_count"))
+    groups = rows.groupBy(*by).agg(*(check.tally() for check in shared)).collect()
+    return [
+        sum(group[place] or 0 for group in groups if check.model not in CATEGORIES or group[0] == check.model)
+        for place, check in enumerate(shared, len(by))
+    ]
+
+
+def _line(check: Check, failures: int | None, status: str) -> dict:
+    return {"model": check.model, "check_name": check.name, "failures": failures, "status": status}
+
+
+def _failing(check: Check, tables: Tables) -> DataFrame:
+    return check.failing(*(tables[name] for name in (check.model, *check.others)))
+
+
+def _listed(check: Check, tables: Tables) -> DataFrame:
+    failing = _failing(check, tables)
+    if check.weight:
+        failing = failing.withColumn(check.weight, F.explode(F.sequence(F.lit(1), check.weight)))
+
+    def value(name: str | None, kind: str) -> Column:
+        return (F.col(name) if name in failing.columns else F.lit(None)).cast(kind)
+
+    row_id = ROW_IDS.get(check.model)
+    is_review = not check.subject and row_id == "review_id"
+    return failing.select(
+        F.lit(check.model),
+        F.lit(check.name),
+        value(check.subject or row_id, "string"),
+        value("product_id" if is_review else None, "string"),
+        value(check.observed, "double"),
+    )
 
 
 def _by_table(staged: DataFrame) -> DataFrame:

@@ -59,7 +59,8 @@ def log_run(
         "invocation_args": json.dumps(arguments, default=str),
     }
     own_results = results.withColumn("run_id", F.lit(run["run_id"]))
-    warehouse.run_log.upsert(log_entries(literal_rows(warehouse.spark, [run], JOB_RUNS), own_results))
+    entry = log_entries(literal_rows(warehouse.spark, [run], JOB_RUNS), own_results)
+    warehouse.run_log.upsert(entry, last_run=run["run_id"])
     return run["run_id"]
 
 

@@ -1,4 +1,4 @@
-"""One run of the whole warehouse: load, build, check, log."""
+"""One run of the whole warehouse (load, build, check, log), and a run of its checks alone."""
 
 from __future__ import annotations
 
@@ -9,10 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmill.ingestion.arrivals import fingerprinted
 from starmill.ingestion.loading import USER_KEY, Load, ingest
-from starmill.models.build import Build, BuildOptions, build_models
-from starmill.quality.suite import all_checks, check_report
+from starmill.models.build import Build, BuildOptions, build_models, stored_models
+from starmill.quality.suite import all_checks, check_report, failing_rows
 from starmill.runs.log import log_run
 from starmill.settings import CATEGORIES
 from starmill.storage.warehouse import Warehouse
@@ -40,20 +39,32 @@ def check_results(report: DataFrame) -> DataFrame:
 
 def run_warehouse(
     warehouse: Warehouse,
-    landed: DataFrame,
+    downloads: DataFrame,
     run_time: datetime,
     key: Sequence[str] = USER_KEY,
     options: BuildOptions = BuildOptions(),
     run_id: str | None = None,
 ) -> Run:
-    """Load the new files among the ``landed`` downloads, build the models, check them and log it.
+    """Load the new files among landed, fingerprinted ``downloads``, build the models, check them and log it.
 
     Failing checks and rejected files never stop the run. After a stop, run it again.
     """
-    load = ingest(warehouse, fingerprinted(warehouse, landed), run_time, key)
+    load = ingest(warehouse, downloads, run_time, key)
     build = build_models(warehouse, run_time, options, CATEGORIES)
-    modelled = warehouse.raw.read().where(F.col("category").isin(*CATEGORIES))
-    report = run_checks(warehouse, modelled, build, run_time)
+    report = run_checks(warehouse, warehouse.raw.read(only=CATEGORIES), build, run_time)
     arguments = {"job": "run", "key": key, **asdict(options)}
     results = build.node_results().unionByName(check_results(report))
     return Run(log_run(warehouse, run_time, arguments, results, run_id), load, build, report)
+
+
+def check_warehouse(warehouse: Warehouse, as_of: datetime) -> tuple[DataFrame, DataFrame]:
+    """Check the sources and models as they are stored, and log that; nothing is built or changed.
+
+    Returns the report and the failing rows, which are stored as ``check_report`` and ``failing_rows``.
+    A check whose model is missing is an ``error``.
+    """
+    suite, raw, models = all_checks(as_of), warehouse.raw.read(only=CATEGORIES), stored_models(warehouse)
+    report = warehouse.table("check_report", "quality").replace(check_report(suite, raw, models, if_missing="error"))
+    failing = warehouse.table("failing_rows", "quality").replace(failing_rows(suite, raw, models, report))
+    log_run(warehouse, as_of, {"job": "check"}, check_results(report))
+    return report, failing

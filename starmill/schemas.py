@@ -7,8 +7,10 @@ RAW_REVIEWS = """
     _loaded_at timestamp_ntz, _source_file string, category string
 """
 
-# The line that a raw row came from. Null for rows that were adopted instead of loaded.
-RAW_LINEAGE = "download_id bigint, line_no bigint"
+# The line and version that a raw row came from, which are null for adopted rows, and the number of
+# the commit that added it. Unlike load times, those numbers never tie and only rise.
+LOAD_NUMBER = "_load_no"
+RAW_LINEAGE = f"download_id bigint, line_no bigint, file_hash string, {LOAD_NUMBER} int"
 
 FILE_DOWNLOADS = "download_id bigint, file_name string, source_url string, download_time timestamp_ntz"
 
@@ -20,10 +22,15 @@ FILE_LEDGER = """
 """
 
 REJECTED_FILES = """
-    download_id bigint, file_name string, source_url string, bad_lines bigint, first_bad_line bigint,
-    reason string
+    download_id bigint, file_name string, source_url string, file_hash string, bad_lines bigint,
+    first_bad_line bigint, reason string
 """
 
+# The gzip files, or stretches of one, that hold a download's content in order. A null offset means a whole file.
+PARTS = "array<struct<first_line: bigint, path: string, size: bigint, offset: bigint>>"
+
+ARCHIVED_VERSIONS = f"{FILE_DOWNLOADS}, file_hash string, file_path string, parts {PARTS}"
+
 JOB_RUNS = """
     run_id string, started_at timestamp_ntz, target_name string, target_schema string,
     invocation_args string
@@ -41,6 +48,8 @@ INPUT_TABLES = {
     "raw_reviews": RAW_REVIEWS,
     "file_downloads": FILE_DOWNLOADS,
     "review_lines": REVIEW_LINES,
+    "later_downloads": FILE_DOWNLOADS,
+    "later_review_lines": REVIEW_LINES,
     "file_ledger": FILE_LEDGER,
     "job_runs": JOB_RUNS,
     "node_results": NODE_RESULTS,
@@ -48,5 +57,6 @@ INPUT_TABLES = {
 }
 
 VERSION_KEY = ("file_name", "file_hash")
+REJECTION_KEY = ("download_id", *VERSION_KEY)
 PRODUCT_KEY = ("product_id",)
 REVIEWER_KEY = ("reviewer_id", "reviewer_name")

@@ -49,8 +49,8 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
                 spark.conf.set(name, value)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent steps at once, so that one uses the executors that another leaves idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        for started in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            started.result()
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, run at once so that one uses the executors that another leaves idle."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in started]

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import shutil
 import sys
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from contextlib import contextmanager
+from itertools import accumulate, chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -28,8 +28,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 CHUNK_BYTES = 4 * 1024**2
-PART_NAME = r"/(-?\d+)-(-?\d+)\.jsonl\.gz$"
+PART_FIELDS = ["first_line", "path", "size", "offset"]
 DIGEST = "file_hash string, byte_count bigint, line_count bigint"
+EMPTY_ARCHIVE = gzip.compress(b"", mtime=0)
 BROKEN_ARCHIVE = (gzip.BadGzipFile, EOFError, zlib.error)
 
 
@@ -45,15 +46,15 @@ def write_parts(batches: Batches, folder: str) -> Batches:
 
 
 def read_parts(batches: Batches) -> Batches:
-    """Replace each row's ``path`` and ``first_line`` by the file's lines, as ``line_no`` and ``line``.
+    """Replace each row's ``PART_FIELDS`` by the part's lines, as ``line_no`` and ``line``.
 
     Where an archive breaks off, a null line follows the last readable one.
     """
     for batch in batches:
-        carried = batch.drop_columns(["path", "first_line"])
-        for index, part in enumerate(batch.select(["path", "first_line"]).to_pylist()):
+        carried = batch.drop_columns(PART_FIELDS)
+        for index, part in enumerate(batch.select(PART_FIELDS).to_pylist()):
             line_no = part["first_line"]
-            for lines in _lines(part["path"]):
+            for lines in _lines(part):
                 rows = carried.take(np.full(len(lines), index))
                 rows = rows.append_column("line_no", pa.array(line_no + np.arange(len(lines))))
                 yield rows.append_column("line", pa.array(lines, pa.binary()))
@@ -72,43 +73,52 @@ def digest_files(batches: Batches) -> Batches:
         digests = []
         for parts in batch["parts"].to_pylist():
             try:
-                digests.append(_digest(chunk for part in parts for chunk in _unpacked(part["path"])))
+                digests.append(_digest(chunk for part in parts for chunk in _unpacked(part)))
             except BROKEN_ARCHIVE:
-                digests.append(_digest(chunk for part in parts for chunk in _packed(part["path"])))
+                digests.append(_digest(chunk for part in parts for chunk in _packed(part)))
         for name in digests[0]:
             batch = batch.append_column(name, pa.array([digest[name] for digest in digests]))
         yield batch
 
 
-def join_parts(rows: Iterable) -> None:
-    """Copy each row's ``parts`` into a new file ``target``. Gzip files in a row are a gzip file."""
-    for row in rows:
-        if is_file(row["target"]):
-            continue
-        with NewFile(row["target"]) as sink:
-            for part in row["parts"]:
-                with open_file(part["path"]) as source:
-                    shutil.copyfileobj(source, sink, CHUNK_BYTES)
-            if not row["parts"]:
-                sink.write(gzip.compress(b"", mtime=0))
+def join_parts(batches: Batches) -> Batches:
+    """Copy each row's ``parts`` into one file at ``file_path``, unless it exists, and point them there.
+
+    Gzip files in a row are a gzip file, and each can still be read on its own.
+    """
+    for batch in filter(len, batches):
+        moved = []
+        for target, parts in zip(batch["file_path"].to_pylist(), batch["parts"].to_pylist(), strict=True):
+            if not is_file(target):
+                with NewFile(target) as sink:
+                    sink.writelines(chain.from_iterable(map(_packed, parts)) if parts else [EMPTY_ARCHIVE])
+            offsets = accumulate((part["size"] for part in parts), initial=0)
+            moved.append([{**part, "path": target, "offset": at} for part, at in zip(parts, offsets, strict=False)])
+        yield batch.set_column(batch.schema.get_field_index("parts"), "parts", pa.array(moved, batch["parts"].type))
+
+
+@contextmanager
+def _opened(part: dict) -> Iterator[pa.NativeFile]:
+    with open_file(part["path"]) as source:
+        yield source if part["offset"] is None else source.get_stream(part["offset"], part["size"])
 
 
-def _packed(uri: str) -> Iterator[bytes]:
-    with open_file(uri) as source:
+def _packed(part: dict) -> Iterator[bytes]:
+    with _opened(part) as source:
         while chunk := source.read(CHUNK_BYTES):
             yield chunk
 
 
-def _unpacked(uri: str) -> Iterator[bytes]:
-    """The file's content, in chunks that end where a line ends."""
-    with open_file(uri) as source, gzip.GzipFile(mode="rb", fileobj=source) as content:
+def _unpacked(part: dict) -> Iterator[bytes]:
+    """The part's content, in chunks that end where a line ends."""
+    with _opened(part) as source, gzip.GzipFile(mode="rb", fileobj=source) as content:
         while chunk := content.read(CHUNK_BYTES):
             yield chunk + content.readline()
 
 
-def _lines(uri: str) -> Iterator[list[bytes | None]]:
+def _lines(part: dict) -> Iterator[list[bytes | None]]:
     try:
-        for chunk in _unpacked(uri):
+        for chunk in _unpacked(part):
             yield chunk.removesuffix(b"\n").split(b"\n")
     except BROKEN_ARCHIVE:
         yield [None]

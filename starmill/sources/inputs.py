@@ -1,8 +1,12 @@
-"""The input tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder."""
+"""The input tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder.
+
+The root of a warehouse can be read as such a folder too, so that reports and checks run on what it holds.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmill.schemas import INPUT_TABLES
 from starmill.storage.locations import Location
@@ -17,12 +21,20 @@ ANY_AGE = {"maxFileAge": "36500d"}
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
+    stored = Table(spark, f"{input_dir}/{name}")
+    if stored.version:
+        return stored.read().select(*StructType.fromDDL(INPUT_TABLES[name]).names)
     return spark.read.schema(INPUT_TABLES[name]).parquet(f"{input_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """An input table as a stream: each of its files once, including those added later."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).options(maxBytesPerTrigger=BYTES_PER_BATCH, **ANY_AGE)
+def stream_input(spark: SparkSession, input_dir: str, name: str, all_at_once: bool = False) -> DataFrame:
+    """An input table as a stream: each of its files once, including those added later.
+
+    Files say nothing about the order of their rows. A stream that depends on it takes all that has
+    arrived ``all_at_once``, and orders and divides that itself.
+    """
+    limit = {} if all_at_once else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    reader = spark.readStream.schema(INPUT_TABLES[name]).options(**limit, **ANY_AGE)
     # The file source takes a single file only as a pattern, hence the braces.
     return reader.parquet(f"{input_dir}/{{{name}.parquet}}")
 

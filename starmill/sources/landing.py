@@ -1,9 +1,9 @@
 """Downloads as gzip JSON-lines files in a landing folder.
 
 *Landed downloads* are rows with the columns of ``file_downloads`` plus ``parts``: the files that
-hold the content, in order, each with its ``first_line``, ``path`` and packed ``size``. A file
-that was dropped into a folder is a download of one part. A download that is landed from rows is
-cut into parts, so that a very large one is packed and read by many tasks.
+hold the content, in order, each with its ``first_line``, ``path``, packed ``size`` and, in the
+archive, ``offset``. A file that was dropped into a folder is a download of one part. A download that
+is landed from rows is cut into parts, so that a very large one is packed and read by many tasks.
 """
 
 from __future__ import annotations
@@ -14,20 +14,21 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmill.functions.file_names import plain_name, versioned_path
+from starmill.functions.file_names import looks_versioned, plain_name, storable_name, versioned_name
 from starmill.functions.times import from_epoch_millis
 from starmill.operators.joins import fits_broadcast, spread_join
 from starmill.sources import gzip_tasks
-from starmill.sources.inputs import ANY_AGE
+from starmill.sources.inputs import ANY_AGE, BYTES_PER_BATCH
 from starmill.storage.locations import Location
-from starmill.storage.scratch import materialize, new_folder
+from starmill.storage.scratch import Scratch, materialize
+from starmill.storage.task_files import files_under
 
 # The most lines in one landed part, and the most lines of one download that a task is given to sort.
 LINES_PER_PART = 50_000
 MAX_LINES_TO_SORT = 1_000_000
 
-# File systems allow names of 255 bytes, of which the version prefix takes some.
-MAX_NAME_BYTES = 240
+# The longest name that file systems allow.
+MAX_NAME_BYTES = 255
 
 # Files are dealt to tasks at about this many packed bytes each. Only one task can unpack a file,
 # so the lines of a larger one are spread before they are parsed.
@@ -45,37 +46,58 @@ def list_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_downloads(spark.read.load(folder, "binaryFile", _LISTING, **_LISTING_OPTIONS))
 
 
+def skipped_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files under a folder that ``list_folder`` leaves out, relative to it.
+
+    Besides those not named ``.gz``, these are the ones that Spark takes for unfinished: whose name,
+    or that of a subfolder, starts with a dot, or with an underscore and has no ``=``.
+    """
+
+    def is_hidden(name: str) -> bool:
+        return name.startswith(".") or name.startswith("_") and "=" not in name
+
+    paths = files_under(Location(spark, folder).uri)
+    return [path for path in paths if not path.endswith(".gz") or any(map(is_hidden, path.split("/")))]
+
+
 def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Like ``list_folder``, as a stream. Each file must be moved in when complete, and under a new path."""
-    return _as_downloads(_arriving_files(spark, folder))
+    # By default Spark looks up each arriving file in a task of its own, which takes longer than loading it.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
+    options = {**_LISTING_OPTIONS, **ANY_AGE, "maxBytesPerTrigger": BYTES_PER_BATCH}
+    return _as_downloads(spark.readStream.load(folder, "binaryFile", _LISTING, **options))
 
 
-def watch_parts(downloads: DataFrame, folder: str) -> DataFrame:
-    """A stream of the files of ``write_parts`` that reach a folder, each with its download's columns.
+def with_plain_names(landed: DataFrame) -> DataFrame:
+    """Take the version prefix off the names of files that came out of an archive.
 
-    The parts of one download must be moved into the folder together.
+    A prefix counts only if the content's hash starts with it. Files without a ``file_hash`` are
+    hashed for this if their name could have one.
     """
-    files = _arriving_files(downloads.sparkSession, folder)
-    download_id, first_line = (F.regexp_extract("path", gzip_tasks.PART_NAME, group).cast("bigint") for group in (1, 2))
-    return files.select(download_id.alias("download_id"), _one_part(first_line)).join(downloads, "download_id")
+    renamed = {"file_name": plain_name(F.col("file_name"), F.col("file_hash"))}
+    if "file_hash" in landed.columns:
+        return landed.withColumns(renamed)
+    is_candidate = looks_versioned(F.col("file_name"))
+    checked = fingerprint_files(landed.where(is_candidate)).withColumns(renamed)
+    return landed.where(~is_candidate).unionByName(checked.select(*landed.columns))
 
 
-def write_parts(downloads: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """One row per part of the downloads. Computing these rows writes the parts to ``folder``."""
+def land_downloads(downloads: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
+    """The landed downloads. Computing them writes their lines to ``folder``, so store the result."""
     target = Location(downloads.sparkSession, folder)
     target.make_folder()
-    return _in_parts(_recorded_lines(downloads, lines)).mapInArrow(
+    written = _in_parts(_recorded_lines(downloads, lines)).mapInArrow(
         partial(gzip_tasks.write_parts, folder=target.uri),
         "download_id bigint, first_line bigint, path string, size bigint",
     )
+    parts = written.groupBy("download_id").agg(F.sort_array(F.collect_list(_whole_file())).alias("parts"))
+    return downloads.join(parts, "download_id", "left").withColumn("parts", F.coalesce("parts", F.array()))
 
 
-def land_downloads(downloads: DataFrame, lines: DataFrame, folder: str) -> DataFrame:
-    """The landed downloads. Computing them writes their lines to ``folder``, so store the result."""
-    listed = F.sort_array(F.collect_list(F.struct("first_line", "path", "size")))
-    parts = write_parts(downloads, lines, folder).groupBy("download_id").agg(listed.alias("parts"))
-    landed = downloads.join(parts, "download_id", "left")
-    return landed.withColumn("parts", F.coalesce("parts", F.array()))
+def packed_size() -> Column:
+    """The bytes of a landed download's parts together."""
+    return F.aggregate("parts", F.lit(0).cast("bigint"), lambda total, part: total + part["size"])
 
 
 def read_lines(landed: DataFrame) -> DataFrame:
@@ -88,7 +110,7 @@ def read_lines(landed: DataFrame) -> DataFrame:
     parts = landed.select(*carried, F.inline("parts"))
     parts, largest = _dealt_to_tasks(parts, F.col("size"))
     schema = f"{landed.select(*carried).schema.toDDL()}, line_no bigint, line binary"
-    lines = parts.drop("size").mapInArrow(gzip_tasks.read_parts, schema)
+    lines = parts.mapInArrow(gzip_tasks.read_parts, schema)
     if largest > PACKED_BYTES_PER_TASK:
         lines = lines.repartition("download_id", _block())
     return lines.withColumn("line_text", F.try_validate_utf8(F.col("line").cast("string"))).drop("line")
@@ -100,76 +122,83 @@ def fingerprint_files(landed: DataFrame) -> DataFrame:
     Nothing but the list of files is shuffled. MD5 is sequential by definition, so each download
     streams through one task.
     """
-    size = F.aggregate("parts", F.lit(0).cast("bigint"), lambda total, part: total + part["size"])
     schema = f"{landed.schema.toDDL()}, {gzip_tasks.DIGEST}"
-    dealt, _ = _dealt_to_tasks(landed, size)
+    dealt, _ = _dealt_to_tasks(landed, packed_size())
     return dealt.mapInArrow(gzip_tasks.digest_files, schema)
 
 
 def fingerprint_lines(downloads: DataFrame, lines: DataFrame) -> DataFrame:
     """The same as ``fingerprint_files`` for downloads that are held as rows.
 
-    Their lines are sorted by the task that hashes them. If a download is too long for that, all are
+    Their lines are sorted by the task that hashes them. A download that is too long for that is
     landed in the shared folder first, which sorts in parts and leaves that task only the hashing.
     """
-    if not fits_broadcast(lines) and _longest_download(lines) > MAX_LINES_TO_SORT:
-        folder = new_folder(downloads.sparkSession, "landing").uri
-        return fingerprint_files(materialize(land_downloads(downloads, lines, folder))).drop("parts")
-    ordered = _recorded_lines(downloads, lines).repartition("download_id")
-    digests = ordered.sortWithinPartitions("download_id", "line_no").mapInArrow(
-        gzip_tasks.digest_lines, f"download_id bigint, {gzip_tasks.DIGEST}"
-    )
-    return downloads.join(digests, "download_id", "left").fillna(EMPTY_DIGEST)
-
-
-def archive_path(folder: str) -> Column:
-    """Where a version is kept. Its name is escaped to stay in ``folder``, and shortened if it is overlong."""
-    escaped = F.replace(F.replace("file_name", F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
-    ending = F.right(escaped, F.lit(MAX_NAME_BYTES // 4))
-    name = F.when(F.octet_length(escaped) <= MAX_NAME_BYTES, escaped).otherwise(ending)
-    return versioned_path(folder, name, F.col("file_hash"))
+    if fits_broadcast(lines):
+        return _fingerprint_sorted(downloads, lines)
+    with Scratch(downloads.sparkSession) as scratch:
+        sizes = lines.groupBy("download_id").count().where(F.col("count") > MAX_LINES_TO_SORT)
+        long = scratch.keep(downloads.join(sizes, "download_id", "left_semi"))
+        if long.isEmpty():
+            return _fingerprint_sorted(downloads, lines)
+        landed = scratch.keep(land_downloads(long, lines, scratch.folder()))
+        hashed = materialize(fingerprint_files(landed).drop("parts"))
+    return _fingerprint_sorted(downloads.join(hashed, "download_id", "left_anti"), lines).unionByName(hashed)
+
+
+def archive_path(folder: str, is_taken: Column | bool = False) -> Column:
+    """Where a version is kept: in ``folder`` under its versioned name, exactly.
+
+    If no file can have that name, or it ``is_taken`` by another version, the name is made of the whole
+    hash and a digest of the whole file name instead.
+    """
+    name = versioned_name(F.col("file_name"), F.col("file_hash"))
+    forbidden = r"[/\x00:]" if folder.startswith("hdfs:") else r"[/\x00]"
+    unfit = name.rlike(forbidden) | (F.octet_length(name) > MAX_NAME_BYTES) | is_taken
+    substitute = F.concat_ws("-", "file_hash", storable_name(F.col("file_name")))
+    return F.concat(F.lit(f"{folder}/"), F.when(unfit, substitute).otherwise(name))
 
 
-def archive_files(versions: DataFrame, folder: str) -> None:
-    """Store fingerprinted downloads in ``folder``, each as one gzip file under its versioned name.
+def archive_files(versions: DataFrame, folder: str, is_taken: Column | bool = False) -> DataFrame:
+    """Fingerprinted downloads with their ``file_path`` in ``folder``, and their ``parts`` pointing there.
 
-    A file that already has that name is left as it is.
+    Computing the rows copies each into one gzip file at its ``archive_path``, so store the result.
     """
     spark = versions.sparkSession
     target = Location(spark, folder)
     target.make_folder()
-    copies = versions.select("parts", archive_path(target.uri).alias("target"))
-    copies.repartition(spark.sparkContext.defaultParallelism, "target").foreachPartition(gzip_tasks.join_parts)
+    placed, _ = _dealt_to_tasks(versions.withColumn("file_path", archive_path(target.uri, is_taken)), packed_size())
+    return placed.mapInArrow(gzip_tasks.join_parts, placed.schema)
 
 
-def _arriving_files(spark: SparkSession, folder: str) -> DataFrame:
-    # By default Spark looks up each arriving file in a task of its own, which takes longer than loading it.
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, 4 * spark.sparkContext.defaultParallelism)
-    return spark.readStream.load(folder, "binaryFile", _LISTING, **_LISTING_OPTIONS, **ANY_AGE)
+def lines_of(downloads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines that belong to these downloads."""
+    return spread_join(lines, downloads.select("download_id"), ["download_id"], ["line_no"], "left_semi")
+
+
+def _fingerprint_sorted(downloads: DataFrame, lines: DataFrame) -> DataFrame:
+    ordered = _recorded_lines(downloads, lines).repartition("download_id")
+    digests = ordered.sortWithinPartitions("download_id", "line_no").mapInArrow(
+        gzip_tasks.digest_lines, f"download_id bigint, {gzip_tasks.DIGEST}"
+    )
+    return downloads.join(digests, "download_id", "left").fillna(EMPTY_DIGEST)
 
 
-def _one_part(first_line: Column) -> Column:
-    return F.array(F.struct(first_line.alias("first_line"), "path", F.col("length").alias("size"))).alias("parts")
+def _whole_file() -> Column:
+    return F.struct("first_line", "path", "size", F.lit(None).cast("bigint").alias("offset"))
 
 
 def _as_downloads(files: DataFrame) -> DataFrame:
-    return files.select(
+    return files.withColumns({"first_line": F.lit(1).cast("bigint"), "size": F.col("length")}).select(
         F.xxhash64("path", "modificationTime", "length").alias("download_id"),
-        plain_name(F.substring_index("path", "/", -1)).alias("file_name"),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.col("path").alias("source_url"),
         from_epoch_millis(F.unix_millis("modificationTime")).alias("download_time"),
-        _one_part(F.lit(1).cast("bigint")),
+        F.array(_whole_file()).alias("parts"),
     )
 
 
 def _recorded_lines(downloads: DataFrame, lines: DataFrame) -> DataFrame:
-    recorded = spread_join(lines, downloads.select("download_id"), ["download_id"], ["line_no"], "left_semi")
-    return recorded.select("download_id", "line_no", F.col("line_text").cast("binary").alias("line"))
-
-
-def _longest_download(lines: DataFrame) -> int:
-    return lines.groupBy("download_id").count().agg(F.max("count")).first()[0] or 0
+    return lines_of(downloads, lines).select("download_id", "line_no", F.col("line_text").cast("binary").alias("line"))
 
 
 def _block() -> Column:

@@ -52,9 +52,13 @@ class Scratch:
     def __exit__(self, *failure: object) -> None:
         self._folder.discard()
 
+    def folder(self) -> str:
+        """The address of an unused folder."""
+        return f"{self._folder.uri}/{uuid4().hex}"
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as read back."""
-        return _write_and_read(rows, f"{self._folder.uri}/{uuid4().hex}")
+        return _write_and_read(rows, self.folder())
 
     def keep_measured(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
         """Like ``keep``, and also evaluate ``aggregates`` over the rows in the same pass."""

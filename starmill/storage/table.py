@@ -12,14 +12,15 @@ import json
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmill.functions.quoting import quote_name
+from starmill.functions.file_names import storable_name
+from starmill.functions.quoting import quote_name, quote_text
+from starmill.functions.times import epoch_micros
 from starmill.operators.joins import null_safe_join
 from starmill.operators.keyed import deduplicate
 from starmill.storage.locations import Location, OwnFolder
@@ -33,10 +34,13 @@ REWRITE_SHARE = 0.25
 MERGE_EVERY_APPENDS = 32
 SMALL_FOLDER_BYTES = 128 * 1024**2
 
+# The hidden column in which Spark gives the name of a row's file. Each write names its files differently.
+FILE_NAME = "_metadata.file_name"
+
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table: rows in ``adopted`` and ``base``, overridden by those in ``upserts``."""
+    """One state of a table: ``adopted`` and ``base`` without its ``superseded`` files, overridden by ``upserts``."""
 
     number: int = 0
     schema: str | None = None
@@ -44,8 +48,9 @@ class Commit:
     partition_by: str | None = None
     adopted: Sequence[str] = ()
     base: Sequence[str] = ()
+    superseded: Sequence[str] = ()
     upserts: Sequence[str] = ()
-    high_water_mark: str | None = None
+    high_water_mark: int | None = None
     notes: dict = field(default_factory=dict)
 
 
@@ -56,9 +61,10 @@ class Table:
     ``schema`` declares the columns, so that the table reads as empty before its first write.
     ``key`` is the unique key for upserts, in which null matches null. ``partition_by`` names a
     string column, never null, that gets one folder per value. ``mark_by`` names a time column
-    whose greatest value is kept with each commit. Keyword arguments of the writing methods are
-    stored as ``notes`` in the same commit as the rows, which is what makes restarts exact.
-    Reading a table that exists takes only its path.
+    whose greatest value is kept with each commit, and ``numbered_by`` a column that gets the number
+    of the commit that appended the row, or 0 if it was adopted. Keyword arguments of the writing
+    methods are stored as ``notes`` in the same commit as the rows, which is what makes restarts
+    exact. Reading a table that exists takes only its path.
     """
 
     spark: SparkSession
@@ -67,6 +73,7 @@ class Table:
     key: Sequence[str] = ()
     partition_by: str | None = None
     mark_by: str | None = None
+    numbered_by: str | None = None
 
     @property
     def version(self) -> int:
@@ -83,15 +90,17 @@ class Table:
         return self._head().notes
 
     @property
-    def high_water_mark(self) -> datetime | None:
-        """The greatest ``mark_by`` value written since the table was last replaced."""
-        mark = self._head().high_water_mark
-        return datetime.fromisoformat(mark) if mark else None
+    def high_water_mark(self) -> int | None:
+        """The greatest ``mark_by`` value written since the table was last replaced, in epoch microseconds."""
+        return self._head().high_water_mark
 
-    def read(self, *, adopted: bool = True) -> DataFrame:
-        """The current rows, unaffected by later commits; without the adopted ones if so asked."""
-        head = self._head()
-        return self._rows(head if adopted else replace(head, adopted=()))
+    def read(self, *, only: Sequence[str] | None = None, adopted: bool = True, version: int | None = None) -> DataFrame:
+        """The current rows or those of an earlier ``version``, unaffected by later commits.
+
+        With ``only``, just the folders of these ``partition_by`` values are read.
+        """
+        state = self._head(version)
+        return self._rows(state if adopted else replace(state, adopted=()), only)
 
     def is_empty(self) -> bool:
         """Whether the table has no rows."""
@@ -103,6 +112,10 @@ class Table:
         if not self.version:
             self._commit(replace(self._blank(), schema=self.schema or rows.schema.toNullable().toDDL()), {})
 
+    def annotate(self, **notes: object) -> None:
+        """Store notes, and change no row."""
+        self._commit(self._head(), notes)
+
     def adopt(self, parquet_path: str) -> None:
         """Make existing Parquet data the table's contents, without copying or ever changing it."""
         source = Location(self.spark, parquet_path)
@@ -116,9 +129,14 @@ class Table:
         self._commit(replace(state, base=folders), notes)
         return self._rows(replace(state, adopted=(), base=folders, upserts=()))
 
-    def append(self, rows: DataFrame, **notes: object) -> DataFrame:
-        """Add ``rows`` and return them as read back. In a keyed table their keys must be new."""
-        state, folders = self._write(self._head(), rows)
+    def append(self, rows: DataFrame, instead_of: Sequence[str] = (), **notes: object) -> DataFrame:
+        """Add ``rows`` and return them as read back. In a keyed table their keys must be new.
+
+        The files named in ``instead_of``, by their ``FILE_NAME``, leave the table in the same commit.
+        """
+        head = self._head()
+        numbers = {self.numbered_by: F.lit(head.number + 1)} if self.numbered_by else {}
+        state, folders = self._write(self._without(head, instead_of) if instead_of else head, rows.withColumns(numbers))
         self._commit(replace(state, base=[*state.base, *folders]), notes)
         if folders and (len(state.base) + 1) % MERGE_EVERY_APPENDS == 0:
             self._merge_small_folders()
@@ -166,8 +184,8 @@ class Table:
             ) WHERE _position = 1
         """
 
-    def _head(self) -> Commit:
-        number = self.version
+    def _head(self, version: int | None = None) -> Commit:
+        number = self.version if version is None else version
         return Commit(**json.loads(self._commit_file(number).read_text())) if number else self._blank()
 
     def _blank(self) -> Commit:
@@ -187,15 +205,13 @@ class Table:
         """Write a folder that no commit lists yet. An empty one is dropped again."""
         state = replace(state, schema=state.schema or rows.schema.toNullable().toDDL())
         seen = Observation()
-        mark = F.lit(state.high_water_mark).cast("timestamp_ntz")
-        mark = F.greatest(mark, F.max(self.mark_by)) if self.mark_by else mark
-        rows = rows.select(*self._fields(state).names).observe(
-            seen, F.count("*").alias("rows"), mark.cast("string").alias("mark")
-        )
+        mark = F.lit(state.high_water_mark).cast("bigint")
+        mark = F.greatest(mark, epoch_micros(F.max(self.mark_by))) if self.mark_by else mark
+        rows = rows.select(*self._fields(state).names).observe(seen, F.count("*").alias("rows"), mark.alias("mark"))
         if as_upsert:
             writer = rows.withColumn("_commit", F.lit(state.number + 1)).write
         elif state.partition_by:
-            writer = rows.withColumn("part", F.url_encode(state.partition_by)).write.partitionBy("part")
+            writer = rows.withColumn("part", storable_name(F.col(state.partition_by))).write.partitionBy("part")
         else:
             writer = rows.write
         folder = OwnFolder(self.spark, f"{self.path}/data", f"write={state.number + 1}")
@@ -206,39 +222,48 @@ class Table:
             return state, []
         return replace(state, high_water_mark=measured["mark"]), [folder.name]
 
-    def _rows(self, state: Commit) -> DataFrame:
+    def _rows(self, state: Commit, only: Sequence[str] | None = None) -> DataFrame:
         columns = self._fields(state)
         if not (state.base or state.adopted):
             return self.spark.sql(self._base_sql(state, columns.names))
-        scans = [self._base_rows(state, columns)] if state.base else []
+        scans = [self._base_rows(state, only)] if state.base else []
         if state.adopted:
-            scans.append(self.spark.read.schema(columns).parquet(*state.adopted))
+            adopted = self.spark.read.schema(columns).parquet(*state.adopted)
+            adopted = adopted if only is None else adopted.where(F.col(state.partition_by).isin(*only))
+            scans.append(adopted.withColumns({self.numbered_by: F.lit(0)} if self.numbered_by else {}))
         rows = reduce(DataFrame.union, (scan.select(*columns.names) for scan in scans))
         if state.upserts:
             overridden = self._upsert_history(state).select(*state.key)
             rows = null_safe_join(rows, overridden, state.key, "left_anti").unionByName(self._latest_upserts(state))
         return rows
 
-    def _base_rows(self, state: Commit, columns: StructType) -> DataFrame:
-        if not state.partition_by:
-            return self.spark.read.schema(columns).parquet(*self._paths(state.base))
-        reader = self.spark.read.schema(f"{state.schema}, part string").option("basePath", f"{self.path}/data")
-        # Taken from the folder name, so that filters on it skip folders. Spark stores '' there as null.
-        value = F.url_decode(F.coalesce("part", F.lit("")))
-        return reader.parquet(*self._paths(state.base)).withColumn(state.partition_by, value)
+    def _base_rows(self, state: Commit, only: Sequence[str] | None) -> DataFrame:
+        reader = self.spark.read.schema(state.schema)
+        if state.partition_by:
+            reader = reader.schema(f"{state.schema}, part string").option("basePath", f"{self.path}/data")
+        rows = reader.parquet(*self._paths(state.base)).where(self._is_current(state))
+        return rows if only is None else rows.where(F.col("part").isin(*(storable_name(F.lit(v)) for v in only)))
 
     def _base_sql(self, state: Commit, columns: Sequence[str]) -> str:
-        sources = list(state.adopted)
+        sources = [f"parquet.{quote_name(source)}" for source in state.adopted]
         if state.base:
             # Spark refuses to discover partitions below several folders, so those are named down to the leaves.
             leaves = "/part=*" if state.partition_by and len(state.base) > 1 else ""
-            sources.append(self._pattern(state.base) + leaves)
+            sources.append(f"parquet.{quote_name(self._pattern(state.base) + leaves)} WHERE {self._is_current(state)}")
         if not sources:
             fields = self._fields(state)
             nulls = (f"CAST(NULL AS {fields[name].dataType.simpleString()}) AS {quote_name(name)}" for name in columns)
             return f"SELECT {', '.join(nulls)} WHERE false"
-        names = ", ".join(map(quote_name, columns))
-        return " UNION ALL ".join(f"SELECT {names} FROM parquet.{quote_name(source)}" for source in sources)
+        return " UNION ALL ".join(f"SELECT {', '.join(map(quote_name, columns))} FROM {source}" for source in sources)
+
+    def _without(self, state: Commit, files: Sequence[str]) -> Commit:
+        gone = {*state.superseded, *files}
+        names = {folder: set(Location(self.spark, *self._paths([folder])).names()) for folder in state.base}
+        base = [folder for folder in state.base if names[folder] - gone]
+        return replace(state, base=base, superseded=sorted(name for folder in base for name in names[folder] & gone))
+
+    def _is_current(self, state: Commit) -> str:
+        return f"{FILE_NAME} NOT IN ({', '.join(map(quote_text, state.superseded))})" if state.superseded else "true"
 
     def _upsert_history(self, state: Commit) -> DataFrame:
         return self.spark.read.schema(f"{state.schema}, _commit int").parquet(*self._paths(state.upserts))

@@ -7,7 +7,7 @@ import sys
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark import cloudpickle
 
 # Tasks carry this code with them, so executors need not have the package installed.
@@ -37,6 +37,13 @@ def is_file(uri: str) -> bool:
     return system.get_file_info(path).is_file
 
 
+def files_under(uri: str) -> list[str]:
+    """The paths, relative to the folder, of all files in it and below it. Spark's own listing hides some."""
+    system, path = _resolve(uri)
+    entries = system.get_file_info(FileSelector(path, recursive=True))
+    return sorted(entry.path.removeprefix(path).lstrip("/") for entry in entries if entry.is_file)
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """The file's bytes as they are stored, to be read in order or at any offset."""
     system, path = _resolve(uri)

@@ -36,11 +36,13 @@ class Warehouse:
         self.root = (Location(spark, root) if root else new_folder(spark, "warehouse")).uri
         self.target = target
         raw_schema = f"{schemas.RAW_REVIEWS}, {schemas.RAW_LINEAGE}"
-        self.raw = self.table("raw_reviews", schema=raw_schema, partition_by="category", mark_by="_loaded_at")
-        self.fingerprints = self.table("fingerprints")
+        self.raw = self.table(
+            "raw_reviews", schema=raw_schema, partition_by="category", numbered_by=schemas.LOAD_NUMBER
+        )
         self.ledger = self.table("file_ledger", schema=schemas.FILE_LEDGER, key=schemas.VERSION_KEY)
-        self.rejected_files = self.table("rejected_files", schema=schemas.REJECTED_FILES, key=["download_id"])
+        self.rejected_files = self.table("rejected_files", schema=schemas.REJECTED_FILES, key=schemas.REJECTION_KEY)
         self.run_log = self.table("run_log", schema=schemas.RUN_LOG, key=["run_id"])
+        self.archive = self.table("archive_index", schema=schemas.ARCHIVED_VERSIONS)
         self.archive_folder = self.folder("archive")
 
     def folder(self, name: str) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.statistics import is_extreme, ratio, z_score
+from starmill.functions.times import timestamp_literal
 from starmill.operators.joins import spread_join
 from starmill.settings import ENOUGH_REVIEWS, OUTLIER_DEVIATIONS
 from starmill.storage.scratch import Scratch
@@ -15,17 +16,20 @@ from starmill.streaming.runner import for_each_batch, has_taken
 
 VOTE_COLUMNS = ("category", "review_id", "product_id", "helpful_vote", "_loaded_at")
 
-# A product's past is four exact sums, so results do not depend on where batches are cut.
-VOTE_HISTORY = "product_id string, reviews bigint, votes bigint, total decimal(38, 0), squares decimal(38, 0)"
+# A product's past is four exact sums, so results do not depend on where batches are cut. The share of
+# its last load is kept apart, as more rows with that load time may follow.
 SUMS = ("reviews", "votes", "total", "squares")
+_SUM_TYPES = "reviews bigint, votes bigint, total decimal(38, 0), squares decimal(38, 0)"
+VOTE_HISTORY = f"product_id string, {_SUM_TYPES}, last_load timestamp_ntz, last struct<{_SUM_TYPES}>"
 
 
 def alert_on_votes(reviews: DataFrame, history: Table, alerts: Table) -> DataStreamWriter:
     """Append an alert for each review that is extreme against its product's earlier loads.
 
-    Loads must arrive in order and whole; any number may share a batch. ``history`` has the schema
-    ``VOTE_HISTORY`` and is keyed by product. Alerts commit first and both commits note the batch,
-    so a restart neither loses nor repeats one.
+    Any number of loads may share a batch, and a batch may continue the last load of the one before. A
+    review from a still earlier load is held against all before its product's last. ``history`` has the
+    schema ``VOTE_HISTORY`` and is keyed by product. Alerts commit first and both commits note the
+    batch, so a restart neither loses nor repeats one.
     """
 
     def examine(batch: DataFrame, batch_id: int) -> None:
@@ -45,19 +49,28 @@ def _timeline(history: DataFrame, batch: DataFrame) -> DataFrame:
 
     The batch is reduced to one row per product and load before the window orders it.
     """
-    vote = F.col("helpful_vote").cast("bigint")
-    loads = batch.groupBy("product_id", "_loaded_at").agg(
-        F.count("*").alias("reviews"),
-        F.count(vote).alias("votes"),
-        F.sum(vote.cast("decimal(38, 0)")).alias("total"),
-        F.sum((vote * vote).cast("decimal(38, 0)")).alias("squares"),
+    vote = F.coalesce(F.col("helpful_vote").cast("bigint"), F.lit(0))
+    arrived = batch.select(
+        "product_id",
+        "_loaded_at",
+        F.lit(1).alias("reviews"),
+        F.col("helpful_vote").isNotNull().cast("int").alias("votes"),
+        vote.alias("total"),
+        (vote * vote).alias("squares"),
     )
     past = history.join(batch.select("product_id").distinct(), "product_id", "left_semi")
+    earlier = F.struct(timestamp_literal(None), *(F.col(name) - F.col("last")[name] for name in SUMS))
+    last = F.struct("last_load", *(F.col("last")[name] for name in SUMS))
+    both = F.array(*(part.cast(f"struct<_loaded_at timestamp_ntz, {_SUM_TYPES}>") for part in (earlier, last)))
+    rows = past.select("product_id", F.inline(both)).unionByName(arrived)
+    loads = rows.groupBy("product_id", "_loaded_at").agg(*(F.sum(name).alias(name) for name in SUMS))
     in_time = Window.partitionBy("product_id").orderBy(F.asc_nulls_first("_loaded_at"))
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return past.unionByName(loads, allowMissingColumns=True).select(
+    return loads.withColumn("last", F.struct(*SUMS)).select(
         "product_id",
         F.lead("_loaded_at").over(in_time).alias("next_load"),
+        F.col("_loaded_at").alias("last_load"),
+        "last",
         *(F.sum(name).over(so_far).alias(name) for name in SUMS),
     )
 

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmill.functions.times import utc_now
 from starmill.ingestion.ledger import DOWNLOAD_ORDER, record_versions
-from starmill.ingestion.loading import USER_KEY, store_files
-from starmill.sources.landing import fingerprint_lines
+from starmill.ingestion.loading import GROUP_BYTES, USER_KEY, in_groups, store_files
+from starmill.sources.landing import fingerprint_lines, land_downloads, with_plain_names
+from starmill.storage.scratch import Scratch
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
 from starmill.streaming.runner import for_each_batch
@@ -24,24 +25,45 @@ def maintain_ledger(
     """Record each new version among arriving ``downloads``, whose lines ``current_lines`` returns."""
 
     def record(batch: DataFrame, _: int) -> None:
-        # The range of ids lets Parquet skip the lines of earlier and later downloads.
-        lowest, highest = batch.agg(F.min("download_id"), F.max("download_id")).first()
-        lines = current_lines().where(F.col("download_id").between(lowest, highest))
-        record_versions(ledger, fingerprint_lines(batch, lines), store_folder)
+        record_versions(ledger, fingerprint_lines(batch, _near(batch, current_lines())), store_folder)
 
     return for_each_batch(downloads, ledger, record)
 
 
 def load_arriving_files(
-    landed: DataFrame,
+    downloads: DataFrame,
     warehouse: Warehouse,
     clock: Callable[[], datetime] = utc_now,
     key: Sequence[str] = USER_KEY,
+    current_lines: Callable[[], DataFrame] | None = None,
+    group_bytes: int = GROUP_BYTES,
 ) -> DataStreamWriter:
-    """Load a stream of ``landed`` gzip JSON-lines downloads, such as ``watch_folder`` gives.
+    """Load a stream of gzip JSON-lines files, such as ``watch_folder`` gives, in download order.
 
-    A download with a bad line is reported in the warehouse's ``rejected_files``, and the stream goes on.
+    With ``current_lines`` it is a stream of download rows, each of which is landed as a file on
+    arrival. A batch is committed in groups of about ``group_bytes``, and one that is repeated after a
+    stop goes on behind the last of them. A download with a bad line is reported in the warehouse's
+    ``rejected_files``, and the stream goes on.
     """
-    return for_each_batch(
-        landed, warehouse.raw, lambda batch, _: store_files(warehouse, batch, DOWNLOAD_ORDER, clock(), key)
-    )
+    progress = warehouse.table("stream_progress")
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        if progress.notes.get("batch_id") == batch_id:
+            batch = batch.join(progress.read(), "download_id", "left_anti")
+        with Scratch(warehouse.spark) as scratch:
+            if current_lines:
+                landed = scratch.keep(land_downloads(batch, _near(batch, current_lines()), scratch.folder()))
+            else:
+                landed = scratch.keep(with_plain_names(batch))
+            for group in in_groups(landed, DOWNLOAD_ORDER, group_bytes):
+                store_files(warehouse, group, DOWNLOAD_ORDER, clock(), key)
+                note = progress.append if progress.notes.get("batch_id") == batch_id else progress.replace
+                note(group.select("download_id"), batch_id=batch_id)
+
+    return for_each_batch(downloads, warehouse.raw, load)
+
+
+def _near(downloads: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines within the downloads' range of ids, which lets Parquet skip those of earlier and later ones."""
+    lowest, highest = downloads.agg(F.min("download_id"), F.max("download_id")).first()
+    return lines.where(F.col("download_id").between(lowest, highest))

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmill.functions.times import month_start, timestamp_literal
+from starmill.functions.times import epoch_micros, from_epoch_micros, month_start
 from starmill.models.mart_refresh import reaches
-from starmill.models.product_mart import growing_mart, headline_figures, mean_rating, monthly_totals, touched_by
+from starmill.models.product_mart import TOTALS, growing_mart, mean_rating, monthly_totals, touched_by
 from starmill.models.products import product_dimension
 from starmill.models.reviewers import reviewer_activity
 from starmill.schemas import REVIEWER_KEY
+from starmill.storage.scratch import Scratch
 from starmill.storage.table import Table
 from starmill.streaming.runner import for_each_batch, has_taken, upsert_changes
 
@@ -31,6 +32,12 @@ RECEIVED_COLUMNS = (
 )
 MART_INPUTS = (*RECEIVED_COLUMNS, "parent_asin", "review_length", "review_month", "sentiment")
 
+# What is kept of all a product's reviews so that it can be refreshed without reading them again.
+PRODUCT_TOTALS = """
+    product_id string, review_count bigint, rating_sum double, rating_count bigint,
+    total_helpful_votes bigint, last_review_date timestamp_ntz
+"""
+
 
 def maintain_products(staged: DataFrame, dimension: Table) -> DataStreamWriter:
     """Keep the product dimension current. The latest load wins, in whatever order rows arrive."""
@@ -80,21 +87,56 @@ def maintain_mart(reviews: DataFrame, mart: Table) -> DataStreamWriter:
     return for_each_batch(reviews.select(*MART_INPUTS), mart, refresh)
 
 
-def maintain_mart_by_mark(reviews: DataFrame, received: Table, mart: Table) -> DataStreamWriter:
-    """Per batch, recompute the products that it reviews at or after the mart's high-water mark.
+def maintain_mart_by_mark(reviews: DataFrame, received: Table, totals: Table, mart: Table) -> DataStreamWriter:
+    """Per month of loads, refresh the products that it reviews at or after the mart's high-water mark.
 
-    The first batch adds all its products. Every review is kept in ``received``, marked by
-    ``_loaded_at``, so a late one counts as soon as a timely one refreshes its product.
+    While the mart is empty, a month adds all its products. Every review is kept in ``received`` and
+    added to ``totals``, which has the schema ``PRODUCT_TOTALS``, so a late one counts as soon as a timely
+    one refreshes its product. A batch may hold many months or go on with the last, with the same
+    result. Loads of a month that is already over count as part of the current one.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         if not has_taken(received, batch_id):
             received.append(batch, batch_id=batch_id)
-        if has_taken(mart, batch_id):
-            return
-        timely = batch if mart.is_empty() else batch.where(reaches(mart.high_water_mark))
-        refreshed = touched_by(headline_figures(received.read()), timely)
-        month = month_start(timestamp_literal(received.high_water_mark))
-        mart.upsert(refreshed.withColumn("refreshed_month", month), batch_id=batch_id)
-
+        with Scratch(mart.spark) as scratch:
+            arrived, found = scratch.keep_measured(_totals_per_load_month(batch), months=F.collect_set("month"))
+            for month in sorted(found["months"]):
+                own, step = arrived.where(F.col("month") == month).drop("month"), [batch_id, month]
+                if totals.notes.get("step", []) < step:
+                    both = touched_by(totals.read(), own).unionByName(own).groupBy("product_id")
+                    totals.upsert(both.agg(*(TOTALS[name](name).alias(name) for name in own.columns[1:])), step=step)
+                if mart.notes.get("step", []) < step:
+                    _refresh_month(mart, totals.read(), own, step)
+
+    mart.create_like(_mart_rows(totals.read(), None))
     return for_each_batch(reviews.select(*RECEIVED_COLUMNS), mart, refresh)
+
+
+def _totals_per_load_month(reviews: DataFrame) -> DataFrame:
+    totals = reviews.groupBy("product_id", month_start(F.col("_loaded_at")).alias("month")).agg(
+        F.count("*").alias("review_count"),
+        F.sum("overall_rating").alias("rating_sum"),
+        F.count("overall_rating").alias("rating_count"),
+        F.sum("helpful_vote").alias("total_helpful_votes"),
+        F.max("review_time").alias("last_review_date"),
+    )
+    return totals.withColumn("month", epoch_micros(F.col("month")))
+
+
+def _refresh_month(mart: Table, totals: DataFrame, arrived: DataFrame, step: list[int]) -> None:
+    """The mart notes how it stood when the current month began, and all parts of that month are judged by it."""
+    began = mart.notes.get("began")
+    if not began or began["month"] < step[1]:
+        began = {"month": step[1], "mark": mart.high_water_mark, "empty": mart.is_empty()}
+        begun = arrived.limit(0)
+    else:
+        begun = touched_by(mart.read().where(F.col("refreshed_month") == from_epoch_micros(began["month"])), arrived)
+    timely = arrived if began["empty"] else arrived.where(reaches(began["mark"], "last_review_date"))
+    due = timely.select("product_id").union(begun.select("product_id"))
+    mart.upsert(_mart_rows(touched_by(totals, due), began["month"]), step=step, began=began)
+
+
+def _mart_rows(totals: DataFrame, month: int | None) -> DataFrame:
+    figures = {"avg_rating": mean_rating(), "refreshed_month": from_epoch_micros(month)}
+    return totals.withColumns(figures).drop("rating_sum", "rating_count")

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from starmill.session import temporary_settings
 from starmill.storage.table import Table
 
 # No review is ever too late to count, so there are no watermarks and state grows with the number
@@ -43,14 +44,9 @@ def has_taken(table: Table, batch_id: int) -> bool:
 
 def start(spark: SparkSession, writer: DataStreamWriter, **trigger: object) -> StreamingQuery:
     """Start the stream with a trigger such as ``processingTime="1 minute"``."""
-    unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
+    unset = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    with temporary_settings(spark, unset):
         return writer.trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:

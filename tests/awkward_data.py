@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from itertools import cycle, islice
 
 from starmill.settings import CATEGORIES
-from tests.support import raw_review
+from tests.support import raw_review, review_line
 
 PRODUCTS = ["hot"] * 14 + [None, "", "p1", "P1", "P1 ", "é", "～", "😀"] + [f"Q{n}" for n in range(20)]
 USERS = ["busy"] * 10 + ["", "u1", "U1", "U1 "] + [f"V{n}" for n in range(20)]
@@ -36,6 +36,9 @@ LOAD_TIMES = [
     datetime(2024, 6, 28, 23, 0, 0, 1),
 ]
 
+# Times of writing in the second feed, in epoch milliseconds: none, late, at the first feed's newest, and after it.
+LATER_TIMES = [None, 1700000000000, 1717200000000, 1719792000000, 1721000000000, 1721000000999]
+
 FILE_NAMES = ["Gift_Cards.jsonl.gz"] * 3 + [
     "meta_Digital_meta_Music.jsonl.gz",
     "META_x.jsonl",
@@ -45,6 +48,9 @@ FILE_NAMES = ["Gift_Cards.jsonl.gz"] * 3 + [
     "..hidden",
     "../in/a folder/007.json.gz",
     "Bücher=50%.jsonl.gz",
+    "Подарочные_карты_и_сертификаты.jsonl.gz",
+    "礼品卡" * 20 + ".jsonl.gz",
+    "n" * 241 + ".jsonl.gz",
 ]
 
 BAD_LINES = [
@@ -63,7 +69,8 @@ BAD_LINES = [
 
 def awkward_tables(seed=1):
     chance = random.Random(seed)
-    return {"raw_reviews": _raw_reviews(chance) + _vote_spikes(), **_files(chance), **_runs(chance)}
+    tables = {"raw_reviews": _raw_reviews(chance) + _vote_spikes(), **_files(chance), **_runs(chance)}
+    return tables | _later_files(chance, tables)
 
 
 def _raw_reviews(chance):
@@ -144,6 +151,20 @@ def _files(chance):
     return {"file_downloads": downloads, "review_lines": lines, "file_ledger": list(ledger.values())}
 
 
+def _later_files(chance, tables):
+    """A second feed that reuses the first's ids and times: some files as they were, some grown, some new."""
+    downloads, lines = [], []
+    for download_id, (earlier_id, name, url, fetched_at) in enumerate(chance.sample(tables["file_downloads"], 24)):
+        content = [text for source, _, text in sorted(tables["review_lines"]) if source == earlier_id]
+        for number in range(chance.choice([0, 0, 6])):
+            product, written = chance.choice([*PRODUCTS, "new", "newer"]), chance.choice(LATER_TIMES)
+            line = review_line(f"L{download_id % 9}-{number}", asin=product, timestamp=written, helpful_vote=3.0)
+            content.append(line[:-1] + chance.choice(["}", ', "rating": 1, "helpful_vote": 1e1}']))
+        downloads.append((download_id, name, url, fetched_at))
+        lines += [(download_id, line_no, text) for line_no, text in enumerate(content, start=1)]
+    return {"later_downloads": downloads, "later_review_lines": lines}
+
+
 def _runs(chance):
     statuses = [None, "success", "error", "error", "skipped", "pass", "fail", "fail", "warn", "FAIL"]
     runs = [

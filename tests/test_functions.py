@@ -55,7 +55,7 @@ def test_category_of_a_file_name(spark):
 
 def test_a_versioned_name_leads_back_to_the_plain_name(spark):
     def there_and_back(name):
-        return file_names.plain_name(file_names.versioned_name(name, F.md5(name)))
+        return file_names.plain_name(file_names.versioned_name(name, F.md5(name)), F.md5(name))
 
     names = ["", "Gift_Cards.jsonl.gz", "0123abcd_looks_versioned"]
     assert applied(spark, there_and_back, "string", names) == {name: name for name in names}
@@ -72,6 +72,19 @@ def test_epoch_milliseconds_are_cut_toward_zero(spark):
     assert applied(spark, times.from_epoch_millis, "bigint", expected) == expected
 
 
+def test_times_reach_as_far_as_a_timestamp_does(spark):
+    def there_and_back(millis):
+        return times.epoch_micros(times.from_epoch_millis(millis))
+
+    last = 9_223_372_036_854
+    expected = {1_700_000_000_000_000: 1_700_000_000_000_000_000, last * 1000 + 1000: None, -last * 1000 - 1000: None}
+    expected |= {last * 1000 + 999: last * 10**6, -last * 1000 - 999: -last * 10**6}
+    assert applied(spark, there_and_back, "bigint", expected) == expected
+    earliest, latest = (times.from_epoch_micros(seconds * 10**6) for seconds in (-last, last))
+    extremes = spark.range(1).select(times.elapsed(earliest, latest, times.SECOND), times.month_start(earliest))
+    assert tuple(extremes.first()) == (2 * last, None)
+
+
 def test_elapsed_time_counts_whole_periods_across_a_clock_change(spark):
     start = times.timestamp_literal(datetime(2024, 3, 9, 23))
     expected = {datetime(2024, 3, 11, 1): 1, datetime(2024, 3, 10, 23): 1, datetime(2024, 3, 10, 22, 59, 59, 9): 0}

@@ -15,8 +15,9 @@ from starmill.models.staging import stage
 from starmill.plans.common import loaded_before, read_staged
 from starmill.plans.incremental import product_analysis_replay
 from starmill.schemas import RAW_REVIEWS, REVIEWER_KEY
+from starmill.storage.table import FILE_NAME
 from starmill.storage.warehouse import Warehouse
-from tests.support import assert_as_stated, assert_same_rows, frame, raw_review, rows_of
+from tests.support import assert_as_stated, assert_same_rows, executed_plan, frame, raw_review, rows_of
 
 RUN_TIMES = [datetime(2023, 1, 1), datetime(2024, 3, 11), datetime(2024, 6, 1), datetime(2024, 7, 1)]
 
@@ -112,6 +113,24 @@ def test_the_refreshed_fact_equals_a_rebuild(warehouse, staged):
     assert (star.fact.version, star.products.version) == versions
 
 
+def test_tied_loads_reach_the_fact_which_is_then_read_by_a_plain_scan(spark, warehouse, as_if_large):
+    loads = [("a", "stays", "gift_cards"), ("b", "moves", "gift_cards"), ("c", "moves", "digital_music")]
+    loads += [("d", "moves", "subscription_boxes")]
+    rows = [raw_review(name, asin=product, category=category) for name, product, category in loads]
+    star = IncrementalFact(warehouse)
+    star.build(stage(frame(spark, rows[:1], RAW_REVIEWS)))
+    untouched = rows_of(star.fact.read().select(FILE_NAME))
+
+    changes = [star.refresh(stage(frame(spark, rows[:count], RAW_REVIEWS))) for count in (2, 3, 4)]
+
+    assert rows_of(changes[1].select("review_id", "change_type")) == [("b", "update"), ("c", "insert")]
+    fact = star.fact.read()
+    expected = {"a": "gift_cards", **dict.fromkeys("bcd", "digital_music")}
+    assert_same_rows(fact.select("review_id", "product_category"), expected.items())
+    assert rows_of(fact.where("product_id = 'stays'").select(FILE_NAME)) == untouched
+    assert "Exchange" not in executed_plan(fact) + executed_plan(spark.sql(star.fact.as_sql()))
+
+
 def test_a_product_that_moves_back_during_a_stop_is_refiled(spark, warehouse, stop_after):
     listed = {1: "gift_cards", 2: "digital_music", 3: "gift_cards"}
     rows = [raw_review(f"r{day}", category=listed[day], _loaded_at=datetime(2024, 1, day)) for day in listed]

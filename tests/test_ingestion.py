@@ -2,7 +2,11 @@
 
 import gzip
 import hashlib
+import os
 from datetime import datetime
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -31,8 +35,11 @@ def inbox(tmp_path):
 
 
 def ingest_folder(warehouse, folder, **options):
-    downloads = arrivals.fingerprinted(warehouse, landing.list_folder(warehouse.spark, str(folder)))
-    return loading.ingest(warehouse, downloads, NOW, **options)
+    return loading.ingest(warehouse, arrivals.from_folder(warehouse, str(folder)), NOW, **options)
+
+
+def content_hash(*lines):
+    return hashlib.md5("".join(line + "\n" for line in lines).encode()).hexdigest()
 
 
 def test_landing_in_parts_keeps_lines_numbers_and_hashes(spark, tmp_path, monkeypatch):
@@ -54,7 +61,8 @@ def test_landing_in_parts_keeps_lines_numbers_and_hashes(spark, tmp_path, monkey
     for fingerprints in [*hashed, landing.fingerprint_lines(downloads, lines)]:
         assert rows_of(fingerprints.select("download_id", "file_hash", "byte_count", "line_count")) == expected
 
-    landing.archive_files(hashed[0], str(tmp_path / "archive"))
+    copies = materialize(landing.archive_files(hashed[0], str(tmp_path / "archive")))
+    assert_same_rows(landing.read_lines(copies).select("download_id", "line_no", "line_text"), rows)
     archived = {path.name: gzip.decompress(path.read_bytes()) for path in (tmp_path / "archive").iterdir()}
     assert archived == {f"{expected[0][1][:8]}_a.gz": content, "d41d8cd9_empty.gz": b""}
 
@@ -75,6 +83,45 @@ def test_no_file_name_leads_out_of_the_archive_or_is_too_long_for_it(spark, tmp_
     assert [path.parent.name for path in tmp_path.rglob("*up.gz")] == ["archive", "archive"]
 
 
+def test_every_legal_name_is_archived_exactly_and_no_two_versions_share_a_file(spark, tmp_path):
+    legal = ["Gift%20Cards.jsonl.gz", "a" + "x" * 242 + ".gz", "b" + "x" * 242 + ".gz", "Карты: 50%.jsonl.gz"]
+    names = [*legal, "a" + "x" * 243 + ".gz", "b" + "x" * 243 + ".gz", "same.gz", "same.gz"]
+    seen = {}
+    for line in map(str, count()):
+        if (earlier := seen.setdefault(content_hash(line)[:8], line)) != line:
+            break
+    twins = earlier, line
+    tables = {
+        "file_downloads": [(number, name, "url", NOW) for number, name in enumerate(names)],
+        "review_lines": [(6, 1, twins[0]), (7, 1, twins[1])],
+    }
+    listed = jobs.file_fingerprints(spark, write_inputs(tmp_path / "input", **tables), str(tmp_path / "out"))
+    stored = {path.name: gzip.decompress(path.read_bytes()) for path in (tmp_path / "out" / "archive").iterdir()}
+    assert len(stored) == len(names) and {f"{twin}\n".encode() for twin in twins} < set(stored.values())
+    assert {row.versioned_name for row in listed.where("download_id NOT IN (4, 5)").collect()} < set(stored)
+
+
+def test_only_a_true_version_prefix_is_taken_off_and_skipped_files_are_listed(warehouse, inbox):
+    line = review_line("a")
+    skipped = [".Tools.jsonl.gz", "Toys.jsonl", "_Books.jsonl.gz", "_old/Games.jsonl.gz"]
+    for name in ["20240630_Books.jsonl.gz", f"{content_hash(line)[:8]}_Music.jsonl.gz", *skipped]:
+        write_gzip(inbox / name, [line])
+    ingest_folder(warehouse, inbox)
+    assert rows_of(warehouse.raw.read().select("category")) == [("20240630_books",), ("music",)]
+    unhashed = landing.with_plain_names(landing.list_folder(warehouse.spark, str(inbox)))
+    assert rows_of(unhashed.select("file_name")) == [("20240630_Books.jsonl.gz",), ("Music.jsonl.gz",)]
+    assert landing.skipped_files(warehouse.spark, str(inbox)) == skipped
+
+
+def test_a_time_beyond_9999_is_kept_and_one_beyond_any_timestamp_is_reported(spark, warehouse, tmp_path):
+    sent = [1_700_000_000_000_000, 2**62, None]
+    lines = [(1, number, review_line("a", timestamp=time)) for number, time in enumerate(sent)]
+    input_dir = write_inputs(tmp_path / "input", file_downloads=[(1, "A.gz", "url", NOW)], review_lines=lines)
+    reviews = jobs.read_review_files(spark, input_dir, warehouse.root)
+    assert rows_of(reviews.selectExpr("line_no", "year(review_time)")) == [(0, 55_840), (1, None), (2, None)]
+    assert rows_of(warehouse.table("unstorable_times").read()) == [(1, "A.gz", "url", 1, 2**62)]
+
+
 def test_broken_files_are_rejected_whole_and_hold_up_no_other(warehouse, inbox):
     write_gzip(inbox / "Good.jsonl.gz", [review_line("a", rating=1), review_line("a", rating=2)])
     write_gzip(inbox / "Typo.jsonl.gz", [review_line("a"), review_line("b", rating="five"), "{"])
@@ -87,7 +134,7 @@ def test_broken_files_are_rejected_whole_and_hold_up_no_other(warehouse, inbox):
 
     stored = warehouse.raw.read().select("category", "review_id", "overall_rating", "_source_file", "_loaded_at")
     assert rows_of(stored) == [("good", "a", 1.0, "Good.jsonl.gz", NOW), ("unended", "a", 5.0, "Unended.jsonl.gz", NOW)]
-    assert rows_of(warehouse.rejected_files.read().drop("download_id", "source_url")) == [
+    assert rows_of(warehouse.rejected_files.read().drop("download_id", "source_url", "file_hash")) == [
         ("Cut.jsonl.gz", 1, 1, "malformed"),
         ("Latin.jsonl.gz", 1, 1, "malformed"),
         ("Page.jsonl.gz", 1, 1, "malformed"),
@@ -110,9 +157,9 @@ def test_a_new_version_adds_only_new_keys(warehouse, inbox, key, expected):
 
     assert rows_of(warehouse.raw.read().where("overall_rating = 5").select("user_id", "asin")) == expected
     assert warehouse.raw.read().count() == warehouse.raw.read().select("review_id").distinct().count() == len(expected)
-    stamps = dict(warehouse.raw.read().where("asin = 'P1'").select("user_id", "_loaded_at").collect())
-    assert NOW == stamps["a"] < stamps["b"]
-    archived = landing.fingerprint_files(landing.list_folder(warehouse.spark, warehouse.archive_folder))
+    stamps = warehouse.raw.read().where("asin = 'P1'").select("user_id", "_loaded_at", "_load_no")
+    assert rows_of(stamps) == [("a", NOW, 1), ("b", NOW, 2)]
+    archived = arrivals.from_folder(warehouse, warehouse.archive_folder)
     recorded = warehouse.ledger.read().where("loaded_to_dw").select("file_name", "file_hash", "file_path")
     assert_same_rows(archived.select("file_name", "file_hash", "source_url"), recorded)
     assert recorded.count() == 2
@@ -123,7 +170,7 @@ def test_a_second_run_opens_no_loaded_file_and_changes_nothing(spark, warehouse,
     input_dir = write_inputs(tmp_path / "input", **tables)
     first = jobs.ingest_review_files(spark, input_dir, warehouse.root).first()
     versions = warehouse.raw.version, warehouse.ledger.version
-    (landed_file,) = (tmp_path / "warehouse" / "landing").iterdir()
+    (landed_file,) = (tmp_path / "warehouse" / "landing").rglob("*.gz")
     landed_file.write_bytes(b"would be a new, broken version if it were read again")
 
     second = jobs.ingest_review_files(spark, input_dir, warehouse.root).first()
@@ -132,7 +179,7 @@ def test_a_second_run_opens_no_loaded_file_and_changes_nothing(spark, warehouse,
     assert (warehouse.raw.version, warehouse.ledger.version) == versions
 
 
-@pytest.mark.parametrize("commits_before_stop", range(5))
+@pytest.mark.parametrize("commits_before_stop", range(6))
 def test_a_load_ends_the_same_wherever_it_was_stopped(warehouse, inbox, stop_after, commits_before_stop):
     write_gzip(inbox / "A.jsonl.gz", [review_line("a"), review_line("b")])
     write_gzip(inbox / "B.jsonl.gz", [review_line("a"), ""])
@@ -145,6 +192,53 @@ def test_a_load_ends_the_same_wherever_it_was_stopped(warehouse, inbox, stop_aft
     assert rows_of(loading.load_status(warehouse)) == [("a", 2, 2, 1, 0), ("b", 0, 0, 0, 1)]
 
 
+def test_a_recorded_version_loads_from_the_archive_after_its_file_was_overwritten(warehouse, inbox):
+    write_gzip(inbox / "A.jsonl.gz", [review_line("first")])
+    arrivals.archive_and_record(warehouse, arrivals.from_folder(warehouse, str(inbox)))
+    write_gzip(inbox / "A.jsonl.gz", [review_line("the second")])
+
+    ingest_folder(warehouse, inbox)
+
+    assert rows_of(loading.load_status(warehouse)) == [("a", 2, 2, 2, 0)]
+
+
+def test_a_backlog_commits_in_load_order_and_reads_no_finished_or_rejected_file_again(warehouse, inbox, tmp_path):
+    for day, lines in enumerate([[review_line("a", rating=1)], ["{"], [review_line("a", rating=3), review_line("b")]]):
+        write_gzip(inbox / f"day {day}" / "A.jsonl.gz", lines)
+        os.utime(inbox / f"day {day}" / "A.jsonl.gz", (day * 86_400,) * 2)
+    arrivals.archive_and_record(warehouse, arrivals.from_folder(warehouse, str(inbox)))
+    groups = loading.load_groups(warehouse, loading.pending_files(warehouse), NOW, group_bytes=1)
+    for load in (next(groups), next(groups)):
+        (done,) = load.files.collect()
+        write_gzip(Path(done.file_path.removeprefix("file:")), [review_line("read again")])
+    assert rows_of(loading.load_status(warehouse)) == [("a", 1, 1, 1, 2)]
+
+    with patch.object(loading, "parse_files", wraps=loading.parse_files) as parse:
+        rest = loading.load_pending(Warehouse(warehouse.spark, warehouse.root), NOW, group_bytes=1)
+        assert loading.load_pending(warehouse, NOW).added.isEmpty() and parse.call_count == 1
+
+    assert rest.rejected.count() == 1
+    assert rows_of(warehouse.raw.read().select("user_id", "overall_rating")) == [("a", 1.0), ("b", 5.0)]
+
+
+def test_only_pending_versions_are_landed_and_without_any_no_download_is_read(spark, warehouse, tmp_path):
+    lines = [(number, 1, review_line(f"user {number}")) for number in range(3)]
+    downloads = [(number, name, "url", NOW) for number, name in enumerate(["A.gz", "A.gz", "B.gz"])]
+    entries = [("A.gz", content_hash(lines[1][2]), None, NOW, False, None)]
+    input_dir = write_inputs(tmp_path / "input", file_downloads=downloads, review_lines=lines, file_ledger=entries)
+    landed = []
+
+    def noting_landing(wanted, *others):
+        landed.extend(rows_of(wanted.select("download_id")))
+        return landing.land_downloads(wanted, *others)
+
+    with patch.object(jobs, "land_downloads", noting_landing):
+        assert jobs.load_pending_files(spark, input_dir, warehouse.root).first().user_id == "user 1"
+    assert landed == [(1,)]
+    with patch.object(jobs, "read_downloads", side_effect=AssertionError):
+        assert jobs.load_pending_files(spark, input_dir, warehouse.root).isEmpty()
+
+
 def test_every_line_is_either_accepted_or_quarantined(spark, awkward_dir, tmp_path):
     place = ["download_id", "line_no"]
     quarantined = jobs.quarantine_bad_lines(spark, awkward_dir, str(tmp_path)).select(place)

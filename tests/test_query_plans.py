@@ -5,7 +5,14 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from starmill.models.build import build_models
 from starmill.plans import all_jobs
+from starmill.plans.common import RUN_TIME, open_warehouse
+from starmill.quality.suite import all_checks, check_report
+from tests.support import review_line, write_inputs
+
+# Before it refreshes anything, an incremental job writes the product dimension and its model in full.
+FIRST_BUILD_WRITES = 2
 
 
 @pytest.fixture
@@ -20,8 +27,8 @@ def plans_of(spark, awkward_dir, monkeypatch):
         note_plan(writer._df)
         write(writer, path)
 
-    def run(job):
-        note_plan(all_jobs()[job](spark, awkward_dir))
+    def run(job, input_dir=awkward_dir, *others):
+        note_plan(all_jobs()[job](spark, input_dir, *others))
         return plans
 
     monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
@@ -53,12 +60,46 @@ def test_filters_reach_the_scan(plans_of, job, pushed):
     assert pushed in scan
 
 
-@pytest.mark.parametrize(("job", "first_writes"), [("product_analysis_late_safe", 1), ("fact_reviews_incremental", 2)])
-def test_a_refresh_by_load_time_scans_only_new_loads(plans_of, job, first_writes):
-    scans = review_scans("\n\n".join(plans_of(job)[first_writes:]))
+@pytest.mark.parametrize("job", ["product_analysis_late_safe", "fact_reviews_incremental"])
+def test_a_refresh_by_load_time_scans_only_new_loads(plans_of, job):
+    scans = review_scans("\n\n".join(plans_of(job)[FIRST_BUILD_WRITES:]))
     assert scans and all("GreaterThan(_loaded_at" in scan for scan in scans)
 
 
+def test_a_refresh_from_the_newest_reviews_scans_only_recent_ones(plans_of, as_if_large):
+    scans = review_scans("\n\n".join(plans_of("product_analysis_incremental")[FIRST_BUILD_WRITES:]))
+    assert scans and all(re.search(r"GreaterThan\(_loaded_at|GreaterThanOrEqual\(review_time", scan) for scan in scans)
+
+
+def test_a_recompute_thins_the_reviews_before_it_aggregates_them(plans_of, as_if_large):
+    *_, refresh, _ = plans_of("product_analysis_recompute")
+    assert re.search(r"HashAggregate \(\d+\)\n[ :+-]+Project \(\d+\)\n[ :+-]+BroadcastHashJoin LeftSemi", refresh)
+    assert "bit_or" in refresh and "<=>" not in refresh
+
+
+def test_a_load_reads_the_stored_keys_of_its_own_categories_and_thins_them(spark, plans_of, as_if_large, tmp_path):
+    for name in ("Gift_Cards", "Books"):
+        tables = {"file_downloads": [(1, f"{name}.gz", "url", RUN_TIME)], "review_lines": [(1, 1, review_line("a"))]}
+        *_, load, _ = plans_of("load_by_review_key", write_inputs(tmp_path / name, **tables), str(tmp_path / "output"))
+    assert re.search(r"PartitionFilters: \[.*-books\)\]", load) and "EqualTo(category,books)" in load
+    assert "bit_or" in load
+
+
+def test_the_checks_share_their_scans(spark, awkward_dir, as_if_large):
+    warehouse = open_warehouse(spark, awkward_dir, None, "raw_reviews")
+    models, executions = build_models(warehouse, RUN_TIME).built, spark._jsparkSession.sharedState().statusStore()
+
+    def plans():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = executions.executionsList(max(0, executions.executionsCount() - 40), 40)
+        return {run.executionId(): run.physicalPlanDescription() for run in map(latest.apply, range(latest.size()))}
+
+    before = plans()
+    assert check_report(all_checks(RUN_TIME), warehouse.raw.read(), models).where("status = 'error'").isEmpty()
+    scans = re.findall(r"Location: .*", "".join(plan for run, plan in plans().items() if run not in before))
+    assert [sum(table in scan for scan in scans) for table in ("raw_reviews.parquet", "/fact_reviews/")] == [2, 5]
+
+
 @pytest.mark.parametrize(
     "job",
     ["fact_reviews", "product_analysis", "reviewer_analysis", "node_failure_history", "load_pending_files"],

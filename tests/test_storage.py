@@ -7,10 +7,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from starmill.functions.times import EPOCH, MICROSECOND
 from starmill.storage import table as table_module
 from starmill.storage.locations import Location
 from starmill.storage.scratch import Scratch, shared_folder
-from starmill.storage.table import Table
+from starmill.storage.table import FILE_NAME, Table
 from starmill.storage.warehouse import Target
 from tests.support import assert_same_rows, executed_plan, frame, rows_of
 
@@ -104,12 +105,22 @@ def test_adopted_data_is_neither_copied_nor_changed(spark, table, rows, tmp_path
 
 def test_partition_values_survive_and_prune(spark, rows, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA, partition_by="key")
-    odd = [("", 1), ("007", 2), ("a/b=c%20 +", 3), ("Bücher", 4)]
+    odd = [("", 1), ("007", 2), ("a/b=c%20 +", 3), ("Bücher", 4), ("карты" * 30, 6), ("卡" * 90, 7), ("n" * 300, 8)]
     table.append(rows(*odd))
     table.append(rows(("007", 5)))
     assert_same_rows(table.read(), [*odd, ("007", 5)])
     assert_same_rows(spark.sql(table.as_sql()), table.read())
-    assert "PartitionFilters: []" not in executed_plan(table.read().where("key = '007'"))
+    chosen = table.read(only=["007", "卡" * 90])
+    assert rows_of(chosen.select("value")) == [(2,), (5,), (7,)] and "PartitionFilters: []" not in executed_plan(chosen)
+
+
+def test_files_leave_in_the_commit_that_brings_their_successors(spark, table, rows):
+    table.append(rows(("a", 1), ("b", 1)).repartitionByRange(2, "key"))
+    for key, expected, unused in [("a", [("a", 2), ("b", 1)], 0), ("b", [("a", 2), ("b", 2)], 1)]:
+        table.append(rows((key, 2)), instead_of=table.read().where(F.col("key") == key).select(FILE_NAME).first())
+        assert rows_of(table.read()) == rows_of(spark.sql(table.as_sql())) == expected
+        assert len(table.unused_folders()) == unused
+    assert rows_of(table.read(version=1)) == [("a", 1), ("b", 1)]
 
 
 def test_the_high_water_mark_only_rises_until_the_table_is_replaced(spark, tmp_path):
@@ -119,7 +130,7 @@ def test_the_high_water_mark_only_rises_until_the_table_is_replaced(spark, tmp_p
     for write, moment in [(table.append, None), (table.append, late), (table.append, early), (table.replace, early)]:
         write(frame(spark, [(moment,)], "at timestamp_ntz"))
         marks.append(table.high_water_mark)
-    assert marks == [None, late, late, early]
+    assert marks == [None, *((moment - EPOCH) // MICROSECOND for moment in (late, late, early))]
 
 
 def test_superseded_folders_are_listed_but_left(table, rows):

@@ -2,6 +2,8 @@
 
 import os
 from datetime import datetime
+from functools import partial
+from operator import itemgetter
 
 import pytest
 
@@ -10,10 +12,9 @@ from starmill.sources import inputs
 from starmill.sources.landing import watch_folder
 from starmill.storage.warehouse import Warehouse
 from starmill.streaming import runner
-from starmill.streaming.backfill import backfill_rows, by_month
 from starmill.streaming.files import load_arriving_files
 from tests.awkward_data import awkward_tables
-from tests.support import add_rows, assert_as_stated, frame, review_line, rows_of, write_gzip, write_inputs
+from tests.support import add_rows, assert_as_stated, raw_review, review_line, rows_of, write_gzip, write_inputs
 
 
 @pytest.mark.parametrize(
@@ -41,34 +42,47 @@ def test_rows_may_arrive_in_any_order_across_a_stop(spark, tmp_path, monkeypatch
 
 
 @pytest.mark.parametrize(
-    ("job", "commits_before_stop", "options"),
+    ("job", "source", "commits_before_stop", "options"),
     [
-        ("stream_refresh_products_by_mark", 3, {}),
-        ("stream_vote_outlier_alerts", 3, {"batches": 20}),
-        ("stream_vote_outlier_alerts", 1, {"batches": 1}),
-        ("stream_file_ledger", 2, {"batches": 3}),
-        ("stream_load_new_files", 5, {"batches": 3}),
+        ("stream_refresh_products_by_mark", "raw_reviews", 2, {}),
+        ("stream_refresh_products_by_mark", "raw_reviews", 3, {}),
+        ("stream_vote_outlier_alerts", "raw_reviews", 1, {}),
+        ("stream_file_ledger", "file_downloads", 0, {}),
+        ("stream_load_new_files", "file_downloads", 3, {"group_bytes": 4000}),
     ],
 )
-def test_a_stopped_backfill_resumes(spark, awkward_dir, tmp_path, stop_after, job, commits_before_stop, options):
-    run = all_jobs()[job]
+def test_ordered_input_may_be_cut_anywhere_across_a_stop(
+    spark, tmp_path, stop_after, job, source, commits_before_stop, options
+):
+    tables, run = awkward_tables(), partial(all_jobs()[job], output_dir=str(tmp_path / "output"), **options)
+    # The cuts fall inside a month and between rows of one time, and later files hold the earlier rows.
+    rows = sorted(tables[source], key=itemgetter("_loaded_at") if source == "raw_reviews" else itemgetter(3, 0))
+    first, second = len(rows) // 4, len(rows) * 5 // 8
+    input_dir = write_inputs(tmp_path / "input", **{**tables, source: rows[:first]})
+    run(spark, input_dir)
+    add_rows(input_dir, source, rows[second:])
+    add_rows(input_dir, source, rows[first:second])
     with stop_after(commits_before_stop):
-        run(spark, awkward_dir, str(tmp_path), **options)
+        run(spark, input_dir)
 
-    assert_as_stated(run(spark, awkward_dir, str(tmp_path), **options), job, awkward_dir)
+    assert_as_stated(run(spark, input_dir), job, input_dir)
 
 
-def test_a_backfill_delivers_whole_months_in_order(spark, tmp_path):
-    moments = [(datetime(year, month, day),) for year in (2024, 2023) for month in (10, 9) for day in (1, 30)]
-    batches = []
+def test_a_month_that_arrives_in_parts_keeps_its_mark_and_no_earlier_review_is_read(spark, tmp_path):
+    def review(product, written, loaded):
+        times = {"review_time": datetime(2024, *written), "_loaded_at": datetime(2024, *loaded)}
+        return raw_review(f"{product}{written}", asin=product, **times)
 
-    def note_batches(stream):
-        writer = stream.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
-        return writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch)))
+    run, output = all_jobs()["stream_refresh_products_by_mark"], tmp_path / "output"
+    input_dir = write_inputs(tmp_path / "input", raw_reviews=[review("a", (1, 9), (1, 9)), review("b", (2, 8), (2, 9))])
+    run(spark, input_dir, str(output))
+    for kept in output.glob("*/received_reviews/data/*/*.parquet"):
+        kept.write_bytes(b"corrupted for the test")
+    rest_of_month = [review(product, (1, day), (2, 20)) for product, day in (("a", 8), ("b", 1), ("c", 9))]
+    add_rows(input_dir, "raw_reviews", rest_of_month)
 
-    backfill_rows(frame(spark, moments, "at timestamp_ntz"), by_month("at"), str(tmp_path), note_batches)
-
-    assert batches == [sorted(moments)[start : start + 2] for start in range(0, 8, 2)]
+    mart = run(spark, input_dir, str(output)).selectExpr("product_id", "review_count", "month(refreshed_month)")
+    assert rows_of(mart) == [("a", 1, 1), ("b", 2, 2), ("c", 1, 2)]
 
 
 def test_a_running_stream_takes_files_however_long_ago_they_were_written(spark, tmp_path):

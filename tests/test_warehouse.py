@@ -10,13 +10,26 @@ from pyspark.sql import functions as F
 from starmill import cli
 from starmill.models import build as build_module
 from starmill.models.build import MODELS, BuildOptions, build_models
+from starmill.models.catalog import describe_columns
 from starmill.models.mart_refresh import Refresh
 from starmill.plans import all_jobs, runs
 from starmill.plans.common import CUTOFF, RUN_TIME, loaded_before, open_warehouse
 from starmill.quality import checks, suite
 from starmill.schemas import RAW_REVIEWS
 from starmill.storage.warehouse import Target, Warehouse
-from tests.support import add_rows, assert_as_stated, frame, raw_review, review_line, rows_of, write_gzip, write_inputs
+from tests.awkward_data import awkward_tables
+from tests.support import (
+    ARROW_TYPES,
+    add_rows,
+    assert_as_stated,
+    frame,
+    raw_review,
+    review_line,
+    rows_of,
+    stated_result,
+    write_gzip,
+    write_inputs,
+)
 
 COUNTS = ["run_status", "models_run", "models_skipped", "models_errored", "tests_run", "tests_failed"]
 
@@ -46,6 +59,96 @@ def test_an_incremental_build_publishes_the_same_models(spark, awkward_dir, tmp_
         assert_as_stated(spark.table(f"grown_{model.layer}.{name}"), name, awkward_dir)
 
 
+def test_an_incremental_build_takes_loads_whose_stamps_tie_or_go_back(spark, tmp_path):
+    rows = [raw_review("adopted", _loaded_at=RUN_TIME)]
+    warehouse = open_warehouse(spark, write_inputs(tmp_path / "first", raw_reviews=rows), None, "raw_reviews")
+    rows += [raw_review("tied", category="digital_music", _loaded_at=RUN_TIME), raw_review("earlier")]
+    for load in ([], rows[1:2], rows[2:]):
+        warehouse.raw.append(frame(spark, load, warehouse.raw.schema))
+        build = build_models(warehouse, RUN_TIME, BuildOptions(Refresh.LATE_SAFE, incremental=True))
+    all_at_once = write_inputs(tmp_path / "all", raw_reviews=rows)
+    for name in set(MODELS) - {"stg_subscription_boxes"}:
+        assert_as_stated(build.built[name], name, all_at_once)
+
+
+def test_a_second_run_follows_a_plain_first_one_and_can_be_repeated(spark, awkward_dir, tmp_path):
+    def state():
+        tables = warehouse.raw, warehouse.ledger
+        return [table.version for table in tables], rows_of(warehouse.table("product_analysis", "business").read())
+
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    runs.review_warehouse_run(spark, awkward_dir, warehouse.root)
+    later = {name: rows for name, rows in awkward_tables().items() if name.startswith("later_")}
+    only_later = write_inputs(tmp_path / "later", **later)
+    assert_as_stated(runs.warehouse_second_run(spark, only_later, warehouse.root), "warehouse_second_run", awkward_dir)
+    before = state()
+    runs.warehouse_second_run(spark, only_later, warehouse.root)
+    assert state() == before
+    assert warehouse.run_log.read().where("target_schema = 'warehouse' AND tests_run = 28").count() == 3
+
+
+def test_a_built_warehouse_is_checked_as_it_is_stored(spark, command, tmp_path, capsys):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    input_dir = write_inputs(tmp_path / "input", raw_reviews=[raw_review("a", overall_rating=7.0, _loaded_at=RUN_TIME)])
+    runs.build_warehouse_models(spark, input_dir, warehouse.root)
+    mart, products = warehouse.table("product_analysis", "business"), warehouse.table("dim_products", "core")
+    strays = mart.read().withColumn("product_id", F.lit("stray"))
+    mart.append(strays.union(strays))
+    products.replace(products.read().withColumn("product_category", F.lit("toys")))
+    for file in tmp_path.glob("warehouse/*/dim_reviewers/data/*/*.parquet"):
+        file.write_bytes(b"corrupted for the test")
+    versions = mart.version, products.version
+
+    assert command("check", "--output", warehouse.root, "--run-time", "2024-07-04", "--strict") == 1
+
+    assert "stray" in capsys.readouterr().out and (mart.version, products.version) == versions
+    assert rows_of(warehouse.table("failing_rows", "quality").read()) == [
+        ("dim_products", "accepted_values", "toys", None, 1.0),
+        ("fact_reviews", "between", "a", "P1", 7.0),
+        ("fact_reviews", "rating_range", "a", "P1", 7.0),
+        ("gift_cards", "between", "a", "P1", 7.0),
+        ("product_analysis", "relationships", "stray", None, None),
+        ("product_analysis", "relationships", "stray", None, None),
+        ("staging", "table_freshness", "stg_gift_cards", None, 72.0),
+    ]
+    errors = warehouse.table("check_report", "quality").read().where("status = 'error'")
+    assert rows_of(errors) == [("reviewer_analysis", "relationships", None, "error")]
+    assert ("error", 0, 0, 0, 27, 6) in rows_of(warehouse.run_log.read().select(COUNTS))
+    assert rows_of(all_jobs()["check_rating_range"](spark, warehouse.root)) == [("a", 7.0)]
+
+
+def test_a_check_that_raises_spoils_no_other_in_its_scan(spark):
+    broken = suite.row_check("gift_cards", "bad_cast", lambda: F.col("review_text").cast("int") > 0)
+    unfused = suite.Check("gift_cards", "bad_listing", broken.failing)
+    declared = [broken, unfused, suite.between("gift_cards", "overall_rating", 1, 4)]
+    report = suite.check_report(declared, frame(spark, [raw_review("a")], RAW_REVIEWS), {})
+    expected = [("bad_cast", None, "error"), ("bad_listing", None, "error"), ("between", 1, "fail")]
+    assert rows_of(report.drop("model")) == expected
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_the_catalog_describes_what_the_models_statements_return(spark, request, folder):
+    input_dir = request.getfixturevalue(folder)
+    catalog = {(row.model, row.column_name): row for row in runs.warehouse_catalog(spark, input_dir).collect()}
+    for name, model in MODELS.items():
+        stated = stated_result(name, input_dir)
+        for column_name, values in zip(stated.column_names, stated.columns, strict=True):
+            row = catalog.pop((name, column_name))
+            distinct = len({round(v, 6) if isinstance(v, float) else v for v in values.drop_null().to_pylist()})
+            assert (row.schema_name, ARROW_TYPES[row.data_type]) == (f"warehouse_{model.layer}", values.type)
+            assert (row.row_count, row.null_count) == (len(values), values.null_count)
+            assert abs(row.distinct_estimate - distinct) <= max(2, 0.05 * distinct)
+    assert not catalog
+
+
+def test_empty_models_keep_their_catalog_rows_and_both_zeros_are_one_value(spark, tmp_path):
+    catalog = runs.warehouse_catalog(spark, write_inputs(tmp_path))
+    counts = catalog.select("model", "row_count", "null_count", "distinct_estimate").distinct()
+    assert rows_of(counts) == [(name, 0, 0, 0) for name in sorted(MODELS)]
+    doubles = frame(spark, [(0.0,), (-0.0,), (-1e-9,), (1.0,), (None,)], "value double")
+    assert rows_of(describe_columns(doubles)) == [("value", "double", 5, 1, 2)]
+
+
 def test_a_failed_model_keeps_its_table_and_only_its_dependants_are_skipped(spark, tmp_path, monkeypatch):
     input_dir, output_dir = write_inputs(tmp_path / "input", raw_reviews=[raw_review("a")]), str(tmp_path / "output")
     runs.build_warehouse_models(spark, input_dir, output_dir)
