@@ -12,7 +12,9 @@ WITH digested AS (
 )
 SELECT page_id, payload_bytes,
        array_to_string([
-           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[((('0x' || substr(hex, i // 4 * 5 + 1, 5))::INT >> (15 - i % 4 * 5)) & 31) + 1]
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               ((('0x' || substr(hex, i // 4 * 5 + 1, 5))::INT >> (15 - i % 4 * 5)) & 31) + 1
+           ]
            FOR i IN range(32)
        ], '') AS payload_digest,
        if(page_id = original, 'response', 'revisit') AS record_type,
@@ -26,7 +28,8 @@ lines AS (SELECT doc_id, host, unnest(parts) AS line, generate_subscripts(parts,
 bare AS (SELECT *, trim(line, ' ' || chr(9) || chr(13)) AS content FROM lines),
 totals AS (SELECT host, count(*) AS pages FROM split GROUP BY host),
 verdicts AS (
-    SELECT host, content, content <> '' AND count(DISTINCT doc_id) >= 4 AND count(DISTINCT doc_id) / pages > 0.02 AS goes
+    SELECT host, content,
+           content <> '' AND count(DISTINCT doc_id) >= 4 AND count(DISTINCT doc_id) / pages > 0.02 AS goes
     FROM bare JOIN totals USING (host) GROUP BY host, content, pages
 )
 SELECT doc_id, source,
@@ -56,19 +59,28 @@ FROM split LEFT JOIN kept USING (doc_id)
 """
 
 CONTAMINATION = r"""
-WITH texts AS (SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark),
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT NULL, item_id::VARCHAR, text FROM benchmark
+),
 split AS (
     SELECT doc_id, item_id, row_number() OVER () AS text_no, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS parts
     FROM texts
 ),
-words AS (SELECT * EXCLUDE (parts), len(parts) AS n, unnest(parts) AS word, generate_subscripts(parts, 1) AS place FROM split),
+words AS (
+    SELECT * EXCLUDE (parts), len(parts) AS n, unnest(parts) AS word, generate_subscripts(parts, 1) AS place FROM split
+),
 ahead AS (
-    SELECT *, list(word) OVER (PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run FROM words
+    SELECT *, list(word) OVER (PARTITION BY text_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS run
+    FROM words
+),
+windows AS (
+    SELECT DISTINCT item_id, run, len(run) AS width FROM ahead WHERE doc_id IS NULL AND len(run) = least(n, 10)
+),
+places AS (
+    SELECT doc_id, place, run[:width] AS run FROM ahead, (SELECT DISTINCT width FROM windows) WHERE doc_id IS NOT NULL
 ),
-windows AS (SELECT DISTINCT item_id, run, len(run) AS width FROM ahead WHERE doc_id IS NULL AND len(run) = least(n, 10)),
-places AS (SELECT doc_id, place, run[:width] AS run FROM ahead, (SELECT DISTINCT width FROM windows) WHERE doc_id IS NOT NULL),
 hits AS (SELECT doc_id, item_id, unnest(range(place, place + width)) AS place FROM places JOIN windows USING (run)),
 found AS (
     SELECT doc_id, count(DISTINCT place) AS n_hit, list_sort(list(DISTINCT item_id)) AS items FROM hits GROUP BY doc_id

@@ -21,7 +21,7 @@ TABLES = {
 }
 
 # Names that the operators use inside, and that a caller's table may have too.
-HELPER_NAMES = ("row", "key", "host", "range", "place", "count", "found", "spans", "copy", "lines", "left", "_slice", "a.b")
+HELPER_NAMES = "row key host range place count found spans copy lines left signed _slice a.b".split()
 
 ODD_TEXTS = [
     None,
@@ -38,7 +38,8 @@ ODD_TEXTS = [
 ]
 
 # Fragments at whose borders a tokenizer's split pattern decides something.
-TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u205f\u3000\u0301.,'!a1Σé", "  ", "'s", "'ll", "the", "<|endoftext|>"]
+TRICKY_PARTS = [*" \n\t\r\x0b\x1c\x85\xa0   　́.,'!a1Σé"]
+TRICKY_PARTS += ["  ", "'s", "'ll", "the", "<|endoftext|>"]
 
 
 def prose(seed, words, vocabulary=400):
@@ -48,7 +49,8 @@ def prose(seed, words, vocabulary=400):
 
     def word():
         number = draw.randrange(16, 16 + vocabulary)
-        return "".join(syllables[int(digit, 16)] for digit in f"{number:x}") + draw.choice(["", "", "", "", "", ",", "."])
+        stop = draw.choice(["", "", "", "", "", ",", "."])
+        return "".join(syllables[int(digit, 16)] for digit in f"{number:x}") + stop
 
     return " ".join(word() for _ in range(words))
 

@@ -49,7 +49,8 @@ def test_equals_brute_force_on_repetitive_texts(spark, sizes):
 
 def test_matches_have_their_full_length_and_both_places(spark):
     item = [f"w{number}" for number in range(40)]
-    texts = ["x " + " ".join(item[5:30]), " ".join(item[:9]), " ".join(item[9:18]), "y z " + "-".join(item[5:30]).upper()]
+    quoted = item[5:30]
+    texts = ["x " + " ".join(quoted), " ".join(item[:9]), " ".join(item[9:18]), "y z " + "-".join(quoted).upper()]
     searched = with_benchmark_matches(texts_frame(spark, texts), frame(spark, [(7, " ".join(item))], ITEMS))
     found = [list(map(tuple, row.matches)) for row in searched.orderBy("doc_id").collect()]
     assert found == [[(1, 25, "7", 5)], [], [], [(2, 25, "7", 5)]]

@@ -59,14 +59,16 @@ def test_features_are_as_worked_by_hand_whatever_texts_are_beside():
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, sample_dir):
     scored = {row.doc_id: row for row in jobs.score_quality(spark, sample_dir).collect()}
-    assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.3) for row in scored.values())
+    assert all((row.held_out, row.predicted) == (is_held_out(row.doc_id), row.score >= 0.3) for row in scored.values())
     held_out = [row for row in read_rows(sample_dir, "labels") if is_held_out(row["doc_id"])]
     for label, least in ((1, 0.97), (0, 0.8)):
-        assert np.mean([scored[row["doc_id"]].predicted == label for row in held_out if row["quality"] == label]) >= least
+        right = [scored[row["doc_id"]].predicted == label for row in held_out if row["quality"] == label]
+        assert np.mean(right) >= least
 
 
 def test_held_out_labels_and_other_columns_do_not_reach_a_score(spark, sample_dir, tmp_path):
-    labels = [{**row, "quality": row["quality"] ^ is_held_out(row["doc_id"])} for row in read_rows(sample_dir, "labels")]
+    given = read_rows(sample_dir, "labels")
+    labels = [{**row, "quality": row["quality"] ^ is_held_out(row["doc_id"])} for row in given]
     documents = [{**row, "lang": None, "source": "other"} for row in read_rows(sample_dir, "documents")]
     altered = write_corpus(tmp_path, documents=documents[::-1], labels=labels)
     assert rows_of(jobs.score_quality(spark, altered)) == rows_of(jobs.score_quality(spark, sample_dir))
@@ -76,7 +78,8 @@ def test_odd_rows_are_fitted_scored_and_filtered(spark):
     rows = [(number, prose(number, 80) if number % 2 else "BUY!! " * (number + 5)) for number in range(80)]
     odd = [*enumerate(ODD_TEXTS, 100), rows[1], (None, prose(1, 900_000))]
     documents = with_clashing_columns(frame(spark, rows + odd, TEXTS), "label", "measures", "quality")
-    labels = [(number, number % 2) for number in range(80)] + [(1, 1), (3, 0), (None, 1), (100, None), (101, 7), (999, 0)]
+    labels = [(number, number % 2) for number in range(80)]
+    labels += [(1, 1), (3, 0), (None, 1), (100, None), (101, 7), (999, 0)]
     model = fit_quality_model(documents, frame(spark, labels, LABELS))
     scores = dict(documents.select("doc_id", quality_score("text", model)).collect())
     assert all(0 <= score <= 1 for score in scores.values()) and scores[100] == scores[101]

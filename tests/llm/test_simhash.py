@@ -64,7 +64,8 @@ def test_no_link_is_lost_in_crowded_buckets_or_long_chains(spark, as_if_large, r
         values.add(step)
     values |= {sum(1 << bit for bit in draw.sample(range(40, 64), draw.randrange(7))) for _ in range(500)}
     values = [value - 2**63 for value in values]
-    linked = link_fingerprints(frame(spark, [(value,) for value in values * 2], "fingerprint bigint"), radius, bucket_limit)
+    fingerprints = frame(spark, [(value,) for value in values * 2], "fingerprint bigint")
+    linked = link_fingerprints(fingerprints, radius, bucket_limit)
     leaders = dict(linked.collect())
     found = {frozenset(value for value in leaders if leaders[value] == leader) for leader in set(leaders.values())}
     assert found == {group for group in plain_groups(values, radius).values() if len(group) > 1}

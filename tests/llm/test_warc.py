@@ -47,7 +47,8 @@ def test_equal_payloads_revisit_the_smallest_id(spark, as_if_large, tmp_path):
 
 
 def test_payloads_below_the_limit_are_all_responses(spark, tmp_path):
-    index = archive(spark, tmp_path, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], min_revisit_bytes=3)
+    pages = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
+    index = archive(spark, tmp_path, pages, min_revisit_bytes=3)
     assert rows_of(index.where("record_type = 'revisit'").select("page_id")) == [(4,)]
 
 
@@ -77,5 +78,5 @@ def test_full_archives_are_closed_and_records_are_fetched_by_offset(spark, tmp_p
 def test_the_same_rows_in_another_order_give_the_same_files(spark, tmp_path):
     for name, pages in {"one": site(20), "other": site(20)[::-1]}.items():
         archive(spark, tmp_path / name, pages)
-    one, other = ({file.name: file.read_bytes() for file in tmp_path.glob(f"{name}/archives/*")} for name in ("one", "other"))
+    one, other = ({file.name: file.read_bytes() for file in folder.iterdir()} for folder in tmp_path.glob("*/archives"))
     assert one and one == other
