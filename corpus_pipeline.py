@@ -17,7 +17,7 @@ from starmill.llm.jobs import byte_vocabulary, quality_model
 from starmill.llm.line_dedup import drop_boilerplate_lines
 from starmill.llm.quality import drop_low_quality
 from starmill.llm.simhash import drop_near_duplicates
-from starmill.storage.scratch import materialize
+from starmill.storage.scratch import Scratch, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,8 +68,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages, and return those that are left with their token ids."""
     docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, last) = STAGES
-    with sparing_disk(spark):
-        for _, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return last(spark, docs, sf_dir)
+    *early, last_filter, encoding = (stage for _, stage in STAGES)
+    with sparing_disk(spark), Scratch(spark) as scratch:
+        for stage in early:
+            docs = scratch.keep(stage(spark, docs, sf_dir))
+        docs = materialize(last_filter(spark, docs, sf_dir))
+    return encoding(spark, docs, sf_dir)
