@@ -38,6 +38,11 @@ def row_hash() -> Column:
     return F.xxhash64(F.struct("*").cast("string"))
 
 
+def unit_interval(hashed: Column) -> Column:
+    """A 64-bit hash as a number from 0 up to 1, in the same order."""
+    return F.shiftright(hashed, 12) / 2.0**52 + 0.5
+
+
 def utf8_bytes(text: Column | str) -> Column:
     """The text in UTF-8; no bytes for null."""
     return F.coalesce(text, F.lit("")).cast("binary")

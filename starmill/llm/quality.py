@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from starmill.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from starmill.llm.arrays import list_array, map_chunks
+from starmill.llm.frames import unit_interval
 from starmill.llm.text_features import FEATURES, measure
 
 # At most this many labelled rows are fitted to. Their ids are broadcast, and their measures collected.
 TRAINING_ROWS = 100_000
+_SPARE_DRAWS = 100
 
 THRESHOLD = 0.3
 
@@ -42,7 +44,9 @@ def fit_quality_model(
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("double").alias("label"))
     known = known.where(F.col("label").isin(0, 1)).distinct().join(texts, "doc_id", "left_semi")
     draw = [F.xxhash64("doc_id"), "doc_id", "label"]
-    labelled = texts.join(F.broadcast(known.orderBy(*draw).limit(training_rows)), "doc_id")
+    # Without this, every partition would offer its own lowest draws to the one task that picks the sample.
+    within_reach = unit_interval(draw[0]) < (2 * training_rows + _SPARE_DRAWS) / max(known.count(), 1)
+    labelled = texts.join(F.broadcast(known.where(within_reach).orderBy(*draw).limit(training_rows)), "doc_id")
     measures = map_chunks("text", lambda: _measures, "array<double>").alias("measures")
     # Documents may repeat an id, so the bound is applied once more.
     sample = labelled.select("doc_id", "label", measures).orderBy(*draw, "measures").limit(training_rows).toArrow()

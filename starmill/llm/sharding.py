@@ -17,7 +17,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmill.llm.frames import sparing_disk, unwrap, wrap
+from starmill.llm.frames import sparing_disk, unit_interval, unwrap, wrap
 from starmill.session import shuffle_partitions
 from starmill.storage.scratch import Scratch, materialize
 
@@ -59,7 +59,7 @@ def _require_shards(shards: int) -> None:
 def _with_fractional_rank(rows: DataFrame, source: str, key: Sequence[str], seed: int) -> DataFrame:
     # As a struct, a null source joins like any other.
     drawn = wrap(rows, source=F.struct(source), draw=F.xxhash64(F.lit(seed), *key))
-    drawn = drawn.withColumn("range", _range_of(_unit(F.col("draw")), shuffle_partitions(rows.sparkSession)))
+    drawn = drawn.withColumn("range", _range_of(unit_interval(F.col("draw")), shuffle_partitions(rows.sparkSession)))
     whole = Window.partitionBy("source")
     before = F.sum("count").over(whole.orderBy("range")) - F.col("count")
     counts = drawn.groupBy("source", "range").count()
@@ -67,7 +67,7 @@ def _with_fractional_rank(rows: DataFrame, source: str, key: Sequence[str], seed
     shuffled = Window.partitionBy("source", "range").orderBy("draw", *(F.col("row")[name] for name in key))
     ranked = drawn.withColumn("place", F.row_number().over(shuffled) - 1).join(offsets, ["source", "range"])
     # Each source starts at its own phase. Otherwise all sources of one row would meet in one shard.
-    phase = _unit(F.xxhash64(F.lit(seed), "source"))
+    phase = unit_interval(F.xxhash64(F.lit(seed), "source"))
     fraction = (F.col("before") + F.col("place") + phase) / F.col("size")
     return ranked.select("row", "source", fraction.alias("fraction"))
 
@@ -86,10 +86,5 @@ def _cut(ranked: DataFrame, shards: int) -> DataFrame:
     return unwrap(placed, {"shard": F.col("shard").cast("int"), "slot": slot})
 
 
-def _unit(hashed: Column) -> Column:
-    """A 64-bit hash as a number from 0 up to 1, in the same order."""
-    return F.shiftright(hashed, 12) / 2.0**52 + 0.5
-
-
 def _range_of(fraction: Column, ranges: int) -> Column:
     return F.least((fraction * ranges).cast("int"), F.lit(ranges - 1))
