@@ -24,7 +24,7 @@ from starmill.operators.keyed import unseen_rows
 from starmill.operators.ordering import with_running_total
 from starmill.schemas import VERSION_KEY
 from starmill.sources.landing import packed_size
-from starmill.storage.scratch import Scratch, materialize
+from starmill.storage.scratch import Scratch, materialize, used_up
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
 
@@ -140,7 +140,8 @@ def load_pending(
     Versions that are rejected, or whose content is in neither, stay pending.
     """
     files = pending_files(warehouse, downloads)
-    added = [load.added for load in load_groups(warehouse, files, loaded_at, key, group_bytes)]
+    with used_up(warehouse.spark):
+        added = [load.added for load in load_groups(warehouse, files, loaded_at, key, group_bytes)]
     rejected = warehouse.rejected_files.read().join(files, list(VERSION_KEY), "left_semi")
     return Load(files, rejected, reduce(DataFrame.union, added) if added else warehouse.raw.read().limit(0))
 

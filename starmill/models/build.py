@@ -26,6 +26,7 @@ from starmill.schemas import LOAD_NUMBER, RAW_REVIEWS, REVIEWER_KEY
 from starmill.session import side_by_side
 from starmill.settings import CATEGORIES
 from starmill.sources.literals import literal_rows
+from starmill.storage.scratch import used_up
 from starmill.storage.table import Table
 from starmill.storage.warehouse import Warehouse
 
@@ -97,7 +98,8 @@ class Build:
         """Let ``write`` bring the model's table up to date, and publish it."""
 
         def write_and_publish() -> DataFrame:
-            write()
+            with used_up(self.warehouse.spark):
+                write()
             rows = self.stored(name).read().drop(*MODELS[name].hidden)
             self._publish(name, self.stored(name).as_sql(rows.columns))
             return rows

@@ -19,6 +19,7 @@ from starmill.operators import keyed
 from starmill.plans.common import CUTOFF, MART_FIGURES, RUN_TIME, loaded_before, read_reviews, read_staged
 from starmill.schemas import PRODUCT_KEY, REVIEWER_KEY
 from starmill.sources.inputs import read_input
+from starmill.storage.scratch import used_up
 from starmill.storage.warehouse import Warehouse
 
 
@@ -126,7 +127,8 @@ def _refreshed_mart(
 
     def run(staged: DataFrame, refreshed: bool) -> None:
         refresh_products(products, staged)
-        refresh_mart(mart, product_reviews(staged), products.read(), rule, run_time, refreshed=F.lit(refreshed))
+        with used_up(spark):
+            refresh_mart(mart, product_reviews(staged), products.read(), rule, run_time, refreshed=F.lit(refreshed))
 
     everything = read_staged(spark, input_dir)
     if not mart.version:

@@ -17,6 +17,7 @@ from starmill.quality import checks
 from starmill.session import side_by_side
 from starmill.settings import CATEGORIES, MAX_RATING, MAX_REVIEW_LENGTH, MIN_RATING
 from starmill.sources.literals import literal_rows
+from starmill.storage.scratch import used_up
 
 log = logging.getLogger(__name__)
 
@@ -231,7 +232,8 @@ def _scanned(check: Check) -> str:
 
 def _evaluate(shared: Sequence[Check], tables: Tables) -> list[dict]:
     try:
-        counts = _count(shared, tables)
+        with used_up(tables["staging"].sparkSession):
+            counts = _count(shared, tables)
     except Exception:
         if len(shared) > 1:
             return [line for check in shared for line in _evaluate([check], tables)]

@@ -14,6 +14,7 @@ from starmill.models.build import Build, BuildOptions, build_models, stored_mode
 from starmill.quality.suite import all_checks, check_report, failing_rows
 from starmill.runs.log import log_run
 from starmill.settings import CATEGORIES
+from starmill.storage.scratch import used_up
 from starmill.storage.warehouse import Warehouse
 
 
@@ -65,6 +66,7 @@ def check_warehouse(warehouse: Warehouse, as_of: datetime) -> tuple[DataFrame, D
     """
     suite, raw, models = all_checks(as_of), warehouse.raw.read(only=CATEGORIES), stored_models(warehouse)
     report = warehouse.table("check_report", "quality").replace(check_report(suite, raw, models, if_missing="error"))
-    failing = warehouse.table("failing_rows", "quality").replace(failing_rows(suite, raw, models, report))
+    with used_up(warehouse.spark):
+        failing = warehouse.table("failing_rows", "quality").replace(failing_rows(suite, raw, models, report))
     log_run(warehouse, as_of, {"job": "check"}, check_results(report))
     return report, failing

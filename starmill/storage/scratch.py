@@ -9,12 +9,17 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starmill.storage.locations import OwnFolder
 
+_consumer: ContextVar[Scratch | None] = ContextVar("consumer", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -36,8 +41,20 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and return them as read back. The files stay for later readers."""
-    return _write_and_read(rows, new_folder(rows.sparkSession, "rows").uri)
+    """Compute the rows once and return them as read back. Outside ``used_up`` the files stay for later readers."""
+    scratch = _consumer.get()
+    return scratch.keep(rows) if scratch else _write_and_read(rows, new_folder(rows.sparkSession, "rows").uri)
+
+
+@contextmanager
+def used_up(spark: SparkSession) -> Iterator[None]:
+    """A block that stores or collects its results, so that all it materializes on the way can go at its end."""
+    with Scratch(spark) as scratch:
+        outer = _consumer.set(scratch)
+        try:
+            yield
+        finally:
+            _consumer.reset(outer)
 
 
 class Scratch:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmill.session import temporary_settings
+from starmill.storage.scratch import used_up
 from starmill.storage.table import Table
 
 # No review is ever too late to count, so there are no watermarks and state grows with the number
@@ -27,8 +28,13 @@ def for_each_batch(stream: DataFrame, table: Table, handle: Callable[[DataFrame,
     Progress is kept in the table's folder. After a stop Spark repeats the last batch under the
     same id, so ``handle`` must be safe to repeat.
     """
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with used_up(table.spark):
+            handle(batch, batch_id)
+
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table.path}/stream")
-    return writer.foreachBatch(handle)
+    return writer.foreachBatch(handle_and_tidy)
 
 
 def upsert_changes(aggregate: DataFrame, table: Table) -> DataStreamWriter:

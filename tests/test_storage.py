@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmill.functions.times import EPOCH, MICROSECOND
 from starmill.storage import table as table_module
 from starmill.storage.locations import Location
-from starmill.storage.scratch import Scratch, shared_folder
+from starmill.storage.scratch import Scratch, materialize, shared_folder, used_up
 from starmill.storage.table import FILE_NAME, Table
 from starmill.storage.warehouse import Target
 from tests.support import assert_same_rows, executed_plan, frame, rows_of
@@ -157,6 +157,15 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, rows):
     assert set(shared.iterdir()) == before
 
 
+def test_what_a_block_uses_up_goes_at_its_end_and_nothing_else(spark, table, rows):
+    shared, earlier = Path(spark.conf.get("spark.checkpoint.dir")), materialize(rows(("a", 1)))
+    before = set(shared.iterdir())
+    with used_up(spark):
+        table.replace(materialize(earlier))
+    assert set(shared.iterdir()) == before
+    assert rows_of(table.read()) == rows_of(materialize(earlier)) == [("a", 1)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
