@@ -25,14 +25,8 @@ from starmill.operators.joins import null_safe_join
 from starmill.operators.keyed import deduplicate
 from starmill.storage.locations import Location, OwnFolder
 
-# Upserts are folded together when this many have piled up, and into the base once they weigh
-# this share of it. That keeps reads cheap without rewriting a large table for small changes.
-MAX_PENDING_UPSERTS = 16
-REWRITE_SHARE = 0.25
-
-# After every so many appends, as from a stream, the folders below this size are merged into one.
-MERGE_EVERY_APPENDS = 32
-SMALL_FOLDER_BYTES = 128 * 1024**2
+# A table is rewritten when so many upserts have piled up, and not for each of them.
+MAX_PENDING_UPSERTS = 64
 
 # The hidden column in which Spark gives the name of a row's file. Each write names its files differently.
 FILE_NAME = "_metadata.file_name"
@@ -138,8 +132,6 @@ class Table:
         numbers = {self.numbered_by: F.lit(head.number + 1)} if self.numbered_by else {}
         state, folders = self._write(self._without(head, instead_of) if instead_of else head, rows.withColumns(numbers))
         self._commit(replace(state, base=[*state.base, *folders]), notes)
-        if folders and (len(state.base) + 1) % MERGE_EVERY_APPENDS == 0:
-            self._merge_small_folders()
         return self._rows(replace(state, adopted=(), base=folders, upserts=()))
 
     def upsert(self, rows: DataFrame, **notes: object) -> DataFrame:
@@ -152,11 +144,11 @@ class Table:
         state, folders = self._write(head, rows, as_upsert=True)
         self._commit(replace(state, upserts=[*state.upserts, *folders]), notes)
         if len(head.upserts) + len(folders) >= MAX_PENDING_UPSERTS:
-            self._fold_upserts()
+            self.compact()
         return self._rows(Commit(schema=state.schema, base=folders))
 
     def compact(self) -> None:
-        """Rewrite the table as one folder."""
+        """Rewrite the table as one folder, which also merges the small files of many appends."""
         self.replace(self.read(), **self.notes)
 
     def unused_folders(self) -> list[str]:
@@ -232,10 +224,11 @@ class Table:
             adopted = adopted if only is None else adopted.where(F.col(state.partition_by).isin(*only))
             scans.append(adopted.withColumns({self.numbered_by: F.lit(0)} if self.numbered_by else {}))
         rows = reduce(DataFrame.union, (scan.select(*columns.names) for scan in scans))
-        if state.upserts:
-            overridden = self._upsert_history(state).select(*state.key)
-            rows = null_safe_join(rows, overridden, state.key, "left_anti").unionByName(self._latest_upserts(state))
-        return rows
+        if not state.upserts:
+            return rows
+        upserts = self.spark.read.schema(f"{state.schema}, _commit int").parquet(*self._paths(state.upserts))
+        latest = deduplicate(upserts, state.key, [F.desc("_commit")]) if len(state.upserts) > 1 else upserts
+        return null_safe_join(rows, upserts.select(*state.key), state.key, "left_anti").union(latest.drop("_commit"))
 
     def _base_rows(self, state: Commit, only: Sequence[str] | None) -> DataFrame:
         reader = self.spark.read.schema(state.schema)
@@ -265,31 +258,6 @@ class Table:
     def _is_current(self, state: Commit) -> str:
         return f"{FILE_NAME} NOT IN ({', '.join(map(quote_text, state.superseded))})" if state.superseded else "true"
 
-    def _upsert_history(self, state: Commit) -> DataFrame:
-        return self.spark.read.schema(f"{state.schema}, _commit int").parquet(*self._paths(state.upserts))
-
-    def _latest_upserts(self, state: Commit) -> DataFrame:
-        rows = self._upsert_history(state)
-        if len(state.upserts) > 1:
-            rows = deduplicate(rows, state.key, [F.desc("_commit")])
-        return rows.drop("_commit")
-
-    def _merge_small_folders(self) -> None:
-        head = self._head()
-        small = [folder for folder in head.base if self._size(self._paths([folder])) < SMALL_FOLDER_BYTES]
-        if len(small) >= MERGE_EVERY_APPENDS / 2:
-            state, merged = self._write(head, self._rows(replace(head, adopted=(), base=small, upserts=())))
-            self._commit(replace(state, base=[folder for folder in head.base if folder not in small] + merged), {})
-
-    def _fold_upserts(self) -> None:
-        head = self._head()
-        base_size = self._size([*head.adopted, *self._paths(head.base)])
-        if self._size(self._paths(head.upserts)) >= REWRITE_SHARE * base_size:
-            self.compact()
-        else:
-            state, folders = self._write(head, self._latest_upserts(head), as_upsert=True)
-            self._commit(replace(state, upserts=folders), {})
-
     def _fields(self, state: Commit) -> StructType:
         if state.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
@@ -301,6 +269,3 @@ class Table:
     def _pattern(self, folders: Sequence[str]) -> str:
         alternatives = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
         return f"{Location(self.spark, self.path).uri}/data/{alternatives}"
-
-    def _size(self, paths: Sequence[str]) -> int:
-        return sum(Location(self.spark, path).size() for path in paths)

@@ -54,10 +54,8 @@ def test_a_failed_write_changes_nothing(spark, table, rows, write):
     assert (rows_of(table.read()), table.notes) == ([("a", 1)], {"step": 1})
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000])
-def test_upserts_stay_right_while_they_are_folded(table, rows, monkeypatch, rewrite_share):
+def test_upserts_stay_right_while_they_are_folded(table, rows, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_PENDING_UPSERTS", 3)
-    monkeypatch.setattr(table_module, "REWRITE_SHARE", rewrite_share)
     expected = {}
     for step, keys in enumerate([["a", "b", None], ["a"], [None, "c"], ["a", "c"], ["d"], ["a", None]]):
         batch = dict.fromkeys(keys, step)
@@ -68,14 +66,14 @@ def test_upserts_stay_right_while_they_are_folded(table, rows, monkeypatch, rewr
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 3
 
 
-def test_small_appends_are_merged_beneath_pending_upserts(table, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "MERGE_EVERY_APPENDS", 3)
+def test_compacting_merges_appends_and_upserts_and_keeps_the_notes(table, rows):
     table.append(rows(("a", 1)), batch_id=0)
     table.upsert(rows(("a", 2)))
     table.append(rows(("b", 1)))
     assert rows_of(table.append(rows(("c", 1)))) == [("c", 1)]
+    table.compact()
     assert (rows_of(table.read()), table.notes) == ([("a", 2), ("b", 1), ("c", 1)], {"batch_id": 0})
-    assert len(table.unused_folders()) == 3
+    assert len(table.unused_folders()) == 4
 
 
 def test_an_upsert_writes_only_its_batch(table, rows):
