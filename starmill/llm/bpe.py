@@ -103,7 +103,9 @@ def load_vocabulary(path: str) -> Vocabulary:
 def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     """The text's token ids; none for a null or empty text.
 
-    No special token is added, but one that is spelled out in the text gets its id.
+    No special token is added, but one that is spelled out in the text gets its id. Nothing is
+    truncated, and where pairs of one rank overlap the leftmost merges. The ids depend on the text alone,
+    so repeated rows, other columns and empty tables need no care.
     """
 
     def start() -> Callable[[pa.Array], pa.Array]:

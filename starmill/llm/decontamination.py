@@ -62,6 +62,8 @@ def with_benchmark_matches(
 
     Null and empty texts have no words and match nothing, on either side. Repeated items count once,
     repeated documents each for itself, and an item without an id matches under a null ``item_id``.
+    A document larger than ``shard_bytes`` is a shard of its own. Other columns pass through whatever
+    their names; no documents give no rows, and an empty benchmark no matches.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1")

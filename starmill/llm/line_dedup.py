@@ -49,7 +49,8 @@ def drop_boilerplate_lines(
     them. A page counts once for a line, and loses all its occurrences. Blank lines always stay, and
     so does a line exactly at the ratio. Every row is a page, even if it is repeated or has no text;
     pages with a null or empty host form one site. A null text stays null and has no lines, and a
-    page that loses all its lines stays with an empty text.
+    page that loses all its lines stays with an empty text. Pages of any length are read whole, other
+    columns pass through whatever their names, and no pages give no rows.
     """
     found = boilerplate_lines(pages, host, max_ratio, min_pages, text)
     per_host = materialize(found.groupBy("host").agg(F.sort_array(F.collect_list("line_hash")).alias("boilerplate")))

@@ -55,14 +55,18 @@ def fit_quality_model(
 
 
 def quality_score(text: Column | str, model: AdditiveModel) -> Column:
-    """From 0 to 1, how likely the whole text is to have label 1. A null text is scored as an empty one."""
+    """From 0 to 1, how likely the whole text, however long, is to have label 1.
+
+    A null text is scored as an empty one, whose measures are all zero. Equal texts get equal scores,
+    whatever other rows and columns the table has.
+    """
     return map_chunks(text, lambda: partial(_scores, model), "double")
 
 
 def drop_low_quality(
     documents: DataFrame, model: AdditiveModel, threshold: float = THRESHOLD, text: str = "text"
 ) -> DataFrame:
-    """The documents, unchanged, whose score is at least ``threshold``."""
+    """The documents, unchanged, whose score is at least ``threshold``. Repeated rows stay or go together."""
     return documents.where(quality_score(text, model) >= threshold)
 
 

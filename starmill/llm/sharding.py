@@ -29,7 +29,8 @@ def assign_shards(
 
     The shards' row counts are at most one apart. The result depends on the rows' ``source`` and
     ``key`` and on the seed alone, not on partitioning. Null is a source like any other. Rows that
-    agree in source and key get neighbouring ranks, in no particular order.
+    agree in source and key get neighbouring ranks, in no particular order. All other columns, null, empty
+    and long texts included, pass through whatever their names. With too few rows, or none, some shards stay empty.
     """
     _require_shards(shards)
     with sparing_disk(rows.sparkSession):

@@ -26,7 +26,7 @@ from starmill.llm.frames import document_key, sparing_disk, unwrap, wrap
 from starmill.llm.words import BETWEEN_SPACES, HASH_SEED, split_words
 from starmill.operators.components import connected_components
 from starmill.operators.joins import spread_join
-from starmill.storage.scratch import Scratch, materialize
+from starmill.storage.scratch import Scratch, materialize, used_up
 
 SHINGLE_WORDS = 3
 RADIUS = 2
@@ -71,7 +71,8 @@ def near_duplicate_groups(
     Fingerprints that differ in at most ``radius`` bits are linked, and ``component_id`` is the
     smallest id that links lead to, the document's own included. Texts without words, null ones too,
     share the fingerprint 0. Rows without an id are linked like others; a group of only such rows has
-    a null ``component_id``.
+    a null ``component_id``. Repeated rows are each listed, texts of any length are read whole, other
+    columns are ignored, and no documents give no rows.
     """
     grouped = _grouped(documents, shingle_words, radius, doc_id, text)
     return grouped.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
@@ -126,10 +127,11 @@ def _grouped(documents: DataFrame, shingle_words: int, radius: int, doc_id: str,
     with sparing_disk(documents.sparkSession), Scratch(documents.sparkSession) as scratch:
         columns = document_key(doc_id, text).alias("key"), simhash(text, shingle_words).alias("fingerprint")
         printed = materialize(documents.select(*columns))
-        leaders = link_fingerprints(printed, radius)
         rank = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
-        led = printed.groupBy("fingerprint").agg(F.min(rank).alias("rank")).join(leaders, "fingerprint", "left")
-        led = scratch.keep(led.withColumn("leader", F.coalesce("leader", "fingerprint")))
+        ranked = printed.groupBy("fingerprint").agg(F.min(rank).alias("rank"))
+        with used_up(documents.sparkSession):
+            led = ranked.join(link_fingerprints(printed, radius), "fingerprint", "left")
+            led = scratch.keep(led.withColumn("leader", F.coalesce("leader", "fingerprint")))
         firsts = led.groupBy("leader").agg(F.min("rank")["key"].alias("first"))
         firsts = materialize(spread_join(led, firsts, ["leader"], ["fingerprint"]).select("fingerprint", "first"))
     return spread_join(printed, firsts, ["fingerprint"], ["key"])

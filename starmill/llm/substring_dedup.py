@@ -108,7 +108,8 @@ def remove_repeated_passages(
       earlier or later, shares a window; or 0. It tells copies from documents that share a phrase.
 
     Repeats within a document, or between rows of one id, remove nothing. A null text stays null and
-    has no words. A row without an id neither loses words nor takes any from others.
+    has no words. A row without an id neither loses words nor takes any from others. Texts of any length
+    are read whole, other columns pass through whatever their names, and no documents give no rows.
 
     The first level, of ``first_length`` words, is by far the largest. It is looked up in ``passes``
     slices, one after the other, which divides the room that its shuffle needs.

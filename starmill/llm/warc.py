@@ -106,7 +106,8 @@ def write_warc(
     with the smallest id is a response, and the others are revisits of it. Tied ids are decided by the
     address, null ids come last, and exact repeats of a response's row are responses too. White space
     and control characters in an address are percent-encoded. A ``captured_at`` without a time zone
-    means UTC. ``folder`` must not hold a collection yet.
+    means UTC. Pages of any length are stored whole, other columns are ignored, and no pages give no
+    archive and an empty index. ``folder`` must not hold a collection yet.
 
     The index has ``page_id``, ``url``, ``record_type``, ``archive``, and the frame's ``offset`` and ``length``.
     """
