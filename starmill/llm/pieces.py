@@ -7,7 +7,7 @@ the same result. Most pieces have been seen before, and their ids are only copie
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +38,7 @@ _KINDS = bytes(_kind(bytes([byte])) for byte in range(256))
 class PieceEncoder:
     """Encodes texts through ``encode_pieces``, which gives each piece's ids as ``TOKEN`` bytes."""
 
-    def __init__(self, encode_pieces: Callable[[Sequence[bytes]], Sequence[bytes]]) -> None:
+    def __init__(self, encode_pieces: Callable[[Sequence[bytes]], Iterable[bytes]]) -> None:
         self._encode_pieces = encode_pieces
         self._known: dict[bytes, bytes] = {}
 

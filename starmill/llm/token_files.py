@@ -8,11 +8,11 @@ task replaces it with the same. The ``manifest``, which Spark commits last, list
 from __future__ import annotations
 
 import os
-from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain, pairwise
+from itertools import batched, chain, compress, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starmill.llm.arrays import Batches, binary_array, byte_strings, chunks, flat_bytes, list_array, run_offsets
+from starmill.llm.arrays import (
+    Batches,
+    binary_array,
+    byte_strings,
+    chunks,
+    flat_bytes,
+    list_array,
+    offsets_of,
+    run_offsets,
+)
 from starmill.llm.bit_packing import BLOCK_IDS, TokenReader, TokenWriter, bits_for
 from starmill.llm.frames import sparing_disk
 from starmill.llm.pieces import TOKEN, PieceEncoder
@@ -31,8 +40,8 @@ from starmill.storage.task_files import NewFile, open_file
 
 _MANIFEST = "part int, file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
 
-# How many bytes of text go to the tokenizer, whose results are bulky, and how many ids are unpacked, at a time.
-_BYTES_AT_ONCE = 64 * 1024
+# How many words go to the tokenizer as one text, and how many ids are unpacked at a time.
+_WORDS_AT_ONCE = 256
 _IDS_AT_ONCE = 128 * 1024
 
 
@@ -118,23 +127,39 @@ def _encoder(layout: _Layout) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarr
     tokenizer = Tokenizer.from_str(layout.tokenizer_json)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return PieceEncoder(partial(_tokenize, tokenizer)) if layout.by_word else partial(_tokenize_whole, tokenizer)
+    if layout.by_word:
+        return PieceEncoder(partial(_tokenize_pieces, tokenizer))
+    return partial(_tokenize_whole, tokenizer)
 
 
-def _tokenize(tokenizer: Tokenizer, texts: Sequence[bytes]) -> list[bytes]:
-    encoded = []
-    for some in chunks([pa.array(texts, pa.large_binary())], _BYTES_AT_ONCE):
-        strings = [text.decode(errors="replace") for text in byte_strings(some)]
-        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        encoded.extend(array(TOKEN.char, encoding.ids).tobytes() for encoding in encodings)
-    return encoded
+def _tokenize(tokenizer: Tokenizer, text: str) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, TOKEN).tobytes()
 
 
 def _tokenize_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    ids, offsets = flat_bytes(pa.array(_tokenize(tokenizer, byte_strings(texts.fill_null(""))), pa.large_binary()))
+    encoded = [_tokenize(tokenizer, text.decode(errors="replace")) for text in byte_strings(texts.fill_null(""))]
+    ids, offsets = flat_bytes(pa.array(encoded, pa.large_binary()))
     return np.frombuffer(ids, TOKEN), offsets // TOKEN.itemsize
 
 
+def _tokenize_pieces(tokenizer: Tokenizer, pieces: Sequence[bytes]) -> Iterator[bytes]:
+    """A call costs the library more than a word does, so words that bring their own space go to it together."""
+    for some in batched((piece.decode(errors="replace") for piece in pieces), _WORDS_AT_ONCE):
+        is_word = [piece[0] == " " and not piece[-1].isspace() for piece in some]
+        words = _tokenize_together(tokenizer, list(compress(some, is_word)))
+        for piece, word in zip(some, is_word, strict=True):
+            yield next(words) if word else _tokenize(tokenizer, piece)
+
+
+def _tokenize_together(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+    encoding = tokenizer.encode("".join(words), add_special_tokens=False)
+    starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
+    bounds = np.searchsorted(starts, offsets_of(list(map(len, words)))) * TOKEN.itemsize
+    ids = np.array(encoding.ids, TOKEN).tobytes()
+    return (ids[start:end] for start, end in pairwise(bounds.tolist()))
+
+
 def _read_files(folder: str, as_bytes: bool, batches: Batches) -> Batches:
     for file in chain.from_iterable(batch.to_pylist() for batch in batches):
         with open_file(f"{folder}/{file['file']}") as source:
