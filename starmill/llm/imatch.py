@@ -13,6 +13,7 @@ Where a subset holds too few of a text's terms, it is widened for that text unti
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_hexdigest, xxh64_intdigest
 
 from starmill.llm.arrays import Batches, chunks, list_array, map_chunks, offsets_of, owners_of, run_offsets
-from starmill.llm.frames import row_hash, sparing_disk, unwrap, utf8_bytes, wrap
+from starmill.llm.frames import row_hash, sparing_disk, unwrap, wrap
 from starmill.llm.words import FOLDED_TERMS, hashes_of, split_words
 from starmill.operators.joins import spread_join
 from starmill.storage.scratch import Scratch, materialize
@@ -32,6 +33,7 @@ from starmill.storage.scratch import Scratch, materialize
 # A lexicon of up to so many terms is sent to the tasks, at 8 bytes a term. A larger one is joined.
 BROADCAST_TERMS = 4_000_000
 
+_PRINTS = "array<string>"
 _SEPARATOR = ":"
 _HIGHEST_DRAW = 2**32 - 1
 
@@ -66,25 +68,32 @@ def build_lexicon(
         return materialize(rated.where(F.col("idf").between(min_idf, max_idf) & (F.col("documents") >= min_documents)))
 
 
-def with_fingerprint(
+def with_fingerprints(
     documents: DataFrame,
     lexicon: DataFrame,
+    texts: Mapping[str, str] | None = None,
     subsets: Subsets = Subsets(),
-    text: str = "text",
     broadcast_terms: int = BROADCAST_TERMS,
 ) -> DataFrame:
-    """Every row with a ``fingerprint`` added or replaced: one signature per subset, joined by colons.
+    """Every row with fingerprints added or replaced: one signature per subset, joined by colons.
 
+    ``texts`` maps each new column to that of its text; by default ``fingerprint`` is made from ``text``.
     A signature is 16 hex digits over the text's distinct terms in the subset, sorted by their hashes.
     For a text with too few terms in the whole lexicon, all its terms stand in. Null texts, and others
     without terms, are all alike. Equal texts have equal fingerprints, which can be compared under one
-    lexicon and ``subsets`` only.
+    lexicon and ``subsets`` only. Texts of any length are read whole, other columns pass through
+    whatever their names, and no documents give no rows.
     """
+    texts = texts or {"fingerprint": "text"}
     terms = lexicon.select(F.xxhash64("term").alias("term"))
-    if terms.count() > broadcast_terms:
-        return _with_joined_fingerprint(documents, terms, subsets, text)
-    hashes = np.unique(terms.toArrow()["term"].to_numpy().view(np.uint64))
-    return documents.withColumn("fingerprint", map_chunks(text, lambda: partial(_sign, subsets, hashes), "string"))
+    own_texts = F.array(*(F.col("row")[name] for name in texts.values())).alias("texts")
+    if terms.count() <= broadcast_terms:
+        hashes = np.unique(terms.toArrow()["term"].to_numpy().view(np.uint64))
+        rows, signed = wrap(documents), map_chunks(own_texts, lambda: partial(_sign_lists, subsets, hashes), _PRINTS)
+    else:
+        rows = _with_known_terms(wrap(documents, spread=row_hash()), F.array_join(own_texts, " "), terms)
+        signed = map_chunks(F.struct(own_texts, "known"), lambda: partial(_sign_joined, subsets), _PRINTS)
+    return unwrap(rows.withColumn("signed", signed), {name: F.col("signed")[place] for place, name in enumerate(texts)})
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
@@ -93,17 +102,15 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.array_size(F.array_intersect(one, other)) / F.array_size(one)
 
 
-def _with_joined_fingerprint(documents: DataFrame, terms: DataFrame, subsets: Subsets, text: str) -> DataFrame:
-    """Bring to each text only its own part of the lexicon."""
-    wrapped = wrap(documents, digest=F.unhex(F.sha2(utf8_bytes(text), 256)), spread=row_hash())
-    own_text = F.col("row")[text].alias("text")
-    listed = wrapped.select("digest", map_chunks(own_text, lambda: _term_lists, "array<bigint>").alias("terms"))
-    with sparing_disk(documents.sparkSession), Scratch(documents.sparkSession) as scratch:
+def _with_known_terms(wrapped: DataFrame, text: Column, terms: DataFrame) -> DataFrame:
+    """Bring to each row, as ``known``, only the part of the lexicon that its text uses."""
+    digested = wrapped.withColumn("digest", F.unhex(F.sha2(text, 256)))
+    listed = digested.select("digest", map_chunks(text, lambda: _term_lists, "array<bigint>").alias("terms"))
+    with sparing_disk(wrapped.sparkSession), Scratch(wrapped.sparkSession) as scratch:
         used = scratch.keep(listed.dropDuplicates(["digest"])).select("digest", F.explode("terms").alias("term"))
         known = spread_join(used, terms, ["term"], ["digest"], "left_semi")
         per_text = materialize(known.groupBy("digest").agg(F.collect_list("term").alias("known")))
-    fingerprint = map_chunks(F.struct(own_text, "known"), lambda: partial(_sign_joined, subsets), "string")
-    return unwrap(spread_join(wrapped, per_text, ["digest"], ["spread"], "left"), {"fingerprint": fingerprint})
+    return spread_join(digested, per_text, ["digest"], ["spread"], "left")
 
 
 def _distinct_terms(numbers: np.ndarray, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +142,12 @@ def _term_lists(texts: pa.Array) -> pa.Array:
 
 
 def _sign_joined(subsets: Subsets, rows: pa.Array) -> pa.Array:
-    return _sign(subsets, np.unique(rows.field("known").flatten().to_numpy().view(np.uint64)), rows.field("text"))
+    lexicon = np.unique(rows.field("known").flatten().to_numpy().view(np.uint64))
+    return _sign_lists(subsets, lexicon, rows.field("texts"))
+
+
+def _sign_lists(subsets: Subsets, lexicon: np.ndarray, lists: pa.Array) -> pa.Array:
+    return list_array(_sign(subsets, lexicon, lists.flatten()), offsets_of(lists.value_lengths().to_numpy()))
 
 
 def _sign(subsets: Subsets, lexicon: np.ndarray, texts: pa.Array) -> pa.Array:
@@ -148,7 +160,8 @@ def _sign(subsets: Subsets, lexicon: np.ndarray, texts: pa.Array) -> pa.Array:
         # Multiply-shift hashing, with an odd factor for each subset, gives every term a draw of 32 bits.
         factor = xxh64_intdigest(f"{subsets.seed} {subset}".encode()) | 1
         draws = ((terms * np.uint64(factor)) >> 32).astype(np.uint32)
-        limits = np.maximum(_nth_lowest(draws, offsets, subsets.min_terms), int(subsets.thinning**subset * _HIGHEST_DRAW))
+        limit = int(subsets.thinning**subset * _HIGHEST_DRAW)
+        limits = np.maximum(_nth_lowest(draws, offsets, subsets.min_terms), limit)
         signatures.append(_signatures(*_chosen(terms, offsets, draws <= limits), factor))
     return pa.array(map(_SEPARATOR.join, zip(*signatures, strict=True)), pa.string())
 

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from xxhash import xxh64_hexdigest, xxh64_intdigest
 
-from starmill.llm.imatch import Subsets, build_lexicon, likeness, with_fingerprint
+from starmill.llm.imatch import Subsets, build_lexicon, likeness, with_fingerprints
 from tests.llm.support import ODD_TEXTS, kept_clashing_columns, prose, terms, texts_frame, with_clashing_columns
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -42,7 +42,8 @@ def test_the_lexicon_is_the_band_with_both_its_ends(spark):
 def test_a_broadcast_and_a_joined_lexicon_give_the_plain_fingerprints(spark, as_if_large, lexicon, broadcast_terms):
     texts, known = [*CORPUS, *[CORPUS[0]] * 20, prose(1, 900_000)], {row.term for row in lexicon.collect()}
     documents = with_clashing_columns(texts_frame(spark, texts), "fingerprint", "known", "digest")
-    rows = with_fingerprint(documents, lexicon, broadcast_terms=broadcast_terms).drop("text").orderBy("doc_id").collect()
+    signed = with_fingerprints(documents, lexicon, broadcast_terms=broadcast_terms)
+    rows = sorted(signed.drop("text").collect())
     assert [row.fingerprint for row in rows] == [plain_fingerprint(text, known) for text in texts]
     assert kept_clashing_columns(rows)
 
@@ -51,13 +52,14 @@ def test_likeness_ignores_order_and_terms_outside_the_band_and_falls_with_edits(
     words = CORPUS[0].split()
     edits = [" ".join([*words[count:], prose("new", count, vocabulary=3000)]) for count in (2, 15)]
     texts = [CORPUS[0], " ".join(words[:0:-1]).upper() + " unheard", *edits, CORPUS[1], None]
-    signed = rows_of(with_fingerprint(texts_frame(spark, texts), lexicon).select("doc_id", "fingerprint"))
+    signed = rows_of(with_fingerprints(texts_frame(spark, texts), lexicon).select("doc_id", "fingerprint"))
     pairs = frame(spark, [(*row, signed[0][1]) for row in signed], "doc_id bigint, one string, other string")
-    same, shuffled, close, further, unrelated, empty = (row[1] for row in rows_of(pairs.select("doc_id", likeness("one", "other"))))
+    scores = rows_of(pairs.select("doc_id", likeness("one", "other")))
+    same, shuffled, close, further, unrelated, empty = (score for _, score in scores)
     assert 1 == same == shuffled > close > further > unrelated == empty == 0
 
 
 def test_without_a_lexicon_texts_are_still_told_apart(spark):
-    signed = with_fingerprint(texts_frame(spark, ["a b", "B, a", "a c"]), build_lexicon(texts_frame(spark, [])))
+    signed = with_fingerprints(texts_frame(spark, ["a b", "B, a", "a c"]), build_lexicon(texts_frame(spark, [])))
     first, same, other = (row[2] for row in rows_of(signed))
     assert first == same != other
