@@ -20,6 +20,7 @@ from starmill.llm.additive_model import AdditiveModel
 from starmill.llm.bpe import Vocabulary, encode_and_decode, load_vocabulary
 from starmill.llm.decontamination import covered_words, with_benchmark_matches
 from starmill.llm.frames import read_table, utf8_bytes
+from starmill.llm.imatch import build_lexicon, with_fingerprints
 from starmill.llm.line_dedup import drop_boilerplate_lines
 from starmill.llm.quality import THRESHOLD, fit_quality_model, quality_score
 from starmill.llm.sharding import write_shards
@@ -92,6 +93,12 @@ def pack_token_ids(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def fingerprint_documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every document its I-Match fingerprint under the corpus's own lexicon."""
+    documents = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    return with_fingerprints(documents, build_lexicon(documents)).select("doc_id", "fingerprint")
+
+
 def group_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Give every document its SimHash, and the first document that steps of two bits or fewer lead to."""
     groups = near_duplicate_groups(read_table(spark, input_dir, "documents"))
@@ -133,6 +140,20 @@ def find_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+JOBS = (
+    score_quality,
+    strip_boilerplate,
+    group_near_duplicates,
+    cut_repeated_passages,
+    fingerprint_documents,
+    find_contamination,
+    encode_and_decode_texts,
+    pack_token_ids,
+    shard_documents,
+    archive_pages,
+)
+
+
 def quality_model(spark: SparkSession, input_dir: str) -> AdditiveModel:
     """The model fitted to the folder's documents and those of its labels that are not held out."""
     labels = read_table(spark, input_dir, "labels").where(~_held_out())

@@ -3,6 +3,7 @@
 import duckdb
 import pytest
 
+from starmill.llm import __main__ as command_line
 from starmill.llm import jobs, statements
 from tests.llm.support import ODD_TEXTS, TABLES, prose, write_corpus
 from tests.support import assert_same_rows
@@ -13,13 +14,6 @@ STATED = {
     jobs.cut_repeated_passages: statements.CUT_PASSAGES,
     jobs.find_contamination: statements.CONTAMINATION,
 }
-OTHERS = (
-    jobs.shard_documents,
-    jobs.pack_token_ids,
-    jobs.group_near_duplicates,
-    jobs.score_quality,
-    jobs.encode_and_decode_texts,
-)
 
 
 @pytest.fixture(scope="module")
@@ -46,13 +40,21 @@ def test_a_job_returns_what_its_statement_says(spark, request, job, folder):
     assert_same_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (result, expected)))
 
 
-@pytest.mark.parametrize("job", [*STATED, *OTHERS], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", jobs.JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
 
 
 def test_sharded_documents_have_their_sizes_and_checksums(spark, tmp_path):
-    folder = write_corpus(tmp_path, documents=[(1, None, None, None, None), (2, "123456789", "en", "a", 9), (3, "é", "", "a", 1)])
+    documents = [(1, None, None, None, None), (2, "123456789", "en", "a", 9), (3, "é", "", "a", 1)]
+    folder = write_corpus(tmp_path, documents=documents)
     listed = jobs.shard_documents(spark, folder).select("doc_id", "size", "text_crc32", "law", "slot", "grown_shard")
     expected = [(1, 1, 0), (2, 10, 0xCBF43926), (3, 3, 0x0E048D3E)]
     assert_same_rows(listed, [(*row, "rows", 0, None) for row in expected])
+
+
+def test_a_job_runs_from_the_command_line(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    files, listing = str(tmp_path / "files"), str(tmp_path / "listing")
+    command_line.main(["shard_documents", "--input", odd_dir, "--output", files, "--save", listing])
+    assert spark.read.parquet(files).count() == spark.read.parquet(listing).count() == 65
