@@ -11,14 +11,14 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starmill.llm.arrays import binary_array, byte_strings, flat_bytes
 
 TOKEN = np.dtype("<i4")
 
-# A task remembers at most about this many pieces, which take some 80 MB, and none of more bytes than that.
-REMEMBERED_PIECES = 500_000
-LONGEST_REMEMBERED = 64
+# A task remembers this many bytes of pieces and their ids, which is some 1.5 million words.
+REMEMBERED_BYTES = 64 * 1024**2
 
 _OTHER, _WHITE, _STOP, _VISIBLE, _ALPHANUMERIC = range(5)
 
@@ -40,27 +40,32 @@ class PieceEncoder:
 
     def __init__(self, encode_pieces: Callable[[Sequence[bytes]], Iterable[bytes]]) -> None:
         self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
+        self._known = _entries(pa.array([], pa.large_binary()), [])
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets of each text's ids. Null is empty."""
         data, offsets = flat_bytes(texts)
         bounds = _piece_bounds(data, offsets)
         pieces = binary_array(data, bounds).dictionary_encode()
-        encoded = pa.array(self._look_up(byte_strings(pieces.dictionary)), pa.large_binary())
-        ids, starts = flat_bytes(encoded.take(pieces.indices))
+        ids, starts = flat_bytes(self._look_up(pieces.dictionary).take(pieces.indices))
         return np.frombuffer(ids, TOKEN), starts[np.searchsorted(bounds, offsets)] // TOKEN.itemsize
 
-    def _look_up(self, pieces: np.ndarray) -> list[bytes]:
-        if len(self._known) > REMEMBERED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        new = [index for index, ids in enumerate(found) if ids is None]
-        for index, piece, ids in zip(new, pieces[new], self._encode_pieces(pieces[new]), strict=True):
-            found[index] = ids
-            if len(piece) <= LONGEST_REMEMBERED:
-                self._known[piece] = ids
-        return found
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of these distinct pieces."""
+        while self._known.nbytes > REMEMBERED_BYTES:
+            # Frequent pieces are met early, so it is the later half that goes.
+            self._known = self._known[: len(self._known) // 2]
+        wanted_as = pc.index_in(self._known["piece"], pieces).fill_null(-1).to_numpy()
+        entry = np.full(len(pieces), -1)
+        entry[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new = pieces.filter(entry < 0)
+        entry[entry < 0] = len(self._known) + np.arange(len(new))
+        self._known = pa.concat_batches([self._known, _entries(new, self._encode_pieces(byte_strings(new)))])
+        return self._known["ids"].take(entry)
+
+
+def _entries(pieces: pa.Array, ids: Iterable[bytes]) -> pa.RecordBatch:
+    return pa.record_batch({"piece": pieces, "ids": pa.array(ids, pa.large_binary())})
 
 
 def _piece_bounds(data: bytes, offsets: np.ndarray) -> np.ndarray:

@@ -35,11 +35,17 @@ from starmill.llm.arrays import (
 from starmill.llm.bit_packing import BLOCK_IDS, TokenReader, TokenWriter, bits_for
 from starmill.llm.frames import sparing_disk
 from starmill.llm.pieces import TOKEN, PieceEncoder
+from starmill.operators.joins import estimated_bytes
+from starmill.session import shuffle_partitions
 from starmill.storage.locations import Location
 from starmill.storage.task_files import NewFile, open_file
 
 _MANIFEST = "part int, file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
 
+# A file is made from about this much input, as Spark estimates it. The more text a task sees, the fewer
+# of its words are new to it.
+INPUT_BYTES_PER_FILE = 64 * 1024**2
+
 # How many words go to the tokenizer as one text, and how many ids are unpacked at a time.
 _WORDS_AT_ONCE = 256
 _IDS_AT_ONCE = 128 * 1024
@@ -75,7 +81,8 @@ def write_token_files(
     space, comma or full stop after it and adds no leading space.
 
     A null text is empty, and so is stored as ``end_id`` alone. Rows without an id come first, and rows
-    of one id are all written, in the order of their texts. ``folder`` must not hold a corpus yet.
+    of one id are all written, in the order of their texts. Other columns are ignored, and no documents
+    give no file and an empty manifest. ``folder`` must not hold a corpus yet.
     """
     tokenizer_json = Path(tokenizer_path).read_text(encoding="utf-8")
     highest = max(end_id, *Tokenizer.from_str(tokenizer_json).get_vocab().values())
@@ -83,7 +90,7 @@ def write_token_files(
     target.make_folder()
     layout = _Layout(target.uri, tokenizer_json, by_word, end_id, bits_for(highest + 1), block_ids)
     texts = documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    ordered = texts.repartitionByRange(_file_count(texts), "doc_id").sortWithinPartitions("doc_id", "text")
     with sparing_disk(documents.sparkSession):
         ordered.mapInArrow(partial(_write_file, layout), _MANIFEST).write.parquet(f"{target.uri}/manifest")
 
@@ -105,6 +112,13 @@ def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -
     return dealt.mapInArrow(partial(_read_files, Location(spark, folder).uri, as_bytes), schema)
 
 
+def _file_count(texts: DataFrame) -> int:
+    """At least one file per core, but no more than a shuffle has partitions, as an estimate can be far too high."""
+    spark = texts.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, estimated_bytes(texts) // INPUT_BYTES_PER_FILE)
+    return min(wanted, shuffle_partitions(spark))
+
+
 def _write_file(layout: _Layout, batches: Batches) -> Batches:
     remaining = chunks(batches)
     if (first := next(remaining, None)) is None:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starmill.llm import jobs
+from starmill.llm import jobs, pieces
 from starmill.llm.bpe import decode, encode, encode_and_decode, encode_pieces, load_vocabulary
 from starmill.llm.pieces import PieceEncoder
 from tests.llm.support import ODD_TEXTS, TRICKY_PARTS, prose, read_rows, strings, texts_frame, tokenizer_file
@@ -33,6 +33,14 @@ def test_any_texts_are_encoded_as_by_the_library(vocabulary, library, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [library.encode(text).ids for text in texts]
 
 
+@pytest.mark.parametrize("remembered_bytes", [500, 10**6])
+def test_remembered_and_forgotten_words_get_the_same_ids(vocabulary, library, monkeypatch, remembered_bytes):
+    monkeypatch.setattr(pieces, "REMEMBERED_BYTES", remembered_bytes)
+    encoder = PieceEncoder(partial(encode_pieces, vocabulary))
+    for text in (prose(seed, 40, vocabulary=60) for seed in [1, 2, 2, 3, 1]):
+        assert encoder(strings([text]))[0].tolist() == library.encode(text).ids
+
+
 def test_odd_repeated_and_very_long_texts_survive_the_round_trip(spark, vocabulary, library):
     texts = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 200_000), "a" * 100_001, " " * 50_000]
     rows = texts_frame(spark, texts).select("text", encode("text", vocabulary), encode_and_decode("text", vocabulary))
