@@ -30,7 +30,8 @@ def unwrap(wrapped: DataFrame, results: Mapping[str, Column]) -> DataFrame:
 
 def document_key(doc_id: str, text: str) -> Column:
     """A join key that tells apart rows that share an id but not a text. It matches even if both are null."""
-    return F.struct(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_hash"))
+    # Typed as Parquet returns it, so that a join with stored keys needs no cast and keeps its partitioning.
+    return F.struct(doc_id, F.xxhash64(text)).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def row_hash() -> Column:

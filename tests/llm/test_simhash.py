@@ -89,3 +89,9 @@ def test_one_row_of_each_group_stays_despite_nulls_and_repeats(spark, as_if_larg
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns and kept_clashing_columns(kept.collect())
     assert rows_of(kept.select("doc_id")) == [(None,), (4,), (5,), (7,)]
+
+
+def test_the_texts_are_shuffled_once(spark, as_if_large):
+    kept = drop_near_duplicates(texts_frame(spark, ["a", "b"]))
+    nodes = spark._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted").split("\n\n")
+    assert sum(") Exchange" in node and "row#" in node for node in nodes) == 1
