@@ -28,6 +28,7 @@ def chunks(batches: Iterable[Rows], limit: int = CHUNK_BYTES) -> Iterator[Rows]:
             yield from chunks([batch[:half], batch[half:]], limit)
         elif len(batch):
             yield batch
+            _release_memory()
 
 
 def map_chunks(
@@ -39,7 +40,8 @@ def map_chunks(
     """A column computed from chunks of ``values``. Each task calls ``start`` once for the function to apply."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(start(), chunks(batches, limit))
+        yield from map(start(), chunks(batches, limit))
+        _release_memory()
 
     # The mark only keeps the optimiser from copying the call into every expression that uses its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(values)
@@ -96,3 +98,9 @@ def expand_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np
     offsets = offsets_of(stops - starts)
     owners = owners_of(offsets)
     return owners, np.arange(offsets[-1]) + (starts - offsets[:-1])[owners]
+
+
+def _release_memory() -> None:
+    """A worker outlives its task, and its allocators would keep all that it once needed from the executor."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -37,9 +37,6 @@ from starmill.llm.arrays import (
 )
 from starmill.llm.pieces import TOKEN, PieceEncoder
 
-# Every rank costs a fixed overhead per chunk, so chunks are larger here than elsewhere.
-_CHUNK_BYTES = 9 * 1024**2
-
 # The bytes that a vocabulary file writes as themselves; the others follow in order from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
@@ -112,7 +109,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
         encoder = PieceEncoder(partial(encode_pieces, vocabulary))
         return lambda texts: list_array(*encoder(texts))
 
-    return map_chunks(text, start, "array<int>", _CHUNK_BYTES)
+    return map_chunks(text, start, "array<int>")
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -129,7 +126,7 @@ def encode_and_decode(text: Column | str, vocabulary: Vocabulary) -> Column:
     def start() -> Callable[[pa.Array], pa.Array]:
         return partial(_round_trip, vocabulary, PieceEncoder(partial(encode_pieces, vocabulary)))
 
-    return map_chunks(text, start, "struct<ids: array<int>, decoded: string>", _CHUNK_BYTES)
+    return map_chunks(text, start, "struct<ids: array<int>, decoded: string>")
 
 
 def encode_pieces(vocabulary: Vocabulary, pieces: Sequence[bytes]) -> np.ndarray:
