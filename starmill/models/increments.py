@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmill.functions.times import epoch_micros, from_epoch_micros
 from starmill.models.fact import review_fact
 from starmill.models.product_mart import touched_by
-from starmill.models.products import product_dimension
+from starmill.models.products import product_dimension, winning_listings
 from starmill.models.reviewers import reviewer_dimension
 from starmill.models.staging import origin
 from starmill.operators.joins import null_safe_join, spread_join
@@ -83,9 +83,7 @@ def refresh_products(dimension: Table, staged: DataFrame) -> None:
         dimension.replace(product_dimension(staged), **progress(dimension, staged))
         return
     arrived = product_dimension(unread_loads(dimension, staged, with_ties=True))
-    stored = null_safe_join(dimension.read(), arrived.select(*PRODUCT_KEY), PRODUCT_KEY, "left_semi")
-    winners = product_dimension(arrived.unionByName(stored).withColumnRenamed("product_category", "category"))
-    dimension.upsert(winners.exceptAll(stored), **progress(dimension, staged))
+    dimension.upsert(winning_listings(arrived, dimension.read()), **progress(dimension, staged))
 
 
 class IncrementalFact:
