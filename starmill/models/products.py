@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmill.functions.times import EPOCH, timestamp_literal
-from starmill.operators.joins import fits_broadcast, likely_matches, null_safe_join
 
 
 def latest_listing() -> Column:
@@ -16,7 +15,15 @@ def latest_listing() -> Column:
     winner is the least of a struct, so partial results combine by ``min``: before a shuffle, in
     stream state or from stored rows.
     """
-    return F.min(_listing("category"))
+    return F.min(
+        F.struct(
+            (timestamp_literal(EPOCH) - F.col("_loaded_at")).alias("age"),
+            F.col("category").alias("product_category"),
+            F.col("parent_asin").isNull().alias("lacks_parent"),
+            "parent_asin",
+            "_loaded_at",
+        )
+    )
 
 
 def product_dimension(staged: DataFrame) -> DataFrame:
@@ -28,14 +35,6 @@ def product_dimension(staged: DataFrame) -> DataFrame:
     return listings.select("product_id", "listing.parent_asin", "listing.product_category", "listing._loaded_at")
 
 
-def winning_listings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of the dimension ``arrived`` whose product the dimension ``stored`` lacks, or lists by a loser."""
-    own = _listing("product_category")
-    stored = stored if fits_broadcast(stored) else likely_matches(stored, arrived.select("product_id"))
-    both = null_safe_join(arrived, stored.select("product_id", own.alias("rival")), ["product_id"], "left")
-    return both.where(F.col("rival").isNull() | (own < F.col("rival"))).drop("rival")
-
-
 def product_history(staged: DataFrame) -> DataFrame:
     """Each period in which a product kept one category and parent; the current one is open-ended.
 
@@ -56,13 +55,3 @@ def product_history(staged: DataFrame) -> DataFrame:
         "listing.product_category",
         "listing.parent_asin",
     )
-
-
-def _listing(category: str) -> Column:
-    return F.struct(
-        (timestamp_literal(EPOCH) - F.col("_loaded_at")).alias("age"),
-        F.col(category).alias("product_category"),
-        F.col("parent_asin").isNull().alias("lacks_parent"),
-        "parent_asin",
-        "_loaded_at",
-    )
