@@ -12,7 +12,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +48,7 @@ class Commit:
     notes: dict = field(default_factory=dict)
 
 
-@dataclass(frozen=True)
+@dataclass(eq=False)
 class Table:
     """A table in the folder ``path``.
 
@@ -68,20 +68,23 @@ class Table:
     partition_by: str | None = None
     mark_by: str | None = None
     numbered_by: str | None = None
+    # A commit never changes, so the last one seen is not read again; only those after it are looked for.
+    _last_seen: Commit = field(default_factory=Commit, init=False, repr=False)
 
     @property
     def version(self) -> int:
         """How many commits the table has had; 0 before the first."""
         # Commits are numbered without gaps, so the last is found by bisection instead of a long listing.
-        missing = 1
-        while self._commit_file(missing).exists():
-            missing *= 2
-        return bisect_left(range(missing), True, missing // 2 + 1, key=lambda n: not self._commit_file(n).exists()) - 1
+        known, step = self._last_seen.number, 1
+        while self._commit_file(known + step).exists():
+            step *= 2
+        unsure = range(known + step // 2 + 1, known + step)
+        return unsure.start + bisect_left(unsure, True, key=lambda n: not self._commit_file(n).exists()) - 1
 
     @property
     def notes(self) -> dict:
         """The latest value of every note stored since the table was last replaced."""
-        return self._head().notes
+        return dict(self._head().notes)
 
     @property
     def high_water_mark(self) -> int | None:
@@ -178,7 +181,12 @@ class Table:
 
     def _head(self, version: int | None = None) -> Commit:
         number = self.version if version is None else version
-        return Commit(**json.loads(self._commit_file(number).read_text())) if number else self._blank()
+        if not number:
+            return Commit(0, self.schema, self.key, self.partition_by)
+        state = self._last_seen
+        if state.number != number:
+            state = self._last_seen = Commit(**json.loads(self._commit_file(number).read_text()))
+        return state
 
     def _blank(self) -> Commit:
         return Commit(self.version, self.schema, self.key, self.partition_by)
@@ -199,7 +207,7 @@ class Table:
         seen = Observation()
         mark = F.lit(state.high_water_mark).cast("bigint")
         mark = F.greatest(mark, epoch_micros(F.max(self.mark_by))) if self.mark_by else mark
-        rows = rows.select(*self._fields(state).names).observe(seen, F.count("*").alias("rows"), mark.alias("mark"))
+        rows = _in_order(rows, self._fields(state)).observe(seen, F.count("*").alias("rows"), mark.alias("mark"))
         if as_upsert:
             writer = rows.withColumn("_commit", F.lit(state.number + 1)).write
         elif state.partition_by:
@@ -223,7 +231,7 @@ class Table:
             adopted = self.spark.read.schema(columns).parquet(*state.adopted)
             adopted = adopted if only is None else adopted.where(F.col(state.partition_by).isin(*only))
             scans.append(adopted.withColumns({self.numbered_by: F.lit(0)} if self.numbered_by else {}))
-        rows = reduce(DataFrame.union, (scan.select(*columns.names) for scan in scans))
+        rows = reduce(DataFrame.union, (_in_order(scan, columns) for scan in scans))
         if not state.upserts:
             return rows
         upserts = self.spark.read.schema(f"{state.schema}, _commit int").parquet(*self._paths(state.upserts))
@@ -261,7 +269,7 @@ class Table:
     def _fields(self, state: Commit) -> StructType:
         if state.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        return StructType.fromDDL(state.schema)
+        return _parsed_schema(state.schema)
 
     def _paths(self, folders: Sequence[str]) -> list[str]:
         return [f"{self.path}/data/{folder}" for folder in folders]
@@ -269,3 +277,12 @@ class Table:
     def _pattern(self, folders: Sequence[str]) -> str:
         alternatives = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
         return f"{Location(self.spark, self.path).uri}/data/{alternatives}"
+
+
+@lru_cache
+def _parsed_schema(ddl: str) -> StructType:
+    return StructType.fromDDL(ddl)
+
+
+def _in_order(rows: DataFrame, columns: StructType) -> DataFrame:
+    return rows.selectExpr(*map(quote_name, columns.names))

@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,23 @@ def test_a_cluster_must_name_its_shared_folder():
 )
 def test_namespaces(target, layer, namespace):
     assert Target(target, "base").namespace(layer) == namespace
+
+
+def test_a_table_sees_the_commits_made_through_another_handle(spark, tmp_path):
+    reader, writer = (Table(spark, str(tmp_path / "table"), "id int") for _ in range(2))
+    made = 0
+    for commits in (0, 1, 1, 2, 3, 5, 8):
+        for _ in range(commits):
+            made += 1
+            writer.annotate(made=made)
+        assert (reader.version, reader.notes.get("made", 0)) == (made, made)
+    reader.read(version=2)
+    assert reader.version == made
+
+
+def test_an_unchanged_table_is_not_read_again(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), "id int")
+    table.annotate(colour="red")
+    table.notes["colour"] = "blue"
+    with patch.object(Location, "read_text", side_effect=AssertionError("read again")):
+        assert table.notes == {"colour": "red"}
