@@ -8,9 +8,10 @@ pass the length to be removed overlaps its halves to land on it: 4, 8, 13, 26, 5
 
 The corpus is cut into blocks of whole documents. A level is two shuffles: each block asks about its
 distinct windows, sending each to the bucket of its name; and each bucket returns the shared ones.
-A window goes out once per block however often it occurs, so a frequent one is no hot key. Windows
-travel packed, one row for each block and bucket, and texts are read at the first level only.
-Each level is written to the shared folder, and the one before it is then let go.
+A window goes out once per block however often it occurs, and a bucket answers as it reads, so a
+window that every block has is never gathered in one place. Windows travel packed, one row for each
+block and bucket, and texts are read at the first level only. Each level is written to the shared
+folder, and the one before it is then let go.
 
 Names have 64 bits. A window is removed wrongly only if it meets another's name by chance.
 """
@@ -39,6 +40,7 @@ from starmill.llm.arrays import (
     flat_bytes,
     list_array,
     map_chunks,
+    offsets_of,
     owners_of,
     run_offsets,
     struct_array,
@@ -47,7 +49,7 @@ from starmill.llm.frames import document_key, sparing_disk, unwrap, wrap
 from starmill.llm.words import BETWEEN_SPACES, hashes_of, split_words
 from starmill.storage.scratch import Scratch, materialize
 
-# A bucket is sorted in memory, and so there are as many buckets as keep each near this size.
+# A bucket's distinct windows are sorted in memory, and so there are as many buckets as keep each near this size.
 WINDOWS_PER_BUCKET = 500_000
 
 # Sizes the first level's buckets before any word is counted. No word with its space has under 2 bytes.
@@ -161,7 +163,10 @@ def _find_repeats(texts: DataFrame, min_words: int, first_length: int, passes: i
 
 
 def _answered(asked: DataFrame, level: _Level) -> DataFrame:
-    return asked.groupBy("bucket").applyInArrow(lambda messages: _answer(level, messages), _MESSAGES)
+    def answer(messages: Batches) -> Batches:
+        yield from _answer(level, messages)
+
+    return asked.groupBy("bucket").applyInArrow(answer, _MESSAGES)
 
 
 def _extended(answers: DataFrame, level: _Level, longer: _Level) -> DataFrame:
@@ -215,23 +220,58 @@ def _questions(level: _Level, block: int, documents: np.ndarray, at: np.ndarray,
     yield _note(block, _ECHOES, _pack(_ECHO, at=at[at != first], first=first[at != first]))
 
 
-def _answer(level: _Level, messages: pa.Table) -> pa.Table:
-    """Return to each block those of its windows in this bucket that more than one document has."""
-    if messages["kind"][0].as_py() != _WINDOWS:
-        return messages
-    data, offsets = flat_bytes(messages["body"].combine_chunks())
-    windows = np.frombuffer(data, _OWNED_WINDOW if level.removes else _WINDOW)
+def _answer(level: _Level, batches: Batches) -> Batches:
+    """Return to each block those of its windows in this bucket that more than one document has.
+
+    Whenever more has arrived than a bucket is meant to hold, the questions that are already decided
+    are answered and let go.
+    """
+    waiting, arrived = [], 0
+    for messages in batches:
+        if messages["kind"][0].as_py() != _WINDOWS:
+            yield messages
+            continue
+        data, offsets = flat_bytes(messages["body"])
+        windows = np.frombuffer(data, _OWNED_WINDOW if level.removes else _WINDOW)
+        waiting.append((windows, np.repeat(messages["block"].to_numpy(), np.diff(offsets) // windows.itemsize)))
+        arrived += len(windows)
+        if arrived > 2 * WINDOWS_PER_BUCKET:
+            windows, askers = map(np.concatenate, zip(*waiting, strict=True))
+            windows["flag"], behind = _compared(level, windows)
+            yield _replies(level, windows, askers, behind, due=behind)
+            waiting, arrived = [(windows[~behind], askers[~behind])], 0
+    if waiting:
+        windows, askers = map(np.concatenate, zip(*waiting, strict=True)) if len(waiting) > 1 else waiting[0]
+        shared, behind = _compared(level, windows)
+        yield _replies(level, windows, askers, behind, due=shared)
+
+
+def _compared(level: _Level, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each window is shared, and whether it is behind another of its name.
+
+    Where windows are removed they line up by ``doc_id``, and otherwise in any order. No further
+    question can change the answer for a window that is behind.
+    """
     order = np.argsort(windows["name"])
     runs = run_offsets(windows["name"][order])
-    shared, later = windows["flag"].copy(), np.zeros(len(windows), bool)
-    shared[order[np.repeat(np.diff(runs) > 1, np.diff(runs))]] = True
-    if level.removes:
-        ids = windows["doc_id"][order]
-        later[order] = ids > np.repeat(np.minimum.reduceat(ids, runs[:-1]), np.diff(runs))
-    answers = _pack(_WINDOW, name=windows["name"][shared], at=windows["at"][shared], flag=later[shared])
-    askers = messages["block"].to_numpy()[owners_of(offsets // windows.itemsize)[shared]]
+    sizes = np.diff(runs)
+    repeated = order[np.repeat(sizes > 1, sizes)]
+    sizes = sizes[sizes > 1]
+    places = windows["doc_id"][repeated] if level.removes else repeated
+    shared, behind = windows["flag"].copy(), np.zeros(len(windows), bool)
+    shared[repeated] = True
+    behind[repeated] = places > np.repeat(np.minimum.reduceat(places, offsets_of(sizes)[:-1]), sizes)
+    return shared, behind
+
+
+def _replies(
+    level: _Level, windows: np.ndarray, askers: np.ndarray, behind: np.ndarray, due: np.ndarray
+) -> pa.RecordBatch:
+    """The answers for the windows that are ``due``, each addressed to the block that asked."""
+    answers = _pack(_WINDOW, name=windows["name"][due], at=windows["at"][due], flag=behind[due] & level.removes)
+    askers = askers[due]
     offsets = run_offsets(askers)
-    return pa.Table.from_batches([_messages(0, askers[offsets[:-1]], _WINDOWS, answers, offsets)])
+    return _messages(0, askers[offsets[:-1]], _WINDOWS, answers, offsets)
 
 
 def _survivors(messages: pa.Table, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

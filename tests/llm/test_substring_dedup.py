@@ -8,6 +8,7 @@ import pytest
 
 from starmill.llm import substring_dedup
 from starmill.llm.substring_dedup import remove_repeated_passages
+from starmill.session import temporary_settings
 from tests.llm.support import ODD_TEXTS, TEXTS, kept_clashing_columns, prose, spaced_words, with_clashing_columns
 from tests.support import frame, rows_of
 
@@ -47,6 +48,27 @@ def test_equals_brute_force_over_many_blocks_and_buckets(spark, as_if_large, min
     assert rows_of(found) == rows_of(brute_force(rows, min_words))
 
 
+def test_a_passage_that_every_block_has_is_never_gathered_in_a_bucket(spark):
+    ids = random.Random(0).sample(range(1, 500), 300)
+    rows = [(doc_id, f"own{doc_id} all blocks have this") for doc_id in [*ids, min(ids), max(ids)]]
+    rows += [(0, "just two have these"), (500, "just two have these")]
+    compare = substring_dedup._compared
+
+    def compare_few(level, held):
+        if len(held) > 150:
+            raise MemoryError(f"a bucket holds {len(held)} windows")
+        return compare(level, held)
+
+    with (
+        temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}),
+        patch.multiple(substring_dedup, WINDOWS_PER_BUCKET=20, _compared=compare_few),
+    ):
+        documents = frame(spark, rows, TEXTS).repartition(3)
+        cut = remove_repeated_passages(documents, min_words=4, first_length=2, passes=1, block_bytes=1).collect()
+    found = [(r.doc_id, r.n_words, r.n_removed, " ".join(spaced_words(r.text)), r.longest_repeat) for r in cut]
+    assert rows_of(found) == rows_of(brute_force(rows, 4))
+
+
 def test_only_the_passage_is_cut_and_other_columns_stay(spark):
     rows = [(1, "x a b c"), (2, "first\n a\tb  c last\n"), (3, "a b"), (4, "c d e c d e"), (5, None), (6, "")]
     documents = with_clashing_columns(frame(spark, rows, TEXTS), "n_words")
