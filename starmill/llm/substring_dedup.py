@@ -18,8 +18,6 @@ Names have 64 bits. A window is removed wrongly only if it meets another's name
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -35,7 +33,6 @@ from starmill.llm.arrays import (
     CHUNK_BYTES,
     Batches,
     binary_array,
-    byte_strings,
     chunks,
     flat_bytes,
     list_array,
@@ -46,7 +43,7 @@ from starmill.llm.arrays import (
     struct_array,
 )
 from starmill.llm.frames import document_key, sparing_disk, unwrap, wrap
-from starmill.llm.words import BETWEEN_SPACES, hashes_of, split_words
+from starmill.llm.words import BETWEEN_SPACES, Words, hashes_of, split_words, word_starts
 from starmill.storage.scratch import Scratch, materialize
 
 # A bucket's distinct windows are sorted in memory, and so there are as many buckets as keep each near this size.
@@ -68,8 +65,10 @@ _ECHO = np.dtype([("at", "<u4"), ("first", "<u4")])
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("text_hash", "<i8"), ("end", "<u4"), ("longest", "<u4")])
 _CUT = np.dtype([("start", "<u4"), ("end", "<u4")])
 
+# For 0 to 8, the mask that keeps so many bytes of a little-endian integer.
+_FIRST_BYTES = np.array([256**size - 1 for size in range(9)], np.uint64)
+
 _SPANS = "array<struct<start: bigint, end: bigint>>"
-_WORD = re.compile(rb"\S+")
 
 
 @dataclass(frozen=True)
@@ -178,12 +177,12 @@ def _ask_first(level: _Level, part: int, parts: int, block_bytes: int, batches:
     for block, rows in enumerate(chunks(batches, block_bytes), TaskContext.get().partitionId() << 32):
         words = split_words(rows["text"], BETWEEN_SPACES)
         documents = _pack(_DOCUMENT, doc_id=rows["doc_id"], text_hash=rows["text_hash"], end=words.firsts[1:])
-        numbers, vocabulary = words.numbered()
-        hashes = hashes_of(vocabulary)[numbers]
-        at = np.flatnonzero(np.arange(len(hashes)) + level.length <= np.repeat(words.firsts[1:], words.counts))
-        names = reduce(_joint_name, (hashes[at + shift] for shift in range(level.length)))
-        due = names % parts == part
-        yield from _questions(level, block, documents, at[due], names[due])
+        hashes = _word_names(words)
+        places = max(len(hashes) - level.length + 1, 0)
+        names = reduce(_joint_name, (hashes[shift : shift + places] for shift in range(level.length)))
+        at = np.flatnonzero(names.astype(np.uint32) % parts == part)
+        at = at[at + level.length <= np.repeat(documents["end"], words.counts)[at]]
+        yield from _questions(level, block, documents, at, names[at])
         if part == 0:
             yield _note(block, _DOCUMENTS, documents)
 
@@ -307,27 +306,39 @@ def _report(messages: pa.Table) -> pa.Table:
 
 
 def _cut_texts(rows: pa.Array) -> pa.Array:
-    texts, spans = byte_strings(rows.field("text")), rows.field("spans")
-    for index in np.flatnonzero(spans.value_lengths()):
-        texts[index] = b"".join(_kept_parts(texts[index], spans[index].as_py()))
-    n_words = split_words(rows.field("text"), BETWEEN_SPACES).counts
-    return struct_array(text=pa.array(texts, pa.binary()), n_words=n_words)
-
-
-def _kept_parts(text: bytes, spans: list[dict]) -> Iterator[bytes]:
-    starts = [*map(re.Match.start, _WORD.finditer(text)), len(text)]
-    resume = 0
-    for span in spans:
-        yield text[resume : starts[span["start"]]]
-        resume = starts[span["end"]]
-    yield text[resume:]
+    """Each ``text`` without the words of its ascending ``spans``, and how many words it had."""
+    texts, spans = rows.field("text"), rows.field("spans")
+    data, offsets = flat_bytes(texts)
+    starts = word_starts(data, offsets, BETWEEN_SPACES)
+    firsts = np.searchsorted(starts, offsets)
+    span_offsets = offsets_of(spans.value_lengths().to_numpy())
+    holders, runs = owners_of(span_offsets), spans.flatten()
+    cut_from, cut_to = (starts[firsts[holders] + runs.field(edge).to_numpy()] for edge in ("start", "end"))
+    cut_to = np.minimum(cut_to, offsets[holders + 1])
+    kept = b"".join(data[start:end] for start, end in zip([0, *cut_to], [*cut_from, len(data)], strict=True))
+    left = binary_array(kept, offsets - offsets_of(cut_to - cut_from)[span_offsets]).cast(pa.binary())
+    return struct_array(text=pc.if_else(texts.is_valid(), left, None), n_words=np.diff(firsts))
+
+
+def _word_names(words: Words) -> np.ndarray:
+    """A hash of each word. One of up to 16 bytes with its space is read as two integers, and so needs no call."""
+    starts, sizes = words.bounds[:-1], np.diff(words.bounds)
+    eight_bytes_at = np.ndarray(len(words.spaced) + 8, "<u8", words.spaced + bytes(16), strides=(1,))
+    head, tail = (eight_bytes_at[starts + skip] & _FIRST_BYTES.take(sizes - skip, mode="clip") for skip in (0, 8))
+    names = _joint_name(_joint_name(head, np.uint64(0)), tail)
+    long = np.flatnonzero(sizes > 16)
+    names[long] = hashes_of(binary_array(words.spaced, words.bounds).take(long))
+    return names
 
 
 def _joint_name(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     # The multipliers are those of the SplitMix64 generator.
-    name = left * np.uint64(0x9E3779B97F4A7C15) + right
-    name = (name ^ name >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    return name ^ name >> 27
+    name = left * np.uint64(0x9E3779B97F4A7C15)
+    name += right
+    name ^= name >> 30
+    name *= np.uint64(0xBF58476D1CE4E5B9)
+    name ^= name >> 27
+    return name
 
 
 def _holders(documents: np.ndarray, at: np.ndarray) -> np.ndarray:

@@ -62,6 +62,15 @@ def split_words(texts: pa.Array, rule: bytes) -> Words:
     return Words(spaced.tobytes(), bounds, np.searchsorted(ends, offsets + np.arange(len(offsets))))
 
 
+def word_starts(data: bytes, offsets: np.ndarray, rule: bytes) -> np.ndarray:
+    """Where each word starts in texts that lie end to end at ``offsets``, followed by the end of the last text."""
+    inside = np.frombuffer(data.translate(rule), np.uint8) != SPACE
+    opens = np.concatenate([[True], ~inside])
+    opens[offsets] = True
+    opens[:-1] &= inside
+    return np.flatnonzero(opens)
+
+
 def hashes_of(words: pa.Array) -> np.ndarray:
     """The unsigned XXH64 of each word."""
     return np.fromiter(map(xxh64_intdigest, byte_strings(words), repeat(HASH_SEED)), np.uint64, len(words))

@@ -79,6 +79,14 @@ def test_only_the_passage_is_cut_and_other_columns_stay(spark):
     assert kept_clashing_columns(cut)
 
 
+def test_words_that_differ_in_any_byte_or_in_length_are_told_apart(spark):
+    words = {"a" * before + mark + "a" * after for before in range(19) for after in range(19) for mark in "ab\x00é"}
+    texts = [" ".join(sorted(words)[part::40]) for part in range(40)]
+    rows = list(enumerate([*texts, None, "", "\n".join(words)]))
+    cut = remove_repeated_passages(frame(spark, rows, TEXTS), min_words=1, passes=1).orderBy("doc_id").collect()
+    assert [row.text for row in cut] == [*texts, None, "", ""]
+
+
 def test_a_passage_at_the_end_of_a_very_long_text_is_found(spark):
     ending, filler = prose(1, 20), " ".join(map(str, range(900_000)))
     cut = remove_repeated_passages(frame(spark, [(1, ending), (2, f"{filler} {ending}")], TEXTS))
