@@ -61,8 +61,8 @@ def store_reviews(
     Returns the added rows as read back.
     """
     category = file_category(F.col("file_name"))
-    lineage = {"category": category, "_loaded_at": timestamp_literal(loaded_at), "_source_file": F.col("file_name")}
-    rows = _with_hash(reviews).withColumns(lineage).withColumn("review_id", _review_id(key))
+    lineage = {"_loaded_at": timestamp_literal(loaded_at), "_source_file": F.col("file_name")}
+    rows = _with_category(_with_hash(reviews)).withColumns(lineage).withColumn("review_id", _review_id(key))
     categories = [name for (name,) in files.select(category).distinct().collect()] if "category" in key else None
     return raw.append(unseen_rows(raw.read(only=categories), rows, key, [*order, "line_no"]))
 
@@ -84,7 +84,7 @@ def store_files(
     content = "file_hash" if "file_hash" in landed.columns else "download_id"
     with Scratch(warehouse.spark) as scratch:
         carried = dict.fromkeys([*FILE_COLUMNS, content, *order])
-        parsed = scratch.keep(parse_files(landed.select(*carried, "parts")))
+        parsed = scratch.keep(parse_files(_with_category(landed.select(*carried, "parts"))))
         rejected = report_rejections(warehouse, parsed)
         added = store_reviews(warehouse.raw, accepted_lines(parsed, rejected, content), landed, order, loaded_at, key)
     return Load(landed, rejected, added)
@@ -197,6 +197,11 @@ def _with_hash(rows: DataFrame) -> DataFrame:
     return rows if "file_hash" in rows.columns else rows.withColumn("file_hash", F.lit(None).cast("string"))
 
 
+def _with_category(rows: DataFrame) -> DataFrame:
+    """Lines that were read from files with a category have it already, so a name is not taken apart for each."""
+    return rows if "category" in rows.columns else rows.withColumn("category", file_category(F.col("file_name")))
+
+
 def _review_id(key: Sequence[str]) -> Column:
     """Where the key lets a user have several reviews, a digest of it keeps their ids apart."""
     if "review_id" in key:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmill.functions.classes import sentiment
 from starmill.functions.times import month_start
-from starmill.operators.joins import spread_join
+from starmill.operators.joins import fits_broadcast, spread_join, with_known_size
 
 FACT_COLUMNS = (
     "review_id",
@@ -40,7 +40,25 @@ def product_reviews(staged: DataFrame) -> DataFrame:
 
 
 def review_fact(staged: DataFrame, products: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The fact, under the product's category and not the row's own; plus the staged columns ``also``."""
-    categories = products.select("product_id", "product_category")
-    joined = spread_join(product_reviews(staged), categories, ["product_id"], ["review_id"])
-    return joined.select(*FACT_COLUMNS, *also)
+    """The fact, under the product's category and not the row's own; plus the staged columns ``also``.
+
+    Of a large dimension, only the products that change or drop a review are looked up. The reviews
+    are shuffled only if even those are too many to broadcast.
+    """
+    reviews, categories = product_reviews(staged), products.select("product_id", "product_category")
+    if fits_broadcast(categories):
+        return spread_join(reviews, categories, ["product_id"], ["review_id"]).select(*FACT_COLUMNS, *also)
+    exceptions = with_known_size(_moved_or_unknown(reviews, categories))
+    joined = spread_join(reviews, exceptions, ["product_id"], ["review_id"], "left")
+    is_unchanged = F.col("_known").isNull()
+    category = F.when(is_unchanged, F.col("category")).otherwise(F.col("product_category"))
+    filed = joined.where(is_unchanged | F.col("_known")).withColumn("product_category", category)
+    return filed.select(*FACT_COLUMNS, *also)
+
+
+def _moved_or_unknown(reviews: DataFrame, categories: DataFrame) -> DataFrame:
+    """The products with a review outside their category, and those that are not ``_known`` to ``categories``."""
+    listings = reviews.select("product_id", "category").distinct()
+    filed = listings.join(categories.withColumn("_known", F.lit(True)), "product_id", "left").fillna({"_known": False})
+    is_moved = ~F.col("category").eqNullSafe(F.col("product_category"))
+    return filed.where(is_moved | ~F.col("_known")).drop("category").distinct()

@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from starmill.operators.joins import fits_broadcast, likely_matches, null_safe_join, spread_join, with_known_size
 
+# The most rows of one key that a task is given to sort.
+MAX_ROWS_TO_SORT = 1_000_000
+
+# Keys are counted in this many buckets, which bounds what is shuffled and collected to find the large ones.
+KEY_BUCKETS = 16_384
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -45,6 +51,25 @@ def for_keys(
     return summary.join(keys, keys.columns, "left_semi").select(*summary.columns)
 
 
+def by_key_size(
+    rows: DataFrame,
+    key: Sequence[str],
+    by_sorting: Callable[[DataFrame], DataFrame],
+    in_parts: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """A summary per ``key``, from two functions that give the same one. Null is a key value like any other.
+
+    ``by_sorting`` may bring all rows of a key to one task, which takes a single shuffle. Keys that are
+    too large for that go to ``in_parts``, as do the few that share their bucket.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
+    sizes = rows.groupBy(bucket).count().where(F.col("count") > MAX_ROWS_TO_SORT)
+    crowded = [] if fits_broadcast(rows) else [number for number, _ in sizes.collect()]
+    if not crowded:
+        return by_sorting(rows)
+    return by_sorting(rows.where(~bucket.isin(crowded))).unionByName(in_parts(rows.where(bucket.isin(crowded))))
+
+
 def unseen_rows(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], order: Sequence[Column | str]
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,3 +26,11 @@ def exact_median(rows: DataFrame, key: Sequence[str], value: str, name: str) ->
     through = F.col("_through")
     middle = placed.where(F.col("_total").between(2 * (through - F.col("_rows")), 2 * through))
     return middle.groupBy(*key).agg(F.avg(value).alias(name))
+
+
+def middle_value(key: Sequence[str], value: str) -> Column:
+    """Window: the value in the one or two middle rows of each key, whose mean is its median; null in the others."""
+    ascending = Window.partitionBy(*key).orderBy(F.asc_nulls_last(value))
+    place = F.row_number().over(ascending)
+    total = F.count(value).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return F.when(F.abs(2 * place - 1 - total) <= 1, F.col(value))

@@ -111,12 +111,17 @@ def _as_written(key: str, value: Column, json_text: Column) -> Column:
 
 def _whole_number(json_text: Column, integer_type: str) -> Column:
     """The number if its exact value is whole and fits the type, however it is written: 1000, 1000.0 or 1e3."""
+    # Inside a lambda, the rare case stays out of the generated code, which would be too long for the JVM to compile.
+    plain = F.get(F.transform(F.array(json_text), _plain_digits), 0)
+    return F.coalesce(json_text.try_cast(integer_type), plain.try_cast(integer_type))
+
+
+def _plain_digits(json_text: Column) -> Column:
     sign, before, after, exponent = (F.regexp_extract(json_text, _NUMBER, group) for group in range(1, 5))
     digits = F.rtrim(F.concat(before, after), F.lit("0"))
     zeros = F.when(exponent == "", 0).otherwise(exponent.try_cast("double")) + F.length(before) - F.length(digits)
     shifted = F.when(zeros.between(0, len(str(2**63))), F.concat(sign, digits, F.repeat(F.lit("0"), zeros.cast("int"))))
-    plain = F.when((before != "") & (digits == ""), "0").otherwise(shifted)
-    return F.coalesce(json_text.try_cast(integer_type), plain.try_cast(integer_type))
+    return F.when((before != "") & (digits == ""), "0").otherwise(shifted)
 
 
 def _boolean(json_text: Column) -> Column:
